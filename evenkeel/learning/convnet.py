@@ -22,6 +22,9 @@ SHAPES = [*((9 * narrow + 1, wide) for narrow, wide in pairwise(WIDTHS)), (N_FEA
 OFFSETS = [(row, column) for row in range(3) for column in range(3)]
 SHARD_PIXELS = 1 << 18
 
+# Whitened layers give features of about unit size, and this keeps a head from leaning on those that barely vary.
+HEAD_RIDGE = 0.05
+
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
     """Views of the flat weights as one matrix per layer, whose last row is the bias."""
@@ -132,22 +135,28 @@ def pretrain(shards: DataFrame, size: tuple[int, int]) -> ConvNet:
     return network
 
 
-def with_fitted_head(network: ConvNet, shards: DataFrame) -> ConvNet:
-    """Give a pretrained network a head by linear discriminant analysis, in one pass. With one class it stays zero."""
+def fit_heads(network: ConvNet, shards: DataFrame) -> dict[int, np.ndarray]:
+    """For each packed set, the pretrained weights with a head from linear discriminant analysis, all in one pass.
+
+    Fine-tuning should start from such a head: gradients through an untrained one teach the layers below it little
+    (Kumar et al., "Fine-Tuning can Distort Pretrained Features", 2022). With one class, the head stays zero.
+    """
 
     def moments(shard: Shard) -> np.ndarray:
         rows = np.column_stack([network(network.inputs(shard.features))[0], shard.labels, np.ones_like(shard.labels)])
         return rows.T @ rows
 
-    mean, covariance = _centred(sum_by_set(shards, moments)[EVERY_SET])
-    weights, share = network.weights.copy(), mean[-1]
-    if 0 < share < 1:
-        gap = covariance[-1, :-1] / covariance[-1, -1]
-        within = covariance[:-1, :-1] - covariance[-1, -1] * np.outer(gap, gap)
-        slopes = np.linalg.solve(within + 1e-6 * np.eye(N_FEATURES), gap)
-        bias = np.log(share / (1 - share)) - slopes @ (mean[:-1] + (0.5 - share) * gap)
-        _layers(weights)[-1][:, 0] = np.append(slopes, bias)
-    return ConvNet(weights, network.size)
+    def with_head(mean: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+        weights, share = network.weights.copy(), mean[-1]
+        if 0 < share < 1:
+            gap = covariance[-1, :-1] / covariance[-1, -1]
+            within = covariance[:-1, :-1] - covariance[-1, -1] * np.outer(gap, gap)
+            slopes = np.linalg.solve(within + HEAD_RIDGE * np.eye(N_FEATURES), gap)
+            bias = np.log(share / (1 - share)) - slopes @ (mean[:-1] + (0.5 - share) * gap)
+            _layers(weights)[-1][:, 0] = np.append(slopes, bias)
+        return weights
+
+    return {set_id: with_head(*_centred(total)) for set_id, total in sum_by_set(shards, moments).items()}
 
 
 def _centred(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -76,14 +76,21 @@ def merit_of(metric: str, value: float | None) -> float:
     return -value if metric == "loss" else value
 
 
-def fit(shards: DataFrame, trainings: Sequence[Training], model: Classifier, sync_every: int | None = None) -> list[Fit]:
+def fit(
+    shards: DataFrame,
+    trainings: Sequence[Training],
+    model: Classifier,
+    sync_every: int | None = None,
+    initial: Mapping[int, np.ndarray] | None = None,
+) -> list[Fit]:
     """Train on the train shards and validate every epoch on the val shards of each training's set.
 
-    Shards restart from their mean weights every ``sync_every`` epochs, or never.
+    Shards restart from their mean weights every ``sync_every`` epochs, or never. A set starts from its ``initial``
+    weights if those are given, and from the model's otherwise.
     """
     n_epochs = max(training.n_epochs for training in trainings)
     stride = sync_every or n_epochs
-    weights = {training.set_id: [model.initial_weights()] for training in trainings}
+    weights = {each.set_id: [initial[each.set_id] if initial else model.initial_weights()] for each in trainings}
     for first in range(0, n_epochs, stride):
         running = {training.set_id: training for training in trainings if first < training.n_epochs}
         starts = {set_id: weights[set_id][-1] for set_id in running}

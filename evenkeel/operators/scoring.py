@@ -1,6 +1,6 @@
 """Applying saved classifiers to feature vectors."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pandas as pd
@@ -49,12 +49,13 @@ def head_scorer(heads: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def score_with_models(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Like ``head_scorer``, for any named models. A model maps a matrix with one vector per row to their logits."""
 
-    def logits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for vectors in batches:
-            usable = vectors.dropna()
-            matrix = np.stack(usable.to_numpy()).astype(np.float64) if len(usable) else None
-            scores = [] if matrix is None else list(np.column_stack([model(matrix) for model in models.values()]))
-            yield pd.Series(scores, usable.index, dtype=object).reindex(vectors.index)
+    def logits(vectors: pd.Series) -> pd.Series:
+        usable = vectors.notna()
+        scores = np.empty((len(vectors), len(models)))
+        if usable.any():
+            matrix = np.stack(vectors[usable].to_numpy(), dtype=np.float64)
+            scores[usable] = np.column_stack([model(matrix) for model in models.values()])
+        return pd.Series([row if is_usable else None for row, is_usable in zip(scores, usable)], dtype=object)
 
     all_logits = F.pandas_udf(logits, "array<double>")(F.when(usable_vector(), F.col("features")))
     return (

@@ -5,7 +5,6 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from evenkeel import study
 from evenkeel.functions.masks import target_path
@@ -13,7 +12,7 @@ from evenkeel.imaging import warps
 from evenkeel.imaging.augmentation import AUGMENTATION, enabled_steps
 from evenkeel.learning import convnet, sgd
 from evenkeel.learning.onnx_network import OnnxNetwork
-from evenkeel.learning.shards import pack_pool, pack_sets
+from evenkeel.learning.shards import EVERY_SET, pack_pool, pack_sets
 from evenkeel.operators.bootstraps import run_draws
 from evenkeel.operators.images import map_images
 from evenkeel.operators.pools import pool_counts, tuning_pool
@@ -74,7 +73,7 @@ def _pretrained_on_folders(files: DataFrame, folder: str, size: tuple[int, int])
     with cached(convnet.image_examples(samples, size)) as examples:
         shards = pack_pool(examples, pool_counts(examples), ["train"], convnet.images_per_shard(size, 1))
         with cached(shards):
-            return convnet.with_fitted_head(convnet.pretrain(shards, size), shards)
+            return convnet.ConvNet(convnet.fit_heads(convnet.pretrain(shards, size), shards)[EVERY_SET], size)
 
 
 def finetune_image_classifier(
@@ -99,8 +98,10 @@ def finetune_image_classifier(
 
     Sets are drawn from the pool rows with a readable image. All bootstraps train at once, each spread over the cluster
     and averaged after every epoch. Unless a ``model`` is given, the built-in network is pretrained without labels on
-    the train pool. Stores each bootstrap's best weights as ``checkpoints``, and every epoch's validation ``history``.
-    Returns one row per bootstrap, with its checkpoint's validation and test metrics.
+    the train pool, and gets its first head from each bootstrap's own train set.
+
+    Stores each bootstrap's best weights as ``checkpoints``, and every epoch's validation ``history``. Returns one row
+    per bootstrap, with its checkpoint's validation and test metrics.
     """
     pool = tuning_pool(*read_manifests(spark, data_dir)).withColumn("file_path", target_path(mask_key, root))
     files = pool.join(read_table(spark, data_dir, "image_files"), "file_path")
@@ -110,14 +111,16 @@ def finetune_image_classifier(
 
     with cached(convnet.image_examples(files.select(*LISTING, SPLIT, *MATCHING_FEATURES, "content"), size)) as examples:
         counts = pool_counts(examples)
-        if model is None:
-            with cached(pack_pool(examples, counts, ["train"], shard_rows)) as shards:
-                model = dataclasses.replace(convnet.pretrain(shards, size), steps=enabled_steps(augmentation))
         sets = pack_sets(examples, counts, draws, study.CASE_PROPORTION, shard_rows)
-        with cached(sets), cached(pack_pool(examples, counts, ["test"], shard_rows)) as test_pool:
-            fits = sgd.fit(sets, trainings, model, sync_every=1)
+        with cached(sets), cached(pack_pool(examples, counts, ["train", "test"], shard_rows)) as pools:
+            initial = None
+            if model is None:
+                pretrained = convnet.pretrain(pools.where(f"{SPLIT} = 'train'"), size)
+                model = dataclasses.replace(pretrained, steps=enabled_steps(augmentation))
+                initial = convnet.fit_heads(model, sets.where(f"{SPLIT} = 'train'"))
+            fits = sgd.fit(sets, trainings, model, sync_every=1, initial=initial)
             validated = sgd.closing_metrics(sets, "val", fits, model)
-            tested = sgd.closing_metrics(test_pool, "test", fits, model)
+            tested = sgd.closing_metrics(pools, "test", fits, model)
 
     out = output_folder(spark, out_dir, "finetune_image_classifier")
     history = [(boot_num, *entry) for boot_num, fit in enumerate(fits) for entry in enumerate(fit.validation)]

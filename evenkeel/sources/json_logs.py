@@ -1,5 +1,6 @@
 """The two JSON-lines logs of an experiment: one line per training with its results, and one with its demographics."""
 
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -18,6 +19,9 @@ TUNING_MEMBERS = "params map<string, variant>, " + ", ".join(f"{name} variant" f
 TRAINING_MEMBERS = "run_num bigint, boot_num bigint"
 DEMOGRAPHICS_MEMBERS = f"{TRAINING_MEMBERS}, demographics map<string, map<string, map<string, map<string, bigint>>>>"
 
+# The characters that Spark percent-encodes in the name of a partition folder.
+_RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 def parse_tuning_lines(lines: DataFrame) -> DataFrame:
     """Parse ``line_text`` into ``is_valid``, ``is_final``, ``params`` and one column per logged metric.
@@ -97,6 +101,6 @@ class ExperimentLogs:
 
     def append_texts(self, model_name: str, texts: Iterable[str]) -> None:
         """Append a few lines to one experiment's log, all or none, without a Spark job."""
-        escaped = "".join(c if c.isalnum() or c in "_-" or not c.isascii() else f"%{ord(c):02X}" for c in model_name)
+        escaped = _RESERVED.sub(lambda found: f"%{ord(found[0]):02X}", model_name)
         folder = Folder(self.spark, f"{self.path}/model_name={escaped}")
         folder.write(f"part-{uuid.uuid4().hex}.txt", "".join(f"{text}\n" for text in texts))

@@ -41,8 +41,8 @@ class StoredTable:
         parts = self._live_parts()
         if not parts:
             raise FileNotFoundError(f"No table has been stored in {self.path}.")
-        rows = self._scan(parts)
-        return self._newest(rows) if len(parts) > 1 else rows.drop(PART)
+        rows, key = self._scan(parts)
+        return _newest(rows, key if len(parts) > 1 else [])
 
     def newest_folder(self) -> str:
         """The plain Parquet folder of the last write. After ``replace`` it holds the whole table."""
@@ -63,7 +63,8 @@ class StoredTable:
             self._write(rows, self._new_part("added", batch_id))
         else:
             part = self._new_part("whole", batch_id)
-            self._write(self._newest(self._scan(parts).unionByName(rows.withColumn(PART, F.lit(part)))), part)
+            earlier, _ = self._scan(parts)
+            self._write(_newest(earlier.unionByName(rows.withColumn(PART, F.lit(part))), self.key), part)
         return self
 
     def _next_number(self) -> int:
@@ -82,15 +83,18 @@ class StoredTable:
         # A row may hold a whole image, so Parquet must watch its buffer from the first row on.
         writer = rows.write.option("parquet.page.size.row.check.min", 1).options(**options)
         writer.partitionBy(self.partition_by).parquet(f"{self.path}/{PART}={part}")
-        self._commits.write(part, rows.schema.json())
+        self._commits.write(part, json.dumps({"key": self.key, "schema": rows.schema.jsonValue()}))
 
-    def _scan(self, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._commits.read(parts[-1]))).add(PART, "string")
+    def _scan(self, parts: list[str]) -> tuple[DataFrame, list[str]]:
+        """The rows of ``parts``, and the table's key. The marker records it, so a reader needs only the path."""
+        marker = json.loads(self._commits.read(parts[-1]))
+        schema = StructType.fromJson(marker["schema"]).add(PART, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{PART}={part}" for part in parts)).select(schema.names)
+        return reader.parquet(*(f"{self.path}/{PART}={part}" for part in parts)).select(schema.names), marker["key"]
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        if self.key:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc(PART))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop(PART, "_age")
+
+def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
+    if key:
+        newest_first = Window.partitionBy(key).orderBy(F.desc(PART))
+        rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+    return rows.drop(PART, "_age")

@@ -1,8 +1,11 @@
 """Helpers that the tests share: writing tables, asking DuckDB, and comparing rows."""
 
+import json
 import math
 import struct
 import zlib
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -12,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from evenkeel.sources.catalog import SCHEMAS
+from evenkeel.sources.stored import StoredTable
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -50,7 +54,26 @@ def ask(data_dir: str, sql: str) -> list[dict]:
 
 
 def rows_of(table: DataFrame) -> list[dict]:
-    return table.toArrow().to_pylist()
+    return table.toArrow().to_pylist(maps_as_pydicts="strict")
+
+
+def stored_rows(spark, path: Path) -> list[dict]:
+    return rows_of(StoredTable(spark, str(path)).read())
+
+
+def logged_lines(folder: Path) -> list[dict]:
+    return [json.loads(line) for path in folder.glob("*/part-*") for line in path.read_text().splitlines()]
+
+
+def grouped(rows: list[dict], *columns: str) -> dict[tuple, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[column] for column in columns)].append(row)
+    return groups
+
+
+def strata(rows: list[dict], columns: Sequence[str]) -> Counter:
+    return Counter(tuple(row[column] for column in columns) for row in rows)
 
 
 def _order(row: dict) -> tuple:
