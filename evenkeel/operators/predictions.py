@@ -1,17 +1,47 @@
 """The log of raw classifier outputs, in which batches may be repeated or lost and logits may be broken."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.scores import is_finite
 from evenkeel.study import BATCH, LISTING, PHASE, TRAINING
 
 OUTPUT = (*BATCH, "item_num")
+N_SLOTS = 16
+
+
+def distinct_outputs(predictions: DataFrame, values: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
+    """Each output once: its key, ``label``, its own ``values``, and ``shared`` columns that rarely vary in a batch.
+
+    Rows with the same key are copies, so neighbouring items of a batch are folded into the slots of one row, where
+    copies land on each other. Unlike a plain ``distinct``, that shrinks the data before the shuffle and leaves batches
+    together for the aggregations that follow.
+    """
+
+    def slots(name: str) -> Column:
+        return F.expr(f"array({', '.join(f'max({name}) FILTER (WHERE slot = {n})' for n in range(N_SLOTS))}) AS {name}")
+
+    return (
+        predictions.withColumn("slot", F.expr(f"int(pmod(item_num, {N_SLOTS}))"))
+        .groupBy(*BATCH, *shared, F.expr("item_num - slot AS first_item"))
+        .agg(F.expr("bit_or(shiftleft(2L + label, 2 * slot)) AS filled_and_label_bits"), *map(slots, values))
+        .selectExpr("*", f"explode(sequence(0, {N_SLOTS - 1})) AS slot")
+        .where("getbit(filled_and_label_bits, 2 * slot + 1) = 1")
+        .selectExpr(
+            *BATCH,
+            "first_item + slot AS item_num",
+            "int(getbit(filled_and_label_bits, 2 * slot)) AS label",
+            *(f"{name}[slot] AS {name}" for name in values),
+            *shared,
+        )
+    )
 
 
-def usable_outputs(predictions: DataFrame, *extra: str) -> DataFrame:
-    """Each output with a finite logit, once: its key, ``label``, ``logit`` and the ``extra`` columns."""
-    return predictions.where(is_finite("logit")).select(*OUTPUT, "label", "logit", *extra).distinct()
+def usable_outputs(predictions: DataFrame, *extra: str, shared: Sequence[str] = ()) -> DataFrame:
+    """The ``distinct_outputs`` with a finite ``logit``, and with any ``extra`` values."""
+    return distinct_outputs(predictions.where(is_finite("logit")), ["logit", *extra], shared)
 
 
 def broken_outputs(predictions: DataFrame) -> DataFrame:

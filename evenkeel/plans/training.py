@@ -12,7 +12,7 @@ from evenkeel.learning.linear import logistic_regressions, measure
 from evenkeel.learning.shards import pack_pool, pack_sets
 from evenkeel.operators.bootstraps import Draw, run_draws
 from evenkeel.operators.pools import labelled, pool_counts, tuning_pool
-from evenkeel.operators.predictions import OUTPUT
+from evenkeel.operators.predictions import distinct_outputs
 from evenkeel.operators.roc import binary_metrics
 from evenkeel.operators.scoring import head_scorer, with_vectors
 from evenkeel.session import cached, small_table
@@ -103,7 +103,7 @@ def replay_minibatch_training(
     vectors = with_vectors(labelled(*read_manifests(spark, data_dir)), read_table(spark, data_dir, "image_features"))
 
     def examples(phase: str) -> DataFrame:
-        seen = logged.where(F.col("phase") == phase).select(*OUTPUT, *LISTING).distinct()
+        seen = distinct_outputs(logged.where(F.col("phase") == phase), ["row_id"])
         return seen.join(vectors.select(*LISTING, "features"), list(LISTING))
 
     legs = replay.plan_legs(logged.where("phase = 'train'"), leg_rows)

@@ -32,7 +32,7 @@ def record(ledger: StoredTable, increment: DataFrame, batch_id: int, key: Sequen
             rows = rows.where(F.col(name).between(*spans[name]))
         return rows
 
-    outputs = usable_outputs(increment, "hour_num").selectExpr(
+    outputs = usable_outputs(increment, shared=["hour_num"]).selectExpr(
         "*", "item_num DIV 64 AS item_word", "shiftleft(1L, int(item_num % 64)) AS item_bit"
     )
     if ledger.exists():
