@@ -1 +1 @@
-"""Column expressions: no function here starts a Spark job."""
+"""Column expressions and a few array functions: nothing here starts a Spark job."""

@@ -41,6 +41,8 @@ def bootstrap_seed(seed: int | Column, run_num: int | Column, boot_num: int | Co
     return F.floor(scaled) if isinstance(scaled, Column) else int(scaled)
 
 
-def random_rate(seed: int | Column, run_num: int | Column, low: float | Column, high: float | Column) -> float | Column:
-    """The learning rate of a run that is not guided, uniform between ``low`` and ``high``."""
-    return low + (high - low) * planned_uniform(seed, "learning_rate", run_num)
+def random_param(
+    seed: int | Column, name: str, run_num: int | Column, low: float | Column, high: float | Column
+) -> float | Column:
+    """The hyper-parameter ``name`` of a run that is not guided, uniform between ``low`` and ``high``."""
+    return low + (high - low) * planned_uniform(seed, name, run_num)

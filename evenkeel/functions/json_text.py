@@ -24,11 +24,12 @@ def strict_object(text: str, members: str) -> Column:
 
 def number_sql(variant: str) -> str:
     """SQL for a variant as a double if it is a JSON number, bare NaN included, and null for any other value."""
-    return f"IF(left(schema_of_variant({variant}), 6) IN ('BIGINT', 'DOUBLE', 'DECIMA'), double({variant}), NULL)"
+    return f"IF(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS double))"
 
 
 def json_object(*parts: Column) -> Column:
     """One JSON object with the members of all the given structs and maps. Nulls are kept and NaN is written bare."""
     texts = (F.to_json(part, {"ignoreNullFields": "false"}) for part in parts)
-    members = F.concat_ws(",", F.array_remove(F.array(*(F.regexp_replace(text, r"\A\{|\}\z", "") for text in texts)), ""))
+    without_braces = F.array(*(F.regexp_replace(text, r"\A\{|\}\z", "") for text in texts))
+    members = F.concat_ws(",", F.array_remove(without_braces, ""))
     return F.concat(F.lit("{"), F.regexp_replace(members, '":"(NaN|-?Infinity)"', '":$1'), F.lit("}"))

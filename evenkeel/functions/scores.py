@@ -34,6 +34,11 @@ def cross_entropy() -> Column:
     return F.expr("greatest(double(logit) * (1 - 2 * label), 0D) + log1p(exp(-abs(double(logit))))")
 
 
+def class_counts() -> list[Column]:
+    """The aggregates ``n_cases`` and ``n_controls``."""
+    return [F.expr("count_if(label = 1) AS n_cases"), F.expr("count_if(label = 0) AS n_controls")]
+
+
 def confusion_counts() -> list[Column]:
     """The aggregates ``tp``, ``fp``, ``fn`` and ``tn``."""
     return [F.expr(f"count_if({condition}) AS {name}") for name, condition in OUTCOMES.items()]

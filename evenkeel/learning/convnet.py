@@ -1,166 +1,82 @@
-"""A small convolutional network that Spark can pretrain and fine-tune without a deep-learning framework.
+"""The layers of a small convolutional network, which needs no deep-learning framework.
 
 It has 3 by 3 convolutions with ReLU, takes each channel's mean and maximum as features, and ends in one logit.
+Inside it, feature maps go by channel, row, column and image, which keeps NumPy's inner loops long.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise, product
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from evenkeel.imaging import warps
-from evenkeel.imaging.augmentation import Step, apply_plan, draw_plan
-from evenkeel.learning.linear import sigmoid
-from evenkeel.learning.shards import EVERY_SET, Shard, sum_by_set
-from evenkeel.operators.images import map_images
+from evenkeel.functions.numpy_scores import sigmoid
 
 WIDTHS = (3, 8, 8)
 N_FEATURES = 2 * WIDTHS[-1]
 SHAPES = [*((9 * narrow + 1, wide) for narrow, wide in pairwise(WIDTHS)), (N_FEATURES + 1, 1)]
-OFFSETS = [(row, column) for row in range(3) for column in range(3)]
-SHARD_PIXELS = 1 << 18
+LAYER_ENDS = list(accumulate(rows * columns for rows, columns in SHAPES))
+N_WEIGHTS = LAYER_ENDS[-1]
 
-# Whitened layers give features of about unit size, and this keeps a head from leaning on those that barely vary.
-HEAD_RIDGE = 0.05
+# Outside training, images go through the layers in chunks of about this many pixels, which fit the CPU's cache.
+CHUNK_PIXELS = 1 << 12
 
 
-def _layers(weights: np.ndarray) -> list[np.ndarray]:
+def layers(weights: np.ndarray) -> list[np.ndarray]:
     """Views of the flat weights as one matrix per layer, whose last row is the bias."""
-    ends = np.cumsum([rows * columns for rows, columns in SHAPES])
-    return [part.reshape(shape) for part, shape in zip(np.split(weights, ends), SHAPES)]
+    return [part.reshape(shape) for part, shape in zip(np.split(weights, LAYER_ENDS), SHAPES)]
 
 
-def _patches(images: np.ndarray) -> np.ndarray:
-    """One row per pixel: its 3 by 3 neighbourhood, with zeros beyond the edge, and a 1 for the bias."""
-    n_images, height, width, depth = images.shape
-    padded = np.zeros((n_images, height + 2, width + 2, depth), images.dtype)
-    padded[:, 1:-1, 1:-1] = images
-    shifted = [padded[:, row : row + height, column : column + width] for row, column in OFFSETS]
-    return np.concatenate([*shifted, np.ones_like(images[..., :1])], axis=3).reshape(-1, 9 * depth + 1)
+def chunks(images: np.ndarray) -> list[np.ndarray]:
+    n_images = max(CHUNK_PIXELS // images[0, ..., 0].size, 1)
+    return np.split(images, range(n_images, len(images), n_images))
 
 
-def _convolve(images: np.ndarray, kernels: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+def _patches(maps: np.ndarray) -> np.ndarray:
+    """One column per pixel: its 3 by 3 neighbourhood, with zeros beyond the edge, and a 1 for the bias."""
+    depth, height, width, n_images = maps.shape
+    padded = np.zeros((depth, height + 2, width + 2, n_images), maps.dtype)
+    padded[:, 1:-1, 1:-1] = maps
+    shifted = [padded[:, row : row + height, column : column + width] for row, column in product(range(3), repeat=2)]
+    return np.concatenate([*shifted, np.ones((1, height, width, n_images), maps.dtype)]).reshape(9 * depth + 1, -1)
+
+
+def convolve(images: np.ndarray, kernels: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The patches that enter each layer, and the images followed by each layer's output."""
-    patches, maps = [], [images]
+    patches, maps = [], [images.transpose(3, 1, 2, 0)]
     for kernel in kernels:
         patches.append(_patches(maps[-1]))
-        maps.append(np.maximum(patches[-1] @ kernel, 0).reshape(*images.shape[:3], -1))
+        maps.append(np.maximum(kernel.T @ patches[-1], 0).reshape(-1, *maps[0].shape[1:]))
     return patches, maps
 
 
 def _pool(maps: np.ndarray) -> np.ndarray:
-    return np.hstack([maps.mean(axis=(1, 2)), maps.max(axis=(1, 2)), np.ones_like(maps[:, 0, 0, :1])])
-
-
-@dataclass(frozen=True)
-class ConvNet:
-    """The network with ``weights``, for images of ``size``. Training epochs augment them by ``steps``."""
-
-    weights: np.ndarray
-    size: tuple[int, int]
-    steps: Sequence[Step] = ()
-
-    def __call__(self, images: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The feature vectors and logits of normalised images."""
-        *kernels, head = _layers(self.weights)
-        pooled = _pool(_convolve(images, kernels)[1][-1])
-        return pooled[:, :-1], pooled @ head[:, 0]
-
-    def initial_weights(self) -> np.ndarray:
-        return self.weights
-
-    def inputs(self, packed, random: np.random.Generator | None = None) -> np.ndarray:
-        images = warps.scaled(np.frombuffer(packed, np.uint8).reshape(-1, *self.size, 3))
-        if random is not None:
-            images = apply_plan(images, self.steps, draw_plan(self.steps, len(images), random))
-        return warps.normalise(images)
-
-    def logits(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        return ConvNet(weights, self.size)(inputs)[1]
-
-    def gradient(self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        *kernels, head = _layers(weights)
-        patches, maps = _convolve(inputs, kernels)
-        pooled = _pool(maps[-1])
-        errors = ((sigmoid(pooled @ head[:, 0]) - labels) / len(labels)).astype(weights.dtype)
-        gradients = [errors @ pooled]
-
-        of_mean, of_peak = np.split((errors[:, None] * head[:-1, 0])[:, None, None], 2, axis=3)
-        peaks = (maps[-1] == pooled[:, None, None, WIDTHS[-1] : -1]).astype(weights.dtype)
-        flow = of_mean / inputs[0, ..., 0].size + of_peak * peaks / peaks.sum(axis=(1, 2), keepdims=True)
-        for index in reversed(range(len(kernels))):
-            flow = flow * (maps[index + 1] > 0)
-            gradients.append(patches[index].T @ flow.reshape(-1, WIDTHS[index + 1]))
-            if index:
-                # Going back through a convolution is convolving with its mirrored, transposed kernel.
-                mirrored = kernels[index][:-1].reshape(9, WIDTHS[index], -1)[::-1].swapaxes(1, 2)
-                flow = (_patches(flow)[:, :-1] @ mirrored.reshape(-1, WIDTHS[index])).reshape(maps[index].shape)
-        return np.concatenate([gradient.ravel() for gradient in reversed(gradients)])
-
-
-def image_examples(files: DataFrame, size: tuple[int, int]) -> DataFrame:
-    """The readable ones among ``files``, resized to ``size``, with their RGB bytes as ``features``."""
-
-    def resized(pixels: np.ndarray, _rows) -> dict[str, np.ndarray]:
-        return {"features": np.rint(warps.resize(pixels.astype(np.float32), size)).astype(np.uint8)}
-
-    return map_images(files, resized, "features binary").where("status = 'ok'").drop("status", "height", "width", "colour")
-
-
-def images_per_shard(size: tuple[int, int], batch_size: int) -> int:
-    return max(SHARD_PIXELS // (size[0] * size[1]), batch_size)
-
-
-def pretrain(shards: DataFrame, size: tuple[int, int]) -> ConvNet:
-    """Learn the convolutions without labels, in one pass over a packed pool per layer; the head stays zero.
-
-    A layer's filters are the whitened principal components of the patches that reach it (Chan et al., "PCANet",
-    2015). Each is taken with both signs, so that ReLU loses nothing.
-    """
-    network = ConvNet(np.zeros(sum(rows * columns for rows, columns in SHAPES), np.float32), size)
-    for index, kernel in enumerate(_layers(network.weights)[:-1]):
-
-        def moments(shard: Shard, n_done: int = index) -> np.ndarray:
-            patches = _patches(_convolve(network.inputs(shard.features), _layers(network.weights)[:n_done])[1][-1])
-            return patches.T @ patches
-
-        mean, covariance = _centred(sum_by_set(shards, moments)[EVERY_SET])
-        variances, directions = (part[..., ::-1][..., : kernel.shape[1] // 2] for part in np.linalg.eigh(covariance))
-        signs = np.where(np.arange(1, len(mean) + 1) ** 2 @ directions < 0, -1, 1)
-        filters = directions * signs / np.sqrt(np.maximum(variances, 1e-3))
-        kernel[:-1] = np.hstack([filters, -filters])
-        kernel[-1] = -mean @ kernel[:-1]
-    return network
-
-
-def fit_heads(network: ConvNet, shards: DataFrame) -> dict[int, np.ndarray]:
-    """For each packed set, the pretrained weights with a head from linear discriminant analysis, all in one pass.
-
-    Fine-tuning should start from such a head: gradients through an untrained one teach the layers below it little
-    (Kumar et al., "Fine-Tuning can Distort Pretrained Features", 2022). With one class, the head stays zero.
-    """
-
-    def moments(shard: Shard) -> np.ndarray:
-        rows = np.column_stack([network(network.inputs(shard.features))[0], shard.labels, np.ones_like(shard.labels)])
-        return rows.T @ rows
-
-    def with_head(mean: np.ndarray, covariance: np.ndarray) -> np.ndarray:
-        weights, share = network.weights.copy(), mean[-1]
-        if 0 < share < 1:
-            gap = covariance[-1, :-1] / covariance[-1, -1]
-            within = covariance[:-1, :-1] - covariance[-1, -1] * np.outer(gap, gap)
-            slopes = np.linalg.solve(within + HEAD_RIDGE * np.eye(N_FEATURES), gap)
-            bias = np.log(share / (1 - share)) - slopes @ (mean[:-1] + (0.5 - share) * gap)
-            _layers(weights)[-1][:, 0] = np.append(slopes, bias)
-        return weights
-
-    return {set_id: with_head(*_centred(total)) for set_id, total in sum_by_set(shards, moments).items()}
-
-
-def _centred(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and covariance from the flattened second moments of rows that end in a 1."""
-    moments = moments.reshape(round(len(moments) ** 0.5), -1) / moments[-1]
-    mean = moments[-1, :-1]
-    return mean, moments[:-1, :-1] - np.outer(mean, mean)
+    """One column per image: the channels' means, their maxima, and a 1 for the bias."""
+    return np.vstack([maps.mean(axis=(1, 2)), maps.max(axis=(1, 2)), np.ones(maps.shape[3], maps.dtype)])
+
+
+def forward(weights: np.ndarray, images: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The feature vectors and logits of normalised images."""
+    *kernels, head = layers(weights)
+    pooled = np.hstack([_pool(convolve(chunk, kernels)[1][-1]) for chunk in chunks(images)])
+    return pooled[:-1].T, head[:, 0] @ pooled
+
+
+def gradient(weights: np.ndarray, images: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The gradient of the images' cross-entropies, weighted by ``shares``, by backpropagation."""
+    *kernels, head = layers(weights)
+    patches, maps = convolve(images, kernels)
+    pooled = _pool(maps[-1])
+    errors = ((sigmoid(head[:, 0] @ pooled) - labels) * shares).astype(weights.dtype)
+    gradients = [pooled @ errors]
+
+    of_mean, of_peak = np.split((head[:-1] * errors)[:, None, None], 2)
+    peaks = (maps[-1] == pooled[WIDTHS[-1] : -1, None, None]).astype(weights.dtype)
+    flow = of_mean / images[0, ..., 0].size + peaks * (of_peak / peaks.sum(axis=(1, 2), keepdims=True))
+    for index in reversed(range(len(kernels))):
+        flow = flow * (maps[index + 1] > 0)
+        gradients.append(patches[index] @ flow.reshape(len(flow), -1).T)
+        if index:
+            # Going back through a convolution is convolving with its mirrored, transposed kernel.
+            mirrored = kernels[index][:-1].reshape(9, WIDTHS[index], -1)[::-1].swapaxes(0, 1)
+            flow = (mirrored.reshape(WIDTHS[index], -1) @ _patches(flow)[:-1]).reshape(maps[index].shape)
+    return np.concatenate([part.ravel() for part in reversed(gradients)])

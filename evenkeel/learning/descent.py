@@ -4,10 +4,12 @@ import json
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from evenkeel.learning.linear import LinearHead, measure
+from evenkeel.learning.linear import measure
+from evenkeel.learning.shards import Shards
 from evenkeel.sources.folders import Folder
+from evenkeel.study import TUNING_SPLITS, VECTOR_SIZE
 
 
 class Epoch(NamedTuple):
@@ -29,7 +31,7 @@ class ResumableDescent:
         self._history = Folder(spark, f"{out}/history")
         self._checkpoint = Folder(spark, f"{out}/checkpoint")
 
-    def train(self, shards: DataFrame, learning_rate: float, n_epochs: int) -> list[Epoch]:
+    def train(self, pool: Shards, learning_rate: float, n_epochs: int) -> list[Epoch]:
         """Run the epochs that are not stored yet, one pass each, and return all of them."""
         epochs = [Epoch(**json.loads(self._history.read(name))) for name in self._history.names()]
         if len(epochs) > n_epochs or any(epoch.learning_rate != learning_rate for epoch in epochs):
@@ -37,15 +39,22 @@ class ResumableDescent:
         if epochs:
             weights, gradients = np.array([epochs[-1].weights]), np.array([epochs[-1].gradient])
         else:
-            weights = LinearHead().initial_weights()[None]
-            gradients = measure(shards, weights).gradients
+            weights = np.zeros((1, VECTOR_SIZE + 1))
+            gradients = measure(pool, ["train"], weights)["train"].gradients
 
         for number in range(len(epochs), n_epochs):
             weights = weights - learning_rate * gradients
-            gradients, losses = measure(shards, weights)
-            train_loss, val_loss = losses["train"].item(), losses["val"].item()
-            saved = all(val_loss < earlier.val_loss for earlier in epochs)
-            epoch = Epoch(number, learning_rate, weights[0].tolist(), gradients[0].tolist(), train_loss, val_loss, saved)
+            train, val = measure(pool, TUNING_SPLITS, weights).values()
+            gradients = train.gradients
+            epoch = Epoch(
+                epoch=number,
+                learning_rate=learning_rate,
+                weights=weights[0].tolist(),
+                gradient=gradients[0].tolist(),
+                train_loss=train.losses.item(),
+                val_loss=val.losses.item(),
+                saved=all(val.losses.item() < earlier.val_loss for earlier in epochs),
+            )
             self._store(epoch)
             epochs.append(epoch)
         return epochs

@@ -1,15 +1,16 @@
 """Linear classifiers on feature vectors, and their exact full-batch training. The last weight is the bias."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from evenkeel.learning.shards import EVERY_SET, Shard, sum_by_set
-from evenkeel.study import SPLITS, VECTOR_SIZE
+from evenkeel.functions.numpy_scores import cross_entropy, sigmoid
+from evenkeel.learning.classifier import Batches
+from evenkeel.learning.shards import WHOLE_POOL, Layout, Shard, Shards
+from evenkeel.study import VECTOR_SIZE
 
 log = logging.getLogger(__name__)
 
@@ -17,81 +18,76 @@ NEWTON_TOLERANCE = 1e-9
 MAX_NEWTON_PASSES = 100
 
 
-def sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * logits)
-
-
-def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0, logits * (1 - 2 * labels))
-
-
 @dataclass(frozen=True)
 class LinearHead:
-    """One logit from a vector of ``size`` numbers, starting from zero weights."""
+    """A ``Classifier`` on vectors of ``size`` numbers, which starts from zero and takes plain gradient steps."""
 
     size: int = VECTOR_SIZE
+    layout: Layout = Layout()
+    sync_every: int | None = None
 
-    def initial_weights(self) -> np.ndarray:
-        return np.zeros(self.size + 1)
+    def initial_weights(self, sets: Shards, set_ids: Collection[int]) -> dict[int, np.ndarray]:
+        return {set_id: np.zeros(self.size + 1) for set_id in set_ids}
 
-    def inputs(self, packed, random: np.random.Generator | None = None) -> np.ndarray:
-        vectors = np.frombuffer(packed, np.float32).reshape(-1, self.size)
-        return np.hstack([vectors, np.ones((len(vectors), 1))])
+    def inputs(self, features: np.ndarray, random: np.random.Generator | None = None) -> np.ndarray:
+        return np.hstack([features.view(np.float32), np.ones((len(features), 1))])
 
     def logits(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        return inputs @ weights
+        return weights @ inputs.T
 
-    def gradient(self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        return (sigmoid(inputs @ weights) - labels) @ inputs / len(labels)
+    def step(self, weights: np.ndarray, batches: Batches, params: Mapping[str, np.ndarray]) -> np.ndarray:
+        errors = (sigmoid(np.matvec(batches.inputs, weights)) - batches.labels) * batches.shares
+        return weights - params["learning_rate"] * np.vecmat(errors, batches.inputs)
 
 
 class Measurement(NamedTuple):
-    """For each of several classifiers: the mean train gradient, and the mean loss in each split that was measured."""
+    """The mean loss on one split, and its gradient, for each of several classifiers."""
 
+    losses: np.ndarray
     gradients: np.ndarray
-    losses: dict[str, np.ndarray]
 
 
-def measure(shards: DataFrame, weights: np.ndarray) -> Measurement:
-    """Measure all classifiers, one per row of ``weights``, in a single pass over a packed pool."""
-    model = LinearHead(weights.shape[1] - 1)
+def measure(pool: Shards, splits: Sequence[str], weights: np.ndarray) -> dict[str, Measurement]:
+    """Measure all classifiers, one per row of ``weights``, on each of the ``splits`` of a pool, in a single pass."""
+    n_classifiers, n_weights = weights.shape
+    model = LinearHead(n_weights - 1)
 
-    def sums(shard: Shard) -> np.ndarray:
+    def sums(shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
+        """By split and classifier: the number of examples, their loss, and its gradient."""
         inputs = model.inputs(shard.features)
-        logits = weights @ inputs.T
-        by_split = np.zeros((len(SPLITS), len(weights), 2 + weights.shape[1]))
-        own = by_split[SPLITS.index(shard.split)]
-        own[:, 0], own[:, 1] = len(inputs), cross_entropy(logits, shard.labels).sum(axis=1)
-        if shard.split == "train":
-            own[:, 2:] = (sigmoid(logits) - shard.labels) @ inputs
-        return by_split
+        logits = model.logits(weights, inputs)
+        by_split = np.zeros((len(splits), n_classifiers, 2 + n_weights))
+        own = by_split[splits.index(shard.split)]
+        own[:, 0] = len(inputs)
+        own[:, 1] = cross_entropy(logits, shard.labels).sum(axis=1)
+        own[:, 2:] = (sigmoid(logits) - shard.labels) @ inputs
+        yield WHOLE_POOL, by_split
 
-    totals = sum_by_set(shards, sums)[EVERY_SET].reshape(len(SPLITS), len(weights), -1)
-    means = dict(zip(SPLITS, totals / np.maximum(totals[..., :1], 1)))
-    return Measurement(means["train"][:, 2:], {split: mean[:, 1] for split, mean in means.items() if mean[0, 0]})
+    totals = pool.sum_by_set(splits, [WHOLE_POOL], sums)[WHOLE_POOL].reshape(len(splits), n_classifiers, -1)
+    return {split: Measurement(means[:, 1], means[:, 2:]) for split, means in zip(splits, totals / totals[..., :1])}
 
 
-def logistic_regressions(shards: DataFrame, set_ids: Sequence[int]) -> dict[int, np.ndarray]:
-    """Fit an unpenalised logistic regression to each set by Newton's method. All sets share each pass.
+def logistic_regressions(sets: Shards, set_ids: Sequence[int]) -> dict[int, np.ndarray]:
+    """Fit an unpenalised logistic regression to each set's train split by Newton's method. All sets share each pass.
 
     A step that raises the loss is halved. A fit has converged once the next step promises next to no gain, which also
     ends the fit of classes that can be separated.
     """
     model = LinearHead()
     n_weights = model.size + 1
-    trials = {set_id: model.initial_weights() for set_id in set_ids}
+    trials = model.initial_weights(sets, set_ids)
     fitted, lowest_loss = dict(trials), dict.fromkeys(set_ids, np.inf)
 
-    def sums(shard: Shard) -> np.ndarray:
-        inputs = model.inputs(shard.features)
-        logits = inputs @ trials[shard.set_id]
-        chances = sigmoid(logits)
-        curvature = (inputs.T * (chances * (1 - chances))) @ inputs
-        loss = cross_entropy(logits, shard.labels).sum()
-        return np.r_[len(inputs), loss, (chances - shard.labels) @ inputs, curvature.ravel()]
+    def sums(shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
+        for set_id, members in shard.members.items():
+            inputs, labels = model.inputs(shard.features[members]), shard.labels[members]
+            logits = inputs @ trials[set_id]
+            chances = sigmoid(logits)
+            gradient, curvature = (chances - labels) @ inputs, (inputs.T * (chances * (1 - chances))) @ inputs
+            yield set_id, np.r_[len(labels), cross_entropy(logits, labels).sum(), gradient, curvature.ravel()]
 
     for _ in range(MAX_NEWTON_PASSES):
-        measured = sum_by_set(shards.where(shards["set_id"].isin(list(trials))), sums)
+        measured = sets.sum_by_set(["train"], trials, sums)
         tried, trials = trials, {}
         for set_id, totals in measured.items():
             (loss,), gradient, curvature = np.split(totals[1:] / totals[0], [1, 1 + n_weights])

@@ -1,0 +1,119 @@
+"""The built-in image classifier, and its pretraining from sums that single passes over the packed images give."""
+
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from evenkeel.imaging import warps
+from evenkeel.imaging.augmentation import Step, apply_plan, draw_plan
+from evenkeel.learning import convnet
+from evenkeel.learning.classifier import Batches
+from evenkeel.learning.shards import WHOLE_POOL, Layout, Shard, Shards
+from evenkeel.study import BATCH_SIZE
+
+SHARD_PIXELS = 1 << 18
+
+# Whitened layers give features of about unit size, and this keeps a head from leaning on those that barely vary.
+HEAD_RIDGE = 0.05
+MIN_VARIANCE = 1e-3
+
+
+def image_layout(size: tuple[int, int]) -> Layout:
+    """Shards of about equal work whatever the images' size, but of at least a batch."""
+    return Layout(max(SHARD_PIXELS // (size[0] * size[1]), BATCH_SIZE), shared=False)
+
+
+@dataclass(frozen=True)
+class ConvNet:
+    """A ``Classifier`` with pretrained ``weights``, for images of ``size``. Training augments them by ``steps``."""
+
+    weights: np.ndarray
+    size: tuple[int, int]
+    steps: Sequence[Step] = ()
+    sync_every: int | None = 1
+
+    @property
+    def layout(self) -> Layout:
+        return image_layout(self.size)
+
+    def initial_weights(self, sets: Shards, set_ids: Collection[int]) -> dict[int, np.ndarray]:
+        return _fit_heads(self, sets, set_ids)
+
+    def inputs(self, features: np.ndarray, random: np.random.Generator | None = None) -> np.ndarray:
+        images = warps.scaled(features.reshape(-1, *self.size, 3))
+        if random is not None:
+            images = apply_plan(images, self.steps, draw_plan(self.steps, len(images), random))
+        return warps.normalise(images)
+
+    def logits(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        return np.stack([convnet.forward(row, inputs)[1] for row in weights])
+
+    def step(self, weights: np.ndarray, batches: Batches, params: Mapping[str, np.ndarray]) -> np.ndarray:
+        gradients = np.stack(list(map(convnet.gradient, weights, *batches)))
+        return weights - params["learning_rate"].astype(weights.dtype) * gradients
+
+
+def pretrain(pool: Shards, size: tuple[int, int], steps: Sequence[Step] = ()) -> ConvNet:
+    """Learn the convolutions from a pool's train images, without labels and in one pass per layer; the head stays zero.
+
+    A layer's filters are the whitened principal components of the patches that reach it (Chan et al., "PCANet",
+    2015). Each is taken with both signs, so that ReLU loses nothing.
+    """
+    network = ConvNet(np.zeros(convnet.N_WEIGHTS, np.float32), size, steps)
+    for index, kernel in enumerate(convnet.layers(network.weights)[:-1]):
+        mean, covariance = _patch_statistics(pool, network, index)
+        variances, directions = (part[..., ::-1][..., : kernel.shape[1] // 2] for part in np.linalg.eigh(covariance))
+        # An eigenvector's sign is arbitrary. Fixing it makes pretraining repeatable.
+        signs = np.where(np.arange(1, len(mean) + 1) ** 2 @ directions < 0, -1, 1)
+        filters = directions * signs / np.sqrt(np.maximum(variances, MIN_VARIANCE))
+        kernel[:-1] = np.hstack([filters, -filters])
+        kernel[-1] = -mean @ kernel[:-1]
+    return network
+
+
+def _patch_statistics(pool: Shards, network: ConvNet, layer: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and covariance of the patches that reach a layer."""
+
+    def moments(shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
+        kernels = convnet.layers(network.weights)[: layer + 1]
+        for images in convnet.chunks(network.inputs(shard.features)):
+            patches = convnet.convolve(images, kernels)[0][-1]
+            yield WHOLE_POOL, patches @ patches.T
+
+    return _centred(pool.sum_by_set(["train"], [WHOLE_POOL], moments)[WHOLE_POOL])
+
+
+def _fit_heads(network: ConvNet, sets: Shards, set_ids: Collection[int]) -> dict[int, np.ndarray]:
+    """For each set, the network's weights with a head from linear discriminant analysis of its train split.
+
+    Fine-tuning should start from such a head: gradients through an untrained one teach the layers below it little
+    (Kumar et al., "Fine-Tuning can Distort Pretrained Features", 2022). With one class, the head stays as it is.
+    """
+
+    def moments(shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
+        features, _ = convnet.forward(network.weights, network.inputs(shard.features))
+        rows = np.column_stack([features, shard.labels, np.ones_like(shard.labels)])
+        for set_id, members in shard.members.items():
+            yield set_id, rows[members].T @ rows[members]
+
+    def with_head(mean: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+        weights, case_share = network.weights.copy(), mean[-1]
+        if 0 < case_share < 1:
+            gap = covariance[-1, :-1] / covariance[-1, -1]
+            within = covariance[:-1, :-1] - covariance[-1, -1] * np.outer(gap, gap)
+            slopes = np.linalg.solve(within + HEAD_RIDGE * np.eye(len(gap)), gap)
+            midpoint = mean[:-1] + (0.5 - case_share) * gap
+            bias = np.log(case_share / (1 - case_share)) - slopes @ midpoint
+            convnet.layers(weights)[-1][:, 0] = np.append(slopes, bias)
+        return weights
+
+    totals = sets.sum_by_set(["train"], set_ids, moments)
+    return {set_id: with_head(*_centred(total)) for set_id, total in totals.items()}
+
+
+def _centred(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and covariance from the flattened second moments of rows that end in a 1."""
+    moments = moments.reshape(round(len(moments) ** 0.5), -1) / moments[-1]
+    mean = moments[-1, :-1]
+    return mean, moments[:-1, :-1] - np.outer(mean, mean)

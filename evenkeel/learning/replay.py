@@ -6,20 +6,23 @@ before it has ended somewhere other than where it started. After n passes the fi
 since gradient descent soon forgets its starting point, usually all of them agree after three or four.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenkeel.functions.numpy_scores import sigmoid
 from evenkeel.functions.scores import cross_entropy
 from evenkeel.functions.vectors import linear_logit
 from evenkeel.learning.linear import LinearHead
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.ordering import counter_block, running_totals
-from evenkeel.session import arrow_schema, cached, checkpoint
+from evenkeel.session import arrow_schema, checkpoint
 from evenkeel.study import EPOCH, TRAINING, VECTOR_SIZE
 
 LEG_ROWS = 500_000
@@ -27,8 +30,12 @@ STRETCH_BATCHES = 256
 AGREEMENT = 1e-12
 
 LEG = [*TRAINING, "leg"]
-PROGRESS = """model_name string, run_num bigint, boot_num bigint, leg bigint, epoch bigint, n_steps bigint,
-    ends_leg boolean, start array<double>, weights array<double>"""
+LEG_COLUMNS = "model_name string, run_num bigint, boot_num bigint, leg bigint"
+
+# A packed leg has the epoch and the size of each of its batches, and the bytes of all its labels and vectors.
+PACKED_COLUMNS = f"{LEG_COLUMNS}, epochs array<bigint>, sizes array<bigint>, labels binary, features binary"
+PROGRESS_COLUMNS = f"""{LEG_COLUMNS}, start array<double>, epoch bigint, n_steps bigint, ends_leg boolean,
+    weights array<double>"""
 
 # Takes a training's key, its weights, and consecutive batches of inputs and labels; returns the weights after them.
 # Inputs end in a column of ones, and weights in the bias. It must depend on nothing else, since legs may run again.
@@ -42,9 +49,8 @@ class GradientSteps:
     learning_rate: float = 0.01
 
     def __call__(self, training: tuple, weights: np.ndarray, batches: Iterable) -> np.ndarray:
-        model = LinearHead()
         for inputs, labels in batches:
-            weights = weights - self.learning_rate * model.gradient(weights, inputs, labels)
+            weights = weights - self.learning_rate / len(labels) * ((sigmoid(inputs @ weights) - labels) @ inputs)
         return weights
 
 
@@ -60,41 +66,20 @@ def plan_legs(logged: DataFrame, leg_rows: int = LEG_ROWS) -> Lookup:
     return Lookup(legs.where("leg > 0"), [*EPOCH, "stretch"])
 
 
-def replay(examples: DataFrame, legs: Lookup, objective: Objective) -> DataFrame:
+def replay(examples: DataFrame, later_legs: Lookup, objective: Objective) -> DataFrame:
     """For each training and epoch of the train ``examples``: ``n_steps`` so far, and ``weights`` and ``bias`` then."""
-    model, schema = LinearHead(), arrow_schema(PROGRESS)
-
-    def run_leg(rows: pa.Table, start: np.ndarray) -> pa.Table:
-        key = rows.select(LEG).slice(0, 1).to_pylist()[0]
-        rows = rows.drop_columns(LEG).sort_by([(name, "ascending") for name in ("epoch", "batch_num", "item_num")])
-        epochs, batch_nums, labels = (rows[name].to_numpy() for name in ("epoch", "batch_num", "label"))
-        inputs, labels = model.inputs(rows["features"].combine_chunks().flatten().to_numpy()), labels.astype(float)
-        edges = np.r_[0, np.flatnonzero(np.diff(epochs) | np.diff(batch_nums)) + 1, len(rows)]
-        numbers, first_batches, n_batches = np.unique(epochs[edges[:-1]], return_index=True, return_counts=True)
-
-        weights, progress = start.copy(), []
-        for epoch, first, n_steps in zip(numbers, first_batches, n_batches):
-            cuts = edges[first : first + n_steps + 1].tolist()
-            batches = ((inputs[begin:end], labels[begin:end]) for begin, end in zip(cuts, cuts[1:]))
-            weights = objective(tuple(key[name] for name in TRAINING), weights, batches)
-            state = {"ends_leg": epoch == numbers[-1], "start": start, "weights": weights.tolist()}
-            progress.append({**key, "epoch": epoch, "n_steps": n_steps, **state})
-        return pa.Table.from_pylist(progress, schema)
-
-    def first_pass(rows: pa.Table) -> pa.Table:
-        return run_leg(rows, model.initial_weights())
-
-    def later_pass(rows: pa.Table, starts: pa.Table) -> pa.Table:
-        return run_leg(rows, np.array(starts["start"][0].as_py()))
-
-    rows = legs.attach(_with_stretch(examples), "left").fillna(0, "leg")
-    rows = rows.select(*LEG, "epoch", "batch_num", "item_num", "label", "features")
-    progress = checkpoint(rows.groupBy(LEG).applyInArrow(first_pass, PROGRESS))
-    if legs.n_rows:
-        with cached(rows.where("leg > 0")) as later_rows:
-            while (stale := Lookup(_stale_legs(progress), LEG)).n_rows:
-                again = stale.attach(later_rows, "semi").groupBy(LEG).cogroup(stale.table.groupBy(LEG))
-                progress = checkpoint(stale.attach(progress, "anti").union(again.applyInArrow(later_pass, PROGRESS)))
+    legs = (
+        later_legs.attach(_with_stretch(examples), "left")
+        .fillna(0, "leg")
+        .select(F.xxhash64(*LEG).alias("leg_hash"), *LEG, "epoch", "batch_num", "item_num", "label", "features")
+        .groupBy("leg_hash", *LEG)
+        .applyInArrow(_pack_leg, PACKED_COLUMNS)
+    )
+    if later_legs.n_rows:
+        legs = checkpoint(legs)
+    progress = checkpoint(_run_legs(legs.withColumn("start", F.array_repeat(F.lit(0.0), VECTOR_SIZE + 1)), objective))
+    while later_legs.n_rows and (stale := Lookup(_stale_legs(progress), LEG)).n_rows:
+        progress = checkpoint(stale.attach(progress, "anti").union(_run_legs(stale.attach(legs), objective)))
 
     epochs = progress.groupBy(*EPOCH).agg(F.sum("n_steps").alias("n_steps"), F.max_by("weights", "leg").alias("state"))
     return running_totals(epochs, TRAINING, ["epoch"], counter_block("epoch"), {"n_steps": "sum"}).selectExpr(
@@ -102,6 +87,42 @@ def replay(examples: DataFrame, legs: Lookup, objective: Objective) -> DataFrame
     )
 
 
+def _pack_leg(rows: pa.Table) -> pa.Table:
+    key = {name: rows[name][:1] for name in LEG}
+    rows = rows.drop_columns(LEG).sort_by([(name, "ascending") for name in ("epoch", "batch_num", "item_num")])
+    epochs, batch_nums = rows["epoch"].to_numpy(), rows["batch_num"].to_numpy()
+    firsts = np.r_[0, np.flatnonzero(np.diff(epochs) | np.diff(batch_nums)) + 1]
+    packed = {
+        "epochs": epochs[firsts],
+        "sizes": np.diff(firsts, append=len(rows)),
+        "labels": rows["label"].to_numpy().astype(np.int8).tobytes(),
+        "features": pc.list_flatten(rows["features"]).to_numpy().tobytes(),
+    }
+    return pa.table(key | {name: [value] for name, value in packed.items()})
+
+
+def _run_legs(legs: DataFrame, objective: Objective) -> DataFrame:
+    """Run each packed leg from its ``start``. Gives one row per leg and epoch, with the ``weights`` reached."""
+    schema = arrow_schema(PROGRESS_COLUMNS)
+
+    def progress_of(leg: dict) -> Iterator[dict]:
+        labels = np.frombuffer(leg["labels"], np.int8).astype(np.float64)
+        inputs = LinearHead().inputs(np.frombuffer(leg["features"], np.uint8).reshape(len(labels), -1))
+        edges, weights = [0, *np.cumsum(leg["sizes"]).tolist()], np.array(leg["start"])
+        for epoch, first, n_steps in zip(*np.unique(leg["epochs"], return_index=True, return_counts=True)):
+            spans = pairwise(edges[first : first + n_steps + 1])
+            batches = ((inputs[begin:end], labels[begin:end]) for begin, end in spans)
+            weights = objective(tuple(leg[name] for name in TRAINING), weights, batches)
+            ends_leg = epoch == leg["epochs"][-1]
+            yield leg | {"epoch": epoch, "n_steps": n_steps, "ends_leg": ends_leg, "weights": weights.tolist()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([row for leg in batch.to_pylist() for row in progress_of(leg)], schema)
+
+    return legs.mapInArrow(run, PROGRESS_COLUMNS)
+
+
 def _stale_legs(progress: DataFrame) -> DataFrame:
     """The legs that did not start where the leg before them now ends, with that end as their new ``start``."""
     differs = f"exists(zip_with(start, handed_over, (a, b) -> a != b AND abs(a - b) > {AGREEMENT}), apart -> apart)"

@@ -1,11 +1,15 @@
-"""Guided search for a learning rate: a Gaussian process over earlier scores, and its upper confidence bound."""
+"""Guided search for hyper-parameters: a Gaussian process over earlier scores, and its upper confidence bound."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.draws import bootstrap_seed, random_rate
+from evenkeel.functions.draws import bootstrap_seed, random_param
 
 N_CANDIDATES = 1001
 N_RATE_BINS = 128
@@ -13,42 +17,59 @@ N_RATE_BINS = 128
 # How many standard deviations of optimism a candidate gets: the two-sided 99% point of the normal distribution.
 OPTIMISM = 2.576
 
-# The process takes the most likely of these length scales, in units of the range, and of these noise variances.
+# The process takes the most likely of these length scales, in units of the ranges, and of these noise variances.
 LENGTH_SCALES = (0.1, 0.25, 0.6)
 NOISE_LEVELS = (1e-4, 1e-2, 0.3)
 
 
-def _matern(left: np.ndarray, right: np.ndarray, length: float) -> np.ndarray:
-    distance = np.sqrt(5) * abs(left[:, None] - right) / length
-    return (1 + distance + distance**2 / 3) * np.exp(-distance)
+class Proposal(NamedTuple):
+    """One value per hyper-parameter, with the score expected there and its standard deviation."""
+
+    values: list[float]
+    expected_score: float
+    score_std: float
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(left[:, None] - right, axis=2)
+
+
+def _matern(distances: np.ndarray, length: float) -> np.ndarray:
+    scaled = np.sqrt(5) * distances / length
+    return (1 + scaled + scaled**2 / 3) * np.exp(-scaled)
 
 
-def propose_rate(rates, scores, low: float, high: float, counts=1) -> tuple[float, float, float]:
-    """The untried rate that promises the highest score, with the score expected there and its standard deviation.
+def propose(
+    tried: ArrayLike, scores: ArrayLike, ranges: Sequence[tuple[float, float]], counts: ArrayLike = 1
+) -> Proposal:
+    """The untried point of a grid over ``ranges`` that promises the highest score.
 
-    ``counts`` tells how many results each score is the mean of.
+    ``tried`` has one row of values per score, and ``counts`` tells how many results each score is the mean of.
     """
-    tried, scores = (np.asarray(rates) - low) / (high - low), np.asarray(scores)
+    low, high = np.array(ranges, float).T
+    tried, scores = (np.asarray(tried) - low) / (high - low), np.asarray(scores)
     centre, spread = scores.mean(), scores.std() or 1.0
-    targets = (scores - centre) / spread
+    targets, apart = (scores - centre) / spread, _distances(tried, tried)
 
     def covariance(length: float, noise: float) -> np.ndarray:
-        return _matern(tried, tried, length) + np.eye(len(tried)) * noise / np.asarray(counts)
+        return _matern(apart, length) + np.eye(len(tried)) * noise / np.asarray(counts)
 
     def misfit(setting: tuple[float, float]) -> float:
         matrix = covariance(*setting)
         return targets @ np.linalg.solve(matrix, targets) + np.linalg.slogdet(matrix)[1]
 
     length, noise = min(((length, noise) for length in LENGTH_SCALES for noise in NOISE_LEVELS), key=misfit)
-    candidates = np.linspace(0, 1, N_CANDIDATES)
-    similarity = _matern(candidates, tried, length)
+    axis = np.linspace(0, 1, max(round(N_CANDIDATES ** (1 / len(ranges))), 3))
+    candidates = np.stack(np.meshgrid(*[axis] * len(ranges)), axis=-1).reshape(-1, len(ranges))
+    to_tried = _distances(candidates, tried)
+    similarity = _matern(to_tried, length)
     influence = similarity @ np.linalg.inv(covariance(length, noise))
     mean, deviation = influence @ targets, np.sqrt(np.maximum(1 - (influence * similarity).sum(axis=1), 0))
 
-    is_new = abs(candidates[:, None] - tried).min(axis=1) > 0.5 / N_CANDIDATES
+    is_new = to_tried.min(axis=1) > 0.5 / len(axis)
     best = np.lexsort((mean + OPTIMISM * deviation, is_new))[-1]
-    rate = np.linspace(low, high, N_CANDIDATES)[best]
-    return float(rate), float(centre + spread * mean[best]), float(spread * deviation[best])
+    values = np.clip(low + candidates[best] * (high - low), low, high)
+    return Proposal(values.tolist(), float(centre + spread * mean[best]), float(spread * deviation[best]))
 
 
 def next_rates(scores: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -60,18 +81,21 @@ def next_rates(scores: DataFrame, experiments: DataFrame) -> DataFrame:
     rate_bin = f"floor((learning_rate - lr_low) / (lr_high - lr_low) * {N_RATE_BINS})"
     bins = (
         scores.join(experiments, "model_name")
-        .groupBy("model_name", "lr_low", "lr_high", F.expr(f"greatest(-1, least({rate_bin}, {N_RATE_BINS + 1})) AS bin"))
+        .withColumn("bin", F.expr(f"greatest(-1, least({rate_bin}, {N_RATE_BINS + 1}))"))
+        .groupBy("model_name", "lr_low", "lr_high", "bin")
         .agg(F.avg("learning_rate").alias("rate"), F.avg("score").alias("score"), F.count("*").alias("n_scores"))
     )
 
-    def propose(rows: pd.DataFrame) -> pd.DataFrame:
+    def propose_rate(rows: pd.DataFrame) -> pd.DataFrame:
         rows, first = rows.sort_values("bin"), rows.iloc[0]
-        proposal = propose_rate(rows["rate"], rows["score"], first["lr_low"], first["lr_high"], rows["n_scores"])
-        return pd.DataFrame([(first["model_name"], rows["n_scores"].sum(), *proposal)])
+        rate_range = (first["lr_low"], first["lr_high"])
+        (rate,), expected, deviation = propose(rows[["rate"]], rows["score"], [rate_range], rows["n_scores"])
+        return pd.DataFrame([(first["model_name"], rows["n_scores"].sum(), rate, expected, deviation)])
 
     columns = "model_name string, n_scores bigint, proposal double, expected_score double, score_std double"
-    fallback = random_rate(F.col("random_state"), 1, F.col("lr_low"), F.col("lr_high"))
-    return experiments.join(bins.groupBy("model_name").applyInPandas(propose, columns), "model_name", "left").select(
+    proposals = bins.groupBy("model_name").applyInPandas(propose_rate, columns)
+    fallback = random_param(F.col("random_state"), "learning_rate", 1, F.col("lr_low"), F.col("lr_high"))
+    return experiments.join(proposals, "model_name", "left").select(
         "model_name",
         F.coalesce("proposal", fallback).alias("learning_rate"),
         F.isnotnull("proposal").alias("guided"),
@@ -85,6 +109,7 @@ def planned_trainings(experiments: DataFrame) -> DataFrame:
     """Every run and bootstrap of each experiment, with its seed and, unless it is guided, its learning rate."""
     seed, run_num = F.col("random_state"), F.col("run_num")
     guided = run_num > F.col("n_random")
+    rate = random_param(seed, "learning_rate", run_num, F.col("lr_low"), F.col("lr_high"))
     return (
         experiments.selectExpr("*", "explode(sequence(1L, n_random + n_guided)) AS run_num")
         .selectExpr("*", "explode(sequence(0L, n_bootstraps - 1)) AS boot_num")
@@ -93,7 +118,7 @@ def planned_trainings(experiments: DataFrame) -> DataFrame:
             "run_num",
             "boot_num",
             guided.alias("guided"),
-            F.when(~guided, random_rate(seed, run_num, F.col("lr_low"), F.col("lr_high"))).alias("learning_rate"),
+            F.when(~guided, rate).alias("learning_rate"),
             bootstrap_seed(seed, run_num, F.col("boot_num")).alias("boot_seed"),
         )
     )

@@ -1,4 +1,4 @@
-"""Mini-batch training of many classifiers at once, each on its own packed data set.
+"""Mini-batch training of many classifiers at once, each on its own data set.
 
 Every shard takes gradient steps on its own shuffled batches, and a classifier's weights after an epoch are the mean
 of its shards' weights (Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010). Shards are random parts
@@ -6,45 +6,24 @@ of their set, so for a convex loss they can run all epochs apart, in a single Sp
 brought back together after every epoch. With one shard this is plain sequential training.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from evenkeel.functions.scores import confusion_counts, cross_entropy, is_finite, rates
-from evenkeel.learning.shards import EVERY_SET, Shard, sum_by_set, unpack
-from evenkeel.operators.roc import binary_metrics
-from evenkeel.study import METRICS, SPLIT
-
-# Spark adds partial sums in no fixed order. Keeping weights in single precision and metrics to this many decimals
-# removes that noise, so that a rerun takes the same decisions.
-METRIC_DECIMALS = 10
-
-
-class Classifier(Protocol):
-    """A model with one logit, whose weights are one flat vector."""
-
-    def initial_weights(self) -> np.ndarray: ...
-
-    def inputs(self, packed: pa.Buffer, random: np.random.Generator | None = None) -> np.ndarray:
-        """A shard's examples as an array. ``random`` is given for a training epoch, which may augment them."""
-
-    def logits(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray: ...
-
-    def gradient(self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The gradient of a batch's mean cross-entropy."""
+from evenkeel.learning import validation
+from evenkeel.learning.classifier import Batches, Classifier
+from evenkeel.learning.shards import Shard, Shards
+from evenkeel.study import METRICS
 
 
 @dataclass(frozen=True)
 class Training:
+    """How to train on one set: the hyper-parameters, the seed of its shuffles, and the metric that picks its epoch."""
+
     set_id: int
-    learning_rate: float
+    params: Mapping[str, float]
     n_epochs: int
     batch_size: int
     seed: int
@@ -57,122 +36,93 @@ class Training:
 
 @dataclass(frozen=True)
 class Fit:
-    """A training's validation metrics for every epoch, and the checkpoint it keeps: the earliest best epoch's."""
+    """A training's weights and validation metrics after every epoch. It keeps those of the earliest best epoch."""
 
     training: Training
-    validation: list[dict[str, float | None]]
-    best_epoch: int
-    weights: np.ndarray
+    epoch_weights: np.ndarray
+    history: list[validation.Metrics]
 
     @property
-    def best_value(self) -> float | None:
-        return self.validation[self.best_epoch].get(self.training.monitor)
+    def best_epoch(self) -> int:
+        monitor = self.training.monitor
+        return int(np.argmax([validation.merit_of(monitor, metrics.get(monitor)) for metrics in self.history]))
 
+    @property
+    def weights(self) -> np.ndarray:
+        return self.epoch_weights[self.best_epoch]
 
-def merit_of(metric: str, value: float | None) -> float:
-    """A metric's value such that higher is better; the worst possible if it is undefined."""
-    if value is None or math.isnan(value):
-        return -math.inf
-    return -value if metric == "loss" else value
-
+    @property
+    def best_value(self) -> float | None:
+        return self.history[self.best_epoch].get(self.training.monitor)
 
-def fit(
-    shards: DataFrame,
-    trainings: Sequence[Training],
-    model: Classifier,
-    sync_every: int | None = None,
-    initial: Mapping[int, np.ndarray] | None = None,
-) -> list[Fit]:
-    """Train on the train shards and validate every epoch on the val shards of each training's set.
 
-    Shards restart from their mean weights every ``sync_every`` epochs, or never. A set starts from its ``initial``
-    weights if those are given, and from the model's otherwise.
-    """
+def fit(sets: Shards, trainings: Sequence[Training], model: Classifier) -> list[Fit]:
+    """Train on the train split of each training's set, and validate every epoch on its val split."""
     n_epochs = max(training.n_epochs for training in trainings)
-    stride = sync_every or n_epochs
-    weights = {each.set_id: [initial[each.set_id] if initial else model.initial_weights()] for each in trainings}
+    stride = model.sync_every or n_epochs
+    current = model.initial_weights(sets, [training.set_id for training in trainings])
+    by_epoch = defaultdict(list)
     for first in range(0, n_epochs, stride):
         running = {training.set_id: training for training in trainings if first < training.n_epochs}
-        starts = {set_id: weights[set_id][-1] for set_id in running}
-        for set_id, reached in _run_epochs(shards, running, starts, range(first, first + stride), model).items():
-            weights[set_id].extend(reached)
-
-    epochs = {set_id: np.array(path[1:]) for set_id, path in weights.items()}
-    ranked = {training.set_id for training in trainings if training.monitor == "auc"}
-    validation = {}
-    for with_auc in (False, True):
-        chosen = {set_id: path for set_id, path in epochs.items() if (set_id in ranked) == with_auc}
-        validation |= evaluate(shards, "val", chosen, model, with_auc) if chosen else {}
+        for set_id, reached in _run_epochs(sets, running, current, range(first, first + stride), model).items():
+            by_epoch[set_id].extend(reached)
+            current[set_id] = reached[-1]
 
-    fits = []
-    for training in trainings:
-        history = validation[training.set_id]
-        best = int(np.argmax([merit_of(training.monitor, metrics.get(training.monitor)) for metrics in history]))
-        fits.append(Fit(training, history, best, epochs[training.set_id][best]))
-    return fits
+    weights, histories = {set_id: np.array(rows) for set_id, rows in by_epoch.items()}, {}
+    for needs_auc, validate in ((False, validation.unranked_metrics), (True, validation.all_metrics)):
+        chosen = [training.set_id for training in trainings if (training.monitor == "auc") == needs_auc]
+        if chosen:
+            histories |= validate(sets, "val", {set_id: weights[set_id] for set_id in chosen}, model)
+    return [Fit(training, weights[training.set_id], histories[training.set_id]) for training in trainings]
 
 
-def _select(shards: DataFrame, split: str, set_ids: Sequence[int]) -> DataFrame:
-    return shards.where(f"{SPLIT} = '{split}' AND set_id IN ({', '.join(map(str, set_ids))})")
+def closing_metrics(sets: Shards, split: str, fits: Sequence[Fit], model: Classifier) -> list[validation.Metrics]:
+    """For each fit, the six metrics of its kept checkpoint on ``split``, under names such as ``val_loss``."""
+    results = validation.all_metrics(sets, split, {each.training.set_id: each.weights[None] for each in fits}, model)
+    return [{f"{split}_{name}": results[each.training.set_id][0].get(name) for name in METRICS} for each in fits]
 
 
 def _run_epochs(
-    shards: DataFrame,
-    trainings: Mapping[int, Training],
-    starts: Mapping[int, np.ndarray],
-    epochs: range,
-    model: Classifier,
+    sets: Shards, trainings: Mapping[int, Training], starts: Mapping[int, np.ndarray], epochs: range, model: Classifier
 ) -> dict[int, np.ndarray]:
     """Each training's weights after each of the ``epochs`` that it has, averaged over its shards by their size."""
 
-    def train_shard(shard: Shard) -> np.ndarray:
-        training, weights, reached = trainings[shard.set_id], starts[shard.set_id].copy(), []
-        for epoch in range(epochs.start, min(epochs.stop, training.n_epochs)):
-            random = np.random.default_rng([training.seed % 2**64, shard.shard_num, epoch])
-            order = random.permutation(len(shard.labels))
-            inputs, labels = model.inputs(shard.features, random)[order], shard.labels[order]
-            for start in range(0, len(labels), training.batch_size):
-                batch = slice(start, start + training.batch_size)
-                weights -= training.learning_rate * model.gradient(weights, inputs[batch], labels[batch])
-            reached.append(weights.copy())
-        return len(shard.labels) * np.concatenate([[1.0], *reached])
-
-    sums = sum_by_set(_select(shards, "train", list(trainings)), train_shard)
+    def train_shard(shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
+        alike = defaultdict(list)
+        for training in map(trainings.get, shard.members):
+            alike[training.batch_size, min(training.n_epochs, epochs.stop)].append(training)
+        for (_, end), together in alike.items():
+            path = [np.stack([starts[training.set_id] for training in together])]
+            for epoch in range(epochs.start, end):
+                path.append(_run_epoch(shard, together, path[-1], epoch, model))
+            for training, reached in zip(together, np.stack(path[1:], axis=1)):
+                yield training.set_id, shard.members[training.set_id].sum() * np.append(1.0, reached)
+
+    # Sums arrive in no fixed order. Single precision removes that noise, so that a rerun takes the same decisions.
     return {
         set_id: np.float32(total[1:] / total[0]).astype(starts[set_id].dtype).reshape(-1, len(starts[set_id]))
-        for set_id, total in sums.items()
+        for set_id, total in sets.sum_by_set(["train"], trainings, train_shard).items()
     }
 
 
-def evaluate(
-    shards: DataFrame, split: str, weights: Mapping[int, np.ndarray], model: Classifier, with_auc: bool = True
-) -> dict[int, list[dict[str, float | None]]]:
-    """The metrics of every row of each set's ``weights`` on that set's ``split``. Without AUROC, nothing is sorted."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in unpack(batches):
-            inputs, labels = model.inputs(shard.features), shard.labels.astype(np.int32)
-            for set_id in weights if shard.set_id == EVERY_SET else [shard.set_id]:
-                logits = np.concatenate([model.logits(row, inputs) for row in weights[set_id]], dtype=np.float64)
-                index = np.arange(len(weights[set_id])).repeat(len(labels))
-                columns = [np.full(len(logits), set_id), index, np.resize(labels, len(logits)), logits]
-                yield pa.record_batch(columns, ["set_id", "index", "label", "logit"])
-
-    scored = _select(shards, split, [*weights, EVERY_SET])
-    scored = scored.mapInArrow(score, "set_id bigint, index bigint, label int, logit double").where(is_finite("logit"))
-    if with_auc:
-        table = binary_metrics(scored, ["set_id", "index"])
-    else:
-        table = scored.groupBy("set_id", "index").agg(F.avg(cross_entropy()).alias("loss"), *confusion_counts())
-        table = table.withColumns(rates())
-
-    names = [name for name in METRICS if with_auc or name != "auc"]
-    rounded = table.selectExpr("set_id", "index", *(f"round({name}, {METRIC_DECIMALS})" for name in names))
-    found = defaultdict(dict, {row[:2]: dict(zip(names, row[2:])) for row in rounded.collect()})
-    return {set_id: [found[set_id, index] for index in range(len(rows))] for set_id, rows in weights.items()}
-
-
-def closing_metrics(shards: DataFrame, split: str, fits: Sequence[Fit], model: Classifier) -> list[dict]:
-    """For each fit, the six metrics of its kept checkpoint on ``split``, under names such as ``val_loss``."""
-    results = evaluate(shards, split, {each.training.set_id: each.weights[None] for each in fits}, model)
-    return [{f"{split}_{name}": results[each.training.set_id][0].get(name) for name in METRICS} for each in fits]
+def _run_epoch(
+    shard: Shard, trainings: Sequence[Training], weights: np.ndarray, epoch: int, model: Classifier
+) -> np.ndarray:
+    """One epoch on one shard for trainings with the same batch size, which take their steps in lockstep."""
+    batch_size = trainings[0].batch_size
+    places = np.arange(max(shard.members[training.set_id].sum() for training in trainings))
+
+    def shuffled(training: Training) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        random = np.random.default_rng([training.seed % 2**64, shard.shard_num, epoch])
+        order = random.permutation(np.flatnonzero(shard.members[training.set_id]))
+        padded = np.minimum(places, len(order) - 1)
+        batch_sizes = np.minimum(len(order) - padded // batch_size * batch_size, batch_size)
+        inputs = model.inputs(shard.features[order], random)
+        return inputs[padded], shard.labels[order[padded]], (places < len(order)) / batch_sizes
+
+    inputs, labels, shares = map(np.stack, zip(*map(shuffled, trainings)))
+    params = {name: np.array([[training.params[name]] for training in trainings]) for name in trainings[0].params}
+    for start in range(0, len(places), batch_size):
+        batch = np.s_[:, start : start + batch_size]
+        weights = model.step(weights, Batches(inputs[batch], labels[batch], shares[batch]), params)
+    return weights

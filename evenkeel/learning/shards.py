@@ -1,112 +1,199 @@
 """Examples packed into shards of bounded size.
 
-A shard is one row that holds a random part of one split of one data set as two byte strings. Examples are shuffled
-once, to pack them. Every later pass reads shards where they lie and sends only small sums through Spark.
+A shard is one row that holds a random part of one split as byte strings, with a bit matrix that tells which data
+sets each example belongs to. Examples are shuffled once, to pack them, however many sets use them. Every later pass
+reads the shards where they lie and sends only sums of the model's size through Spark.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.bootstraps import Draw, draw_size, mark_sets
-from evenkeel.study import LISTING, SPLIT, TUNING_SPLITS
+from evenkeel.operators.bootstraps import Draw, draw_size, with_set_ids
+from evenkeel.operators.pools import PoolCounts
+from evenkeel.session import checkpoint, checkpoint_with_totals
+from evenkeel.study import CASE_PROPORTION, LISTING, SPLIT, TUNING_SPLITS
 
-SHARD_ROWS = 4096
-SHARD_COLUMNS = f"set_id bigint, {SPLIT} string, shard_num bigint, labels binary, features binary"
+SHARD_KEY = [SPLIT, "shard_num", "only_set"]
+SHARD_COLUMNS = f"""{SPLIT} string, shard_num int, only_set bigint, labels binary, features binary,
+    set_ids array<bigint>, members binary"""
 
-# The ``set_id`` of shards that belong to every data set, such as those of the test pool.
-EVERY_SET = -1
+# The ``set_id`` under which a whole pool is packed.
+WHOLE_POOL = 0
+
+# The sums of up to this many tasks are fetched as they are. Those of more are first added up by Spark.
+MAX_FETCHED_TASKS = 32
+
+
+class Layout(NamedTuple):
+    """A shard holds about ``rows`` examples of a set. Sets that are costly to train should not share shards."""
+
+    rows: int = 4096
+    shared: bool = True
 
 
 class Shard(NamedTuple):
-    set_id: int
+    """A shard inside a task. ``features`` has one row of bytes per example, and ``members`` one mask per set."""
+
     split: str
     shard_num: int
     labels: np.ndarray
-    features: pa.Buffer
-
-
-def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-    for batch in batches:
-        keys = zip(*(batch[name].to_pylist() for name in ("set_id", SPLIT, "shard_num")))
-        for key, labels, features in zip(keys, batch["labels"], batch["features"]):
-            yield Shard(*key, np.frombuffer(labels.as_buffer(), np.int8).astype(np.float64), features.as_buffer())
+    features: np.ndarray
+    members: dict[int, np.ndarray]
+
+
+class Shards:
+    """Passes over a stored or checkpointed ``table`` of shards, whose sets have up to ``set_sizes`` rows by split."""
+
+    def __init__(self, table: DataFrame, set_sizes: Mapping[str, int]):
+        self.table = table
+        self.set_sizes = set_sizes
+        self._n_tasks = table.rdd.getNumPartitions()
+
+    def map(
+        self,
+        splits: Sequence[str],
+        set_ids: Collection[int],
+        compute: Callable[[Iterator[Shard]], Iterator[pa.RecordBatch]],
+        columns: str,
+    ) -> DataFrame:
+        """The ``columns`` that ``compute`` makes of each task's shards of ``splits``. It sees only ``set_ids``."""
+        wanted = frozenset(set_ids)
+        of_splits = f"{SPLIT} IN ({', '.join(map(repr, splits))})"
+        of_sets = f"only_set IS NULL OR only_set BETWEEN {min(wanted)} AND {max(wanted)}"
+        chosen = self.table.where(f"{of_splits} AND ({of_sets})")
+        return chosen.mapInArrow(lambda batches: compute(_unpack(batches, wanted)), columns)
+
+    def sum_by_set(
+        self,
+        splits: Sequence[str],
+        set_ids: Collection[int],
+        compute: Callable[[Shard], Iterable[tuple[int, np.ndarray]]],
+    ) -> dict[int, np.ndarray]:
+        """For each set, the flattened sum of the arrays that ``compute`` gives for it, shard by shard."""
+
+        def task_sums(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
+            totals = {}
+            for shard in shards:
+                for set_id, values in compute(shard):
+                    totals[set_id] = totals.get(set_id, 0) + values.ravel().astype(np.float64)
+            for set_id, values in totals.items():
+                columns = {"set_id": np.full(len(values), set_id), "position": np.arange(len(values)), "value": values}
+                yield pa.record_batch(columns)
+
+        sums = self.map(splits, set_ids, task_sums, "set_id bigint, position bigint, value double")
+        if self._n_tasks > MAX_FETCHED_TASKS:
+            sums = sums.groupBy("set_id", "position").sum("value")
+        owners, positions, values = (column.to_numpy() for column in sums.toArrow().columns)
+        return {
+            int(set_id): np.bincount(positions[owners == set_id], values[owners == set_id])
+            for set_id in np.unique(owners)
+        }
+
+
+def pool_shards(examples: DataFrame, counts: PoolCounts, splits: Sequence[str], layout: Layout) -> Shards:
+    """Whole ``splits`` of pool rows with ``features`` as the set ``WHOLE_POOL``. An empty split is an error.
+
+    The ``counts`` only size the shards, so those of a somewhat larger pool will do.
+    """
+    sizes = {split: counts[split, 0] + counts[split, 1] for split in splits}
+    packed = _pack(examples.withColumn("set_ids", F.expr(f"array({WHOLE_POOL}L)")), 1, sizes, layout)
+    table, n_shards = checkpoint_with_totals(packed, **{split: F.count_if(F.col(SPLIT) == split) for split in splits})
+    for split in splits:
+        if not n_shards[split]:
+            raise ValueError(f"The {split} split has no usable examples.")
+    return Shards(table, sizes)
 
 
-def _pack_one(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([(name, "ascending") for name in LISTING])
-    features = rows["features"].combine_chunks()
-    is_vectors = pa.types.is_list(features.type)
-    packed = features.flatten().to_numpy().tobytes() if is_vectors else b"".join(features.to_pylist())
-    labels = rows["label"].to_numpy().astype(np.int8).tobytes()
-    key = rows.select(["set_id", SPLIT, "shard_num"]).slice(0, 1)
-    return key.append_column("labels", pa.array([labels])).append_column("features", pa.array([packed]))
-
-
-def _pack(examples: DataFrame, n_sets: int, split_sizes: Mapping[str, int], shard_rows: int) -> DataFrame:
-    """Hash each split into enough shards for its size. Rows are sorted within a shard, so packing is repeatable."""
-    n_shards = {split: max(math.ceil(size / shard_rows), 1) for split, size in split_sizes.items()}
-    modulus = " ".join(f"WHEN '{split}' THEN {count}" for split, count in n_shards.items())
-    shard_num = f"pmod(xxhash64('shard', label, row_id), CASE {SPLIT} {modulus} END) AS shard_num"
-    n_tasks = min(n_sets * sum(n_shards.values()), int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return (
-        examples.where(F.col(SPLIT).isin(*split_sizes))
-        .selectExpr("bigint(set_id)", SPLIT, shard_num, *LISTING, "features")
-        .repartition(n_tasks, "set_id", SPLIT, "shard_num")
-        .groupBy("set_id", SPLIT, "shard_num")
-        .applyInArrow(_pack_one, SHARD_COLUMNS)
-    )
+def set_shards(
+    examples: DataFrame, counts: PoolCounts, draws: Sequence[Draw], splits: Sequence[str], layout: Layout
+) -> Shards:
+    """The ``splits`` of bootstrap sets that are drawn from pool rows with ``features``."""
+    packed = pack_sets(examples, counts, draws, splits, layout, CASE_PROPORTION)
+    return Shards(checkpoint(packed), set_sizes(counts, splits, CASE_PROPORTION))
 
 
-def pack_pool(
-    examples: DataFrame, counts: Mapping[tuple[str, int], int], splits: Sequence[str], shard_rows: int = SHARD_ROWS
-) -> DataFrame:
-    """Pack whole ``splits`` of pool rows with ``features``, given their ``pool_counts``. An empty split is an error."""
-    sizes = {split: counts[split, 0] + counts[split, 1] for split in splits}
-    for split, size in sizes.items():
-        if not size:
-            raise ValueError(f"The {split} split has no usable examples.")
-    return _pack(examples.withColumn("set_id", F.lit(EVERY_SET)), 1, sizes, shard_rows)
+def set_sizes(counts: PoolCounts, splits: Sequence[str], proportion: float) -> dict[str, int]:
+    """The most rows that a bootstrap set can have in each of the ``splits``. None at all is an error."""
+    sizes = {}
+    for split in splits:
+        n_cases, n_controls = counts[split, 1], counts[split, 0]
+        sizes[split] = 2 * draw_size(n_cases, proportion) if split in TUNING_SPLITS else n_cases + n_controls
+        if not sizes[split]:
+            raise ValueError(f"The {split} split has too few usable examples to draw from.")
+    return sizes
 
 
 def pack_sets(
     examples: DataFrame,
-    counts: Mapping[tuple[str, int], int],
+    counts: PoolCounts,
     draws: Sequence[Draw],
+    splits: Sequence[str],
+    layout: Layout,
     proportion: float,
-    shard_rows: int = SHARD_ROWS,
-    splits: Sequence[str] = TUNING_SPLITS,
 ) -> DataFrame:
-    """Draw bootstrap sets from pool rows with ``features``, and pack their ``splits``, which must each get a case."""
-    sizes = {split: 2 * draw_size(counts[split, 1], proportion) for split in splits}
-    for split, size in sizes.items():
-        if not size:
-            raise ValueError(f"The {split} split has too few usable cases to draw from.")
-    members = mark_sets(examples, draws, proportion, counts=counts).where("drawn")
-    return _pack(members, len(draws), sizes, shard_rows)
-
-
-def sum_by_set(shards: DataFrame, compute: Callable[[Shard], np.ndarray]) -> dict[int, np.ndarray]:
-    """For each ``set_id``, the flattened sum of what ``compute`` makes of its shards.
+    """The table behind ``set_shards``, for callers that store it themselves."""
+    sizes, n_sets = set_sizes(counts, splits, proportion), max(draw.set_id for draw in draws) + 1
+    return _pack(with_set_ids(examples, counts, draws, proportion), n_sets, sizes, layout)
+
+
+def _pack(examples: DataFrame, n_sets: int, set_sizes: Mapping[str, int], layout: Layout) -> DataFrame:
+    """Hash each split into enough shards for a set's size there, and deal the shards out evenly to the tasks."""
+    examples = examples.where(F.col(SPLIT).isin(*set_sizes))
+    if layout.shared:
+        examples = examples.selectExpr("*", "bigint(NULL) AS only_set").where("size(set_ids) > 0")
+    else:
+        examples = examples.withColumn("only_set", F.explode("set_ids")).withColumn("set_ids", F.array("only_set"))
+
+    choices, n_shards = [], 0
+    for split, size in set_sizes.items():
+        per_set = max(math.ceil(size / layout.rows), 1)
+        first = f"{n_shards} + {per_set} * coalesce(only_set, 0)"
+        choices.append(f"WHEN '{split}' THEN {first} + pmod(xxhash64('shard', label, row_id), {per_set})")
+        n_shards += per_set if layout.shared else per_set * n_sets
+    n_tasks = min(n_shards, int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (
+        examples.withColumn("shard_num", F.expr(f"int(CASE {SPLIT} {' '.join(choices)} END)"))
+        .select(*SHARD_KEY, *LISTING, "features", "set_ids")
+        .repartitionById(n_tasks, "shard_num")
+        .groupBy("shard_num")
+        .applyInArrow(_pack_one, SHARD_COLUMNS)
+    )
 
-    Tasks add up their own shards, and Spark adds up the tasks position by position. What comes back depends in size
-    on the model and the number of sets, not on the data.
-    """
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for shard in unpack(batches):
-            sums[shard.set_id] = sums.get(shard.set_id, 0) + compute(shard).ravel().astype(np.float64)
-        for set_id, values in sums.items():
-            columns = {"set_id": np.full(len(values), set_id), "position": np.arange(len(values)), "value": values}
-            yield pa.record_batch(columns)
-
-    partials = shards.mapInArrow(partial_sums, "set_id bigint, position bigint, value double")
-    totals = partials.groupBy("set_id", "position").sum("value").toArrow().sort_by("position")
-    set_ids, _, values = (column.to_numpy() for column in totals.columns)
-    return {int(set_id): values[set_ids == set_id] for set_id in np.unique(set_ids)}
+def _pack_one(rows: pa.Table) -> pa.Table:
+    """One shard from its rows. They are sorted first, so that packing is repeatable."""
+    rows = rows.sort_by([(name, "ascending") for name in LISTING]).combine_chunks()
+    features = rows["features"]
+    is_vectors = pa.types.is_list(features.type)
+    set_ids, set_indexes = np.unique(pc.list_flatten(rows["set_ids"]), return_inverse=True)
+    members = np.zeros((len(set_ids), len(rows)), bool)
+    members[set_indexes, pc.list_parent_indices(rows["set_ids"])] = True
+    packed = {
+        "labels": rows["label"].to_numpy().astype(np.int8).tobytes(),
+        "features": pc.list_flatten(features).to_numpy().tobytes() if is_vectors else b"".join(features.to_pylist()),
+        "set_ids": set_ids,
+        "members": np.packbits(members, axis=1).tobytes(),
+    }
+    return pa.table({name: rows[name][:1] for name in SHARD_KEY} | {name: [value] for name, value in packed.items()})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], wanted: Collection[int]) -> Iterator[Shard]:
+    for batch in batches:
+        for index in range(len(batch)):
+            (row,) = batch.slice(index, 1).to_pylist()
+            labels = np.frombuffer(row["labels"], np.int8).astype(np.float64)
+            features = np.frombuffer(row["features"], np.uint8).reshape(len(labels), -1)
+            bit_rows = np.frombuffer(row["members"], np.uint8).reshape(len(row["set_ids"]), -1)
+            members = {
+                set_id: np.unpackbits(bits, count=len(labels)).view(bool)
+                for set_id, bits in zip(row["set_ids"], bit_rows)
+                if set_id in wanted
+            }
+            yield Shard(row[SPLIT], row["shard_num"], labels, features, members)

@@ -3,26 +3,29 @@
 All that a sweep knows is in its folder, so a later attempt resumes where an earlier one stopped:
 
 - ``attempts``: the settings, once per attempt
-- ``sets``: the packed train and val examples of every training, by run
-- ``weights``: each training's best weights, as JSON lines
-- ``tuning_log``: one JSON line per finished training
+- ``sets``: the packed train and val examples of all trainings
+- ``checkpoints``: one JSON line per training, with its best weights and the validation metrics of every epoch
+- ``tuning_log``: one JSON line per finished training, with its parameters and closing metrics
 """
 
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from queue import SimpleQueue
 from statistics import fmean
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel import study
-from evenkeel.functions.draws import random_rate
-from evenkeel.learning import sgd
-from evenkeel.learning.linear import LinearHead
-from evenkeel.learning.search import propose_rate
-from evenkeel.learning.shards import pack_sets
+from evenkeel.functions.draws import random_param
+from evenkeel.functions.metric_names import merit
+from evenkeel.learning import search, sgd
+from evenkeel.learning.classifier import Classifier
+from evenkeel.learning.shards import Shards, pack_sets, set_sizes
+from evenkeel.learning.validation import merit_of
 from evenkeel.operators.bootstraps import draw_size, run_draws
 from evenkeel.operators.pools import pool_counts
 from evenkeel.session import background, cached
@@ -34,20 +37,30 @@ LOG_MEMBERS = ", ".join(
     [
         TRAINING_MEMBERS,
         "attempt int, guided boolean, train_cases bigint, val_cases bigint, best_epoch bigint",
-        "params struct<learning_rate double>",
+        "params map<string, double>",
         *(f"val_{name} double" for name in study.METRICS),
     ]
 )
 
-# The learning rate and the monitored value of each finished training, by run and bootstrap.
-Results = dict[tuple[int, int], tuple[float, float | None]]
+# A training's run and bootstrap.
+Key = tuple[int, int]
+
+
+class Result(NamedTuple):
+    """What the search needs of a finished training: its hyper-parameters and its monitored value."""
+
+    params: Mapping[str, float]
+    value: float | None
 
 
 @dataclass(frozen=True)
 class SweepSettings:
+    """The study's settings by default. ``other_ranges`` adds hyper-parameters for models that take more than a rate."""
+
     balanced: bool = True
     seed: int = study.STUDY_SEED
     rate_range: tuple[float, float] = study.RATE_RANGE
+    other_ranges: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     n_random: int = study.N_RANDOM_RUNS
     n_guided: int = study.N_GUIDED_RUNS
     n_bootstraps: int = study.N_BOOTSTRAPS
@@ -57,96 +70,134 @@ class SweepSettings:
     monitor: str = "loss"
 
     def __post_init__(self):
-        if min(self.n_random, self.n_bootstraps) < 1 or not 0 < self.rate_range[0] < self.rate_range[1]:
-            raise ValueError("A sweep needs a random run, a bootstrap, and a rising range of positive rates.")
+        if min(self.n_random, self.n_bootstraps) < 1 or self.n_guided < 0:
+            raise ValueError("A sweep needs at least one random run and one bootstrap.")
+        if self.rate_range[0] <= 0 or any(low >= high for low, high in self.ranges.values()):
+            raise ValueError("Every range of a sweep must rise, and its rates must be positive.")
+        if self.monitor not in study.METRICS:
+            raise ValueError(f"A sweep monitors one of {', '.join(study.METRICS)}.")
+
+    @property
+    def ranges(self) -> dict[str, tuple[float, float]]:
+        return {"learning_rate": self.rate_range, **self.other_ranges}
+
+    @property
+    def n_runs(self) -> int:
+        return self.n_random + self.n_guided
 
 
 class Sweep:
-    """One attempt at the sweep in ``out``, over pool rows with ``features``."""
+    """One attempt at the sweep in ``out``, which trains ``model`` on pool rows with ``features``."""
 
-    def __init__(self, examples: DataFrame, settings: SweepSettings, out: str, model: sgd.Classifier | None = None):
+    def __init__(self, examples: DataFrame, model: Classifier, settings: SweepSettings, out: str):
         self.spark = examples.sparkSession
         self.examples = examples
+        self.model = model
         self.settings = settings
-        self.model = model or LinearHead()
         self.name = "sweep_bal" if settings.balanced else "sweep_no_bal"
-        self.n_runs = settings.n_random + settings.n_guided
-        self.draws = run_draws(settings.seed, self.n_runs, settings.n_bootstraps, settings.balanced)
+        self.draws = run_draws(settings.seed, settings.n_runs, settings.n_bootstraps, settings.balanced)
         self.attempts = Folder(self.spark, f"{out}/attempts")
-        self.sets = StoredTable(self.spark, f"{out}/sets", partition_by=["run_num"])
-        self.weights = ExperimentLogs(self.spark, f"{out}/weights")
+        self.sets = StoredTable(self.spark, f"{out}/sets", partition_by=[study.SPLIT])
+        self.checkpoints = ExperimentLogs(self.spark, f"{out}/checkpoints")
         self.tuning_log = ExperimentLogs(self.spark, f"{out}/tuning_log")
 
     def run(self, stop_after: Sequence[int] | None = None) -> None:
         """Train whatever is not logged yet, up to the run and bootstrap in ``stop_after``.
 
         The random runs are trained together. Each guided run then sees the scores of all runs before it, and trains
-        while the run before is still being closed and logged.
+        while those are still being closed and logged.
         """
         settings = self.settings
-        facts = self._begin_attempt()
-        shards = self.sets.read()
-        logged = self.log().select("run_num", "boot_num", "learning_rate", f"val_{settings.monitor}")
-        results: Results = {row[:2]: row[2:] for row in logged.collect()}
-
-        run_nums = range(1, self.n_runs + 1)
-        last = tuple(stop_after or (self.n_runs, settings.n_bootstraps))
+        sets, facts = self._begin_attempt()
+        results = self._logged_results() if facts["attempt"] > 1 else {}
+        unclosed = SimpleQueue()
+
+        def close_waiting() -> None:
+            waiting = {key: fit for _ in range(unclosed.qsize()) for key, fit in unclosed.get().items()}
+            if waiting:
+                self._close(sets, waiting, facts)
+
+        run_nums = range(1, settings.n_runs + 1)
+        waves = [run_nums[: settings.n_random], *([run_num] for run_num in run_nums[settings.n_random :])]
+        last = tuple(stop_after or (settings.n_runs, settings.n_bootstraps))
         with background(self.spark, workers=1) as start:
-            for together in [run_nums[: settings.n_random], *([run_num] for run_num in run_nums[settings.n_random :])]:
-                owed = [(run_num, boot_num) for run_num in together for boot_num in range(settings.n_bootstraps)]
-                owed = [key for key in owed if key not in results and key <= last]
-                if not owed:
-                    continue
-                rates = {run_num: self._rate(run_num, results) for run_num in together}
-                own_shards = shards.where(F.col("run_num").between(together[0], together[-1]))
-                fits = dict(zip(owed, sgd.fit(own_shards, [self._training(*key, rates) for key in owed], self.model)))
-                results |= {key: (fit.training.learning_rate, fit.best_value) for key, fit in fits.items()}
-                start(self._close, own_shards, fits, facts)
+            for wave in waves:
+                keys = ((run_num, boot_num) for run_num in wave for boot_num in range(settings.n_bootstraps))
+                owed = [key for key in keys if key not in results and key <= last]
+                if owed:
+                    fits = self._train(sets, owed, {run_num: self._params(run_num, results) for run_num in wave})
+                    results |= {key: Result(fit.training.params, fit.best_value) for key, fit in fits.items()}
+                    unclosed.put(fits)
+                    start(close_waiting)
 
     def log(self) -> DataFrame:
         """The tuning log as read back, one row per finished training."""
-        return self.tuning_log.read(LOG_MEMBERS).select("*", "params.learning_rate").drop("params", "line_text")
-
-    def _begin_attempt(self) -> dict[str, int]:
-        """Check that the folder belongs to this sweep, store the sets if need be, and give what every line repeats."""
-        earlier = self.attempts.names()
+        return self.tuning_log.read(LOG_MEMBERS).select("*", "params.learning_rate").drop("line_text")
+
+    def standings(self) -> DataFrame:
+        """The log with each run's mean ``score``; ``is_best`` marks the highest-scoring run, the earliest on ties."""
+        monitored = f"val_{self.settings.monitor}"
+        best_first = Window.partitionBy("model_name").orderBy(F.desc_nulls_last("score"), "run_num")
+        # Ordering the bootstraps makes their mean the same in every rerun, to the last bit.
+        bootstraps = Window.partitionBy(*study.RUN).orderBy("boot_num")
+        whole_run = bootstraps.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        scored = self.log().withColumn("score", F.avg(merit(monitored, f"'{monitored}'")).over(whole_run))
+        return scored.select(
+            *("run_num", "boot_num", "guided", "train_cases", "val_cases"),
+            *(F.col("params")[name].alias(name) for name in self.settings.ranges),
+            *("best_epoch", "val_loss", "val_auc", "score"),
+            (F.first("run_num").over(best_first) == F.col("run_num")).alias("is_best"),
+        )
+
+    def _logged_results(self) -> dict[Key, Result]:
+        logged = self.log().select("run_num", "boot_num", "params", f"val_{self.settings.monitor}")
+        return {row[:2]: Result(*row[2:]) for row in logged.collect()}
+
+    def _begin_attempt(self) -> tuple[Shards, dict[str, int]]:
+        """Check that the folder belongs to this sweep. Gives the sets, stored if need be, and what all lines repeat."""
+        settings, splits, earlier = self.settings, study.TUNING_SPLITS, self.attempts.names()
         with cached(self.examples) as examples:
             counts = pool_counts(examples)
-            identity = json.dumps({**asdict(self.settings), "pool_sizes": list(counts.values())})
+            sizes = set_sizes(counts, splits, settings.proportion)
+            identity = json.dumps({**asdict(settings), "pool_sizes": list(counts.values())})
             if earlier and self.attempts.read(earlier[0]) != identity:
                 raise ValueError("The folder holds a sweep with other settings or other pools; use a new one.")
             self.attempts.write(f"attempt-{len(earlier) + 1:04d}.json", identity)
             if not self.sets.exists():
-                shards = pack_sets(examples, counts, self.draws, self.settings.proportion)
-                self.sets.replace(shards.withColumn("run_num", F.expr(f"set_id DIV {self.settings.n_bootstraps} + 1")))
-        cases = {f"{split}_cases": draw_size(counts[split, 1], self.settings.proportion) for split in study.TUNING_SPLITS}
-        return {"attempt": len(earlier) + 1, **cases}
-
-    def _rate(self, run_num: int, results: Results) -> float:
-        settings, rates, scores = self.settings, [], []
+                layout = self.model.layout
+                self.sets.replace(pack_sets(examples, counts, self.draws, splits, layout, settings.proportion))
+        cases = {f"{split}_cases": draw_size(counts[split, 1], settings.proportion) for split in splits}
+        return Shards(self.sets.read(), sizes), {"attempt": len(earlier) + 1, **cases}
+
+    def _params(self, run_num: int, results: Mapping[Key, Result]) -> dict[str, float]:
+        """A run's hyper-parameters: guided by the earlier runs that have a score, or else random."""
+        settings, tried, scores = self.settings, [], []
         for earlier in range(1, run_num) if run_num > settings.n_random else ():
-            boots = [results[earlier, boot_num] for boot_num in range(settings.n_bootstraps)]
-            score = fmean(sgd.merit_of(settings.monitor, value) for _, value in boots)
+            bootstraps = [results[earlier, boot_num] for boot_num in range(settings.n_bootstraps)]
+            score = fmean(merit_of(settings.monitor, result.value) for result in bootstraps)
             if math.isfinite(score):
-                rates.append(boots[0][0])
+                tried.append([bootstraps[0].params[name] for name in settings.ranges])
                 scores.append(score)
-        if not scores:
-            return random_rate(settings.seed, run_num, *settings.rate_range)
-        return propose_rate(rates, scores, *settings.rate_range)[0]
-
-    def _training(self, run_num: int, boot_num: int, rates: Mapping[int, float]) -> sgd.Training:
-        settings = self.settings
-        draw = self.draws[(run_num - 1) * settings.n_bootstraps + boot_num]
-        return sgd.Training(draw.set_id, rates[run_num], settings.n_epochs, settings.batch_size, draw.seed, settings.monitor)
-
-    def _close(self, shards: DataFrame, fits: Mapping[tuple[int, int], sgd.Fit], facts: Mapping[str, int]) -> None:
+        if scores:
+            return dict(zip(settings.ranges, search.propose(tried, scores, list(settings.ranges.values())).values))
+        return {name: random_param(settings.seed, name, run_num, *bounds) for name, bounds in settings.ranges.items()}
+
+    def _train(self, sets: Shards, keys: Sequence[Key], params: Mapping[int, dict]) -> dict[Key, sgd.Fit]:
+        settings, trainings = self.settings, []
+        for run_num, boot_num in keys:
+            draw = self.draws[(run_num - 1) * settings.n_bootstraps + boot_num]
+            schedule = (settings.n_epochs, settings.batch_size, draw.seed, settings.monitor)
+            trainings.append(sgd.Training(draw.set_id, params[run_num], *schedule))
+        return dict(zip(keys, sgd.fit(sets, trainings, self.model)))
+
+    def _close(self, sets: Shards, fits: Mapping[Key, sgd.Fit], facts: Mapping[str, int]) -> None:
         """Run the closing pass and store the results. The log comes last, because it marks a training as finished."""
-        closing = sgd.closing_metrics(shards, "val", list(fits.values()), self.model)
+        closing = sgd.closing_metrics(sets, "val", list(fits.values()), self.model)
         checkpoints, lines = [], []
         for ((run_num, boot_num), fit), metrics in zip(fits.items(), closing):
             key = {"run_num": run_num, "boot_num": boot_num, "best_epoch": fit.best_epoch}
-            tried = {"final": False, "params": {"learning_rate": fit.training.learning_rate}}
-            checkpoints.append(json.dumps({**key, "weights": fit.weights.tolist()}))
+            tried = {"final": False, "params": fit.training.params}
+            checkpoints.append(json.dumps({**key, "weights": fit.weights.tolist(), "history": fit.history}))
             lines.append(json.dumps({**tried, **metrics, **key, "guided": run_num > self.settings.n_random, **facts}))
-        self.weights.append_texts(self.name, checkpoints)
+        self.checkpoints.append_texts(self.name, checkpoints)
         self.tuning_log.append_texts(self.name, lines)

@@ -10,18 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.draws import uniform
-from evenkeel.functions.levels import feature_values, level, levels, slice_label
+from evenkeel.functions.levels import feature_values, levels, slice_label
+from evenkeel.functions.scores import class_counts
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.pools import labelled
-from evenkeel.operators.sampling import mark_sample, quota_lookup
+from evenkeel.operators.sampling import Samples, quota_lookup, single_draw
 from evenkeel.session import checkpoint_with_totals
 from evenkeel.study import MATCHING_SEED
 
 
-def class_counts() -> list[Column]:
-    return [F.expr("count_if(label = 1) AS n_cases"), F.expr("count_if(label = 0) AS n_controls")]
-
-
 def stratum_counts(listings: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n_cases`` and ``n_controls`` per group of ``by`` and stratum. Works on streams too."""
     return listings.withColumns(levels(features)).groupBy(*by, *features).agg(*class_counts())
@@ -32,10 +29,12 @@ def matching_quota(ratio: float | Column) -> Column:
     return (F.least("n_cases", "n_controls") * F.lit(ratio).cast("double")).cast("bigint")
 
 
-def stratum_quotas(reference: DataFrame, target: DataFrame, features: Sequence[str], quota: Column) -> Lookup:
+def stratum_quotas(
+    reference: DataFrame, target: DataFrame, features: Sequence[str], quota: Column, seed: int
+) -> Lookup:
     """The strata of ``reference`` with ``n_cases``, ``n_controls`` (rows of ``target``) and the ``quota`` from those.
 
-    A quota is lowered to what the stratum has; ``wanted`` keeps what was asked for.
+    A quota is lowered to what the stratum has; ``wanted`` keeps what was asked for. Rows will be drawn with ``seed``.
     """
     sides = (side.select(*features).withColumns(levels(features)) for side in (reference, target))
     quotas = (
@@ -43,15 +42,16 @@ def stratum_quotas(reference: DataFrame, target: DataFrame, features: Sequence[s
         .where("n_cases > 0")
         .withColumn("wanted", quota)
         .selectExpr("*", "n_controls AS available", "least(wanted, n_controls) AS quota")
+        .withColumn("draws", single_draw(seed))
     )
     n_matchable, n_short = F.expr("count_if(n_controls > 0)"), F.expr("count_if(wanted > quota)")
     return quota_lookup(quotas, features, n_matchable=n_matchable, n_short=n_short)
 
 
-def draw_by_stratum(target: DataFrame, quotas: Lookup, key: Sequence[str], seed: int) -> DataFrame:
+def draw_by_stratum(target: DataFrame, quotas: Lookup, key: Sequence[str] = ("row_id",)) -> DataFrame:
     """The rows of ``target`` drawn for ``quotas``, with all their columns unchanged."""
     packed = target.select(*quotas.on, *key, F.struct("*").alias("_row")).withColumns(levels(quotas.on))
-    return mark_sample(packed, quotas, key, seed).where("drawn").select("_row.*")
+    return Samples(packed, quotas, key).members(packed).select("_row.*")
 
 
 def balance(
@@ -70,12 +70,12 @@ def balance(
     """
     if not features or ratio < 0:
         raise ValueError("Balancing needs at least one feature and a ratio that is not negative.")
-    quotas = stratum_quotas(reference, target, features, matching_quota(ratio))
+    quotas = stratum_quotas(reference, target, features, matching_quota(ratio), seed)
     if not quotas.totals["n_matchable"]:
         raise ValueError(f"No stratum of {', '.join(features)} has rows on both sides.")
     if quotas.totals["n_short"] and not allow_short:
         raise ValueError(f"{quotas.totals['n_short']} strata have too few rows for a ratio of {ratio}.")
-    return draw_by_stratum(target, quotas, key, seed)
+    return draw_by_stratum(target, quotas, key)
 
 
 def mark_approximate_balance(
@@ -87,7 +87,7 @@ def mark_approximate_balance(
     """
     packed = target.select(*key, *features, F.struct("*").alias("listing")).withColumns(levels(features))
     drawn = uniform(seed, *key) < F.expr("try_divide(quota, available)")
-    quotas = stratum_quotas(reference, target, features, matching_quota(1))
+    quotas = stratum_quotas(reference, target, features, matching_quota(1), seed)
     return quotas.attach(packed).select(*key, *features, "quota", drawn.alias("drawn"), "listing")
 
 

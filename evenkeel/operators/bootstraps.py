@@ -3,16 +3,16 @@
 A bootstrap here is a subsample without replacement. Any number of them are drawn in the same few scans.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.draws import bootstrap_seed
-from evenkeel.functions.levels import levels
-from evenkeel.operators.pools import pool_counts
-from evenkeel.operators.sampling import mark_sample, quota_lookup
+from evenkeel.functions.levels import level
+from evenkeel.operators.pools import PoolCounts
+from evenkeel.operators.sampling import DRAWS_TYPE, Samples, quota_lookup
 from evenkeel.session import small_table
 from evenkeel.study import CASE_PROPORTION, LISTING, MATCHING_FEATURES, MATCHING_SEED, SPLIT, TUNING_SPLITS
 
@@ -23,15 +23,21 @@ class Draw:
 
     set_id: int
     seed: int
-    balanced: bool = False
+    balanced: bool
 
 
-def run_draws(seed: int, n_runs: int, n_bootstraps: int, balanced: bool = False) -> list[Draw]:
+def run_draws(seed: int, n_runs: int, n_bootstraps: int, balanced: bool) -> list[Draw]:
     """The draws of runs 1 to ``n_runs``, each with its own seed. Sets are numbered from 0, run after run."""
     trainings = [(run_num, boot_num) for run_num in range(1, n_runs + 1) for boot_num in range(n_bootstraps)]
     return [Draw(set_id, bootstrap_seed(seed, *training), balanced) for set_id, training in enumerate(trainings)]
 
 
+def twin_draws(seed: int, n_runs: int, n_bootstraps: int) -> list[Draw]:
+    """The balanced ``run_draws``, followed by as many unbalanced ones that draw the same cases."""
+    matched = run_draws(seed, n_runs, n_bootstraps, balanced=True)
+    return [*matched, *(Draw(len(matched) + draw.set_id, draw.seed, balanced=False) for draw in matched)]
+
+
 def draw_size(n_cases: int, proportion: float) -> int:
     """How many of a split's cases a bootstrap takes."""
     if not 0 <= proportion <= 1:
@@ -39,80 +45,66 @@ def draw_size(n_cases: int, proportion: float) -> int:
     return int(proportion * n_cases)
 
 
-def _per_draw(rows: DataFrame, draws: Sequence[Draw]) -> DataFrame:
-    """Each row once per draw, with the draw's ``set_id`` and ``_seed``."""
+def random_subsamples(pool: DataFrame, counts: PoolCounts, draws: Sequence[Draw], proportion: float) -> Samples:
+    """In the train and val splits: ``proportion`` of the cases for each draw, and as many controls unless balanced."""
     if not draws:
         raise ValueError("At least one data set must be drawn.")
-    listed = ", ".join(f"struct({draw.set_id}L, {draw.seed}L)" for draw in draws)
-    return rows.selectExpr(f"inline(array({listed})) AS (set_id, _seed)", "*")
-
-
-def mark_subsamples(
-    pool: DataFrame,
-    draws_by_label: Mapping[int, Sequence[Draw]],
-    counts: Mapping[tuple[str, int], int],
-    proportion: float,
-) -> DataFrame:
-    """Mark plain random draws from each class of the train and val splits, all as large as the draw of cases."""
-    quotas = [
-        (draw.set_id, split, label, counts[split, label], draw_size(counts[split, 1], proportion))
-        for label, draws in draws_by_label.items()
-        for draw in draws
-        for split in TUNING_SPLITS
-    ]
-    for _, split, _, available, quota in quotas:
-        if available < quota:
-            raise ValueError(f"The {split} split has too few controls: {quota} are needed and {available} exist.")
-    columns = f"set_id bigint, {SPLIT} string, label int, available bigint, quota bigint"
-    lookup = quota_lookup(small_table(pool.sparkSession, quotas, columns), ["set_id", SPLIT, "label"])
-
-    rows, *others = (
-        _per_draw(pool.where(f"label = {label} AND {SPLIT} IN {TUNING_SPLITS}"), draws)
-        for label, draws in draws_by_label.items()
-    )
-    for other in others:
-        rows = rows.unionByName(other)
-    return mark_sample(rows, lookup, LISTING, F.col("_seed")).drop("_seed")
-
-
-def _mark_matched_controls(
-    controls: DataFrame, drawn_cases: DataFrame, draws: Sequence[Draw], features: Sequence[str], seed: int
-) -> DataFrame:
+    unbalanced = [draw for draw in draws if not draw.balanced]
+    quotas = []
+    for split in TUNING_SPLITS:
+        quota, n_controls = draw_size(counts[split, 1], proportion), counts[split, 0]
+        if unbalanced and n_controls < quota:
+            raise ValueError(f"The {split} split has too few controls: {quota} are needed and {n_controls} exist.")
+        for label, drawing in ((1, draws), (0, unbalanced)):
+            quotas.append((split, label, counts[split, label], [(draw.set_id, draw.seed, quota) for draw in drawing]))
+    table = small_table(pool.sparkSession, quotas, f"{SPLIT} string, label int, available bigint, draws {DRAWS_TYPE}")
+    return Samples(pool if unbalanced else pool.where("label = 1"), quota_lookup(table, [SPLIT, "label"]), LISTING)
+
+
+def _matched_controls(controls: DataFrame, drawn_cases: DataFrame, features: Sequence[str], seed: int) -> Samples:
+    """For each ``set_id`` among ``drawn_cases``: one control per case in every split and stratum, while they last."""
     stratum = [SPLIT, *features]
-    needed = (
-        drawn_cases.where(F.col("set_id").isin([draw.set_id for draw in draws]))
-        .groupBy("set_id", *stratum)
-        .agg(F.count("*").alias("n_cases"))
+    draws = f"transform(needs, need -> struct(need.set_id, {int(seed)}, least(need.count, available)))"
+    quotas = (
+        drawn_cases.select(*stratum, "set_id")
+        .unionByName(controls.select(stratum), allowMissingColumns=True)
+        .groupBy(*stratum, "set_id")
+        .count()
+        .groupBy(stratum)
+        .agg(
+            F.expr("sum(IF(set_id IS NULL, count, 0)) AS available"),
+            F.expr("collect_list(struct(set_id, count)) FILTER (WHERE set_id IS NOT NULL) AS needs"),
+        )
+        .selectExpr(*stratum, "0 AS label", "available", f"CAST({draws} AS {DRAWS_TYPE}) AS draws")
     )
-    available = controls.groupBy(stratum).agg(F.count("*").alias("available"))
-    quotas = needed.join(available, stratum).withColumn("quota", F.least("n_cases", "available"))
-    rows = _per_draw(controls, draws).drop("_seed")
-    return mark_sample(rows, quota_lookup(quotas, ["set_id", *stratum]), ["row_id"], seed)
+    return Samples(controls, quota_lookup(quotas, [*stratum, "label"]), ["row_id"])
 
 
-def mark_sets(
+def with_set_ids(
     pool: DataFrame,
+    counts: PoolCounts,
     draws: Sequence[Draw],
     proportion: float = CASE_PROPORTION,
     features: Sequence[str] = MATCHING_FEATURES,
     matching_seed: int = MATCHING_SEED,
-    counts: Mapping[tuple[str, int], int] | None = None,
 ) -> DataFrame:
-    """Every pool row once per draw, with its ``set_id``, levels for features, and whether it is ``drawn``.
+    """Every pool row once, with the data sets that it belongs to as ``set_ids``.
 
     In the train and val splits a set takes ``proportion`` of the cases. A balanced set adds controls matched one to
     one to those cases, drawn with ``matching_seed`` in every set; any other adds as many random controls as it has
-    cases, and fails if there are too few. Test rows belong to every set. Pass the ``pool_counts`` if they are known.
+    cases, and fails if there are too few. Test rows belong to every set.
     """
-    pool = pool.withColumns(levels(features))
-    matched = [draw for draw in draws if draw.balanced]
-    unmatched = [draw for draw in draws if not draw.balanced]
-    test_rows = _per_draw(pool.where(f"{SPLIT} = 'test'"), draws).drop("_seed").withColumn("drawn", F.lit(True))
-
-    plain = {1: draws, 0: unmatched} if unmatched else {1: draws}
-    marked = mark_subsamples(pool, plain, counts or pool_counts(pool), proportion)
-    if matched:
+    level_columns = {f"_{feature}_level": level(feature) for feature in features}
+    pool = pool.withColumns(level_columns)
+    subsamples = random_subsamples(pool, counts, draws, proportion)
+    rows = subsamples.with_set_ids(pool, "set_ids")
+
+    balanced = [draw.set_id for draw in draws if draw.balanced]
+    if balanced:
+        cases = subsamples.members(pool.where("label = 1")).where(f"set_id IN ({', '.join(map(str, balanced))})")
         controls = pool.where(f"label = 0 AND {SPLIT} IN {TUNING_SPLITS}")
-        cases = marked.where("label = 1 AND drawn")
-        marked = marked.unionByName(_mark_matched_controls(controls, cases, matched, features, matching_seed))
-    return marked.unionByName(test_rows)
+        rows = _matched_controls(controls, cases, list(level_columns), matching_seed).with_set_ids(rows, "_matched")
+        rows = rows.withColumn("set_ids", F.concat("set_ids", "_matched")).drop("_matched")
+
+    every_set = ", ".join(f"{draw.set_id}L" for draw in draws)
+    return rows.withColumn("set_ids", F.expr(f"IF({SPLIT} = 'test', array({every_set}), set_ids)")).drop(*level_columns)

@@ -102,18 +102,21 @@ def nested_demographics(members: DataFrame, features: Sequence[str], by: Sequenc
     return nested
 
 
-def logged_gaps(records: DataFrame) -> DataFrame:
+def logged_gaps(records: DataFrame, *keep: str) -> DataFrame:
     """From nested ``demographics``: the total variation ``gap`` between the classes, per record, split and feature.
 
     A record holds both classes, so its gaps are computed in place, without a shuffle of its levels.
     """
-    total = "aggregate(map_values({}), 0D, (total, n) -> total + n)"
+
+    def total(counts: str) -> str:
+        return f"aggregate(map_values({counts}), 0D, (total, n) -> total + n)"
+
     differences = "map_zip_with(cases, controls, (level, a, b) -> abs(nvl(a, 0) / n_cases - nvl(b, 0) / n_controls))"
     return (
-        records.selectExpr("model_name", "demographics.neg", "explode(demographics.pos) AS (split_name, features)")
-        .selectExpr("model_name", "split_name", "neg[split_name] AS neg", "explode(features) AS (feature, cases)")
-        .selectExpr("model_name", "split_name", "feature", "cases", "neg[feature] AS controls")
-        .selectExpr("*", f"{total.format('cases')} AS n_cases", f"{total.format('controls')} AS n_controls")
+        records.selectExpr(*keep, "demographics.neg", "explode(demographics.pos) AS (split_name, features)")
+        .selectExpr(*keep, "split_name", "neg[split_name] AS neg", "explode(features) AS (feature, cases)")
+        .selectExpr(*keep, "split_name", "feature", "cases", "neg[feature] AS controls")
+        .selectExpr("*", f"{total('cases')} AS n_cases", f"{total('controls')} AS n_controls")
         .where("n_cases > 0 AND n_controls > 0")
-        .selectExpr("model_name", "split_name", "feature", f"{total.format(differences)} / 2 AS gap")
+        .selectExpr(*keep, "split_name", "feature", f"{total(differences)} / 2 AS gap")
     )

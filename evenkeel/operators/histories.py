@@ -50,7 +50,8 @@ def best_checkpoints(watched: DataFrame) -> DataFrame:
         watched.where(is_finite("metric_value"))
         .groupBy(*TRAINING, "metric")
         .agg(F.max(_standing("logged_at")).alias("best"))
-        .selectExpr(*TRAINING, "best.epoch AS best_epoch", "metric", "best.metric_value AS best_value", "best.logged_at")
+        .select(*TRAINING, "best.epoch", "metric", "best.metric_value", "best.logged_at")
+        .withColumnsRenamed({"epoch": "best_epoch", "metric_value": "best_value"})
     )
 
 

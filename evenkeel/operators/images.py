@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenkeel.functions.draws import uniform
+from evenkeel.functions.scores import class_counts
 from evenkeel.imaging import png, warps
 from evenkeel.imaging.augmentation import Step, apply_plan
-from evenkeel.operators.balancing import class_counts
 from evenkeel.session import arrow_schema
 
+# A tensor is stored as the bytes of its little-endian floats, which Parquet writes many times faster than an array.
+TENSOR_TYPE = "<f4"
+
 Compute = Callable[[np.ndarray, pa.RecordBatch], Mapping[str, np.ndarray]]
 
 
@@ -57,18 +60,14 @@ def map_images(files: DataFrame, compute: Compute, columns: str) -> DataFrame:
 
 
 def with_files(listings: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the ``file_path`` and ``content`` of the file at each listing's ``target_path``; null if there is none."""
-    stored = files.select("file_path", "content")
-    found = listings.where("target_path IS NOT NULL").join(stored, F.expr("target_path = file_path"), "left")
-    return found.unionByName(listings.where("target_path IS NULL"), allowMissingColumns=True)
+    """The listings whose ``target_path`` is a stored file, with its ``content``."""
+    return listings.join(files.selectExpr("file_path AS target_path", "content"), "target_path")
 
 
-def failure_reason() -> Column:
-    """Why a row that went through ``with_files`` and ``map_images`` has no pixels; null if it has."""
-    return F.expr(
-        """CASE WHEN target_path IS NULL THEN 'no_target' WHEN file_path IS NULL THEN 'no_file'
-                ELSE nullif(status, 'ok') END"""
-    )
+def without_files(listings: DataFrame, files: DataFrame) -> DataFrame:
+    """The other listings, with the ``reason`` ``no_target`` or ``no_file``. No content is read."""
+    missing = listings.join(files.selectExpr("file_path AS target_path"), "target_path", "anti")
+    return missing.withColumn("reason", F.expr("IF(target_path IS NULL, 'no_target', 'no_file')"))
 
 
 def pixel_summaries(files: DataFrame) -> DataFrame:
@@ -89,12 +88,22 @@ def normalised_tensors(files: DataFrame) -> DataFrame:
         tensors = np.ascontiguousarray(warps.normalise(pixels / 255).transpose(0, 3, 1, 2))
         means = {f"mean_{channel}": mean for channel, mean in zip(warps.CHANNELS, tensors.mean(axis=(2, 3)).T)}
         centre = tensors[:, 0, pixels.shape[1] // 2, pixels.shape[2] // 2]
-        return means | {"centre_red": centre, "tensor": tensors.astype(np.float32)}
+        return means | {"centre_red": centre, "tensor": tensors.astype(TENSOR_TYPE)}
 
-    columns = "mean_red double, mean_green double, mean_blue double, centre_red double, tensor array<float>"
+    columns = "mean_red double, mean_green double, mean_blue double, centre_red double, tensor binary"
     return map_images(files, load, columns)
 
 
+def resized_pixels(files: DataFrame, size: tuple[int, int]) -> DataFrame:
+    """The readable ones among ``files``, resized to ``size``, with their RGB bytes as ``features``."""
+
+    def resize(pixels: np.ndarray, _rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+        return {"features": np.rint(warps.resize(pixels.astype(np.float32), size)).astype(np.uint8)}
+
+    readable = map_images(files, resize, "features binary").where("status = 'ok'")
+    return readable.drop("status", "height", "width", "colour")
+
+
 def with_augmentation_plan(rows: DataFrame, steps: Sequence[Step], seed: int, *key: str | Column) -> DataFrame:
     """Add one column per parameter of the ``steps``, drawn for each ``key``; null where its step does not apply."""
     plan = {}
@@ -119,10 +128,10 @@ def augmented_tensors(planned_files: DataFrame, steps: Sequence[Step], size: tup
             "tensor_width": np.full(len(images), images.shape[2]),
             "mean_value": tensors.mean(axis=1, dtype=np.float64),
             "std_value": tensors.std(axis=1, dtype=np.float64),
-            "tensor": tensors,
+            "tensor": tensors.astype(TENSOR_TYPE),
         }
 
-    columns = "tensor_height int, tensor_width int, mean_value double, std_value double, tensor array<float>"
+    columns = "tensor_height int, tensor_width int, mean_value double, std_value double, tensor binary"
     return map_images(planned_files, augment, columns)
 
 
@@ -143,7 +152,7 @@ def channel_moments(listings: DataFrame, files: DataFrame, by: Sequence[str]) ->
         pixel_summaries(files.select("file_path", "content"))
         .where("status = 'ok'")
         .join(uses, "file_path")
-        .selectExpr(*by, "n_uses", "height", "width", f"inline(array({channels})) AS (channel, mean, std, total, squares)")
+        .selectExpr("* EXCEPT (squares)", f"inline(array({channels})) AS (channel, mean, std, total, squares)")
         .groupBy(*by, "channel", "mean", "std")
         .agg(
             F.expr("sum(n_uses) AS n_images"),

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from evenkeel.operators.joins import Lookup
 from evenkeel.session import checkpoint
 
-BLOCK_BITS = 12
+COUNTER_BLOCK_BITS = 12
+
+# A group gets one block per doubling of its values for every so many rows that it has, up to a limit that keeps
+# the table of its blocks small as well.
+VALUE_BLOCK_ROWS = 50_000
+MAX_BLOCKS_PER_DOUBLING = 1 << 16
 
 # For each kind of total: the aggregate, and how a block's own total combines with a carried one, which may be null.
 _TOTALS = {
@@ -23,12 +28,18 @@ _TOTALS = {
 
 def counter_block(counter: str) -> Column:
     """Blocks of a whole number that no two rows of a group share, such as a line, batch or epoch number."""
-    return F.shiftright(counter, BLOCK_BITS)
+    return F.shiftright(counter, COUNTER_BLOCK_BITS)
+
 
+def value_block(value: str, group_size: str) -> Column:
+    """Ascending blocks of a finite number, on a logarithmic scale. A small group is a single block.
 
-def float_block(value: str) -> Column:
-    """Ascending blocks of a finite single-precision number, each with fewer than 200,000 distinct values."""
-    return F.expr(f"IF({value} = 0, 0, int(sign({value})) * floor(64 * (log2(abs({value})) + 1100)))")
+    The larger a group is, the narrower its blocks are, and the fewer single-precision values fit into one.
+    """
+    per_doubling = f"least({group_size} DIV {VALUE_BLOCK_ROWS}, {MAX_BLOCKS_PER_DOUBLING})"
+    # No double is smaller than 2 ** -1074, so the shifted logarithm is positive.
+    magnitude = f"ceil({per_doubling} * (log2(abs({value})) + 1075))"
+    return F.expr(f"IF({per_doubling} = 0 OR {value} = 0, 0, int(sign({value})) * {magnitude})")
 
 
 def running_totals(
@@ -38,53 +49,51 @@ def running_totals(
 
     ``order`` must have no ties within a group, and ``block`` must never fall along it.
     """
-    rows = rows.withColumn("_cell", F.struct(F.struct(*by).alias("members"), block.alias("block")))
-    earlier = Window.partitionBy("_cell.members").orderBy("_cell.block").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    per_block, carried, corrected = [], [], {}
+    # A struct lets null keys match in the join. Its hash goes first because Spark sorts fastest by a leading number.
+    cell = ["_hash", "_cell"]
+    rows = rows.withColumn("_cell", F.struct(*by, block.alias("_block"))).withColumn("_hash", F.xxhash64("_cell"))
+    group = Window.partitionBy(*(f"_cell.{name}" for name in by)).orderBy("_cell._block")
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    per_block, carried, own, corrected = [], [], {}, {}
     for name, kind in totals.items():
         aggregate, combine = _TOTALS[kind]
         per_block.append(aggregate(name).alias(name))
         carried.append(aggregate(name).over(earlier).alias(name))
+        own[name] = aggregate(name).over(within)
         corrected[name] = combine(F.col(name), F.col("_carried")[name])
 
     carries = (
-        rows.groupBy("_cell")
+        rows.groupBy(cell)
         .agg(*per_block)
-        .select("_cell", F.struct(*carried).alias("_carried"), F.count("*").over(earlier).alias("_n_earlier"))
+        .select(*cell, F.struct(*carried).alias("_carried"), F.count("*").over(earlier).alias("_n_earlier"))
         .where("_n_earlier > 0")
     )
-    own = rows.withColumns({name: _TOTALS[kind][0](name).over(within) for name, kind in totals.items()})
-    return own.join(carries, "_cell", "left").withColumns(corrected).drop("_cell", "_carried", "_n_earlier")
+    joined = rows.withColumns(own).join(carries, cell, "left")
+    return joined.withColumns(corrected).drop(*cell, "_carried", "_n_earlier")
 
 
-def sorted_positions(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Sort every group across the cluster, and add each row's ``_block`` and its ``_position`` in that block.
+def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+    """Add ``name``: the number of each row in its group, from 1, along any ``order`` without ties.
 
-    Blocks are Spark's range partitions, so they are about equally large whatever the groups and values are. A group's
-    rows are consecutive within a block. Rows that tie are told apart by the partition they came from, which spreads
-    even one enormous tie. The blocks are sampled anew by every action: use the result once, or checkpoint it.
+    The blocks are Spark's range partitions, so they are about equally large whatever the groups and values are.
     """
-    ordering = ["_group_hash", *by, *order]
-    return (
-        rows.withColumns({"_group_hash": F.xxhash64(F.lit(0), *by), "_origin": F.spark_partition_id()})
-        .repartitionByRange(*ordering, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*ordering)
-        .withColumns({"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id() % 2**33})
-        .drop("_group_hash")
-    )
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    return number_in_place(in_order, by, F.spark_partition_id(), name)
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
-    """Add ``name``: the number of each row in its group, from 1, along any ``order`` without ties."""
-    placed = checkpoint(sorted_positions(rows, by, order))
+def number_in_place(rows: DataFrame, by: Sequence[str], block: Column, name: str) -> DataFrame:
+    """``number_rows`` without a shuffle, where each ``block`` of a group lies in one partition, unbroken and in order.
+
+    The rows are checkpointed, since another action might find them in other partitions.
+    """
+    placed = checkpoint(rows.withColumns({"_block": block, "_id": F.monotonically_increasing_id()}))
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         placed.groupBy(*by, "_block")
-        .agg(F.count("*").alias("n_rows"), F.min("_position").alias("first"))
-        .select(*by, "_block", (F.zeroifnull(F.sum("n_rows").over(earlier)) - F.col("first")).alias("_offset"))
+        .agg(F.count("*").alias("n_rows"), F.min("_id").alias("first_id"))
+        .select(*by, "_block", (F.zeroifnull(F.sum("n_rows").over(earlier)) - F.col("first_id")).alias("_offset"))
     )
-    numbered = Lookup(offsets, [*by, "_block"]).attach(placed).withColumn(name, F.expr("_offset + _position + 1"))
-    return numbered.drop("_block", "_position", "_offset")
+    numbered = Lookup(offsets, [*by, "_block"]).attach(placed).withColumn(name, F.expr("_offset + _id + 1"))
+    return numbered.drop("_block", "_id", "_offset")

@@ -1,4 +1,4 @@
-"""Metrics of the batches and phases of a training, from its usable outputs.
+"""Metrics of the batches and phases of a training, from the usable ones among its logged outputs.
 
 The loss of a phase is the plain mean of its batches' mean losses, as a training loop reports it: a short last batch
 weighs as much as a full one. All other metrics count the rows of the phase together.
@@ -10,70 +10,95 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.functions.scores import OUTCOMES, confusion_counts, cross_entropy, n_images, rates
-from evenkeel.operators.balancing import class_counts
+from evenkeel.functions import scores
+from evenkeel.operators import roc
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.ordering import counter_block, running_totals
-from evenkeel.operators.roc import binary_metrics
+from evenkeel.operators.predictions import usable_outputs
 from evenkeel.study import BATCH, METRICS, PHASE
 
 
-def per_batch(outputs: DataFrame) -> DataFrame:
+def per_batch(predictions: DataFrame) -> DataFrame:
     """Each batch's size, mean and greatest loss, and confusion counts."""
     return (
-        outputs.withColumn("loss", cross_entropy())
+        usable_outputs(predictions)
+        .withColumn("loss", scores.cross_entropy())
         .groupBy(*BATCH)
-        .agg(*map(F.expr, ["count(*) AS n_images", "avg(loss) AS loss", "max(loss) AS max_loss"]), *confusion_counts())
+        .agg(
+            F.count("*").alias("n_images"),
+            F.avg("loss").alias("loss"),
+            F.max("loss").alias("max_loss"),
+            *scores.confusion_counts(),
+        )
     )
 
 
-def per_phase(outputs: DataFrame) -> DataFrame:
+def per_phase(predictions: DataFrame) -> DataFrame:
     """Each phase's numbers of images and batches, and its six metrics."""
-    losses = per_batch(outputs).groupBy(*PHASE).agg(F.count("*").alias("n_batches"), F.avg("loss").alias("loss"))
-    # Both sides hold the same phases. An outer join pushes no filter into either, so they share the shuffle below.
-    joined = binary_metrics(outputs, PHASE).drop("loss").join(losses, list(PHASE), "outer")
-    return joined.select(*PHASE, n_images(), "n_batches", *METRICS)
+    losses = per_batch(predictions).groupBy(*PHASE).agg(F.count("*").alias("n_batches"), F.avg("loss").alias("loss"))
+    ranked = roc.binary_metrics(roc.with_group_size(usable_outputs(predictions), predictions, PHASE), PHASE)
+    # Both sides hold the same phases. An outer join pushes no filter into either, so they share one scan and shuffle.
+    joined = ranked.drop("loss").join(losses, list(PHASE), "outer")
+    return joined.select(*PHASE, scores.n_images(), "n_batches", *METRICS)
 
 
-def batch_by_batch(outputs: DataFrame) -> DataFrame:
+def batch_by_batch(predictions: DataFrame) -> DataFrame:
     """For each batch, the loss and classification metrics of its phase up to and including it."""
-    batches = per_batch(outputs).select(*BATCH, "loss", *OUTCOMES, F.lit(1).alias("n_batches"))
-    sums = dict.fromkeys(["loss", *OUTCOMES, "n_batches"], "sum")
+    batches = per_batch(predictions).select(*BATCH, "loss", *scores.OUTCOMES, F.lit(1).alias("n_batches"))
+    sums = dict.fromkeys(["loss", *scores.OUTCOMES, "n_batches"], "sum")
     return (
         running_totals(batches, PHASE, ["batch_num"], counter_block("batch_num"), sums)
-        .withColumns(rates())
-        .select(*BATCH, n_images(), F.expr("loss / n_batches AS loss"), "acc", "prec", "rec", "f1")
+        .withColumns(scores.rates())
+        .select(*BATCH, scores.n_images(), F.expr("loss / n_batches AS loss"), *scores.RATES)
     )
 
 
-def snapshots(outputs: DataFrame, last_batches: DataFrame) -> DataFrame:
+def _reading_schedule(predictions: DataFrame) -> Lookup:
+    """For each phase: its ``n_readings``, the batch of the first, the ``spacing`` between them, and its size."""
+    extents = (
+        predictions.where(scores.is_finite("logit"))
+        .groupBy(*PHASE)
+        .agg(F.max("batch_num").alias("last_batch"), F.count("*").alias("group_size"))
+    )
+    schedule = extents.selectExpr(
+        *PHASE,
+        "group_size",
+        "IF(phase = 'train', 0, last_batch) AS first_due",
+        "greatest((last_batch + 1) DIV 10, 1) AS spacing",
+        "tinyint((last_batch - first_due) DIV spacing + 1) AS n_readings",
+    )
+    return Lookup(schedule, PHASE)
+
+
+def snapshots(predictions: DataFrame) -> DataFrame:
     """Cumulative readings after each tenth of a training phase, and at the end of the other phases.
 
-    ``last_batches`` gives each phase's ``last_batch``. A phase has at most 19 snapshots, and one whose own batch was
-    lost is skipped. Each row joins every snapshot that covers it for the exact AUROC; the loss needs batches only.
+    A phase has at most 19 readings, and one whose own batch was lost is skipped.
     """
-    timed = (
-        Lookup(last_batches, PHASE)
-        .attach(outputs)
-        .withColumn("step", F.expr("greatest(IF(phase = 'train', (last_batch + 1) DIV 10, last_batch), 1)"))
-        .withColumn("due", F.expr("IF(phase = 'train', batch_num + pmod(-batch_num, step), last_batch)"))
-        .where("due <= last_batch")
-    )
-    snapshot = [*PHASE, "due"]
-    ranked = binary_metrics(timed.withColumn("due", F.expr("explode(sequence(due, last_batch, step))")), snapshot)
+    schedule = _reading_schedule(predictions)
+
+    def scheduled(rows: DataFrame) -> DataFrame:
+        first_reading = "tinyint((greatest(batch_num - first_due, 0) + spacing - 1) DIV spacing)"
+        return schedule.attach(rows).withColumn("first_reading", F.expr(first_reading))
 
-    in_order = Window.partitionBy(*PHASE).orderBy("due")
+    ranked = roc.metrics_by_reading(scheduled(usable_outputs(predictions)), PHASE).drop("loss")
+    in_order = Window.partitionBy(*PHASE).orderBy("reading")
     losses = (
-        timed.groupBy(*snapshot, "batch_num")
-        .agg(F.avg(cross_entropy()).alias("loss"))
-        .groupBy(snapshot)
-        .agg(*map(F.expr, ["sum(loss) AS loss", "count(*) AS n_batches", "any(batch_num = due) AS was_taken"]))
+        scheduled(per_batch(predictions))
+        .groupBy(*PHASE, F.col("first_reading").alias("reading"))
+        .agg(
+            F.sum("loss").alias("loss"),
+            F.count("*").alias("n_batches"),
+            F.expr("max(batch_num) FILTER (WHERE batch_num = first_due + first_reading * spacing) AS batch_num"),
+        )
         .withColumn("loss", F.sum("loss").over(in_order) / F.sum("n_batches").over(in_order))
-        .where("was_taken")
-        .withColumn("is_reported", F.lead("due").over(in_order).isNull())
+        .where("batch_num IS NOT NULL")
+        .withColumn("is_reported", F.lead("reading").over(in_order).isNull())
     )
-    return losses.join(ranked.drop("loss"), snapshot).select(
-        *PHASE, F.col("due").alias("batch_num"), "is_reported", n_images(), "loss", "acc", "auc"
+    # As in ``per_phase``, the join must not push a filter on its keys into just one side.
+    same_reading = [losses[name].eqNullSafe(ranked[name]) for name in (*PHASE, "reading")]
+    return losses.join(ranked, same_reading).select(
+        *(losses[name] for name in PHASE), "batch_num", "is_reported", scores.n_images(), "loss", "acc", "auc"
     )
 
 
@@ -89,7 +114,7 @@ def at_prevalence(scored: DataFrame, by: Sequence[str], prevalence: float, perce
     hits, false_alarms = prevalence * F.col("rec"), (1 - prevalence) * F.col("fpr")
     return (
         scored.groupBy(*by)
-        .agg(*class_counts(), F.expr(f"array({points}) AS points"))
+        .agg(*scores.class_counts(), F.expr(f"array({points}) AS points"))
         .where("n_cases > 0 AND n_controls > 0")
         .selectExpr("*", "inline(points) AS (threshold_pct, tp, fp)")
         .selectExpr(*by, "threshold_pct", "tp / n_cases AS rec", "fp / n_controls AS fpr")

@@ -11,6 +11,9 @@ HAS_MASKS = "(masked_factors IS NOT NULL AND masked_png_paths IS NOT NULL)"
 KNOWN_SPLIT = f"({SPLIT} IS NOT NULL AND {SPLIT} IN {SPLITS})"
 IN_POOL = f"({IN_TUNING} AND {HAS_MASKS} AND {KNOWN_SPLIT})"
 
+# The six pool sizes, by split and label.
+PoolCounts = dict[tuple[str, int], int]
+
 
 def labelled(cases: DataFrame, controls: DataFrame) -> DataFrame:
     """Both manifests as one table, with ``label`` 1 for cases and 0 for controls. A column that one lacks is null."""
@@ -24,8 +27,7 @@ def tuning_pool(cases: DataFrame, controls: DataFrame) -> DataFrame:
     return labelled(cases, controls).where(IN_POOL)
 
 
-def pool_counts(pool: DataFrame) -> dict[tuple[str, int], int]:
-    """The six pool sizes, by split and label."""
+def pool_counts(pool: DataFrame) -> PoolCounts:
     cells = [(split, label) for split in SPLITS for label in (0, 1)]
     counts = pool.selectExpr(*(f"count_if({SPLIT} = '{split}' AND label = {label})" for split, label in cells)).first()
     return dict(zip(cells, counts))

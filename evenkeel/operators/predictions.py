@@ -1,4 +1,9 @@
-"""The log of raw classifier outputs, in which batches may be repeated or lost and logits may be broken."""
+"""The log of raw classifier outputs, in which batches may be repeated or lost and logits may be broken.
+
+Rows with the same batch and item number are copies. To count them once, neighbouring items of a batch are folded into
+the slots of one row, a cell, where copies land on each other. Unlike a plain ``distinct``, that shrinks the log
+before the shuffle, and it leaves batches together for the aggregations that follow.
+"""
 
 from collections.abc import Sequence
 
@@ -6,42 +11,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.scores import is_finite
+from evenkeel.operators.joins import Lookup
 from evenkeel.study import BATCH, LISTING, PHASE, TRAINING
 
-OUTPUT = (*BATCH, "item_num")
 N_SLOTS = 16
 
+# A batch's items as bits of 64-bit words.
+ITEM_WORD = "item_num DIV 64"
+ITEM_BIT = "shiftleft(1L, int(item_num % 64))"
+
 
-def distinct_outputs(predictions: DataFrame, values: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
-    """Each output once: its key, ``label``, its own ``values``, and ``shared`` columns that rarely vary in a batch.
+def fold_outputs(predictions: DataFrame, values: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
+    """One cell per batch, ``first_item`` and value of the ``shared`` columns, which should rarely vary in a batch.
 
-    Rows with the same key are copies, so neighbouring items of a batch are folded into the slots of one row, where
-    copies land on each other. Unlike a plain ``distinct``, that shrinks the data before the shuffle and leaves batches
-    together for the aggregations that follow.
+    Each of the ``values`` becomes an array by slot. Two bit masks tell which slots are filled and which hold a case.
     """
 
-    def slots(name: str) -> Column:
-        return F.expr(f"array({', '.join(f'max({name}) FILTER (WHERE slot = {n})' for n in range(N_SLOTS))}) AS {name}")
+    def by_slot(name: str) -> Column:
+        slots = ", ".join(f"max({name}) FILTER (WHERE slot = {slot})" for slot in range(N_SLOTS))
+        return F.expr(f"array({slots}) AS {name}")
 
     return (
         predictions.withColumn("slot", F.expr(f"int(pmod(item_num, {N_SLOTS}))"))
         .groupBy(*BATCH, *shared, F.expr("item_num - slot AS first_item"))
-        .agg(F.expr("bit_or(shiftleft(2L + label, 2 * slot)) AS filled_and_label_bits"), *map(slots, values))
-        .selectExpr("*", f"explode(sequence(0, {N_SLOTS - 1})) AS slot")
-        .where("getbit(filled_and_label_bits, 2 * slot + 1) = 1")
+        .agg(
+            F.expr("bit_or(shiftleft(1, slot)) AS filled_slots"),
+            F.expr("bit_or(shiftleft(label, slot)) AS case_slots"),
+            *map(by_slot, values),
+        )
+    )
+
+
+def unfold_outputs(cells: DataFrame, values: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
+    """One row per filled slot, with its batch, ``item_num``, ``label``, own ``values`` and the ``shared`` columns."""
+    return (
+        cells.selectExpr("*", f"explode(sequence(0, {N_SLOTS - 1})) AS slot")
+        .where("getbit(filled_slots, slot) = 1")
         .selectExpr(
             *BATCH,
             "first_item + slot AS item_num",
-            "int(getbit(filled_and_label_bits, 2 * slot)) AS label",
+            "int(getbit(case_slots, slot)) AS label",
             *(f"{name}[slot] AS {name}" for name in values),
             *shared,
         )
     )
 
 
-def usable_outputs(predictions: DataFrame, *extra: str, shared: Sequence[str] = ()) -> DataFrame:
+def distinct_outputs(predictions: DataFrame, *values: str) -> DataFrame:
+    """Each output once: its batch, ``item_num``, ``label`` and the columns ``values``."""
+    return unfold_outputs(fold_outputs(predictions, values), values)
+
+
+def usable_outputs(predictions: DataFrame, *extra: str) -> DataFrame:
     """The ``distinct_outputs`` with a finite ``logit``, and with any ``extra`` values."""
-    return distinct_outputs(predictions.where(is_finite("logit")), ["logit", *extra], shared)
+    return distinct_outputs(predictions.where(is_finite("logit")), "logit", *extra)
 
 
 def broken_outputs(predictions: DataFrame) -> DataFrame:
@@ -49,11 +72,6 @@ def broken_outputs(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.isnull("logit") | ~is_finite("logit")).distinct()
 
 
-def closing_outputs(predictions: DataFrame, *extra: str) -> DataFrame:
-    """The usable outputs of the closing pass, which follows a training's last epoch."""
-    return usable_outputs(predictions.where("phase = 'test'"), *extra)
-
-
 def set_members(predictions: DataFrame, listings: DataFrame) -> DataFrame:
     """The manifest rows that each training used in each phase, once however many epochs saw them."""
     used = predictions.where("row_id IS NOT NULL").select(*TRAINING, "phase", *LISTING).distinct()
@@ -61,23 +79,23 @@ def set_members(predictions: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def audit(predictions: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per training: distinct rows, further copies, bad logits, rows unknown to the manifests, and lost batches."""
-    known = listings.select(*LISTING, F.lit(True).alias("is_known"))
-    batches = (
-        predictions.groupBy(*OUTPUT, *LISTING, is_finite("logit").alias("is_finite"))
-        .agg(F.count("*").alias("n_copies"))
-        .join(known, list(LISTING), "left")
-        .groupBy(*BATCH)
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("sum(n_copies - 1) AS n_repeats"),
-            F.expr("count_if(is_finite IS NOT TRUE) AS n_bad_logits"),
-            F.expr("count_if(is_known IS NULL) AS n_unmatched"),
-        )
-    )
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ("n_rows", "n_repeats", "n_bad_logits", "n_unmatched")]
+    """Per training: distinct rows, further copies, bad logits, rows unknown to the manifests, and lost batches.
+
+    The log meets only the few images that the manifests lack, and its items are counted as bits, once each.
+    """
+    unknown = predictions.select(*LISTING).distinct().join(listings, list(LISTING), "anti")
+    flagged = Lookup(unknown.withColumn("is_unknown", F.lit(True)), LISTING).attach(predictions, "left")
+    conditions = {"n_rows": "true", "n_bad_logits": "is_finite IS NOT TRUE", "n_unmatched": "is_unknown"}
+    counts = (F.expr(f"bit_count(bit_or(IF({test}, item_bit, 0))) AS {name}") for name, test in conditions.items())
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_repeats", "n_bad_logits", "n_unmatched")]
     return (
-        batches.groupBy(*PHASE)
+        flagged.withColumns({"item_bit": F.expr(ITEM_BIT), "is_finite": is_finite("logit")})
+        .groupBy(*BATCH, F.expr(ITEM_WORD))
+        .agg(F.count("*").alias("n_logged"), *counts)
+        .withColumn("n_repeats", F.expr("n_logged - n_rows"))
+        .groupBy(*BATCH)
+        .agg(*sums)
+        .groupBy(*PHASE)
         .agg(*sums, F.expr("max(batch_num) - count(*) + 1 AS n_lost_batches"))
         .groupBy(*TRAINING)
         .agg(*sums, F.expr("sum(n_lost_batches) AS n_lost_batches"), F.expr("any(phase = 'test') AS has_closing"))

@@ -1,100 +1,97 @@
-"""Metrics that depend on the order of the logits. No group is ever sorted in one task.
+"""Metrics that depend on the order of the logits. A large group is never sorted in one task.
 
 AUROC is the chance that a case's logit exceeds a control's, with ties counting half. It is null with one class.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.functions.scores import confusion_counts, cross_entropy, rates, summed_counts
-from evenkeel.operators.balancing import class_counts
+from evenkeel.functions.scores import rates, summed_counts
+from evenkeel.operators import ordering
 from evenkeel.operators.joins import Lookup
-from evenkeel.operators.ordering import float_block, running_totals, sorted_positions
+from evenkeel.operators.ranking import tally_blocks
 from evenkeel.session import checkpoint
 
-# Each class is summarised by this many quantiles from a sketch of this accuracy. A class's distribution is then off
-# by at most 1 / (2 * 256) + 1 / 2000, and the AUROC by at most twice that: less than 0.005.
+# With this many quantiles a class's distribution is off by at most 1 / (2 * 256), and the AUROC by at most twice that.
 N_QUANTILES = 256
-SKETCH_ACCURACY = 2000
+
+# An estimate's blocks may span this many times the rows of exact ones, since few of their rows are sent.
+ESTIMATE_BLOCK_FACTOR = 64
+
+
+def with_group_size(rows: DataFrame, counted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``group_size``: the rows that ``counted`` has for the row's ``by``, or 0 if they are too few to matter.
+
+    A rough size will do, so ``counted`` can be the raw table that ``rows`` are derived from.
+    """
+    sizes = counted.groupBy(*by).agg(F.count("*").alias("group_size"))
+    large = Lookup(sizes.where(F.col("group_size") >= ordering.VALUE_BLOCK_ROWS), by)
+    if not large.n_rows:
+        return rows.withColumn("group_size", F.lit(0))
+    return large.attach(rows, "left").fillna(0, "group_size")
 
 
 def binary_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact metrics per group, from rows with a ``label`` and a finite ``logit``, in one distributed sort.
+    """Exact metrics per group, from rows with a ``label``, a finite ``logit`` and a rough ``group_size``.
 
     Gives ``n_cases``, ``n_controls``, the confusion counts, the rows' mean ``loss``, and acc, auc, prec, rec and f1.
+    The size must be the same throughout a group. It decides how finely the group is cut, and never the result.
+    """
+    return metrics_by_reading(_read_once(scored), by).drop("reading")
+
+
+def _read_once(scored: DataFrame) -> DataFrame:
+    return scored.withColumns({"first_reading": F.expr("0Y"), "n_readings": F.expr("1Y")})
+
+
+def metrics_by_reading(scored: DataFrame, by: Sequence[str], n_quantiles: int | None = None) -> DataFrame:
+    """``binary_metrics`` for each ``reading`` of a growing group, at the price of ranking it once.
 
-    Each control enters the sort twice, once before and once after the cases that it ties with. The control entries
-    ahead of a case are then twice its wins, so ties need no grouping, and a block's wins follow from the sum of its
-    cases' positions.
+    A group has ``n_readings``, numbered from 0, and a row counts in all of them from its ``first_reading`` on.
     """
-    entries = scored.selectExpr(*by, "logit", "explode(IF(label = 1, array(1Y), array(0Y, 2Y))) AS turn")
-    blocks = (
-        sorted_positions(entries, by, ["logit", "turn"])
-        .withColumn("label", F.expr("nullif(turn, 2)"))
-        .groupBy(*by, "_block")
-        .agg(
-            *confusion_counts(),
-            F.sum(F.when(F.expr("turn < 2"), cross_entropy())).alias("loss_sum"),
-            F.expr("double(count_if(turn = 1)) AS cases"),
-            F.expr("count_if(turn != 1) AS control_entries"),
-            F.expr("sum(IF(turn = 1, _position, 0)) - count_if(turn = 1) * min(_position) AS entries_ahead"),
-        )
-    )
-    earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    double_wins = "sum(entries_ahead - cases * (cases - 1) / 2 + cases * coalesce(earlier_entries, 0))"
+    placed = scored.withColumn("_block", ordering.value_block("logit", "group_size"))
+    blocks = tally_blocks(placed, [*by, "_block"], n_quantiles)
+    lower = Window.partitionBy(*by, "reading").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        blocks.withColumn("earlier_entries", F.sum("control_entries").over(earlier))
-        .groupBy(*by)
+        blocks.withColumn("lower_controls", F.expr("sum(double(fp + tn))").over(lower))
+        .groupBy(*by, "reading")
         .agg(
             F.expr("sum(tp + fn) AS n_cases"),
             F.expr("sum(fp + tn) AS n_controls"),
             *summed_counts(),
-            F.expr("sum(loss_sum) / sum(tp + fp + fn + tn) AS loss"),
-            F.expr(f"try_divide({double_wins}, sum(cases) * sum(control_entries)) AS auc"),
+            F.expr("try_divide(sum(loss_sum), sum(tp + fp + fn + tn)) AS loss"),
+            F.expr("sum(wins + (tp + fn) * coalesce(lower_controls, 0)) AS wins"),
         )
-        .withColumns(rates())
+        .withColumns({"auc": F.expr("try_divide(wins, double(n_cases) * n_controls)"), **rates()})
+        .drop("wins")
     )
 
 
 def approximate_auroc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``n_cases``, ``n_controls`` and an ``auc`` within 0.005, from mergeable quantile sketches and without a sort.
+    """Exact ``n_cases`` and ``n_controls``, and an ``auc`` within 0.004, for which tasks send only quantiles.
 
     Quantiles follow ranks, so the error bound holds however the logits are scaled or tied.
     """
-    midpoints = ", ".join(f"{(index + 0.5) / N_QUANTILES}D" for index in range(N_QUANTILES))
-    sketches = scored.groupBy(*by).agg(
-        *class_counts(),
-        *(
-            F.expr(f"percentile_approx(IF(label = {label}, logit, NULL), array({midpoints}), {SKETCH_ACCURACY}) {name}")
-            for name, label in (("case_quantiles", 1), ("control_quantiles", 0))
-        ),
-    )
-    auc = F.pandas_udf(_auroc_of_sorted, "double")("case_quantiles", "control_quantiles")
-    return sketches.select(*by, "n_cases", "n_controls", auc.alias("auc"))
-
-
-def _auroc_of_sorted(cases: pd.Series, controls: pd.Series) -> pd.Series:
-    def auroc(positive: np.ndarray | None, negative: np.ndarray | None) -> float | None:
-        if positive is None or negative is None:
-            return None
-        beaten = np.searchsorted(negative, positive, "left") + np.searchsorted(negative, positive, "right")
-        return beaten.mean() / (2 * len(negative))
-
-    return pd.Series(map(auroc, cases, controls), dtype="float64")
+    coarse = _read_once(scored).withColumn("group_size", F.expr(f"group_size DIV {ESTIMATE_BLOCK_FACTOR}"))
+    return metrics_by_reading(coarse, by, N_QUANTILES).select(*by, "n_cases", "n_controls", "auc")
 
 
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """One point per group and distinct logit: the counts and rates of both classes at or above that ``threshold``."""
-    steps = scored.groupBy(*by, F.col("logit").alias("threshold")).agg(
-        F.expr("count_if(label = 1) AS tp"), F.expr("count_if(label = 0) AS fp")
+    steps = checkpoint(
+        scored.groupBy(*by, F.col("logit").alias("threshold")).agg(
+            F.expr("count_if(label = 1) AS tp"), F.expr("count_if(label = 0) AS fp")
+        )
+    )
+    totals = steps.groupBy(*by).agg(
+        F.sum("tp").alias("n_cases"), F.sum("fp").alias("n_controls"), F.count("*").alias("n_steps")
+    )
+    descending_block = -ordering.value_block("threshold", "n_steps")
+    points = ordering.running_totals(
+        Lookup(totals, by).attach(steps), by, [F.desc("threshold")], descending_block, {"tp": "sum", "fp": "sum"}
     )
-    steps = checkpoint(steps)
-    totals = Lookup(steps.groupBy(*by).agg(F.sum("tp").alias("n_cases"), F.sum("fp").alias("n_controls")), by)
-    points = running_totals(steps, by, [F.desc("threshold")], -float_block("threshold"), {"tp": "sum", "fp": "sum"})
-    return totals.attach(points).selectExpr(
+    return points.selectExpr(
         *by, "threshold", "tp", "fp", "try_divide(tp, n_cases) AS tpr", "try_divide(fp, n_controls) AS fpr"
     )

@@ -3,7 +3,7 @@
 Every row gets a random ticket from the seed and its key, and a sample of k rows is the k lowest tickets of a group.
 Tickets are uniform, so the k-th lowest of n lies close to k/n. Rows clearly below that are merely counted, and only
 a band of about the square root of k rows around it is ranked (Meng, "Scalable Simple Random Sampling and Stratified
-Sampling", 2013). The outcome is one cut-off ticket per group: the rows themselves are neither shuffled nor sorted.
+Sampling", 2013). The outcome is one cut-off ticket per sample: the rows themselves are neither shuffled nor sorted.
 """
 
 from collections.abc import Sequence
@@ -19,57 +19,103 @@ from evenkeel.operators.ordering import running_totals
 # does, the next is tried.
 BAND_WIDTHS = (6.0, 40.0)
 
+DRAWS_TYPE = "array<struct<set_id bigint, seed bigint, quota bigint>>"
 
-def mark_sample(rows: DataFrame, quotas: Lookup, key: Sequence[str], seed: int | Column) -> DataFrame:
-    """Add ``drawn``, which is true for exactly ``quota`` uniformly chosen rows of each group.
 
-    ``quotas`` holds each group's ``quota`` and its number of rows, ``available``; nothing is drawn from groups that
-    it lacks. ``key`` must be unique within a group. The sample for a smaller quota is part of that for a larger one.
+def single_draw(seed: int) -> Column:
+    """The ``draws`` of a group that is to give one sample, of ``quota`` rows."""
+    return F.expr(f"array(struct(0, {int(seed)}, quota))").cast(DRAWS_TYPE)
+
+
+def quota_lookup(quotas: DataFrame, group: Sequence[str], **totals: Column) -> Lookup:
+    """Prepare a table with one row per ``group`` for ``Samples``.
+
+    ``available`` is the group's number of rows, and ``draws`` lists the ``set_id``, ``seed`` and ``quota`` of each
+    sample to take from it. Samples with the same seed share one band, so their quotas should be of similar size.
     """
-    ticketed = rows.withColumn("_ticket", F.struct(random_order(seed, *key).alias("_order"), *key))
-    n_wanted = quotas.totals["n_drawing"]
-    for width in BAND_WIDTHS:
-        cutoffs = Lookup(_cutoffs(ticketed, quotas, width), quotas.on)
-        if cutoffs.n_rows == n_wanted:
-            marked = cutoffs.attach(ticketed, "left").withColumn("drawn", F.expr("(_ticket <= _cutoff) IS TRUE"))
-            return marked.drop("_ticket", "_cutoff")
-    raise ValueError(
-        f"Cannot draw exactly from {n_wanted - cutoffs.n_rows} groups: "
-        f"({', '.join(key)}) is not unique in them, or their quota or number of available rows is wrong."
+    quotas_of_seed = "filter(draws, draw -> draw.seed = seed).quota"
+    band = f"named_struct('seed', seed, 'lowest', array_min({quotas_of_seed}), 'highest', array_max({quotas_of_seed}))"
+    planned = quotas.withColumn("draws", F.expr("filter(draws, draw -> draw.quota > 0)")).selectExpr(
+        "*", f"transform(array_distinct(draws.seed), seed -> {band}) AS _bands", "monotonically_increasing_id() _group"
     )
+    return Lookup(planned, group, n_draws=F.expr("coalesce(sum(size(draws)), 0)"), **totals)
 
 
-def quota_lookup(quotas: DataFrame, group: Sequence[str], **totals: Column) -> Lookup:
-    """Prepare a table of ``group``, ``available`` and ``quota`` for ``mark_sample``."""
-    return Lookup(quotas, group, n_drawing=F.expr("count_if(quota > 0)"), **totals)
+class Samples:
+    """The samples that ``quotas`` asks of ``rows``, each of exactly its quota; one scan finds all their cut-offs.
+
+    ``key`` must be unique within a group. Nothing is drawn from a group that ``quotas`` lacks. For one seed, the
+    sample for a smaller quota is part of that for a larger one.
+    """
+
+    def __init__(self, rows: DataFrame, quotas: Lookup, key: Sequence[str]):
+        self.key = list(key)
+        n_found = F.expr("coalesce(sum(size(_cutoffs)), 0)")
+        for width in BAND_WIDTHS:
+            self._cutoffs = Lookup(_cutoffs(rows, quotas, key, width), quotas.on, n_found=n_found)
+            n_missed = quotas.totals["n_draws"] - self._cutoffs.totals["n_found"]
+            if not n_missed:
+                return
+        raise ValueError(
+            f"Cannot draw {n_missed} samples exactly: ({', '.join(key)}) is not unique in their groups, "
+            "or their quota or number of available rows is wrong."
+        )
 
+    def members(self, rows: DataFrame) -> DataFrame:
+        """Each of the ``rows`` once for every sample that holds it, with that sample's ``set_id``."""
+        return (
+            self._cutoffs.attach(rows)
+            .selectExpr("* EXCEPT (_cutoffs)", "inline(_cutoffs) AS (set_id, _seed, _cutoff)")
+            .where(random_order(F.col("_seed"), *self.key) <= F.col("_cutoff"))
+            .drop("_seed", "_cutoff")
+        )
 
-def _cutoffs(ticketed: DataFrame, quotas: Lookup, width: float) -> DataFrame:
-    """The ``quota``-th lowest ticket of each group in which it lies inside the band."""
-    group = quotas.on
-    margin = f"({width}D * sqrt(quota) + {width * width}D)"
-    ascending = Window.partitionBy(group).orderBy(F.asc_nulls_first("_cutoff"))
+    def with_set_ids(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the array ``name`` with the ``set_id`` of every sample that holds the row; it may be empty."""
+        holding = F.filter("_cutoffs", lambda draw: random_order(draw["seed"], *self.key) <= draw["ticket"])
+        return self._cutoffs.attach(rows, "left").withColumn(name, F.nvl(holding["set_id"], F.array())).drop("_cutoffs")
+
+
+def _cutoffs(rows: DataFrame, quotas: Lookup, key: Sequence[str], width: float) -> DataFrame:
+    """Per group, the ``quota``-th lowest ticket of each draw for which it lies inside the band."""
+
+    def margin(quota: str) -> str:
+        return f"({width}D * sqrt({quota}) + {width * width}D)"
+
+    # All tickets below the band become one null ticket, which sorts first.
+    ticket_in_band = F.expr(f"IF(expected_rank >= lowest - {margin('lowest')}, ticket, NULL) AS ticket")
+    ascending = Window.partitionBy("_group", "seed").orderBy("ticket").rowsBetween(Window.unboundedPreceding, 0)
+    ranks = (
+        quotas.attach(rows.select(*dict.fromkeys([*quotas.on, *key])))
+        .selectExpr("_group", *key, "available", "inline(_bands)")
+        .withColumn("ticket", random_order(F.col("seed"), *key))
+        .withColumn("expected_rank", unit_interval("ticket") * F.col("available"))
+        .where(f"expected_rank <= highest + {margin('highest')}")
+        .groupBy("_group", "seed", ticket_in_band)
+        .count()
+        .withColumn("quota", F.sum("count").over(ascending))
+    )
     return (
-        quotas.attach(ticketed.select(*group, "_ticket"))
-        .withColumn("_expected_rank", unit_interval("_ticket._order") * F.col("available"))
-        .where(f"quota > 0 AND _expected_rank <= quota + {margin}")
-        .groupBy(*group, "quota", F.expr(f"IF(_expected_rank >= quota - {margin}, _ticket, NULL) AS _cutoff"))
-        .agg(F.count("*").alias("_n_rows"))
-        .withColumn("_rank", F.sum("_n_rows").over(ascending.rowsBetween(Window.unboundedPreceding, 0)))
-        .where("_rank = quota AND _cutoff IS NOT NULL")
-        .select(*group, "_cutoff")
+        ranks.where("ticket IS NOT NULL")
+        .join(quotas.table.select(*quotas.on, "_group", F.inline("draws")), ["_group", "seed", "quota"])
+        .groupBy(quotas.on)
+        .agg(F.expr("collect_list(struct(set_id, seed, ticket)) AS _cutoffs"))
     )
 
 
 def shuffle_into_batches(
-    rows: DataFrame, by: Sequence[str], key: Sequence[str], batch_size: int, seed: int
+    rows: DataFrame, by: Sequence[str], key: Sequence[str], batch_size: int, seed: int, group_size: int
 ) -> DataFrame:
-    """Put each group in its own random order and add ``batch_num`` and ``item_num``; the last batch may be short."""
+    """Put each group in its own random order and add ``batch_num`` and ``item_num``; the last batch may be short.
+
+    ``group_size`` is about that of the largest group. It only decides how finely the work is cut.
+    """
     if batch_size < 1:
         raise ValueError("The batch size must be at least 1.")
-    n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.withColumns({"_order": random_order(seed, *by, *key), "_count": F.lit(1)})
-    block = F.floor(unit_interval("_order") * n_blocks)
-    counted = running_totals(ordered, by, ["_order", *key], block, {"_count": "sum"})
-    places = {"batch_num": F.expr(f"(_count - 1) DIV {batch_size}"), "item_num": F.expr(f"(_count - 1) % {batch_size}")}
-    return counted.withColumns(places).drop("_order", "_count")
+    block = F.floor(unit_interval("_order") * group_size**0.5)
+    return running_totals(ordered, by, ["_order", *key], block, {"_count": "sum"}).selectExpr(
+        "* EXCEPT (_order, _count)",
+        f"(_count - 1) DIV {batch_size} AS batch_num",
+        f"(_count - 1) % {batch_size} AS item_num",
+    )

@@ -7,10 +7,11 @@ from evenkeel.functions.metric_names import merit
 from evenkeel.functions.scores import is_finite
 from evenkeel.operators.ordering import counter_block
 from evenkeel.session import checkpoint
-from evenkeel.sources.json_logs import LOGGED_METRICS
+from evenkeel.sources.json_logs import LOGGED_METRICS, logged_metric
 from evenkeel.study import METRICS
 
 CANDIDATE = ("model_name", "params")
+LOG_BLOCK = ["block", "model_name"]
 
 
 def param(name: str) -> Column:
@@ -25,11 +26,12 @@ def text_digest() -> Column:
 
 def scored_lines(lines: DataFrame, experiments: DataFrame) -> DataFrame:
     """The valid tuning lines of known experiments whose monitored ``metric`` has a finite ``metric_value``."""
-    choices = " ".join(f"WHEN '{name}' THEN val_{name}" for name in METRICS)
+    choices = " ".join(f"WHEN '{name}' THEN {logged_metric(f'val_{name}')}" for name in METRICS)
     return (
         lines.where("is_valid AND NOT is_final")
         .join(experiments, "model_name")
-        .selectExpr("*", "concat('val_', monitor_metric) AS metric", f"CASE monitor_metric {choices} END AS metric_value")
+        .withColumn("metric", F.expr("concat('val_', monitor_metric)"))
+        .withColumn("metric_value", F.expr(f"CASE monitor_metric {choices} END"))
         .where(is_finite("metric_value"))
     )
 
@@ -74,7 +76,7 @@ def logged_values(lines: DataFrame) -> DataFrame:
     """One row per finite ``metric_value`` of each experiment's distinct valid lines."""
     return (
         lines.where("is_valid")
-        .select("model_name", text_digest(), *LOGGED_METRICS)
+        .select("model_name", text_digest(), *(F.expr(logged_metric(name)).alias(name) for name in LOGGED_METRICS))
         .distinct()
         .unpivot("model_name", LOGGED_METRICS, "metric", "metric_value")
         .where(is_finite("metric_value"))
@@ -91,16 +93,13 @@ def _opens_run(line: str, before: str) -> str:
     return f"(NOT {line}.is_final AND ({before}.is_final IS NOT FALSE OR {line}.params != {before}.params))"
 
 
-def numbered_trainings(lines: DataFrame) -> DataFrame:
-    """Give each tuning line its ``run_num`` and ``boot_num``. A run is a stretch of lines with equal params.
+def _counted_within_blocks(lines: DataFrame) -> DataFrame:
+    """The valid lines with the ``trainings`` and ``runs`` counted so far in their block, leaving out its first line.
 
-    A final line ends a run, and a line written twice in a row counts once. A log is cut into blocks of line numbers
-    and counted block by block. What a block's first line means depends on the block before, so it is decided on the
-    blocks' summaries, which also carry the counts of runs and trainings forward.
+    ``run_start`` is the count of trainings at which the line's run began; null if that was not after the first line.
     """
-    block = ["model_name", "block"]
-    within = Window.partitionBy(block).orderBy("line_no")
-    counted = checkpoint(
+    within = Window.partitionBy(LOG_BLOCK).orderBy("line_no")
+    return (
         lines.where("is_valid")
         .select("model_name", "line_no", F.struct("is_final", "params", text_digest()).alias("line"))
         .withColumn("block", counter_block("line_no"))
@@ -110,29 +109,44 @@ def numbered_trainings(lines: DataFrame) -> DataFrame:
             f"IF(before IS NULL, NULL, {_is_training('line', 'before')}) AS is_training",
             f"before IS NOT NULL AND {_opens_run('line', 'before')} AS opens_run",
         )
-        .withColumns({"trainings": F.count_if("is_training").over(within), "runs": F.count_if("opens_run").over(within)})
+        .withColumn("trainings", F.count_if("is_training").over(within))
+        .withColumn("runs", F.count_if("opens_run").over(within))
         .withColumn("run_start", F.max(F.expr("IF(opens_run, trainings, NULL)")).over(within))
     )
 
+
+def _block_heads(counted: DataFrame) -> DataFrame:
+    """For each block's first line: whether it counts, and the whole log's trainings, runs and run start at it."""
     across = Window.partitionBy("model_name").orderBy("block")
-    carried = (
-        counted.groupBy(block)
+    return (
+        counted.groupBy(LOG_BLOCK)
         .agg(
             F.expr("min_by(line, line_no) AS head"),
             F.expr("max_by(line, line_no) AS tail"),
             *(F.max(name).alias(name) for name in ("trainings", "runs", "run_start")),
         )
         .withColumn("before", F.lag("tail").over(across))
-        .selectExpr("*", f"{_is_training('head', 'before')} AS head_counts", f"{_opens_run('head', 'before')} AS head_opens")
+        .withColumn("head_counts", F.expr(_is_training("head", "before")))
+        .withColumn("head_opens", F.expr(_opens_run("head", "before")))
         .withColumn("trainings_at_head", F.expr("sum(trainings + int(head_counts))").over(across) - F.col("trainings"))
         .withColumn("runs_at_head", F.expr("sum(runs + int(head_opens))").over(across) - F.col("runs"))
         .withColumn("own_start", F.expr("IF(head_opens, trainings_at_head, NULL)"))
         .withColumn("latest_start", F.expr("max(coalesce(trainings_at_head + run_start, own_start))").over(across))
         .withColumn("start_at_head", F.coalesce("own_start", F.lag("latest_start").over(across)))
-        .select(*block, "head_counts", "trainings_at_head", "runs_at_head", "start_at_head")
+        .select(*LOG_BLOCK, "head_counts", "trainings_at_head", "runs_at_head", "start_at_head")
     )
+
+
+def numbered_trainings(lines: DataFrame) -> DataFrame:
+    """Give each tuning line its ``run_num`` and ``boot_num``. A run is a stretch of lines with equal params.
+
+    A final line ends a run, and a line written twice in a row counts once. A log is cut into blocks of line numbers
+    and counted block by block. What a block's first line means depends on the block before, so it is decided on the
+    blocks' summaries, which also carry the counts of runs and trainings forward.
+    """
+    counted = checkpoint(_counted_within_blocks(lines))
     return (
-        counted.join(carried, block)
+        counted.join(_block_heads(counted), LOG_BLOCK)
         .where("coalesce(is_training, head_counts)")
         .selectExpr(
             "model_name",

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 SIDES = {"bal": "balanced", "no_bal": "NOT balanced"}
 
 
-def side_by_side(results: DataFrame, experiments: DataFrame, by: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
-    """Aggregate ``results`` per pair of twins and ``by``; each SQL measure gives a ``bal_`` and a ``no_bal_`` column."""
+def side_by_side(
+    results: DataFrame, experiments: DataFrame, by: Sequence[str], measures: Mapping[str, str]
+) -> DataFrame:
+    """Aggregate ``results`` per pair of twins and ``by``. Each SQL measure gives ``bal_`` and ``no_bal_`` columns."""
     columns = (
         F.expr(f"{aggregate} FILTER (WHERE {condition}) AS {side}_{name}")
         for side, condition in SIDES.items()

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.operators.balancing import class_counts
-from evenkeel.operators.bootstraps import Draw, mark_sets, mark_subsamples, run_draws
+from evenkeel.functions.scores import class_counts
+from evenkeel.operators.bootstraps import Draw, random_subsamples, run_draws, with_set_ids
 from evenkeel.operators.pools import HAS_MASKS, pool_counts, tuning_pool
 from evenkeel.operators.sampling import shuffle_into_batches
-from evenkeel.session import concurrently, small_table
+from evenkeel.session import small_table
 from evenkeel.sources.catalog import read_manifests, read_table
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.stored import StoredTable
@@ -73,14 +73,12 @@ def _bootstrap_sets(
     spark: SparkSession, data_dir: str, draws: Sequence[Draw], proportion: float, out: str
 ) -> DataFrame:
     pool = tuning_pool(*read_manifests(spark, data_dir))
-    marked = mark_sets(pool, draws, proportion).withColumnRenamed("set_id", "boot_num")
-    members = marked.where("drawn").select("boot_num", SPLIT, *LISTING, "png_path")
-    concurrently(
-        spark,
-        lambda: StoredTable(spark, f"{out}/members", partition_by=["boot_num", SPLIT]).replace(members),
-        lambda: StoredTable(spark, f"{out}/summary").replace(_summary(members, draws)),
-    )
-    return marked.select("boot_num", *LISTING, SPLIT, "drawn")
+    rows = with_set_ids(pool, pool_counts(pool), draws, proportion)
+    members = rows.selectExpr("explode(set_ids) AS boot_num", SPLIT, *LISTING, "png_path")
+    members = StoredTable(spark, f"{out}/members", partition_by=["boot_num", SPLIT]).replace(members).read()
+    StoredTable(spark, f"{out}/summary").replace(_summary(members, draws))
+    every_bootstrap = rows.selectExpr("*", f"explode(sequence(0L, {len(draws) - 1})) AS boot_num")
+    return every_bootstrap.selectExpr("boot_num", *LISTING, SPLIT, "array_contains(set_ids, boot_num) AS drawn")
 
 
 def _summary(members: DataFrame, draws: Sequence[Draw]) -> DataFrame:
@@ -95,7 +93,7 @@ def _summary(members: DataFrame, draws: Sequence[Draw]) -> DataFrame:
                 log.warning("Bootstrap %d: no stratum of the %s split could be matched.", draw.set_id, split)
             rows.append((draw.set_id, draw.seed, split, n_cases, n_controls, unmatched))
     columns = f"boot_num bigint, seed bigint, {SPLIT} string, n_cases bigint, n_controls bigint, unmatched boolean"
-    return small_table(members.sparkSession, rows, columns).coalesce(1)
+    return small_table(members.sparkSession, rows, columns)
 
 
 def subsample_fanout(
@@ -109,8 +107,9 @@ def subsample_fanout(
 ) -> DataFrame:
     """Draw the train and val cases of a whole sweep at once: an exact, independent share for every training."""
     cases = read_table(spark, data_dir, "case_manifest").where(HAS_MASKS).withColumn("label", F.lit(1))
-    marked = mark_subsamples(cases, {1: run_draws(seed, n_runs, n_bootstraps)}, pool_counts(cases), proportion)
-    return marked.where("drawn").selectExpr(
+    draws = run_draws(seed, n_runs, n_bootstraps, balanced=True)
+    drawn = random_subsamples(cases, pool_counts(cases), draws, proportion).members(cases)
+    return drawn.selectExpr(
         f"set_id DIV {n_bootstraps} + 1 AS run_num", f"set_id % {n_bootstraps} AS boot_num", SPLIT, "row_id"
     )
 
@@ -125,5 +124,6 @@ def minibatch_assignment(
 ) -> DataFrame:
     """Shuffle each split anew for every epoch and cut it into mini-batches. The test split has the last epoch only."""
     epochs = f"explode(sequence(IF({SPLIT} = 'test', {n_epochs - 1}L, 0L), {n_epochs - 1}L)) AS epoch"
-    rows = tuning_pool(*read_manifests(spark, data_dir)).selectExpr(epochs, *LISTING, SPLIT)
-    return shuffle_into_batches(rows, ["epoch", SPLIT], LISTING, batch_size, seed)
+    pool = tuning_pool(*read_manifests(spark, data_dir))
+    rows = pool.selectExpr(epochs, *LISTING, SPLIT)
+    return shuffle_into_batches(rows, ["epoch", SPLIT], LISTING, batch_size, seed, group_size=pool.count())

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.levels import feature_values, level, levels
 from evenkeel.functions.metric_names import phase_metric_map, required_metric
-from evenkeel.functions.scores import is_finite
 from evenkeel.operators import phases, roc
 from evenkeel.operators.pools import labelled
-from evenkeel.operators.predictions import audit, broken_outputs, closing_outputs, usable_outputs
+from evenkeel.operators.predictions import audit, broken_outputs, usable_outputs
 from evenkeel.operators.twins import side_by_side
 from evenkeel.session import concurrently
 from evenkeel.sources.catalog import read_manifests, read_table
@@ -35,6 +34,11 @@ __all__ = [
 ]
 
 
+def _closing_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged outputs of the pass that follows each training's last epoch."""
+    return read_table(spark, data_dir, "predictions").where("phase = 'test'")
+
+
 def evaluate_phases(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Compute loss, accuracy, AUROC, precision, recall and F1 for every phase of every epoch.
 
@@ -43,7 +47,7 @@ def evaluate_phases(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     """
     predictions = read_table(spark, data_dir, "predictions")
     sizes = [*PHASE, "n_images", "n_batches"]
-    named = phases.per_phase(usable_outputs(predictions)).select(*sizes, phase_metric_map(METRICS).alias("metrics"))
+    named = phases.per_phase(predictions).select(*sizes, phase_metric_map(METRICS).alias("metrics"))
     out = output_folder(spark, out_dir, "evaluate_phases")
     stored, _ = concurrently(
         spark,
@@ -56,12 +60,12 @@ def evaluate_phases(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the loss and confusion counts of every batch, to find the batches where a training went wrong."""
-    return phases.per_batch(usable_outputs(read_table(spark, data_dir, "predictions")))
+    return phases.per_batch(read_table(spark, data_dir, "predictions"))
 
 
 def running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the cumulative loss and classification metrics batch by batch within each phase."""
-    return phases.batch_by_batch(usable_outputs(read_table(spark, data_dir, "predictions")))
+    return phases.batch_by_batch(read_table(spark, data_dir, "predictions"))
 
 
 def progress_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,31 +73,31 @@ def progress_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``is_reported`` marks the last reading, which is the one a training loop passes on as the phase's result.
     """
-    predictions = read_table(spark, data_dir, "predictions")
-    last_batches = predictions.where(is_finite("logit")).groupBy(*PHASE).agg(F.max("batch_num").alias("last_batch"))
-    return phases.snapshots(usable_outputs(predictions), last_batches)
+    return phases.snapshots(read_table(spark, data_dir, "predictions"))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full ROC curve of each training's closing pass, with one point per distinct logit."""
-    return roc.roc_points(closing_outputs(read_table(spark, data_dir, "predictions")), TRAINING)
+    return roc.roc_points(usable_outputs(_closing_passes(spark, data_dir)), TRAINING)
 
 
 def auroc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every phase's AUROC to within 0.005, for phases too large to rank exactly."""
-    return roc.approximate_auroc(usable_outputs(read_table(spark, data_dir, "predictions")), PHASE)
+    """Estimate every phase's AUROC to within 0.004, for phases too large to rank exactly."""
+    predictions = read_table(spark, data_dir, "predictions")
+    return roc.approximate_auroc(roc.with_group_size(usable_outputs(predictions), predictions, PHASE), PHASE)
 
 
-def _closing_with_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    outputs = closing_outputs(read_table(spark, data_dir, "predictions"), "row_id")
-    return outputs.join(labelled(*read_manifests(spark, data_dir)), list(LISTING))
+def _closing_with_manifest(spark: SparkSession, data_dir: str, sized_by: Sequence[str]) -> DataFrame:
+    closing = _closing_passes(spark, data_dir)
+    outputs = usable_outputs(closing, "row_id").join(labelled(*read_manifests(spark, data_dir)), list(LISTING))
+    return roc.with_group_size(outputs, closing, sized_by)
 
 
 def subgroup_metrics(spark: SparkSession, data_dir: str, *, features: Sequence[str] = MATCHING_FEATURES) -> DataFrame:
     """Break each experiment's closing results, pooled over its trainings, down by the levels of each feature."""
-    scored = _closing_with_manifest(spark, data_dir).withColumns(levels(features))
+    scored = _closing_with_manifest(spark, data_dir, ["model_name"]).withColumns(levels(features))
     subgroup = ["model_name", "feature", "level"]
-    metrics = roc.binary_metrics(scored.select("model_name", "label", "logit", feature_values(features)), subgroup)
+    metrics = roc.binary_metrics(scored.select("*", feature_values(features)), subgroup)
     return metrics.select(*subgroup, "n_cases", "n_controls", "acc", "auc", "prec", "rec", "f1")
 
 
@@ -102,7 +106,7 @@ def balance_effect_by_subgroup(spark: SparkSession, data_dir: str, *, feature: s
 
     A training counts for a level only if it scored both classes there.
     """
-    scored = _closing_with_manifest(spark, data_dir).withColumn(feature, level(feature))
+    scored = _closing_with_manifest(spark, data_dir, TRAINING).withColumn(feature, level(feature))
     results = roc.binary_metrics(scored, [*TRAINING, feature]).where("auc IS NOT NULL")
     measures = {"trainings": "count(*)", "auc": "avg(auc)", "fpr": "avg(fp / n_controls)"}
     return side_by_side(results, read_table(spark, data_dir, "experiments"), [feature], measures)
@@ -115,7 +119,7 @@ def metrics_at_prevalence(
 
     Recall and false positive rate do not depend on the class mix, so the other metrics follow without sampling.
     """
-    outputs = closing_outputs(read_table(spark, data_dir, "predictions"))
+    outputs = usable_outputs(_closing_passes(spark, data_dir))
     return phases.at_prevalence(outputs, TRAINING, prevalence, percents)
 
 

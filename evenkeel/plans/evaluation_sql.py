@@ -83,7 +83,8 @@ METRICS_AT_PREVALENCE = f"""
     SELECT *, 0.1 * rec + 0.9 * (1 - fpr) AS acc, coalesce(0.1 * rec / nullif(0.1 * rec + 0.9 * fpr, 0), 0) AS prec,
         coalesce(2 * prec * rec / nullif(prec + rec, 0), 0) AS f1
     FROM (
-        SELECT {TRAINING}, threshold_pct, avg(positive) FILTER (label = 1) AS rec, avg(positive) FILTER (label = 0) AS fpr
+        SELECT {TRAINING}, threshold_pct,
+            avg(positive) FILTER (label = 1) AS rec, avg(positive) FILTER (label = 0) AS fpr
         FROM (
             SELECT *, (logit::DOUBLE > ln(threshold_pct / (100 - threshold_pct)))::INT AS positive
             FROM (SELECT *, unnest(range(10, 100, 10))::INT AS threshold_pct FROM {CLOSING_OUTPUTS})

@@ -1,6 +1,6 @@
 """Jobs on the image store. A pool row's image is the file at its path for ``mask_key``, relocated to ``root``."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from evenkeel.operators import images
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.pools import tuning_pool
 from evenkeel.session import concurrently
-from evenkeel.sources.catalog import read_manifests, read_table
+from evenkeel.sources.catalog import read_manifests, read_spread, read_table
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.image_folders import class_folder_samples
 from evenkeel.sources.stored import StoredTable
@@ -34,15 +34,20 @@ def _pool_targets(spark: SparkSession, data_dir: str, mask_key: str, root: str)
     return pool.select(*LISTING, SPLIT, target_path(mask_key, root).alias("target_path"))
 
 
-def _store_tensors(decoded: DataFrame, out: str) -> DataFrame:
-    """Store all rows in one pass, so that each image is decoded once; list the failed ones and return the others."""
-    spark = decoded.sparkSession
-    rows = decoded.withColumn("reason", images.failure_reason()).withColumn("loaded", F.isnull("reason"))
-    stored = StoredTable(spark, f"{out}/tensors", partition_by=["loaded", SPLIT])
-    rows = stored.replace(rows.drop("file_path", "status", "colour")).read()
-    failed = rows.where("NOT loaded").select(*LISTING, SPLIT, "target_path", "reason")
-    StoredTable(spark, f"{out}/quarantine").replace(failed)
-    return rows.where("loaded").drop("loaded", "reason", "target_path", "tensor")
+def _store_tensors(
+    targets: DataFrame, data_dir: str, to_tensors: Callable[[DataFrame], DataFrame], out: str
+) -> DataFrame:
+    """Store the tensors of all ``targets``, list those that have none, and return the others without their pixels.
+
+    Unreadable files are stored too, under their own ``status``, so that each image is decoded only once.
+    """
+    spark = targets.sparkSession
+    decoded = to_tensors(images.with_files(targets, read_spread(spark, data_dir, "image_files")))
+    rows = StoredTable(spark, f"{out}/tensors", partition_by=["status", SPLIT]).replace(decoded.drop("colour")).read()
+    unreadable = rows.where("status != 'ok'").selectExpr(*targets.columns, "status AS reason")
+    missing = images.without_files(targets, read_table(spark, data_dir, "image_files"))
+    StoredTable(spark, f"{out}/quarantine").replace(unreadable.unionByName(missing))
+    return rows.where("status = 'ok'").drop("status", "target_path", "tensor")
 
 
 def load_image_dataset(
@@ -50,11 +55,12 @@ def load_image_dataset(
 ) -> DataFrame:
     """Load each pool row's image as a normalised RGB tensor, by channel, row and column.
 
-    Stores the labelled ``tensors`` by split, under ``loaded=true``. Rows without a target, without a file or with an
-    unreadable one are listed in ``quarantine`` with the reason. Returns each tensor's size and channel means.
+    Stores the labelled ``tensors`` by split, under ``status=ok``; ``np.frombuffer(tensor, "<f4")`` reads one back.
+    Rows without a target, without a file or with an unreadable one are listed in ``quarantine`` with the reason.
+    Returns each tensor's size and channel means.
     """
-    files = images.with_files(_pool_targets(spark, data_dir, mask_key, root), read_table(spark, data_dir, "image_files"))
-    return _store_tensors(images.normalised_tensors(files), output_folder(spark, out_dir, "load_image_dataset"))
+    out = output_folder(spark, out_dir, "load_image_dataset")
+    return _store_tensors(_pool_targets(spark, data_dir, mask_key, root), data_dir, images.normalised_tensors, out)
 
 
 def class_folder_dataset(
@@ -91,7 +97,7 @@ def class_folder_dataset(
 
 def image_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stored file to RGB and report its size, colour type and pixel range, or why it cannot be read."""
-    summaries = images.pixel_summaries(read_table(spark, data_dir, "image_files").select("file_path", "content"))
+    summaries = images.pixel_summaries(read_spread(spark, data_dir, "image_files").select("file_path", "content"))
     sums = (f"sums[{index}] AS sum_{channel}" for index, channel in enumerate(CHANNELS))
     return summaries.selectExpr("* EXCEPT (sums, squares)", *sums)
 
@@ -108,7 +114,7 @@ def channel_statistics(
     spark: SparkSession, data_dir: str, *, mask_key: str = MASK_KEY, root: str = STORE_ROOT
 ) -> DataFrame:
     """Check how well the fixed normalisation fits each pool: ideally a channel has mean 0 and spread 1."""
-    targets, files = _pool_targets(spark, data_dir, mask_key, root), read_table(spark, data_dir, "image_files")
+    targets, files = _pool_targets(spark, data_dir, mask_key, root), read_spread(spark, data_dir, "image_files")
     return images.channel_moments(targets, files, ["label", SPLIT])
 
 
@@ -147,6 +153,10 @@ def augment_images(
     ``load_image_dataset`` does. Returns the parameters used for each image, and its tensor's size, mean and spread.
     """
     steps = enabled_steps(configuration)
-    files = images.with_files(_pool_targets(spark, data_dir, mask_key, root), read_table(spark, data_dir, "image_files"))
-    planned = images.with_augmentation_plan(files, steps, seed, F.lit(epoch), *LISTING)
-    return _store_tensors(images.augmented_tensors(planned, steps, size), output_folder(spark, out_dir, "augment_images"))
+
+    def augment(files: DataFrame) -> DataFrame:
+        planned = images.with_augmentation_plan(files, steps, seed, F.lit(epoch), *LISTING)
+        return images.augmented_tensors(planned, steps, size)
+
+    out = output_folder(spark, out_dir, "augment_images")
+    return _store_tensors(_pool_targets(spark, data_dir, mask_key, root), data_dir, augment, out)

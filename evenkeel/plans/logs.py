@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel import study
 from evenkeel.functions.json_text import json_object, number_sql
 from evenkeel.operators import tuning_logs
+from evenkeel.operators.bootstraps import twin_draws, with_set_ids
 from evenkeel.operators.cohorts import logged_gaps, nested_demographics
 from evenkeel.operators.histories import closing_results
-from evenkeel.operators.pools import labelled
+from evenkeel.operators.pools import labelled, pool_counts, tuning_pool
 from evenkeel.operators.predictions import set_members
 from evenkeel.operators.tuning_logs import param
 from evenkeel.operators.twins import side_by_side
 from evenkeel.sources import json_logs
-from evenkeel.sources.catalog import read_manifests, read_table
+from evenkeel.sources.catalog import read_manifests, read_spread, read_table
 from evenkeel.sources.folders import output_folder
+from evenkeel.sources.json_logs import logged_metric
 from evenkeel.sources.stored import StoredTable
 from evenkeel.study import MATCHING_FEATURES, METRICS, TRAINING
 
@@ -25,6 +28,7 @@ __all__ = [
     "best_candidate",
     "balance_ab_comparison",
     "demographics_log_write",
+    "bootstrap_demographics",
     "demographics_log_scan",
     "demographics_log_gaps",
 ]
@@ -33,7 +37,7 @@ LINE = ("model_name", "line_no")
 
 
 def _tuning_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_logs.parse_tuning_lines(read_table(spark, data_dir, "tuning_log"))
+    return json_logs.parse_tuning_lines(read_spread(spark, data_dir, "tuning_log"))
 
 
 def read_scored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +74,10 @@ def tuning_log_scan(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     The six metrics are the ``test_`` members of a final line and the ``val_`` members of any other.
     """
     lines = _quarantine(_tuning_lines(spark, data_dir), output_folder(spark, out_dir, "tuning_log_scan"))
-    metrics = (F.expr(f"IF(is_final, test_{name}, val_{name}) AS {name}") for name in METRICS)
+    metrics = (
+        F.expr(f"IF(is_final, {logged_metric(f'test_{name}')}, {logged_metric(f'val_{name}')}) AS {name}")
+        for name in METRICS
+    )
     return lines.select(
         *LINE, "is_final", F.size("params").alias("n_params"), param("learning_rate"), param("dropout"), *metrics
     )
@@ -102,7 +109,7 @@ def balance_ab_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_by_side(values, read_table(spark, data_dir, "experiments"), ["metric"], measures)
 
 
-def log_demographics(members: DataFrame, split: str, out: str) -> DataFrame:
+def _log_demographics(members: DataFrame, split: str, out: str) -> DataFrame:
     """Append one line per training that ``members`` belong to, and return the whole log as a table of counts."""
     records = nested_demographics(members, MATCHING_FEATURES, TRAINING, split)
     logs = json_logs.ExperimentLogs(members.sparkSession, f"{out}/demographics_log")
@@ -116,12 +123,41 @@ def demographics_log_write(spark: SparkSession, data_dir: str, *, out_dir: str |
     Earlier lines stay, and no training is logged twice. Returns the log as read back, one row per count.
     """
     members = set_members(read_table(spark, data_dir, "predictions"), labelled(*read_manifests(spark, data_dir)))
-    return log_demographics(members, "phase", output_folder(spark, out_dir, "demographics_log_write"))
+    return _log_demographics(members, "phase", output_folder(spark, out_dir, "demographics_log_write"))
+
+
+def bootstrap_demographics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seed: int = study.STUDY_SEED,
+    n_runs: int = 1,
+    n_bootstraps: int = study.N_BOOTSTRAPS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Draw matched and unmatched bootstrap sets and log their make-up, to see what matching changes before training.
+
+    The twin experiments ``bootstrap_bal`` and ``bootstrap_no_bal`` draw the same cases. The log is stored and returned
+    as in ``demographics_log_write``.
+    """
+    pool = tuning_pool(*read_manifests(spark, data_dir))
+    per_twin = n_runs * n_bootstraps
+    members = (
+        with_set_ids(pool, pool_counts(pool), twin_draws(seed, n_runs, n_bootstraps))
+        .withColumn("set_id", F.explode("set_ids"))
+        .selectExpr(
+            "*",
+            f"IF(set_id < {per_twin}, 'bootstrap_bal', 'bootstrap_no_bal') AS model_name",
+            f"(set_id % {per_twin}) DIV {n_bootstraps} + 1 AS run_num",
+            f"set_id % {n_bootstraps} AS boot_num",
+        )
+    )
+    return _log_demographics(members, study.SPLIT, output_folder(spark, out_dir, "bootstrap_demographics"))
 
 
 def demographics_log_scan(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Flatten the nested demographics logs into a table of counts, and store the broken lines as ``quarantine``."""
-    lines = json_logs.parse_demographics_lines(read_table(spark, data_dir, "demographics_log"))
+    lines = json_logs.parse_demographics_lines(read_spread(spark, data_dir, "demographics_log"))
     records = _quarantine(lines, output_folder(spark, out_dir, "demographics_log_scan"))
     return json_logs.flatten_demographics(records, *LINE, "run_num", "boot_num").select(
         *LINE, "class_name", "split_name", "feature", "level", "run_num", "boot_num", "n_images"
@@ -133,9 +169,10 @@ def demographics_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lines with identical text count once.
     """
-    lines = read_table(spark, data_dir, "demographics_log").select("model_name", "line_text").distinct()
+    records = json_logs.parse_demographics_lines(read_spread(spark, data_dir, "demographics_log")).where("is_valid")
     return (
-        logged_gaps(json_logs.parse_demographics_lines(lines).where("is_valid"))
+        logged_gaps(records.select("*", tuning_logs.text_digest()), "model_name", "digest")
+        .distinct()
         .groupBy("model_name", "split_name", "feature")
         .agg(F.count("*").alias("n_lines"), F.avg("gap").alias("mean_gap"), F.max("gap").alias("max_gap"))
     )

@@ -11,7 +11,9 @@ def _number(value: str) -> str:
 
 _LINES = f"""(
     SELECT *, (doc ->> 'final') = 'true' AS is_final,
-        list_transform(list_sort(json_keys(doc -> 'params')), lambda k: (k, {_number("doc -> 'params' -> k")})) AS params,
+        list_transform(
+            list_sort(json_keys(doc -> 'params')), lambda k: (k, {_number("doc -> 'params' -> k")})
+        ) AS params,
         {_number("doc -> 'params' -> 'learning_rate'")} AS learning_rate,
         {_number("doc -> 'params' -> 'dropout'")} AS dropout
     FROM (SELECT *, try_cast(line_text AS JSON) AS doc FROM tuning_log)
@@ -48,7 +50,8 @@ CLOSING_METRICS = f"""
 _OWN_METRICS = (_number(f"doc -> if(is_final, 'test_{name}', 'val_{name}')") + f" AS {name}" for name in METRICS)
 
 TYPED_TUNING_LINES = f"""
-    SELECT model_name, line_no, is_final, len(params)::INT AS n_params, learning_rate, dropout, {", ".join(_OWN_METRICS)}
+    SELECT model_name, line_no, is_final, len(params)::INT AS n_params, learning_rate, dropout,
+        {", ".join(_OWN_METRICS)}
     FROM {_LINES}
 """
 
@@ -77,7 +80,8 @@ BEST_CANDIDATES = f"""
     SELECT model_name, first_line_no, n_lines, mean_value, learning_rate, dropout,
         count(*) OVER (PARTITION BY model_name) AS n_candidates
     FROM {CANDIDATES}
-    QUALIFY 1 = row_number() OVER (PARTITION BY model_name ORDER BY round(direction * mean_value, 9) DESC, first_line_no)
+    WINDOW best_first AS (PARTITION BY model_name ORDER BY round(direction * mean_value, 9) DESC, first_line_no)
+    QUALIFY row_number() OVER best_first = 1
 """
 
 TWINS_BY_METRIC = f"""
@@ -127,7 +131,8 @@ _LOGGED_COUNTS = f"""(
 )"""
 
 LOGGED_DEMOGRAPHICS = f"""
-    SELECT model_name, line_no, class_name, split_name, feature, level, run_num, boot_num, n_images FROM {_LOGGED_COUNTS}
+    SELECT model_name, line_no, class_name, split_name, feature, level, run_num, boot_num, n_images
+    FROM {_LOGGED_COUNTS}
 """
 
 DEMOGRAPHIC_GAPS = f"""

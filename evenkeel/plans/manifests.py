@@ -21,7 +21,8 @@ __all__ = [
     "mask_coverage",
 ]
 
-IMAGE = ["label", "png_path"]
+IMAGE = ["png_path", "label"]
+VERSION_TYPE = "struct<received_at timestamp, source_file string, position bigint>"
 REJECTED_LINE = ["file_name", "line_no", "reason", "line_text"]
 
 
@@ -43,11 +44,11 @@ def merge_manifest_deliveries(spark: SparkSession, data_dir: str, *, out_dir: st
     """Keep one current manifest by merging CSV deliveries of new and corrected images into it.
 
     The stored ``manifest`` starts from the two manifests and holds the newest version of each image, taken whole.
-    Every row keeps its version, so deliveries may be applied in any order, or twice. Rejected lines and rows without
-    a ``png_path`` go to ``quarantine``.
+    Only delivered rows that are newer than the stored ones are written, so deliveries may be applied in any order, or
+    twice. Rejected lines and rows without a ``png_path`` go to ``quarantine``.
     """
     out = output_folder(spark, out_dir, "merge_manifest_deliveries")
-    manifest = StoredTable(spark, f"{out}/manifest")
+    manifest = StoredTable(spark, f"{out}/manifest", key=IMAGE)
     quarantine = StoredTable(spark, f"{out}/quarantine", key=["file_name", "line_no", *LISTING])
     listed = pools.labelled(*read_manifests(spark, data_dir))
     lines = parse_deliveries(read_table(spark, data_dir, "manifest_lines"))
@@ -55,11 +56,10 @@ def merge_manifest_deliveries(spark: SparkSession, data_dir: str, *, out_dir: st
 
     def merge() -> None:
         if not manifest.exists():
-            version = ["string(NULL) AS source_file", "timestamp(NULL) AS received_at", "row_id AS position"]
-            manifest.replace(_newest(listed.where("png_path IS NOT NULL").selectExpr("label", *CONTROL_FIELDS, *version)))
-        version = ["file_name AS source_file", "received_at", "line_no AS position"]
-        delivered = lines.where("reason IS NULL").selectExpr("label", *CONTROL_FIELDS, *version)
-        manifest.replace(_newest(manifest.read().unionByName(delivered)))
+            manifest.replace(_newest(listed.where("png_path IS NOT NULL"), "NULL", "NULL", "row_id"))
+        delivered = _newest(lines.where("reason IS NULL"), "received_at", "file_name", "line_no").alias("new")
+        outdated = F.expr("new.label = old.label AND new.png_path = old.png_path AND new.version <= old.version")
+        manifest.append(delivered.join(manifest.read().alias("old"), outdated, "anti"))
 
     def set_aside() -> None:
         rejected = lines.where("reason IS NOT NULL").select("label", *REJECTED_LINE)
@@ -68,13 +68,21 @@ def merge_manifest_deliveries(spark: SparkSession, data_dir: str, *, out_dir: st
 
     with cached(lines):
         concurrently(spark, merge, set_aside)
-    return manifest.read().drop("received_at", "position")
+    return manifest.read().select("label", *CONTROL_FIELDS, "version.source_file")
 
 
-def _newest(versions: DataFrame) -> DataFrame:
-    """The newest version of each image. Spark applies the limit before the shuffle too, so a hot image is harmless."""
-    newest_first = Window.partitionBy(IMAGE).orderBy(*map(F.desc_nulls_last, ["received_at", "source_file", "position"]))
-    return versions.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+def _newest(rows: DataFrame, received_at: str, source_file: str, position: str) -> DataFrame:
+    """Each image's row with the greatest ``version``, which is made of the three given expressions; null is least.
+
+    Spark applies the limit before the shuffle too, so an image that is listed very often is harmless.
+    """
+    version = F.expr(f"struct({received_at}, {source_file}, {position})").cast(VERSION_TYPE)
+    return (
+        rows.select("label", *CONTROL_FIELDS, version.alias("version"))
+        .withColumn("age", F.row_number().over(Window.partitionBy(IMAGE).orderBy(F.desc("version"))))
+        .where("age = 1")
+        .drop("age")
+    )
 
 
 def prepare_manifest(

@@ -92,8 +92,8 @@ def balance_exams(
     cases, controls = read_manifests(spark, data_dir)
     control_exams = checkpoint(balancing.exams(controls, features))
     one_to_one = balancing.matching_quota(1)
-    quotas = balancing.stratum_quotas(balancing.exams(cases, features), control_exams, features, one_to_one)
-    drawn = balancing.draw_by_stratum(control_exams, quotas, ["acc_anon"], seed)
+    quotas = balancing.stratum_quotas(balancing.exams(cases, features), control_exams, features, one_to_one, seed)
+    drawn = balancing.draw_by_stratum(control_exams, quotas, ["acc_anon"])
     images = controls.join(drawn, "acc_anon", "semi").select(controls.columns)
     StoredTable(spark, f"{output_folder(spark, out_dir, 'balance_exams')}/drawn").replace(images)
     return drawn.withColumns(levels(features))
@@ -112,9 +112,9 @@ def balanced_slice_sizes(
     Few patients behind many images warn that a stratum rests on a handful of people.
     """
     cases, controls = read_manifests(spark, data_dir)
-    quotas = balancing.stratum_quotas(cases, controls, features, balancing.matching_quota(ratio))
+    quotas = balancing.stratum_quotas(cases, controls, features, balancing.matching_quota(ratio), seed)
     drawn = (
-        balancing.draw_by_stratum(controls, quotas, ["row_id"], seed)
+        balancing.draw_by_stratum(controls, quotas)
         .withColumns(levels(features))
         .groupBy(*features)
         .agg(F.count("*").alias("n_drawn"), F.count_distinct("empi_anon").alias("n_drawn_patients"))
@@ -138,13 +138,13 @@ def screening_test_set(
     ``short_strata``, which gave all their controls and still had too few.
     """
     cases, controls = (side.where(f"{SPLIT} = 'test' AND {HAS_MASKS}") for side in read_manifests(spark, data_dir))
-    quotas = balancing.stratum_quotas(cases, controls, features, F.col("n_cases") * controls_per_case)
+    quotas = balancing.stratum_quotas(cases, controls, features, F.col("n_cases") * controls_per_case, seed)
     short = quotas.table.where("wanted > n_controls").select(*features, "n_cases", "n_controls", "wanted")
     out = output_folder(spark, out_dir, "screening_test_set")
     test_set = StoredTable(spark, f"{out}/test_set")
     concurrently(
         spark,
-        lambda: test_set.replace(labelled(cases, balancing.draw_by_stratum(controls, quotas, ["row_id"], seed))),
+        lambda: test_set.replace(labelled(cases, balancing.draw_by_stratum(controls, quotas))),
         lambda: StoredTable(spark, f"{out}/short_strata").replace(short),
     )
     return test_set.read().withColumns(levels(features)).select("label", *features, "row_id")

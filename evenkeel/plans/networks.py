@@ -1,9 +1,10 @@
-"""Jobs that run and fine-tune convolutional networks on the stored images."""
+"""Jobs that run, fine-tune and tune convolutional networks on the stored images."""
 
-import dataclasses
 from collections.abc import Callable, Mapping
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel import study
@@ -11,23 +12,29 @@ from evenkeel.functions.masks import target_path
 from evenkeel.imaging import warps
 from evenkeel.imaging.augmentation import AUGMENTATION, enabled_steps
 from evenkeel.learning import convnet, sgd
+from evenkeel.learning.classifier import Classifier
+from evenkeel.learning.network import ConvNet, image_layout, pretrain
 from evenkeel.learning.onnx_network import OnnxNetwork
-from evenkeel.learning.shards import EVERY_SET, pack_pool, pack_sets
+from evenkeel.learning.shards import WHOLE_POOL, pool_shards, set_shards
+from evenkeel.learning.sweep import Sweep, SweepSettings
 from evenkeel.operators.bootstraps import run_draws
-from evenkeel.operators.images import map_images
-from evenkeel.operators.pools import pool_counts, tuning_pool
-from evenkeel.session import cached, small_table
-from evenkeel.sources.catalog import read_manifests, read_table
+from evenkeel.operators.images import map_images, resized_pixels
+from evenkeel.operators.pools import PoolCounts, pool_counts, tuning_pool
+from evenkeel.session import cached, concurrently, small_table
+from evenkeel.sources.catalog import read_manifests, read_spread
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.image_folders import class_folder_samples
 from evenkeel.sources.stored import StoredTable
 from evenkeel.study import LISTING, MATCHING_FEATURES, SPLIT
 
-__all__ = ["extract_backbone_features", "finetune_image_classifier"]
+__all__ = ["extract_backbone_features", "finetune_image_classifier", "image_sweep", "image_sweep_trial"]
 
 # The height and width that images are brought to before they enter a network.
 INPUT_SIZE = (12, 8)
 
+# A sweep just long enough to try every step on the real images.
+TRIAL_SETTINGS = {"n_random": 2, "n_guided": 1, "n_bootstraps": 2, "n_epochs": 2}
+
 # Maps normalised images, by image, row, column and channel, to their feature vectors and logits.
 Network = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -48,15 +55,16 @@ def extract_backbone_features(
     the ``train/pos`` and ``train/neg`` folders under ``class_folders``. An unreadable file keeps its row, with its
     ``status`` and nulls.
     """
-    files = read_table(spark, data_dir, "image_files").select("file_path", "content")
+    files = read_spread(spark, data_dir, "image_files").select("file_path", "content")
     if isinstance(network, str):
         network = OnnxNetwork(spark, network)
     elif network is None:
         network = _pretrained_on_folders(files, class_folders, size)
 
-    def extract(pixels: np.ndarray, _rows) -> dict[str, np.ndarray]:
-        batches = (pixels[start : start + batch_size] for start in range(0, len(pixels), batch_size))
-        features, logits = zip(*(network(warps.normalise(warps.resize(warps.scaled(batch), size))) for batch in batches))
+    def extract(pixels: np.ndarray, _rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+        batches = np.split(pixels, range(batch_size, len(pixels), batch_size))
+        outputs = (network(warps.normalise(warps.resize(warps.scaled(batch), size))) for batch in batches)
+        features, logits = zip(*outputs)
         return {"features": np.concatenate(features, dtype=np.float32), "logit": np.concatenate(logits, dtype=float)}
 
     extracted = map_images(files, extract, "features array<float>, logit double")
@@ -64,23 +72,33 @@ def extract_backbone_features(
     return stored.replace(extracted.select("file_path", "status", "features", "logit")).read()
 
 
-def _pretrained_on_folders(files: DataFrame, folder: str, size: tuple[int, int]) -> convnet.ConvNet:
-    samples = (
-        class_folder_samples(files, folder, {"train": "train"})
-        .where("class_name IN ('pos', 'neg')")
-        .selectExpr("int(class_name = 'pos') AS label", "xxhash64(file_path) AS row_id", f"split_name AS {SPLIT}", "content")
+def _pretrained_on_folders(files: DataFrame, folder: str, size: tuple[int, int]) -> Network:
+    samples = class_folder_samples(files, folder, {"train": "train"}).where("class_name IN ('pos', 'neg')")
+    listed = samples.selectExpr(
+        "int(class_name = 'pos') AS label", "xxhash64(file_path) AS row_id", f"split_name AS {SPLIT}", "content"
     )
-    with cached(convnet.image_examples(samples, size)) as examples:
-        shards = pack_pool(examples, pool_counts(examples), ["train"], convnet.images_per_shard(size, 1))
-        with cached(shards):
-            return convnet.ConvNet(convnet.fit_heads(convnet.pretrain(shards, size), shards)[EVERY_SET], size)
+    pool = pool_shards(resized_pixels(listed, size), pool_counts(listed), ["train"], image_layout(size))
+    return partial(convnet.forward, pretrain(pool, size).initial_weights(pool, [WHOLE_POOL])[WHOLE_POOL])
+
+
+def _read_examples(spark: SparkSession, data_dir: str, size: tuple[int, int], mask_key: str, root: str) -> DataFrame:
+    """The pool rows with a readable image, with the columns that drawing sets and training need."""
+    pool = tuning_pool(*read_manifests(spark, data_dir)).withColumn("file_path", target_path(mask_key, root))
+    files = pool.join(read_spread(spark, data_dir, "image_files"), "file_path")
+    return resized_pixels(files.select(*LISTING, SPLIT, *MATCHING_FEATURES, "content"), size)
+
+
+def _pretrained_on_pool(
+    examples: DataFrame, counts: PoolCounts, size: tuple[int, int], augmentation: Mapping[str, Mapping]
+) -> ConvNet:
+    return pretrain(pool_shards(examples, counts, ["train"], image_layout(size)), size, enabled_steps(augmentation))
 
 
 def finetune_image_classifier(
     spark: SparkSession,
     data_dir: str,
     *,
-    model: sgd.Classifier | None = None,
+    model: Classifier | None = None,
     balanced: bool = True,
     seed: int = study.STUDY_SEED,
     n_bootstraps: int = study.N_BOOTSTRAPS,
@@ -100,37 +118,59 @@ def finetune_image_classifier(
     and averaged after every epoch. Unless a ``model`` is given, the built-in network is pretrained without labels on
     the train pool, and gets its first head from each bootstrap's own train set.
 
-    Stores each bootstrap's best weights as ``checkpoints``, and every epoch's validation ``history``. Returns one row
-    per bootstrap, with its checkpoint's validation and test metrics.
+    Stores each bootstrap's best weights and validation history as ``checkpoints``. Returns one row per bootstrap,
+    with its checkpoint's validation and test metrics.
     """
-    pool = tuning_pool(*read_manifests(spark, data_dir)).withColumn("file_path", target_path(mask_key, root))
-    files = pool.join(read_table(spark, data_dir, "image_files"), "file_path")
-    draws = run_draws(seed, 1, n_bootstraps, balanced)
-    trainings = [sgd.Training(draw.set_id, learning_rate, n_epochs, batch_size, draw.seed, monitor) for draw in draws]
-    shard_rows = convnet.images_per_shard(size, batch_size)
-
-    with cached(convnet.image_examples(files.select(*LISTING, SPLIT, *MATCHING_FEATURES, "content"), size)) as examples:
+    draws, params = run_draws(seed, 1, n_bootstraps, balanced), {"learning_rate": learning_rate}
+    trainings = [sgd.Training(draw.set_id, params, n_epochs, batch_size, draw.seed, monitor) for draw in draws]
+    with cached(_read_examples(spark, data_dir, size, mask_key, root)) as examples:
         counts = pool_counts(examples)
-        sets = pack_sets(examples, counts, draws, study.CASE_PROPORTION, shard_rows)
-        with cached(sets), cached(pack_pool(examples, counts, ["train", "test"], shard_rows)) as pools:
-            initial = None
-            if model is None:
-                pretrained = convnet.pretrain(pools.where(f"{SPLIT} = 'train'"), size)
-                model = dataclasses.replace(pretrained, steps=enabled_steps(augmentation))
-                initial = convnet.fit_heads(model, sets.where(f"{SPLIT} = 'train'"))
-            fits = sgd.fit(sets, trainings, model, sync_every=1, initial=initial)
-            validated = sgd.closing_metrics(sets, "val", fits, model)
-            tested = sgd.closing_metrics(pools, "test", fits, model)
-
-    out = output_folder(spark, out_dir, "finetune_image_classifier")
-    history = [(boot_num, *entry) for boot_num, fit in enumerate(fits) for entry in enumerate(fit.validation)]
-    history = small_table(spark, history, "boot_num bigint, epoch bigint, val_metrics map<string, double>")
-    StoredTable(spark, f"{out}/history").replace(history.coalesce(1))
+        layout = model.layout if model else image_layout(size)
+        sets, classifier = concurrently(
+            spark,
+            lambda: set_shards(examples, counts, draws, study.SPLITS, layout),
+            lambda: model or _pretrained_on_pool(examples, counts, size, augmentation),
+        )
+    fits = sgd.fit(sets, trainings, classifier)
+    validated, tested = concurrently(
+        spark, *(partial(sgd.closing_metrics, sets, split, fits, classifier) for split in ("val", "test"))
+    )
 
     rows = [
-        (boot_num, fit.best_epoch, fit.weights, *val.values(), *test.values())
+        (boot_num, fit.best_epoch, fit.weights, fit.history, *val.values(), *test.values())
         for boot_num, (fit, val, test) in enumerate(zip(fits, validated, tested))
     ]
     metrics = ", ".join(f"{name} double" for name in [*validated[0], *tested[0]])
-    checkpoints = small_table(spark, rows, f"boot_num bigint, best_epoch bigint, weights array<float>, {metrics}")
-    return StoredTable(spark, f"{out}/checkpoints").replace(checkpoints.coalesce(1)).read().drop("weights")
+    columns = f"boot_num bigint, best_epoch bigint, weights array<float>, history array<map<string, double>>, {metrics}"
+    stored = StoredTable(spark, f"{output_folder(spark, out_dir, 'finetune_image_classifier')}/checkpoints")
+    return stored.replace(small_table(spark, rows, columns)).read().drop("weights", "history")
+
+
+def image_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: Classifier | None = None,
+    augmentation: Mapping[str, Mapping] = AUGMENTATION,
+    size: tuple[int, int] = INPUT_SIZE,
+    mask_key: str = study.MASK_KEY,
+    root: str = study.STORE_ROOT,
+    out_dir: str | None = None,
+    **settings,
+) -> DataFrame:
+    """Run the whole tuning study on the images themselves: every training fine-tunes a network on augmented images.
+
+    ``settings``, resuming and the result are those of ``sweep``, and the network is that of
+    ``finetune_image_classifier``.
+    """
+    chosen = SweepSettings(**settings)
+    with cached(_read_examples(spark, data_dir, size, mask_key, root)) as examples:
+        model = model or _pretrained_on_pool(examples, pool_counts(examples), size, augmentation)
+        sweep = Sweep(examples, model, chosen, output_folder(spark, out_dir, "image_sweep"))
+        sweep.run()
+    return sweep.standings()
+
+
+def image_sweep_trial(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Try ``image_sweep`` end to end on all pool images, with three runs of two bootstraps and two epochs."""
+    return image_sweep(spark, data_dir, **(TRIAL_SETTINGS | options))

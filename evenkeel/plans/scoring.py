@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenkeel.operators.pools import HAS_MASKS, IN_TUNING, labelled
 from evenkeel.operators.roc import binary_metrics
@@ -38,6 +39,7 @@ def evaluate_saved_heads(spark: SparkSession, data_dir: str) -> DataFrame:
         with_vectors(listings, read_table(spark, data_dir, "image_features"))
         .transform(head_scorer(read_table(spark, data_dir, "model_heads")))
         .selectExpr("*", f"explode(IF({IN_TUNING}, array('all', 'tuning'), array('all'))) AS population")
+        .withColumn("group_size", F.lit(listings.count()))
     )
     by = ["model_name", "population"]
     return binary_metrics(scored, by).select(*by, "n_cases", "n_controls", *METRICS)

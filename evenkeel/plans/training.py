@@ -1,35 +1,48 @@
 """Jobs that train linear classifiers on the pool rows whose image has a usable feature vector."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel import study
 from evenkeel.functions.levels import level
-from evenkeel.learning import replay
+from evenkeel.learning import replay, sgd, validation
 from evenkeel.learning.descent import ResumableDescent
-from evenkeel.learning.linear import logistic_regressions, measure
-from evenkeel.learning.shards import pack_pool, pack_sets
-from evenkeel.operators.bootstraps import Draw, run_draws
+from evenkeel.learning.linear import LinearHead, logistic_regressions, measure
+from evenkeel.learning.shards import Shards, pool_shards, set_shards
+from evenkeel.operators.bootstraps import run_draws, twin_draws
 from evenkeel.operators.pools import labelled, pool_counts, tuning_pool
 from evenkeel.operators.predictions import distinct_outputs
 from evenkeel.operators.roc import binary_metrics
 from evenkeel.operators.scoring import head_scorer, with_vectors
-from evenkeel.session import cached, small_table
+from evenkeel.session import cached, concurrently, small_table
 from evenkeel.sources.catalog import SCHEMAS, read_manifests, read_table
 from evenkeel.sources.folders import output_folder
 from evenkeel.study import EPOCH, LISTING, MATCHING_FEATURES, SPLIT
 
-__all__ = ["train_head_with_checkpoints", "fit_heads_rate_grid", "replay_minibatch_training", "balance_effect_refit"]
+__all__ = [
+    "train_head_with_checkpoints",
+    "fit_heads_rate_grid",
+    "bootstrap_histories",
+    "replay_minibatch_training",
+    "balance_effect_refit",
+]
 
 
 def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pool rows with a usable vector, with the columns that drawing sets and training need."""
-    examples = with_vectors(tuning_pool(*read_manifests(spark, data_dir)), read_table(spark, data_dir, "image_features"))
-    return examples.select(*LISTING, SPLIT, *MATCHING_FEATURES, "features")
+    pool, vectors = tuning_pool(*read_manifests(spark, data_dir)), read_table(spark, data_dir, "image_features")
+    return with_vectors(pool, vectors).select(*LISTING, SPLIT, *MATCHING_FEATURES, "features")
+
+
+def _packed_pool(spark: SparkSession, data_dir: str, splits: Sequence[str]) -> Shards:
+    listed = pool_counts(tuning_pool(*read_manifests(spark, data_dir)))
+    return pool_shards(read_examples(spark, data_dir), listed, splits, LinearHead.layout)
 
 
-def _bias_and_norm(weights) -> tuple[float, float]:
+def _bias_and_norm(weights: Sequence[float]) -> tuple[float, float]:
     return weights[-1], np.linalg.norm(weights[:-1])
 
 
@@ -47,14 +60,13 @@ def train_head_with_checkpoints(
     after the last finished one. Returns one row per epoch; the last has the ``test_loss`` of the stored checkpoint.
     """
     descent = ResumableDescent(spark, output_folder(spark, out_dir, "train_head_with_checkpoints"))
-    examples = read_examples(spark, data_dir)
-    with cached(pack_pool(examples, pool_counts(examples), study.SPLITS)) as shards:
-        epochs = descent.train(shards.where(f"{SPLIT} != 'test'"), learning_rate, n_epochs)
-        tested = measure(shards.where(f"{SPLIT} = 'test'"), descent.saved_weights()[None])
-    test_loss = {n_epochs - 1: tested.losses["test"].item()}
+    pool = _packed_pool(spark, data_dir, study.SPLITS)
+    epochs = descent.train(pool, learning_rate, n_epochs)
+    tested = measure(pool, ["test"], descent.saved_weights()[None])["test"]
+    test_losses = [None] * (n_epochs - 1) + [tested.losses.item()]
     rows = [
-        (each.epoch, *_bias_and_norm(each.weights), each.train_loss, each.val_loss, each.saved, test_loss.get(each.epoch))
-        for each in epochs
+        (each.epoch, *_bias_and_norm(each.weights), each.train_loss, each.val_loss, each.saved, test_loss)
+        for each, test_loss in zip(epochs, test_losses)
     ]
     columns = """epoch bigint, bias double, weight_norm double, train_loss double, val_loss double, saved boolean,
         test_loss double"""
@@ -75,15 +87,13 @@ def fit_heads_rate_grid(
     """
     rates = np.linspace(*rate_range, n_rates)
     weights = np.zeros((n_rates, study.VECTOR_SIZE + 1))
-    examples = read_examples(spark, data_dir)
-    with cached(pack_pool(examples, pool_counts(examples), study.TUNING_SPLITS)) as shards:
-        train = shards.where(f"{SPLIT} = 'train'")
-        for _ in range(n_steps):
-            weights = weights - rates[:, None] * measure(train, weights).gradients
-        losses = measure(shards, weights).losses
-    best = np.nanargmin(losses["val"])
+    pool = _packed_pool(spark, data_dir, study.TUNING_SPLITS)
+    for _ in range(n_steps):
+        weights = weights - rates[:, None] * measure(pool, ["train"], weights)["train"].gradients
+    train, val = measure(pool, study.TUNING_SPLITS, weights).values()
+    best = np.nanargmin(val.losses)
     rows = [
-        (index + 1, rate, *_bias_and_norm(weights[index]), losses["train"][index], losses["val"][index], index == best)
+        (index + 1, rate, *_bias_and_norm(weights[index]), train.losses[index], val.losses[index], index == best)
         for index, rate in enumerate(rates)
     ]
     columns = """run_num bigint, learning_rate double, bias double, weight_norm double, train_loss double,
@@ -91,6 +101,47 @@ def fit_heads_rate_grid(
     return small_table(spark, rows, columns)
 
 
+def bootstrap_histories(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learning_rate: float = 0.01,
+    balanced: bool = True,
+    seed: int = study.STUDY_SEED,
+    n_bootstraps: int = study.N_BOOTSTRAPS,
+    n_epochs: int = study.N_EPOCHS,
+    batch_size: int = study.BATCH_SIZE,
+    monitor: str = "loss",
+) -> DataFrame:
+    """Train on each bootstrap set at one learning rate, and report the whole history of all six metrics.
+
+    One row per bootstrap, epoch, phase and metric, as in ``epoch_metrics``. Train and val metrics are taken after each
+    epoch. The test metrics stand at the last epoch, and are those of the checkpoint that validated best.
+    """
+    model, draws, params = LinearHead(), run_draws(seed, 1, n_bootstraps, balanced), {"learning_rate": learning_rate}
+    with cached(read_examples(spark, data_dir)) as examples:
+        sets = set_shards(examples, pool_counts(examples), draws, study.SPLITS, model.layout)
+    trainings = [sgd.Training(draw.set_id, params, n_epochs, batch_size, draw.seed, monitor) for draw in draws]
+    fits = sgd.fit(sets, trainings, model)
+
+    every_epoch = {boot_num: fit.epoch_weights for boot_num, fit in enumerate(fits)}
+    checkpoints = {boot_num: fit.weights[None] for boot_num, fit in enumerate(fits)}
+    measured = concurrently(
+        spark,
+        lambda: validation.all_metrics(sets, "train", every_epoch, model),
+        lambda: validation.all_metrics(sets, "val", every_epoch, model),
+        lambda: validation.all_metrics(sets, "test", checkpoints, model),
+    )
+    rows = [
+        (boot_num, epoch, phase, f"{phase}_{name}", metrics.get(name))
+        for phase, histories in zip(study.SPLITS, measured)
+        for boot_num, history in histories.items()
+        for epoch, metrics in enumerate(history, n_epochs - len(history))
+        for name in study.METRICS
+    ]
+    return small_table(spark, rows, "boot_num bigint, epoch bigint, phase string, metric string, metric_value double")
+
+
 def replay_minibatch_training(
     spark: SparkSession, data_dir: str, *, objective: replay.Objective | None = None, leg_rows: int = replay.LEG_ROWS
 ) -> DataFrame:
@@ -103,7 +154,7 @@ def replay_minibatch_training(
     vectors = with_vectors(labelled(*read_manifests(spark, data_dir)), read_table(spark, data_dir, "image_features"))
 
     def examples(phase: str) -> DataFrame:
-        seen = distinct_outputs(logged.where(F.col("phase") == phase), ["row_id"])
+        seen = distinct_outputs(logged.where(F.col("phase") == phase), "row_id")
         return seen.join(vectors.select(*LISTING, "features"), list(LISTING))
 
     legs = replay.plan_legs(logged.where("phase = 'train'"), leg_rows)
@@ -125,18 +176,18 @@ def balance_effect_refit(
     Both sides draw the same cases. A logistic regression is fitted to each set's train rows and scores the whole test
     pool. AUROC, recall and false positive rate are means over the bootstraps, null where a class they need is absent.
     """
-    matched = run_draws(seed, 1, n_bootstraps, balanced=True)
-    draws = [*matched, *(Draw(draw.set_id + n_bootstraps, draw.seed, balanced=False) for draw in matched)]
+    draws = twin_draws(seed, 1, n_bootstraps)
     with cached(read_examples(spark, data_dir)) as examples:
-        sets = pack_sets(examples, pool_counts(examples), draws, study.CASE_PROPORTION, splits=["train"])
-        with cached(sets):
-            fitted = logistic_regressions(sets, [draw.set_id for draw in draws])
+        counts = pool_counts(examples)
+        sets = set_shards(examples, counts, draws, ["train"], LinearHead.layout)
+    fitted = logistic_regressions(sets, [draw.set_id for draw in draws])
 
     heads = [(str(set_id), weights[:-1], weights[-1]) for set_id, weights in fitted.items()]
     scored = (
         examples.where(f"{SPLIT} = 'test'")
         .transform(head_scorer(small_table(spark, heads, SCHEMAS["model_heads"])))
         .withColumns({"set_id": F.col("model_name").cast("int"), feature: level(feature)})
+        .withColumn("group_size", F.lit(counts["test", 0] + counts["test", 1]))
     )
     return (
         binary_metrics(scored, ["set_id", feature])

@@ -4,14 +4,15 @@ import json
 from collections.abc import Sequence
 from itertools import islice
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.metric_names import merit
 from evenkeel.functions.scores import is_finite
 from evenkeel.learning import search, sgd
+from evenkeel.learning.classifier import Classifier
 from evenkeel.learning.linear import LinearHead
-from evenkeel.learning.shards import pack_pool, pack_sets
+from evenkeel.learning.shards import set_shards
 from evenkeel.learning.sweep import Sweep, SweepSettings
 from evenkeel.operators.bootstraps import Draw
 from evenkeel.operators.pools import pool_counts
@@ -23,7 +24,7 @@ from evenkeel.sources.catalog import SCHEMAS, read_table
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.json_logs import ExperimentLogs
 from evenkeel.sources.stored import StoredTable
-from evenkeel.study import CASE_PROPORTION, RUN
+from evenkeel.study import SPLITS
 
 __all__ = [
     "run_grid",
@@ -60,7 +61,7 @@ def guided_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep(
-    spark: SparkSession, data_dir: str, *, model: sgd.Classifier | None = None, out_dir: str | None = None, **settings
+    spark: SparkSession, data_dir: str, *, model: Classifier | None = None, out_dir: str | None = None, **settings
 ) -> DataFrame:
     """Run the whole tuning study: from the manifests to bootstrap sets, trainings, the log and the best rate.
 
@@ -68,22 +69,10 @@ def sweep(
     of runs, bootstraps and epochs. A rerun in the same ``out_dir`` resumes. Returns the log as read back, one row per
     training, with its run's mean ``score``; ``is_best`` marks the run with the highest, the earliest on ties.
     """
-    chosen = SweepSettings(**settings)
-    study = Sweep(read_examples(spark, data_dir), chosen, output_folder(spark, out_dir, "sweep"), model)
+    out = output_folder(spark, out_dir, "sweep")
+    study = Sweep(read_examples(spark, data_dir), model or LinearHead(), SweepSettings(**settings), out)
     study.run()
-    monitored = f"val_{chosen.monitor}"
-    best_first = Window.partitionBy("model_name").orderBy(F.desc_nulls_last("score"), "run_num")
-    bootstraps = Window.partitionBy(*RUN).orderBy("boot_num").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        study.log()
-        .repartition("model_name")
-        .withColumn("score", F.avg(merit(monitored, f"'{monitored}'")).over(bootstraps))
-        .withColumn("is_best", F.first("run_num").over(best_first) == F.col("run_num"))
-        .select(
-            *("run_num", "boot_num", "guided", "train_cases", "val_cases", "learning_rate"),
-            *("best_epoch", "val_loss", "val_auc", "score", "is_best"),
-        )
-    )
+    return study.standings()
 
 
 def sweep_balanced(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -104,8 +93,8 @@ def sweep_smoke_resume(
     Returns the final log, in which ``attempt`` tells which of the two attempts did each training.
     """
     out = output_folder(spark, out_dir, "sweep_smoke_resume")
-    Sweep(read_examples(spark, data_dir), TRIAL_SETTINGS, out).run(stop_after)
-    resumed = Sweep(read_examples(spark, data_dir), TRIAL_SETTINGS, out)
+    Sweep(read_examples(spark, data_dir), LinearHead(), TRIAL_SETTINGS, out).run(stop_after)
+    resumed = Sweep(read_examples(spark, data_dir), LinearHead(), TRIAL_SETTINGS, out)
     resumed.run()
     return resumed.log().select(
         "run_num", "boot_num", "attempt", "guided", "train_cases", "val_cases", "learning_rate", "val_loss"
@@ -136,23 +125,24 @@ def final_model_test(spark: SparkSession, data_dir: str, *, out_dir: str | None
     return best.join(closed(), choice)
 
 
-def _close_experiments(examples: DataFrame, experiments: Sequence[Row], heads: StoredTable, logs: ExperimentLogs) -> None:
+def _close_experiments(
+    examples: DataFrame, experiments: Sequence[Row], heads: StoredTable, logs: ExperimentLogs
+) -> None:
     """Draw, train and test all the given experiments together."""
     spark, model, counts = examples.sparkSession, LinearHead(), pool_counts(examples)
-    draws = [Draw(set_id, row.random_state, row.balanced) for set_id, row in enumerate(experiments)]
-    trainings = [
-        sgd.Training(set_id, row.learning_rate, row.epochs_per_run, row.batch_size, row.random_state, row.monitor_metric)
-        for set_id, row in enumerate(experiments)
-    ]
-    test_pool = pack_pool(examples, counts, ["test"])
-    with cached(pack_sets(examples, counts, draws, CASE_PROPORTION)) as sets:
-        fits = sgd.fit(sets, trainings, model)
-
-    sizes = {"n_test": counts["test", 0] + counts["test", 1], "n_test_cases": counts["test", 1]}
+    draws, trainings = [], []
+    for set_id, row in enumerate(experiments):
+        draws.append(Draw(set_id, row.random_state, row.balanced))
+        schedule = (row.epochs_per_run, row.batch_size, row.random_state, row.monitor_metric)
+        trainings.append(sgd.Training(set_id, {"learning_rate": row.learning_rate}, *schedule))
+    sets = set_shards(examples, counts, draws, SPLITS, model.layout)
+    fits = sgd.fit(sets, trainings, model)
+
+    sizes = {"n_test": sets.set_sizes["test"], "n_test_cases": counts["test", 1]}
     weights, lines = [], []
-    for row, fit, metrics in zip(experiments, fits, sgd.closing_metrics(test_pool, "test", fits, model)):
-        tried = {"final": True, "params": {"learning_rate": row.learning_rate}}
+    for row, fit, metrics in zip(experiments, fits, sgd.closing_metrics(sets, "test", fits, model)):
+        line = {"final": True, "params": fit.training.params, **metrics, **sizes, "best_epoch": fit.best_epoch}
         weights.append((row.model_name, fit.weights[:-1], fit.weights[-1]))
-        lines.append((row.model_name, json.dumps({**tried, **metrics, **sizes, "best_epoch": fit.best_epoch})))
-    heads.append(small_table(spark, weights, SCHEMAS["model_heads"]).coalesce(1))
+        lines.append((row.model_name, json.dumps(line)))
+    heads.append(small_table(spark, weights, SCHEMAS["model_heads"]))
     logs.append(small_table(spark, lines, "model_name string, line_text string"))

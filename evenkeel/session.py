@@ -83,4 +83,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     """A DataFrame of a few rows of settings or results. Going through Arrow spares it a stage of Python tasks."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema(schema)), schema).coalesce(1)

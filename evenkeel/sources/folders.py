@@ -13,7 +13,7 @@ def shared_root(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return _single_machine_root()
 
@@ -46,6 +46,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_class(self._path, name))
 
+    def n_bytes(self) -> int:
+        """The size of all files at or under the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._path_class(self._path, name))
         try:

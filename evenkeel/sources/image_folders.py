@@ -12,7 +12,8 @@ IMAGE_ENDINGS = ("jpg", "jpeg", "png", "ppm", "bmp", "pgm", "tif", "tiff", "webp
 def read_image_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every non-empty file under ``path`` in the form of the ``image_files`` table. Local paths lose their scheme."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.selectExpr("regexp_replace(path, '^file:', '') AS file_path", "modificationTime AS modified_at", "content")
+    file_path = F.regexp_replace("path", "^file:", "").alias("file_path")
+    return files.select(file_path, F.col("modificationTime").alias("modified_at"), "content")
 
 
 def class_folder_samples(files: DataFrame, folder: str, split_folders: Mapping[str, str]) -> DataFrame:

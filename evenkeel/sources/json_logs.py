@@ -24,28 +24,26 @@ _RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def parse_tuning_lines(lines: DataFrame) -> DataFrame:
-    """Parse ``line_text`` into ``is_valid``, ``is_final``, ``params`` and one column per logged metric.
+    """Parse ``line_text`` into ``is_valid``, ``is_final``, ``params``, and the ``members`` for ``logged_metric``.
 
     A line is valid if it is one JSON object with a boolean ``final`` and an object of numbers as ``params``. Those
-    become an array of name and value, sorted by name, so that equal settings compare equal. A metric that is absent
-    or no number is null.
+    become an array of name and value, sorted by name, so that equal settings compare equal.
     """
-    params = f"array_sort(map_entries(transform_values(_line.params, (name, value) -> {number_sql('value')})))"
-    members = [
-        "IF(schema_of_variant(_line.final) = 'BOOLEAN', boolean(_line.final), NULL) AS is_final",
-        f"{params} AS params",
-    ]
+    is_final = "IF(schema_of_variant(members.final) = 'BOOLEAN', boolean(members.final), NULL)"
+    params = f"sort_array(map_entries(transform_values(members.params, (name, value) -> {number_sql('value')})))"
+    is_valid = "(is_final IS NOT NULL AND forall(params, param -> param.value IS NOT NULL)) IS TRUE"
     return (
-        lines.select("*", strict_object("line_text", TUNING_MEMBERS).alias("_line"))
-        .selectExpr("*", f"inline(array(struct({', '.join(members)})))")
-        .selectExpr(
-            "* EXCEPT (_line)",
-            "(is_final IS NOT NULL AND forall(params, param -> param.value IS NOT NULL)) IS TRUE AS is_valid",
-            *(f"{number_sql(f'_line.{name}')} AS {name}" for name in LOGGED_METRICS),
-        )
+        lines.select("*", strict_object("line_text", TUNING_MEMBERS).alias("members"))
+        .selectExpr("*", f"inline(array(struct({is_final} AS is_final, {params} AS params)))")
+        .withColumn("is_valid", F.expr(is_valid))
     )
 
 
+def logged_metric(name: str) -> str:
+    """SQL for one of the ``LOGGED_METRICS`` of a parsed tuning line; null if it is absent or no number."""
+    return number_sql(f"members.{name}")
+
+
 def parse_demographics_lines(lines: DataFrame) -> DataFrame:
     """Parse ``line_text`` into ``is_valid``, ``run_num``, ``boot_num`` and the nested map ``demographics``.
 

@@ -1,12 +1,16 @@
 """CSV manifests. Lines are parsed one by one, so a bad line is set aside without harming its neighbours."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import csv
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.sources.catalog import CASE_FIELDS, CONTROL_FIELDS
 
 FIELDS_BY_LABEL = {1: CASE_FIELDS, 0: CONTROL_FIELDS}
 NUMBER_FIELDS = [name for name, kind in CONTROL_FIELDS.items() if kind != "string"]
+OPTIONAL_FIELDS = ("png_path", "ethnicity")
 
 # The spellings of a missing value that pandas and spreadsheets write.
 MISSING_SPELLINGS = (
@@ -37,9 +41,9 @@ _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _WHOLE_NUMBER = r"\\A(-?[0-9]+)(?:[.]0)?\\z"
 
 
-def _text_fields(label: int) -> Column:
-    """The fields of a line of one kind of file, as text; ``_miscounted`` is set if there are too many or too few."""
-    schema = ", ".join(f"{name} string" for name in [*FIELDS_BY_LABEL[label], "_miscounted"])
+def _text_fields(layout: Sequence[str]) -> Column:
+    """The fields of a line, as text; ``_miscounted`` is set if there are too many or too few."""
+    schema = ", ".join(f"{name} string" for name in [*layout, "_miscounted"])
     return F.from_csv("line_text", schema, {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"})
 
 
@@ -49,38 +53,51 @@ def _typed(name: str, kind: str) -> str:
     return f"try_cast(regexp_extract({name}, '{_WHOLE_NUMBER}') AS {kind})"
 
 
-def parse_lines(lines: DataFrame, label: int) -> DataFrame:
+def parse_lines(lines: DataFrame, label: int, layout: Sequence[str]) -> DataFrame:
     """Add ``label``, the typed fields and a ``reason`` for rejection, if any, to lines of one kind of manifest.
 
-    Empty lines and headers are dropped.
+    ``layout`` names the lines' fields in order. A manifest field that it lacks is null. Empty lines are dropped.
     """
     fields = FIELDS_BY_LABEL[label]
+    values = {name: _typed(name, kind) if name in layout else f"{kind}(NULL)" for name, kind in fields.items()}
     bad_numbers = " ".join(
-        f"WHEN {name} NOT IN {MISSING_SPELLINGS} AND {_typed(name, fields[name])} IS NULL THEN 'bad_{name}'"
+        f"WHEN {name} NOT IN {MISSING_SPELLINGS} AND {values[name]} IS NULL THEN 'bad_{name}'"
         for name in NUMBER_FIELDS
         if name in fields
     )
     reason = f"CASE WHEN _misquoted THEN 'bad_quotes' WHEN _miscounted IS NOT NULL THEN 'field_count' {bad_numbers} END"
     return (
-        lines.where("line_text != '' AND NOT startswith(line_text, 'png_path,')")
-        .select("*", F.inline(F.array(_text_fields(label))))
+        lines.where("line_text != ''")
+        .select("*", F.inline(F.array(_text_fields(layout))))
         .withColumn("_misquoted", ~F.col("line_text").rlike(_WELL_QUOTED))
         .selectExpr(
             *lines.columns,
             f"{label} AS label",
-            *(f"{_typed(name, kind)} AS {name}" for name, kind in fields.items()),
+            *(f"{value} AS {name}" for name, value in values.items()),
             f"{reason} AS reason",
         )
     )
 
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:
-    """Parse the lines of all files named ``cases_*`` or ``controls_*``; other files are ignored."""
-    cases = parse_lines(lines.where("startswith(file_name, 'cases_')"), 1)
-    controls = parse_lines(lines.where("startswith(file_name, 'controls_')"), 0)
+    """Parse the lines of all files named ``cases_*`` or ``controls_*``; headers and other files are ignored."""
+    lines = lines.where("NOT startswith(line_text, 'png_path,')")
+    cases = parse_lines(lines.where("startswith(file_name, 'cases_')"), 1, list(CASE_FIELDS))
+    controls = parse_lines(lines.where("startswith(file_name, 'controls_')"), 0, list(CONTROL_FIELDS))
     return controls.unionByName(cases, allowMissingColumns=True)
 
 
-def read_manifest_files(spark: SparkSession, path: str, label: int) -> DataFrame:
-    """Parse the case (``label`` 1) or control (0) CSV files at ``path``, as ``parse_lines`` does."""
-    return parse_lines(spark.read.text(path).selectExpr("_metadata.file_name", "value AS line_text"), label)
+def parse_with_header(lines: DataFrame, label: int) -> DataFrame:
+    """Parse the numbered lines of one file by its header. Case and underscores in a column's name do not matter."""
+
+    def simplified(name: str) -> str:
+        return name.lower().replace("_", "")
+
+    header = lines.where("line_no = 1").first()
+    unmatched = {simplified(name): name for name in FIELDS_BY_LABEL[label]}
+    titles = next(csv.reader([header.line_text])) if header else []
+    layout = [unmatched.pop(simplified(title), f"_unknown_{index}") for index, title in enumerate(titles)]
+    missing = [name for name in unmatched.values() if name not in OPTIONAL_FIELDS]
+    if missing:
+        raise ValueError(f"The manifest's header lacks the columns {', '.join(missing)}.")
+    return parse_lines(lines.where("line_no > 1"), label, layout)

@@ -8,7 +8,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,11 @@ PART = "stored_part"
 MAX_LIVE_PARTS = 64
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that watches its buffer from the first row on, since a single row may hold a whole image."""
+    return rows.write.option("parquet.page.size.row.check.min", 1)
+
+
 class StoredTable:
     """A table in ``path``. With a ``key``, an appended row supersedes the stored row that has the same key.
 
@@ -42,7 +47,13 @@ class StoredTable:
         if not parts:
             raise FileNotFoundError(f"No table has been stored in {self.path}.")
         rows, key = self._scan(parts)
-        return _newest(rows, key if len(parts) > 1 else [])
+        if not key or len(parts) == 1:
+            return rows.drop(PART)
+        # The first part is usually by far the largest. While the later ones are small, it is not shuffled.
+        first, later = rows.where(f"{PART} = '{parts[0]}'"), rows.where(f"{PART} != '{parts[0]}'")
+        superseded = F.expr(" AND ".join(f"first.{name} <=> later.{name}" for name in key))
+        kept = first.alias("first").join(later.select(key).alias("later"), superseded, "anti")
+        return kept.drop(PART).union(_newest(later, key))
 
     def newest_folder(self) -> str:
         """The plain Parquet folder of the last write. After ``replace`` it holds the whole table."""
@@ -80,9 +91,7 @@ class StoredTable:
         return parts[max((index for index, part in enumerate(parts) if "-whole-" in part), default=0) :]
 
     def _write(self, rows: DataFrame, part: str, **options) -> None:
-        # A row may hold a whole image, so Parquet must watch its buffer from the first row on.
-        writer = rows.write.option("parquet.page.size.row.check.min", 1).options(**options)
-        writer.partitionBy(self.partition_by).parquet(f"{self.path}/{PART}={part}")
+        parquet_writer(rows).options(**options).partitionBy(self.partition_by).parquet(f"{self.path}/{PART}={part}")
         self._commits.write(part, json.dumps({"key": self.key, "schema": rows.schema.jsonValue()}))
 
     def _scan(self, parts: list[str]) -> tuple[DataFrame, list[str]]:

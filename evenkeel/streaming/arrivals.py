@@ -10,7 +10,7 @@ from evenkeel.functions.scores import OUTCOMES, summed_counts
 from evenkeel.functions.vectors import usable_vector
 from evenkeel.operators.balancing import matching_quota, stratum_counts
 from evenkeel.operators.pools import tuning_pool
-from evenkeel.operators.sampling import mark_sample, quota_lookup
+from evenkeel.operators.sampling import Samples, quota_lookup, single_draw
 from evenkeel.operators.scoring import decisions, head_scorer
 from evenkeel.session import cached, checkpoint, concurrently
 from evenkeel.sources.catalog import read_manifests, read_table
@@ -35,9 +35,10 @@ def stream_stratum_quotas(
     ``shortfall`` shows where controls are lacking. The state is one row per split and stratum.
     """
     out = output_folder(spark, out_dir, "stream_stratum_quotas")
-    manifests = (table_stream(spark, data_dir, name, out, n_increments) for name in ("case_manifest", "control_manifest"))
+    cases = table_stream(spark, data_dir, "case_manifest", out, n_increments)
+    controls = table_stream(spark, data_dir, "control_manifest", out, n_increments)
     quotas = (
-        stratum_counts(tuning_pool(*manifests), features, [SPLIT])
+        stratum_counts(tuning_pool(cases, controls), features, [SPLIT])
         .withColumn("quota", matching_quota(1))
         .withColumn("shortfall", F.expr("n_cases - quota"))
     )
@@ -71,10 +72,12 @@ def stream_balanced_controls(
         quotas = (
             candidates.unionByName(needed, allowMissingColumns=True)
             .groupBy(stratum)
-            .agg(F.expr("count(row_id) AS available"), F.expr("least(count(row_id), coalesce(max(n_cases), 0)) AS quota"))
+            .agg(F.count("row_id").alias("available"), F.zeroifnull(F.max("n_cases")).alias("n_cases"))
+            .withColumn("quota", F.least("n_cases", "available"))
+            .withColumn("draws", single_draw(seed))
         )
-        marked = mark_sample(candidates, quota_lookup(quotas, stratum), ["row_id"], seed)
-        sample.replace(marked.where("drawn").drop("drawn"), batch_id)
+        drawn = Samples(candidates, quota_lookup(quotas, stratum), ["row_id"]).members(candidates)
+        sample.replace(drawn.drop("set_id"), batch_id)
 
     catch_up(table_stream(spark, data_dir, "control_manifest", out, n_increments), out, merge)
     return sample.read()
@@ -89,20 +92,21 @@ def stream_score_images(
     Unusable vectors go to ``quarantine``.
     """
     out = output_folder(spark, out_dir, "stream_score_images")
-    scores, quarantine, confusion = (StoredTable(spark, f"{out}/{name}") for name in ("scores", "quarantine", "confusion"))
+    scores, confusion = StoredTable(spark, f"{out}/scores"), StoredTable(spark, f"{out}/confusion")
+    quarantine = StoredTable(spark, f"{out}/quarantine")
     score = head_scorer(read_table(spark, data_dir, "model_heads"))
     pool = tuning_pool(*read_manifests(spark, data_dir))
     listings = pool.groupBy("png_path", SPLIT, "label").agg(F.count("*").alias("n_listings"))
 
     def update(increment: DataFrame, batch_id: int) -> None:
-        scored = score(increment.where(usable_vector()))
+        usable = increment.where(usable_vector())
         outcomes = (f"IF({condition}, n_listings, 0) AS {name}" for name, condition in OUTCOMES.items())
-        counts = score(increment.where(usable_vector()).join(listings, "png_path")).selectExpr("model_name", SPLIT, *outcomes)
+        counts = score(usable.join(listings, "png_path")).selectExpr("model_name", SPLIT, *outcomes)
         if confusion.exists():
             counts = counts.unionByName(confusion.read())
         concurrently(
             spark,
-            lambda: scores.append(decisions(scored), batch_id),
+            lambda: scores.append(decisions(score(usable)), batch_id),
             lambda: quarantine.append(increment.where(~usable_vector()), batch_id),
             lambda: confusion.replace(counts.groupBy("model_name", SPLIT).agg(*summed_counts()), batch_id),
         )

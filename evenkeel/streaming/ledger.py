@@ -1,7 +1,7 @@
 """Counting each classifier output of a stream exactly once, however late it or its copies arrive.
 
 A watermark would drop late rows, and de-duplicating without one would keep every row in executor state for good.
-The ledger is a stored table instead. One row stands for up to 64 outputs of a batch: a bit mask tells which of them
+The ledger is a stored table instead. One entry stands for up to 64 outputs of a batch: a bit mask tells which of them
 have been counted, next to their summed loss and confusion counts.
 """
 
@@ -10,36 +10,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.scores import confusion_counts, cross_entropy
-from evenkeel.operators.predictions import usable_outputs
+from evenkeel.functions.scores import confusion_counts, cross_entropy, is_finite
+from evenkeel.operators.predictions import ITEM_BIT, fold_outputs, unfold_outputs
+from evenkeel.session import checkpoint_with_totals
 from evenkeel.sources.stored import StoredTable
 from evenkeel.study import BATCH
 
-CELL = [*BATCH, "item_word", "hour_num"]
+ENTRY = [*BATCH, "item_word", "hour_num"]
 
 # The ledger is written in order of arrival, so Parquet's statistics on these columns let a read skip old files.
 CLUSTERED = ("hour_num", "model_name", "run_num")
 
 
 def record(ledger: StoredTable, increment: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
-    """Add the outputs that are new to the ``ledger``, and return all its rows for each ``key`` that gained any."""
-    increment = increment.selectExpr("*", "floor(unix_seconds(logged_at) / 3600) AS hour_num")
-    spans = increment.selectExpr(*(f"struct(min({name}), max({name})) AS {name}" for name in CLUSTERED)).first()
-
-    def near(columns: Sequence[str]) -> DataFrame:
-        rows = ledger.read()
-        for name in set(CLUSTERED) & set(columns):
-            rows = rows.where(F.col(name).between(*spans[name]))
-        return rows
-
-    outputs = usable_outputs(increment, shared=["hour_num"]).selectExpr(
-        "*", "item_num DIV 64 AS item_word", "shiftleft(1L, int(item_num % 64)) AS item_bit"
-    )
-    if ledger.exists():
-        counted = near(CELL).groupBy(CELL).agg(F.bit_or("item_bits").alias("counted"))
-        outputs = outputs.join(counted, CELL, "left").where("coalesce(counted, 0) & item_bit = 0")
-    sums = [F.bit_or("item_bit").alias("item_bits"), F.sum(cross_entropy()).alias("loss_sum"), *confusion_counts()]
-    ledger.append(outputs.groupBy(CELL).agg(*sums).withColumn("increment", F.lit(batch_id).cast("bigint")), batch_id)
+    """Add the outputs that are new to the ``ledger``, and return all entries of each ``key`` that may have gained any.
+
+    ``is_new`` marks the entries that this increment added.
+    """
+    usable = increment.where(is_finite("logit")).selectExpr("*", "floor(unix_seconds(logged_at) / 3600) AS hour_num")
+    bounds = {f"{end}_{name}": F.expr(f"{end}({name})") for name in CLUSTERED for end in ("min", "max")}
+    cells, spans = checkpoint_with_totals(fold_outputs(usable, ["logit"], ["hour_num"]), **bounds)
 
-    rows = near(key)
-    return rows.join(rows.where(f"increment = {batch_id}").select(*key).distinct(), list(key), "semi")
+    def entries_near(columns: Sequence[str]) -> DataFrame:
+        entries = ledger.read()
+        for name in (name for name in CLUSTERED if name in columns):
+            entries = entries.where(F.col(name).between(spans[f"min_{name}"], spans[f"max_{name}"]))
+        return entries
+
+    cells = cells.selectExpr("*", "first_item DIV 64 AS item_word")
+    if ledger.exists():
+        counted = entries_near(ENTRY).groupBy(ENTRY).agg(F.bit_or("item_bits").alias("counted"))
+        cells = cells.join(counted, ENTRY, "left")
+    else:
+        cells = cells.selectExpr("*", "0L AS counted")
+    added = (
+        unfold_outputs(cells, ["logit"], ["item_word", "hour_num", "counted"])
+        .where(f"coalesce(counted, 0) & {ITEM_BIT} = 0")
+        .groupBy(ENTRY)
+        .agg(F.expr(f"bit_or({ITEM_BIT}) AS item_bits"), F.sum(cross_entropy()).alias("loss_sum"), *confusion_counts())
+    )
+    ledger.append(added.selectExpr("*", f"{batch_id}L AS increment"), batch_id)
+    return entries_near(key).selectExpr("*", f"increment = {batch_id} AS is_new")

@@ -1,6 +1,6 @@
 """Streaming jobs that watch running experiments. No result depends on arrival order or on how the stream is cut."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.metric_names import merit
@@ -19,6 +19,12 @@ from evenkeel.study import BATCH, PHASE, TRAINING
 __all__ = ["stream_phase_metrics", "stream_hourly_progress", "stream_best_checkpoint", "stream_tuning_scores"]
 
 
+def _pooled_entries() -> list[Column]:
+    """Aggregates of ledger entries: their outputs' mean ``loss`` and confusion counts, and whether any ``is_new``."""
+    mean_loss = F.expr("sum(loss_sum) / sum(tp + fp + fn + tn) AS loss")
+    return [mean_loss, F.expr("any(is_new) AS is_new"), *summed_counts()]
+
+
 def stream_phase_metrics(
     spark: SparkSession, data_dir: str, *, n_increments: int = N_INCREMENTS, out_dir: str | None = None
 ) -> DataFrame:
@@ -33,9 +39,10 @@ def stream_phase_metrics(
         changed = (
             record(ledger, increment, batch_id, PHASE)
             .groupBy(*BATCH)
-            .agg(F.expr("sum(loss_sum) / sum(tp + fp + fn + tn) AS loss"), *summed_counts())
+            .agg(*_pooled_entries())
             .groupBy(*PHASE)
-            .agg(F.avg("loss").alias("loss"), *summed_counts())
+            .agg(F.avg("loss").alias("loss"), F.expr("any(is_new) AS is_new"), *summed_counts())
+            .where("is_new")
             .withColumns(rates())
         )
         current.append(changed.select(*PHASE, n_images(), "loss", "acc", "prec", "rec", "f1"), batch_id)
@@ -60,11 +67,11 @@ def stream_hourly_progress(
         changed = (
             record(ledger, increment, batch_id, hour)
             .groupBy("model_name", "phase", F.expr("timestamp_seconds(hour_num * 3600) AS hour_start"))
-            .agg(F.sum("loss_sum").alias("loss_sum"), *summed_counts())
-            .select("*", n_images())
-            .selectExpr(*current.key, "n_images", "loss_sum / n_images AS loss", "(tp + tn) / n_images AS acc")
+            .agg(*_pooled_entries())
+            .where("is_new")
+            .withColumns(rates())
         )
-        current.append(changed, batch_id)
+        current.append(changed.select(*current.key, n_images(), "loss", "acc"), batch_id)
 
     catch_up(table_stream(spark, data_dir, "predictions", out, n_increments), out, update)
     return current.read()
@@ -102,7 +109,8 @@ def stream_tuning_scores(
         known = ledger.append(scored.select(columns), batch_id).read()
         touched = known.where(f"increment = {batch_id}").select(*CANDIDATE).distinct()
         changed = tuning_logs.candidates(known.join(touched, list(CANDIDATE), "semi"))
-        results = ["first_line_no", "n_lines", param("learning_rate"), param("dropout"), merit("mean_value").alias("score")]
+        score = merit("mean_value").alias("score")
+        results = ["first_line_no", "n_lines", param("learning_rate"), param("dropout"), score]
         scores.append(changed.select(*CANDIDATE, *results), batch_id)
 
     def update(increment: DataFrame, batch_id: int) -> None:

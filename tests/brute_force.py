@@ -3,7 +3,7 @@
 import numpy as np
 
 from evenkeel.plans.shared_sql import POOL_LEVELS
-from tests.support import ask
+from tests.support import ask, pairwise_auroc
 
 USABLE_VECTORS = """(
     FROM image_features WHERE len(features) = 16 AND len(list_filter(features, lambda x: isfinite(x))) = 16
@@ -31,6 +31,30 @@ def step(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, rate: floa
     return weights - rate * (inputs * (chances(weights, inputs) - labels)[:, None]).mean(axis=0)
 
 
+def minibatch_descent(inputs: np.ndarray, labels: np.ndarray, rate: float, n_epochs: int, seed: int) -> list:
+    """The weights after each epoch of steps on batches of 24, in the order that a set's first shard takes them."""
+    weights, path = np.zeros(inputs.shape[1]), []
+    for epoch in range(n_epochs):
+        order = np.random.default_rng([seed, 0, epoch]).permutation(len(labels))
+        for batch in np.split(order, range(24, len(order), 24)):
+            weights = step(weights, inputs[batch], labels[batch], rate)
+        path.append(weights)
+    return path
+
+
+def six_metrics(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> dict[str, float]:
+    positive = inputs @ weights > 0
+    precision, recall = float(labels[positive].mean()), float(positive[labels == 1].mean())
+    return {
+        "loss": mean_loss(weights, inputs, labels),
+        "acc": float((positive == labels).mean()),
+        "auc": pairwise_auroc(inputs @ weights, labels),
+        "prec": precision,
+        "rec": recall,
+        "f1": 2 * precision * recall / (precision + recall),
+    }
+
+
 def logistic_regression(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     weights = np.zeros(inputs.shape[1])
     for _ in range(25):

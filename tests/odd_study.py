@@ -1,4 +1,4 @@
-"""Small study tables full of odd rows. Every person, path and log line here is made up, and many are broken on purpose."""
+"""Small study tables of odd rows. Every person, path and log line here is made up, and many are broken on purpose."""
 
 import csv
 import io
@@ -11,7 +11,7 @@ from random import Random
 import numpy as np
 
 from evenkeel.sources.catalog import CASE_FIELDS, CONTROL_FIELDS
-from evenkeel.study import IMAGE_BASE, METRICS
+from evenkeel.study import IMAGE_BASE, METRICS, SPLITS
 from tests.support import encode_png
 
 START = datetime(2024, 3, 4, tzinfo=UTC)
@@ -38,7 +38,7 @@ BROKEN_CSV_LINES = [
 ]
 UNUSUAL_CSV_LINES = [
     '#hash.png,-9223372036854775808,007,"2.0", CC ,"NA","""",#N/A N/A,"",back\\slash',
-    ',,,,,,,,,',
+    ",,,,,,,,,",
     '"/quoted,.png",NaN,-0.0,<NA>,"a""""b",",",""",",na,"\\"," x "',
 ]
 BROKEN_JSON_LINES = ["", "worker stopped", "null", "[]", "3", '{"final": false, "params": {"learning_rate": 0.1']
@@ -58,13 +58,15 @@ ODD_TUNING_LINES = [
     '{"final": false, "params": [0.1], "val_loss": 0.0}',
     '{"final": false, "val_loss": 0.0}',
 ]
+BAD_RUNS = ["1", 1.5, None]
+BAD_COUNTS = [1.5, "1", None, {}, True]
 ODD_DEMOGRAPHICS = [
     {"run_num": 1, "boot_num": 0, "demographics": {}},
     {"run_num": 1, "demographics": {"pos": {"train": {"race": {"A": 1}}}}},
-    *({"run_num": bad, "boot_num": 0, "demographics": {"pos": {"val": {"race": {"A": 1}}}}} for bad in ("1", 1.5, None)),
+    *({"run_num": run, "boot_num": 0, "demographics": {"pos": {"val": {"race": {"A": 1}}}}} for run in BAD_RUNS),
     *(
         {"run_num": 1, "boot_num": 0, "demographics": {"neg": {"val": {"race": {"A": 2}}}, "pos": bad}}
-        for bad in (3, None, {"train": []}, *({"train": {"race": {"A": n, "B": 1}}} for n in (1.5, "1", None, {}, True)))
+        for bad in (3, None, {"train": []}, *({"train": {"race": {"A": n, "B": 1}}} for n in BAD_COUNTS))
     ),
 ]
 
@@ -149,7 +151,8 @@ def _deliveries(random: Random) -> list[dict]:
 
 def _image_files(random: Random) -> list[dict]:
     strays = ["val/é x/a.PNG", "val/Z/sub/b.jpeg", "val/pos/.webp", "val//c.png", "val/d.png", "val/tmp/e.png.tmp"]
-    names = [*(f"train/pos/{n}.png" for n in range(140)), *(f"train/neg/{n}.png" for n in range(480)), *strays, "Val/a/f.png"]
+    listed = [*(f"train/pos/{n}.png" for n in range(140)), *(f"train/neg/{n}.png" for n in range(480))]
+    names = [*listed, *strays, "Val/a/f.png"]
     files = []
     for name in names:
         colour_type, depth = random.choice([(0, 1), (0, 1), (2, 3), (3, 1), (4, 2), (6, 4)])
@@ -179,7 +182,7 @@ def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
 
 def _predictions(random: Random) -> list[dict]:
     rows = []
-    for model, run_num, boot_num, epoch, phase in product(LOGGING_MODELS, (1, 4), (0, 1), (0, 2), ("train", "val", "test")):
+    for model, run_num, boot_num, epoch, phase in product(LOGGING_MODELS, (1, 4), (0, 1), (0, 2), SPLITS):
         key = {"model_name": model, "run_num": run_num, "boot_num": boot_num, "epoch": epoch, "phase": phase}
         batches = random.choice([[], [0], [3], range(13), random.sample(range(45), 30), [0, 4095, 4096, 9000, 89_999]])
         labels = random.choice([(0, 1)] * 5 + [(0,), (1,)])
@@ -207,9 +210,11 @@ def _epoch_metrics(random: Random) -> list[dict]:
             passes = [(epoch, phase, phase) for epoch in epochs for phase in ("train", "val")]
             passes += product(random.choice([[], epochs[-1:], epochs[-2:]]), ["test"], closing_prefixes)
             for (epoch, phase, prefix), name in product(passes, [*METRICS, 'Loss "2"']):
-                value = random.choice([None, nan, inf, -inf, 0.0, *[0.25, 0.5] * 6, *(random.random() for _ in range(9))])
+                ordinary = [random.random() for _ in range(9)]
+                value = random.choice([None, nan, inf, -inf, 0.0, *[0.25, 0.5] * 6, *ordinary])
                 row = {"model_name": model, "run_num": run_num, "boot_num": boot_num, "epoch": epoch, "phase": phase}
-                row |= {"metric": f"{prefix}_{name}", "metric_value": value, "logged_at": START + timedelta(random.random())}
+                row |= {"metric": f"{prefix}_{name}", "metric_value": value}
+                row["logged_at"] = START + timedelta(random.random())
                 if random.random() < 0.85:
                     rows.append(row | {"learning_rate": random.choice([None, 1e-05, 0.004][: 1 + run_num % 3])})
     return rows
@@ -233,9 +238,11 @@ def _tuning_lines(random: Random) -> list[str]:
         params = [("learning_rate", random.choice([0.001, 0.002, 0.01])), *random.choice([[], [("dropout", 1)]])]
         for _ in range(random.randint(1, 6)):
             final = random.random() < 0.1
-            values = {f"{'test' if final else 'val'}_{name}": random.choice([0.5, nan, random.random()]) for name in METRICS}
+            prefix = "test" if final else "val"
+            values = {f"{prefix}_{name}": random.choice([0.5, nan, random.random()]) for name in METRICS}
             spelled = {name: random.choice([value, float(value)]) for name, value in random.sample(params, len(params))}
-            lines.append(json.dumps({"final": final, "params": spelled, **dict(random.sample(list(values.items()), 5))}))
+            logged = dict(random.sample(list(values.items()), 5))
+            lines.append(json.dumps({"final": final, "params": spelled, **logged}))
     for text in BROKEN_JSON_LINES + ODD_TUNING_LINES + random.sample(lines, 5):
         lines.insert(random.randrange(len(lines)), text)
     return lines

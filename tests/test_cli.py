@@ -14,7 +14,8 @@ def test_jobs_are_listed_and_described(capsys):
 
 def test_settings_are_json_unless_the_job_wants_text():
     assignments = ["ratio=0.5", 'features=["race"]', "out_dir=2024"]
-    assert cli.parse_settings(matching.balance_controls, assignments) == {"ratio": 0.5, "features": ["race"], "out_dir": "2024"}
+    expected = {"ratio": 0.5, "features": ["race"], "out_dir": "2024"}
+    assert cli.parse_settings(matching.balance_controls, assignments) == expected
     assert cli.parse_settings(tuning.sweep, ["balanced=false", "monitor=auc"]) == {"balanced": False, "monitor": "auc"}
 
 

@@ -5,8 +5,8 @@ from statistics import correlation, fmean, pvariance
 import pytest
 
 from evenkeel.functions.draws import bootstrap_seed
-from evenkeel.plans import datasets
-from evenkeel.plans.shared_sql import POOL_LEVELS
+from evenkeel.plans import datasets, logs
+from evenkeel.plans.shared_sql import POOL, POOL_LEVELS
 from evenkeel.study import MATCHING_FEATURES, STUDY_SEED, TUNING_SPLITS
 from tests.odd_study import odd_tables
 from tests.support import ask, assert_same_rows, grouped, listing, rows_of, stored_rows, strata, write_tables
@@ -40,6 +40,19 @@ def test_bootstrap_sets_have_exactly_the_right_members(spark, data_dir, tmp_path
     assert seeds == {boot_num: bootstrap_seed(STUDY_SEED, 1, boot_num) for boot_num in range(5)}
 
 
+def test_logged_demographics_count_the_members_of_both_kinds_of_sets(spark, odd_dir):
+    pool = {(row["label"], row["row_id"]): row for row in ask(odd_dir, f"FROM {POOL}")}
+    twins = {"bootstrap_bal": datasets.bootstrap_sets_balanced, "bootstrap_no_bal": datasets.bootstrap_sets_uniform}
+    expected = Counter(
+        (name, 1, member.boot_num, "pos" if member.label else "neg", member.assigned_split, feature, str(value))
+        for name, job in twins.items()
+        for member in job(spark, odd_dir).where("drawn").collect()
+        for feature, value in pool[member.label, member.row_id].items()
+        if feature in MATCHING_FEATURES and value is not None
+    )
+    assert {row[:-1]: row.n_images for row in logs.bootstrap_demographics(spark, odd_dir).collect()} == expected
+
+
 def test_too_few_controls_are_an_error_and_unmatched_splits_are_reported(spark, tmp_path):
     cases = [listing(row_id, assigned_split=TUNING_SPLITS[row_id % 2]) for row_id in range(20)]
     controls = [listing(0), listing(1, assigned_split="val", race="other")]
@@ -56,7 +69,8 @@ def test_a_sweeps_subsamples_are_exact_uniform_and_independent(spark, study_dir)
     draws = grouped(rows_of(datasets.subsample_fanout(spark, study_dir)), "run_num", "boot_num", "assigned_split")
     assert set(draws) == {(run, boot, split) for run in range(1, 16) for boot in range(5) for split in TUNING_SPLITS}
     for (*_, split), rows in draws.items():
-        assert len(rows) == int(0.7 * len(cases[split,])) and strata(rows, ["row_id"]) <= strata(cases[split,], ["row_id"])
+        assert len(rows) == int(0.7 * len(cases[split,]))
+        assert strata(rows, ["row_id"]) <= strata(cases[split,], ["row_id"])
 
     train = [{row["row_id"] for row in rows} for key, rows in draws.items() if key[2] == "train"]
     overlaps = [len(one & other) / len(one) for one, other in combinations(train, 2)]

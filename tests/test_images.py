@@ -2,6 +2,7 @@ import colorsys
 import math
 import struct
 import zlib
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -11,10 +12,8 @@ from hypothesis import strategies as st
 
 from evenkeel.imaging import png, warps
 from evenkeel.imaging.augmentation import AUGMENTATION
-from evenkeel.operators.images import pixel_summaries
 from evenkeel.plans import images
 from evenkeel.plans.shared_sql import POOL_TARGETS
-from evenkeel.sources.image_folders import class_folder_samples, read_image_folder
 from tests.odd_study import START
 from tests.support import ask, assert_same_rows, encode_png, grouped, png_chunk, rows_of, stored_rows, write_tables
 
@@ -57,6 +56,11 @@ def pool_images(data_dir: str) -> list[dict]:
     return rows
 
 
+def stored_tensors(spark, out: Path) -> list[dict]:
+    loaded = grouped(stored_rows(spark, out / "tensors"), "status")["ok",]
+    return [row | {"tensor": np.frombuffer(row["tensor"], "<f4")} for row in loaded]
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.integers(1, 9), st.integers(1, 9), st.sampled_from([0, 2, 4, 6]), st.integers(0, 10**6))
 def test_every_size_colour_type_and_filter_decodes_to_what_was_encoded(height, width, colour_type, seed):
@@ -77,7 +81,8 @@ def test_broken_files_get_a_status_and_spare_their_neighbours(monkeypatch):
 
     cut_off = [good[:end] for end in range(8, len(good))]
     flipped = [good[:at] + bytes([good[at] ^ 1]) + good[at + 1 :] for at in range(8, len(good))]
-    misdescribed = [with_header(width, height, 8, 0, 0, 0, 0) for width, height in ((3, 1), (3, 3), (0, 2), (2**31, 2**31))]
+    wrong_sizes = [(3, 1), (3, 3), (0, 2), (2**31, 2**31)]
+    misdescribed = [with_header(width, height, 8, 0, 0, 0, 0) for width, height in wrong_sizes]
     invalid = [encode_png(samples, 0, [5]), encode_png(samples, 3), encode_png(samples, 3, palette=bytes(15))]
     files = {
         "ok": [good, encode_png(samples, 3, palette=bytes(18)), good[:33] + png_chunk(b"gAMA", bytes(4)) + good[33:]],
@@ -88,7 +93,8 @@ def test_broken_files_get_a_status_and_spare_their_neighbours(monkeypatch):
     }
     expected = [status for status, contents in files.items() for _ in contents]
     stacks = png.decode(content for contents in files.values() for content in contents)
-    assert sorted((position, stack.status) for stack in stacks for position in stack.positions) == list(enumerate(expected))
+    statuses = sorted((position, stack.status) for stack in stacks for position in stack.positions)
+    assert statuses == list(enumerate(expected))
 
 
 def test_the_decode_audit_agrees_with_a_bytewise_decoder(spark, data_dir):
@@ -105,25 +111,28 @@ def test_the_decode_audit_agrees_with_a_bytewise_decoder(spark, data_dir):
 
 def test_pool_images_are_loaded_or_quarantined(spark, data_dir, tmp_path):
     loaded = images.load_image_dataset(spark, data_dir, out_dir=str(tmp_path))
-    tensors = {(row["label"], row["row_id"]): row["tensor"] for row in stored_rows(spark, tmp_path / "tensors")}
+    tensors = {(row["label"], row["row_id"]): row["tensor"] for row in stored_tensors(spark, tmp_path)}
     expected, reasons = [], {}
     for row in pool_images(data_dir):
         key, tensor = (row["label"], row["row_id"]), row["tensor"]
         if tensor is None:
-            reasons[key] = "no_target" if row["target_path"] is None else row["status"] if row["file_path"] else "no_file"
+            fault = row["status"] if row["file_path"] else "no_file"
+            reasons[key] = "no_target" if row["target_path"] is None else fault
             continue
         _, height, width = tensor.shape
         facts = [height, width, *tensor.mean(axis=(1, 2)).tolist(), tensor[0, height // 2, width // 2].item()]
         expected.append(dict(zip(loaded.columns, [*key, row["assigned_split"], *facts])))
         np.testing.assert_allclose(tensors[key], tensor.ravel(), atol=1e-6)
     assert_same_rows(loaded, expected)
-    assert {(row["label"], row["row_id"]): row["reason"] for row in stored_rows(spark, tmp_path / "quarantine")} == reasons
+    quarantine = stored_rows(spark, tmp_path / "quarantine")
+    assert {(row["label"], row["row_id"]): row["reason"] for row in quarantine} == reasons
 
 
 def test_channel_statistics_weigh_every_pixel_alike(spark, data_dir):
     statistics = images.channel_statistics(spark, data_dir)
     expected = []
-    for key, rows in grouped([row for row in pool_images(data_dir) if row["status"] == "ok"], "label", "assigned_split").items():
+    readable = grouped(pool_images(data_dir), "status")["ok",]
+    for key, rows in grouped(readable, "label", "assigned_split").items():
         for index, channel in enumerate(["red", "green", "blue"]):
             values = np.concatenate([row["tensor"][index].ravel() for row in rows])
             facts = [channel, len(rows), len(values), values.mean().item(), values.std().item()]
@@ -131,21 +140,13 @@ def test_channel_statistics_weigh_every_pixel_alike(spark, data_dir):
     assert_same_rows(statistics, expected)
 
 
-def test_an_image_folder_reads_like_the_table(spark, tmp_path):
-    (tmp_path / "learn" / "é x").mkdir(parents=True)
-    (tmp_path / "learn" / "é x" / "a b.png").write_bytes(encode_png(np.full((2, 2, 1), 9), 0))
-    samples = class_folder_samples(read_image_folder(spark, str(tmp_path)), str(tmp_path), {"train": "learn"})
-    (row,) = pixel_summaries(samples).collect()
-    assert (row.file_path, row.split_name, row.class_name) == (f"{tmp_path}/learn/é x/a b.png", "train", "é x")
-    assert row.sums == [36, 36, 36]
-
-
 def test_each_split_numbers_its_own_class_folders(spark, tmp_path):
     paths = ["/b/m/one/pos/1.png", "/b/m/one/neg/2.png", "/b/m/two/pos/3.png", "/b/m/train/pos/4.png"]
     data = write_tables(tmp_path, image_files=[{"file_path": path, "modified_at": START} for path in paths])
     folders = {"train": "one", "val": "two"}
     images.class_folder_dataset(spark, data, base="/b", mask_key="m", split_folders=folders, out_dir=data)
-    numbering = {(row["split_name"], row["class_name"]): row["label"] for row in stored_rows(spark, tmp_path / "classes")}
+    classes = stored_rows(spark, tmp_path / "classes")
+    numbering = {(row["split_name"], row["class_name"]): row["label"] for row in classes}
     assert numbering == {("train", "neg"): 0, ("train", "pos"): 1, ("val", "pos"): 0}
 
 
@@ -177,8 +178,9 @@ def test_augmenting_carries_out_the_plan_for_every_readable_image(spark, odd_dir
     plan = images.augment_plan(spark, odd_dir)
     augmented = images.augment_images(spark, odd_dir, size=(5, 4), out_dir=str(tmp_path))
     readable = {(row["label"], row["row_id"]) for row in pool_images(odd_dir) if row["status"] == "ok"}
-    assert_same_rows(augmented.select(plan.columns), [r for r in rows_of(plan) if (r["label"], r["row_id"]) in readable])
-    tensors = np.array([row["tensor"] for row in stored_rows(spark, tmp_path / "tensors") if row["loaded"]])
+    expected = [row for row in rows_of(plan) if (row["label"], row["row_id"]) in readable]
+    assert_same_rows(augmented.select(plan.columns), expected)
+    tensors = np.array([row["tensor"] for row in stored_tensors(spark, tmp_path)])
     pixels = tensors.reshape(-1, 3, 5, 4).transpose(0, 2, 3, 1) * STDS + MEANS
     assert -1e-5 < pixels.min() < pixels.max() < 1 + 1e-5
 
@@ -187,7 +189,7 @@ def test_a_half_turn_reverses_exactly_the_chosen_images(spark, odd_dir, tmp_path
     turn = {"rotation": {"enabled": True, "chance": 0.5, "ranges": {"rotation_degrees": (180, 180)}}}
     images.augment_images(spark, odd_dir, configuration=turn, out_dir=str(tmp_path))
     plain = {(row["label"], row["row_id"]): row["tensor"] for row in pool_images(odd_dir)}
-    for row in grouped(stored_rows(spark, tmp_path / "tensors"), "loaded")[True,]:
+    for row in stored_tensors(spark, tmp_path):
         direction = -1 if row["rotation_degrees"] else 1
         expected = plain[row["label"], row["row_id"]][:, ::direction, ::direction]
         np.testing.assert_allclose(row["tensor"], expected.ravel(), atol=1e-5)
@@ -224,7 +226,12 @@ def test_colour_jitter_changes_one_property_at_a_time(picture):
     grey = picture @ np.array([[0.299], [0.587], [0.114]])
     hsv = (colorsys.rgb_to_hsv(*pixel) for pixel in picture.reshape(-1, 3))
     turned = np.reshape([colorsys.hsv_to_rgb((h - 0.15) % 1, s, v) for h, s, v in hsv], picture.shape)
-    outcomes = {(2, 1, 1, 0): np.minimum(2 * picture, 1), (1, 0, 1, 0): grey.mean(), (1, 1, 0, 0): grey, (1, 1, 1, -0.15): turned}
+    outcomes = {
+        (2, 1, 1, 0): np.minimum(2 * picture, 1),
+        (1, 0, 1, 0): grey.mean(),
+        (1, 1, 0, 0): grey,
+        (1, 1, 1, -0.15): turned,
+    }
     for factors, expected in outcomes.items():
         assert abs(warps.jitter(picture, *each(*factors)) - expected).max() < 1e-5
 

@@ -13,16 +13,20 @@ from tests.support import ask, assert_same_rows, logged_lines, rows_of, stored_r
 
 
 @pytest.mark.parametrize(
-    ("job", "source", "folder", "parse", "statement"),
+    ("job", "source", "parse", "statement"),
     [
-        (logs.tuning_log_write, "epoch_metrics", "tuning_log", parse_tuning_lines, logs_sql.CLOSING_METRICS),
-        (logs.demographics_log_write, "predictions", "demographics_log", parse_demographics_lines, logs_sql.TRAINING_DEMOGRAPHICS),
+        (logs.tuning_log_write, "epoch_metrics", parse_tuning_lines, logs_sql.CLOSING_METRICS),
+        (logs.demographics_log_write, "predictions", parse_demographics_lines, logs_sql.TRAINING_DEMOGRAPHICS),
     ],
     ids=["tuning", "demographics"],
 )
-def test_a_rerun_keeps_earlier_lines_and_adds_only_new_trainings(spark, odd_dir, tmp_path, job, source, folder, parse, statement):
+def test_a_rerun_keeps_earlier_lines_and_adds_only_new_trainings(
+    spark, odd_dir, tmp_path, job, source, parse, statement
+):
     tables, out = odd_tables(), tmp_path / "out"
-    early = write_tables(tmp_path / "early", **(tables | {source: [row for row in tables[source] if row["run_num"] == 1]}))
+    folder = job.__name__.removesuffix("_write")
+    first_runs = [row for row in tables[source] if row["run_num"] == 1]
+    early = write_tables(tmp_path / "early", **(tables | {source: first_runs}))
     job(spark, early, out_dir=str(out))
     earlier_files = {path: path.read_bytes() for path in out.rglob("part-*")}
     for _ in range(2):
@@ -36,7 +40,8 @@ def test_a_rerun_keeps_earlier_lines_and_adds_only_new_trainings(spark, odd_dir,
 
 def test_written_lines_are_the_json_that_python_reads(spark, odd_dir, tmp_path):
     logs.tuning_log_write(spark, odd_dir, out_dir=str(tmp_path))
-    values = [value for line in logged_lines(tmp_path / "tuning_log") for name, value in line.items() if name.startswith("val_")]
+    lines = logged_lines(tmp_path / "tuning_log")
+    values = [value for line in lines for name, value in line.items() if name.startswith("val_")]
     assert set(map(type, values)) == {float, type(None)}
     assert math.inf in values and any(value and math.isnan(value) for value in values)
 
@@ -51,7 +56,8 @@ def test_both_ways_of_appending_reach_the_same_folder(spark, tmp_path):
 
 def test_every_tuning_line_is_either_typed_or_quarantined(spark, odd_dir, tmp_path):
     typed = rows_of(logs.tuning_log_scan(spark, odd_dir, out_dir=str(tmp_path)))
-    assert strata(typed + stored_rows(spark, tmp_path / "quarantine"), logs.LINE) == strata(ask(odd_dir, "FROM tuning_log"), logs.LINE)
+    quarantined = stored_rows(spark, tmp_path / "quarantine")
+    assert strata(typed + quarantined, logs.LINE) == strata(ask(odd_dir, "FROM tuning_log"), logs.LINE)
 
 
 def test_broken_demographics_lines_are_quarantined(spark, study_dir, tmp_path):

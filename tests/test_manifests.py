@@ -1,38 +1,19 @@
-import csv
-import io
 from datetime import timedelta
-from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from evenkeel.plans import cohorts, cohorts_sql, manifests, manifests_sql
-from evenkeel.sources.catalog import CASE_FIELDS
-from evenkeel.sources.manifest_csv import MISSING_SPELLINGS, read_manifest_files
 from tests.odd_study import START, odd_tables
 from tests.support import as_table, ask, assert_same_rows, listing, rows_of, stored_rows, write_tables
 
 
-def test_csv_files_read_back_as_written(spark, tmp_path):
-    # Made-up fields, stuffed with the characters that trip up CSV parsers.
-    random, written = Random(0), []
-    for number in range(2000):
-        texts = ("".join(random.choices(['"', ",", " ", "\\", "#", "a", "é", "\t", "'", "NA"], k=random.randrange(5))) for _ in CASE_FIELDS)
-        written.append(dict(zip(CASE_FIELDS, texts)) | {"empi_anon": number, "acc_anon": -number, "tissueden": 2})
-    written[0]["race"] = 'long "field" ' * 20_000
-    text = io.StringIO()
-    csv.writer(text).writerows([CASE_FIELDS, *(row.values() for row in written)])
-    (tmp_path / "cases.csv").write_text(text.getvalue())
-
-    expected = [{name: None if value in MISSING_SPELLINGS else value for name, value in row.items()} for row in written]
-    assert_same_rows(read_manifest_files(spark, str(tmp_path), 1).where("reason IS NULL").select(*CASE_FIELDS), expected)
-
-
 def test_ingest_quarantines_bad_lines_and_adds_nothing_twice(spark, tmp_path):
     # Made-up lines: a header, a good line, an empty one and three broken ones.
     texts = ["png_path,x", "a,1,2,3,,,,,,", "", "a,1", 'a,1,2,3,",,,,,', "a,1,x,3,,,,,,"]
     arrival = {"file_name": "cases_1.csv", "received_at": START}
-    data = write_tables(tmp_path, manifest_lines=[arrival | {"line_no": n, "line_text": t} for n, t in enumerate(texts, 1)])
+    lines = [arrival | {"line_no": line_no, "line_text": text} for line_no, text in enumerate(texts, 1)]
+    data = write_tables(tmp_path, manifest_lines=lines)
     for _ in range(2):
         assert [row.line_no for row in manifests.ingest_manifest_csv(spark, data, out_dir=data).collect()] == [2]
     reasons = sorted((row["line_no"], row["reason"]) for row in stored_rows(spark, tmp_path / "quarantine"))
@@ -54,9 +35,10 @@ def test_deliveries_merge_the_same_in_any_order_and_twice(spark, tmp_path, odd_d
 
 
 def test_a_correction_is_taken_whole_even_if_its_file_sorts_first(spark, tmp_path):
+    next_day = START + timedelta(1)
     lines = [
         {"file_name": "cases_2.csv", "line_no": 1, "line_text": "/source/0.png,5,,,,Old,,,,", "received_at": START},
-        {"file_name": "cases_1.csv", "line_no": 1, "line_text": "/source/0.png,6,,,,,,,,", "received_at": START + timedelta(1)},
+        {"file_name": "cases_1.csv", "line_no": 1, "line_text": "/source/0.png,6,,,,,,,,", "received_at": next_day},
     ]
     data = write_tables(tmp_path, case_manifest=[listing(0)], control_manifest=[listing(0)], manifest_lines=lines)
     merged = manifests.merge_manifest_deliveries(spark, data).select("label", "empi_anon", "race", "source_file")
@@ -103,7 +85,8 @@ def test_the_draw_size_is_truncated_in_double_arithmetic(spark, tmp_path):
 
 
 def test_head_count_sketches_are_exact_for_small_groups(spark, data_dir):
-    assert_same_rows(cohorts.cohort_stats_approx(spark, data_dir), ask(data_dir, cohorts_sql.EXACT_HEAD_COUNTS_BY_LEVEL))
+    exact = ask(data_dir, cohorts_sql.EXACT_HEAD_COUNTS_BY_LEVEL)
+    assert_same_rows(cohorts.cohort_stats_approx(spark, data_dir), exact)
 
 
 def test_head_count_sketches_are_close_for_large_groups_and_ignore_relisting(spark, tmp_path):

@@ -64,7 +64,8 @@ def test_cases_can_be_matched_to_controls(spark, odd_dir):
 def test_slice_sizes_count_what_was_drawn(spark, data_dir):
     cases, controls = (strata(rows, ALL_FEATURES) for rows in by_class(data_dir))
     sizes = {row[:4]: row for row in matching.balanced_slice_sizes(spark, data_dir).collect()}
-    assert {stratum: row.n_drawn for stratum, row in sizes.items()} == {s: min(n, controls[s]) // 2 for s, n in cases.items()}
+    quotas = {stratum: min(n_cases, controls[stratum]) // 2 for stratum, n_cases in cases.items()}
+    assert {stratum: row.n_drawn for stratum, row in sizes.items()} == quotas
     assert all(row.n_drawn_patients <= row.n_drawn for row in sizes.values())
 
 
@@ -76,7 +77,8 @@ def test_approximate_matching_stays_near_its_quotas(spark, data_dir, tmp_path):
     for stratum, quota in quotas.items():
         assert abs(drawn[stratum] - quota) <= (0 if quota == controls[stratum] else 5 * math.sqrt(quota) + 3)
     assert abs(drawn.total() - quotas.total()) <= 5 * math.sqrt(quotas.total()) + 3
-    assert {row["row_id"] for row in stored_rows(spark, tmp_path / "drawn")} == {r["row_id"] for r in marked if r["drawn"]}
+    drawn_ids = {row["row_id"] for row in marked if row["drawn"]}
+    assert {row["row_id"] for row in stored_rows(spark, tmp_path / "drawn")} == drawn_ids
 
 
 def test_exams_are_matched_whole(spark, data_dir, tmp_path):

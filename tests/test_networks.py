@@ -1,24 +1,24 @@
 import numpy as np
 import pytest
 
+from evenkeel.functions.numpy_scores import cross_entropy
 from evenkeel.learning import convnet
-from evenkeel.learning.linear import cross_entropy
 from evenkeel.plans import images, networks
 from evenkeel.study import IMAGE_BASE
 from tests.odd_study import START
-from tests.support import assert_same_rows, encode_png, grouped, pairwise_auroc, rows_of, stored_rows, write_tables
+from tests.support import assert_same_rows, encode_png, pairwise_auroc, rows_of, stored_rows, write_tables
 
 
 def test_the_networks_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
-    weights = random.normal(0, 0.3, sum(rows * columns for rows, columns in convnet.SHAPES))
-    network, inputs, labels = convnet.ConvNet(weights, (5, 4)), random.normal(size=(3, 5, 4, 3)), np.array([1.0, 0.0, 1.0])
+    weights, inputs = random.normal(0, 0.3, convnet.N_WEIGHTS), random.normal(size=(4, 5, 4, 3))
+    labels, shares = np.array([1.0, 0.0, 1.0, 0.0]), np.array([1 / 3, 1 / 3, 1 / 3, 0])
 
     def loss(shift: np.ndarray) -> float:
-        return cross_entropy(network.logits(weights + shift, inputs), labels).mean()
+        return cross_entropy(convnet.forward(weights + shift, inputs)[1], labels)[:3].mean()
 
     slopes = [(loss(shift) - loss(-shift)) / 2e-6 for shift in 1e-6 * np.eye(len(weights))]
-    np.testing.assert_allclose(network.gradient(weights, inputs, labels), slopes, atol=1e-6)
+    np.testing.assert_allclose(convnet.gradient(weights, inputs, labels, shares), slopes, atol=1e-6)
 
 
 def test_extracted_logits_separate_the_classes_of_held_out_images(spark, study_dir):
@@ -33,14 +33,14 @@ def test_extracted_logits_separate_the_classes_of_held_out_images(spark, study_d
 
 def test_fine_tuning_learns_and_keeps_each_bootstraps_best_epoch(spark, study_dir, tmp_path):
     results = rows_of(networks.finetune_image_classifier(spark, study_dir, out_dir=str(tmp_path)))
-    history = grouped(stored_rows(spark, tmp_path / "history"), "boot_num")
+    checkpoints = {row["boot_num"]: row for row in stored_rows(spark, tmp_path / "checkpoints")}
     assert sorted(row["boot_num"] for row in results) == list(range(5))
     for row in results:
-        losses = {epoch["epoch"]: epoch["val_metrics"]["loss"] for epoch in history[row["boot_num"],]}
-        assert row["best_epoch"] == min(losses, key=losses.get)
-        assert row["val_loss"] == pytest.approx(min(losses.values())) and row["val_loss"] < losses[0]
+        losses = [metrics["loss"] for metrics in checkpoints[row["boot_num"]]["history"]]
+        assert row["best_epoch"] == np.argmin(losses)
+        assert row["val_loss"] == pytest.approx(min(losses)) and row["val_loss"] < losses[0]
         assert row["test_auc"] > 0.8
-    first_filters = {tuple(row["weights"][:10]) for row in stored_rows(spark, tmp_path / "checkpoints")}
+    first_filters = {tuple(row["weights"][:10]) for row in checkpoints.values()}
     assert len(first_filters) == 5
 
 
@@ -50,6 +50,15 @@ def test_fine_tuning_is_repeatable_on_images_of_mixed_sizes(spark, odd_dir):
     assert_same_rows(networks.finetune_image_classifier(spark, odd_dir, **options), first)
 
 
+def test_a_sweep_on_images_finds_a_run_that_separates_the_val_classes(spark, study_dir):
+    rows = rows_of(networks.image_sweep_trial(spark, study_dir))
+    trainings = [(run_num, boot_num, run_num == 3) for run_num in (1, 2, 3) for boot_num in (0, 1)]
+    assert sorted((row["run_num"], row["boot_num"], row["guided"]) for row in rows) == trainings
+    best = [row for row in rows if row["is_best"]]
+    assert len(best) == 2 and best[0]["score"] == max(row["score"] for row in rows)
+    assert all(row["val_auc"] > 0.8 for row in best)
+
+
 def field(number: int, *parts: bytes) -> bytes:
     """One length-delimited protobuf field of fewer than 128 bytes."""
     body = b"".join(parts)
@@ -69,7 +78,8 @@ def channel_mean_model() -> bytes:
 def test_an_onnx_model_can_be_the_backbone(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     (tmp_path / "means.onnx").write_bytes(channel_mean_model())
-    files = [{"file_path": str(n), "modified_at": START, "content": encode_png(np.full((3, 5, 1), n), 0)} for n in range(5)]
+    contents = [encode_png(np.full((3, 5, 1), grey), 0) for grey in range(5)]
+    files = [{"file_path": str(grey), "modified_at": START, "content": png} for grey, png in enumerate(contents)]
     data = write_tables(tmp_path, image_files=files)
     extracted = networks.extract_backbone_features(spark, data, network=f"{data}/means.onnx", batch_size=2).collect()
     assert len(extracted) == 5

@@ -3,15 +3,25 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from evenkeel.learning import descent, sgd
+from evenkeel.learning import descent, sgd, shards
 from evenkeel.learning.linear import LinearHead
-from evenkeel.learning.shards import pack_sets
-from evenkeel.operators.bootstraps import Draw, mark_sets, run_draws
+from evenkeel.learning.shards import Layout, set_shards
+from evenkeel.operators.bootstraps import Draw, run_draws, with_set_ids
 from evenkeel.operators.pools import pool_counts
 from evenkeel.plans import scoring, scoring_sql, training
 from evenkeel.plans.shared_sql import LISTINGS
 from evenkeel.study import SPLITS, STUDY_SEED, TRAINING
-from tests.brute_force import USABLE_VECTORS, bias_and_norm, logistic_regression, matrices, mean_loss, pool_examples, step
+from tests.brute_force import (
+    USABLE_VECTORS,
+    bias_and_norm,
+    logistic_regression,
+    matrices,
+    mean_loss,
+    minibatch_descent,
+    pool_examples,
+    six_metrics,
+    step,
+)
 from tests.odd_study import odd_tables
 from tests.support import ask, assert_same_rows, grouped, listing, pairwise_auroc, rows_of, write_tables
 
@@ -89,7 +99,8 @@ def expected_replay(data_dir: str, rate_of) -> list[dict]:
         for epoch in [epoch for phase, epoch in phases if phase == "train"]:
             for batch in grouped(phases["train", epoch], "batch_num").values():
                 weights, n_steps = step(weights, *matrices(batch), rate_of(key)), n_steps + 1
-            losses = [mean_loss(weights, *matrices(batch)) for batch in grouped(phases["val", epoch], "batch_num").values()]
+            val_batches = grouped(phases["val", epoch], "batch_num").values()
+            losses = [mean_loss(weights, *matrices(batch)) for batch in val_batches]
             state = {"epoch": epoch, "n_steps": n_steps, **bias_and_norm(weights)}
             results.append(dict(zip(TRAINING, key)) | state | {"val_loss": fmean(losses) if losses else None})
     return results
@@ -102,20 +113,42 @@ def test_logged_batches_are_replayed_in_order(spark, data_dir):
 def test_a_callers_objective_cut_into_legs_gives_the_sequential_result(spark, odd_dir):
     def faster_in_later_runs(key, weights, batches):
         for inputs, labels in batches:
-            weights -= 0.05 * key[1] * LinearHead().gradient(weights, inputs, labels)
+            weights -= 0.05 * key[1] * (1 / (1 + np.exp(-inputs @ weights)) - labels) @ inputs / len(labels)
         return weights
 
     replayed = training.replay_minibatch_training(spark, odd_dir, objective=faster_in_later_runs, leg_rows=5)
     assert_same_rows(replayed, expected_replay(odd_dir, lambda key: 0.05 * key[1]))
 
 
+def set_members(examples, draws: list[Draw]) -> list[dict]:
+    members = with_set_ids(examples, pool_counts(examples), draws).selectExpr("*", "explode(set_ids) AS set_id")
+    return rows_of(members.orderBy("label", "row_id"))
+
+
+def test_histories_report_every_epoch_and_test_the_best_one(spark, odd_dir):
+    draws = run_draws(STUDY_SEED, 1, 2, balanced=True)
+    members = grouped(set_members(training.read_examples(spark, odd_dir), draws), "set_id", "assigned_split")
+    expected = []
+    for draw in draws:
+        data = {split: matrices(members[draw.set_id, split]) for split in SPLITS}
+        path = minibatch_descent(*data["train"], rate=1.0, n_epochs=4, seed=draw.seed)
+        best = min(path, key=lambda weights, val=data["val"]: mean_loss(weights, *val))
+        passes = [(epoch, phase, weights) for epoch, weights in enumerate(path) for phase in ("train", "val")]
+        for epoch, phase, weights in [*passes, (3, "test", best)]:
+            key = {"boot_num": draw.set_id, "epoch": epoch, "phase": phase}
+            metrics = six_metrics(weights, *data[phase])
+            expected += [key | {"metric": f"{phase}_{name}", "metric_value": value} for name, value in metrics.items()]
+    histories = training.bootstrap_histories(spark, odd_dir, learning_rate=1.0, n_bootstraps=2, n_epochs=4)
+    assert_same_rows(histories, expected, tolerance=1e-6)
+
+
 def test_refitting_equals_logistic_regressions_on_the_same_sets(spark, study_dir):
     examples, races = training.read_examples(spark, study_dir), grouped(pool_examples(study_dir, "test"), "race")
     baseline = logistic_regression(*matrices(pool_examples(study_dir, "train")))
     expected = []
     for balanced in (True, False):
-        members = mark_sets(examples, run_draws(STUDY_SEED, 1, 5, balanced)).where("drawn AND assigned_split = 'train'")
-        fits = [logistic_regression(*matrices(rows)) for rows in grouped(rows_of(members), "set_id").values()]
+        members = grouped(set_members(examples, run_draws(STUDY_SEED, 1, 5, balanced)), "assigned_split")["train",]
+        fits = [logistic_regression(*matrices(rows)) for rows in grouped(members, "set_id").values()]
         for (race,), rows in races.items():
             inputs, labels = matrices(rows)
             logits, n_cases, n_controls = np.array(fits) @ inputs.T, int(sum(labels == 1)), int(sum(labels == 0))
@@ -128,50 +161,63 @@ def test_refitting_equals_logistic_regressions_on_the_same_sets(spark, study_dir
 
 
 def test_refitting_ends_even_if_the_classes_can_be_separated(spark, small_study_dir, caplog):
-    assert all(row.auc is None or 0 <= row.auc <= 1 for row in training.balance_effect_refit(spark, small_study_dir).collect())
+    results = training.balance_effect_refit(spark, small_study_dir).collect()
+    assert all(row.auc is None or 0 <= row.auc <= 1 for row in results)
     assert "did not converge" not in caplog.text
 
 
 @pytest.fixture(scope="module")
-def one_set(spark, study_dir):
-    """A function that packs one bootstrap set into shards of a given size, and the set's train and val matrices."""
-    examples, draws = training.read_examples(spark, study_dir), [Draw(0, 7)]
-    members = grouped(rows_of(mark_sets(examples, draws).where("drawn").orderBy("label", "row_id")), "assigned_split")
-
-    def pack(shard_rows: int):
-        return pack_sets(examples, pool_counts(examples), draws, 0.7, shard_rows)
-
-    return pack, matrices(members["train",]), matrices(members["val",])
-
-
-def test_one_shard_trains_exactly_like_sequential_descent(one_set):
-    pack, (inputs, labels), val = one_set
-    (fit,) = sgd.fit(pack(10_000), [sgd.Training(0, 0.05, n_epochs=4, batch_size=24, seed=3, monitor="auc")], LinearHead())
-    weights, path = np.zeros(17), []
-    for epoch in range(4):
-        order = np.random.default_rng([3, 0, epoch]).permutation(len(labels))
-        for batch in np.split(order, range(24, len(order), 24)):
-            weights = step(weights, inputs[batch], labels[batch], 0.05)
-        path.append(weights)
-    aucs = [pairwise_auroc(val[0] @ weights, val[1]) for weights in path]
-    assert [epoch["loss"] for epoch in fit.validation] == pytest.approx([mean_loss(weights, *val) for weights in path])
-    assert fit.best_epoch == np.argmax(aucs) and fit.best_value == pytest.approx(max(aucs))
-    np.testing.assert_allclose(fit.weights, path[fit.best_epoch], rtol=1e-6)
-
-
-def test_many_shards_with_one_batch_each_train_like_full_batch_descent(one_set):
-    pack, train, val = one_set
-    shards = pack(40)
-    assert shards.selectExpr("max(length(labels))").first()[0] < 80
-    (fit,) = sgd.fit(shards, [sgd.Training(0, 0.1, n_epochs=3, batch_size=1000, seed=3)], LinearHead(), sync_every=1)
-    weights = step(step(step(np.zeros(17), *train, 0.1), *train, 0.1), *train, 0.1)
-    assert (fit.best_epoch, fit.best_value) == (2, pytest.approx(mean_loss(weights, *val)))
-
-
-def test_shards_that_never_meet_still_learn(one_set):
-    pack, train, (inputs, labels) = one_set
-    (fit,) = sgd.fit(pack(64), [sgd.Training(0, 0.01, n_epochs=20, batch_size=24, seed=3)], LinearHead())
-    assert pairwise_auroc(inputs @ fit.weights, labels) > pairwise_auroc(inputs @ logistic_regression(*train), labels) - 0.03
+def two_sets(spark, study_dir):
+    """A function that packs two sets of unequal size with a given layout, and their matrices by set and split."""
+    examples, draws = training.read_examples(spark, study_dir), [Draw(0, 7, balanced=False), Draw(1, 8, balanced=True)]
+    members = grouped(set_members(examples, draws), "set_id", "assigned_split")
+    assert len(members[0, "train"]) > len(members[1, "train"])
+
+    def pack(layout: Layout) -> shards.Shards:
+        return set_shards(examples, pool_counts(examples), draws, ["train", "val"], layout)
+
+    return pack, {key: matrices(rows) for key, rows in members.items()}
+
+
+def test_sets_that_share_one_shard_train_exactly_like_sequential_descent(two_sets):
+    pack, data = two_sets
+    trainings = [
+        sgd.Training(set_id, {"learning_rate": rate}, n_epochs=4, batch_size=24, seed=3, monitor=monitor)
+        for set_id, rate, monitor in ((0, 0.05, "auc"), (1, 0.2, "acc"))
+    ]
+    for fit in sgd.fit(pack(Layout(10_000)), trainings, LinearHead()):
+        train, val = (data[fit.training.set_id, split] for split in ("train", "val"))
+        path = minibatch_descent(*train, fit.training.params["learning_rate"], n_epochs=4, seed=3)
+        monitored = {
+            "auc": [pairwise_auroc(val[0] @ weights, val[1]) for weights in path],
+            "acc": [np.mean((val[0] @ weights > 0) == val[1]) for weights in path],
+        }[fit.training.monitor]
+        assert [epoch["loss"] for epoch in fit.history] == pytest.approx([mean_loss(each, *val) for each in path])
+        assert fit.best_epoch == np.argmax(monitored) and fit.best_value == pytest.approx(max(monitored))
+        np.testing.assert_allclose(fit.weights, path[fit.best_epoch], rtol=1e-6)
+
+
+@pytest.mark.parametrize(("shared", "fetched_tasks"), [(True, 0), (False, shards.MAX_FETCHED_TASKS)])
+def test_many_shards_with_one_batch_each_train_like_full_batch_descent(two_sets, monkeypatch, shared, fetched_tasks):
+    monkeypatch.setattr(shards, "MAX_FETCHED_TASKS", fetched_tasks)
+    pack, data = two_sets
+    sets = pack(Layout(40, shared))
+    assert sets.table.selectExpr("max(length(labels) / size(set_ids))").first()[0] < 80
+    trainings = [sgd.Training(set_id, {"learning_rate": 0.1}, 3 - set_id, batch_size=1000, seed=3) for set_id in (0, 1)]
+    for fit in sgd.fit(sets, trainings, LinearHead(sync_every=1)):
+        weights, set_id, n_epochs = np.zeros(17), fit.training.set_id, fit.training.n_epochs
+        for _ in range(n_epochs):
+            weights = step(weights, *data[set_id, "train"], 0.1)
+        assert fit.best_epoch == n_epochs - 1
+        assert fit.best_value == pytest.approx(mean_loss(weights, *data[set_id, "val"]))
+
+
+def test_shards_that_never_meet_still_learn(two_sets):
+    pack, data = two_sets
+    slow_and_long = sgd.Training(0, {"learning_rate": 0.01}, n_epochs=20, batch_size=24, seed=3)
+    (fit,) = sgd.fit(pack(Layout(64)), [slow_and_long], LinearHead())
+    (inputs, labels), converged = data[0, "val"], logistic_regression(*data[0, "train"])
+    assert pairwise_auroc(inputs @ fit.weights, labels) > pairwise_auroc(inputs @ converged, labels) - 0.03
 
 
 def test_the_caller_can_supply_the_scoring_models(spark, odd_dir):

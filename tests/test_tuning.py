@@ -1,17 +1,28 @@
 import dataclasses
 import json
+import math
 from statistics import fmean
 
 import numpy as np
 import pytest
 
-from evenkeel.functions.draws import bootstrap_seed, random_rate
-from evenkeel.learning.search import propose_rate
+from evenkeel.functions.draws import bootstrap_seed, random_param
+from evenkeel.learning.linear import LinearHead
+from evenkeel.learning.search import propose
 from evenkeel.plans import logs_sql, tuning
 from evenkeel.study import METRICS, SPLITS
 from tests.brute_force import logistic_regression, matrices, mean_loss, pool_examples
 from tests.odd_study import experiment
-from tests.support import ask, assert_same_rows, grouped, logged_lines, pairwise_auroc, rows_of, stored_rows, write_tables
+from tests.support import (
+    ask,
+    assert_same_rows,
+    grouped,
+    logged_lines,
+    pairwise_auroc,
+    rows_of,
+    stored_rows,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize("job", [tuning.sweep_balanced, tuning.sweep_unbalanced])
@@ -19,7 +30,8 @@ def test_a_sweep_finds_a_rate_that_rivals_logistic_regression(spark, study_dir,
     rows = rows_of(job(spark, study_dir, out_dir=str(tmp_path)))
     train, (val_inputs, val_labels) = (matrices(pool_examples(study_dir, split)) for split in ("train", "val"))
     assert sorted((row["run_num"], row["boot_num"]) for row in rows) == [(r, b) for r in range(1, 16) for b in range(5)]
-    assert {(row["train_cases"], row["val_cases"]) for row in rows} == {(int(0.7 * sum(train[1])), int(0.7 * sum(val_labels)))}
+    drawn_cases = int(0.7 * sum(train[1])), int(0.7 * sum(val_labels))
+    assert {(row["train_cases"], row["val_cases"]) for row in rows} == {drawn_cases}
 
     runs = grouped(rows, "run_num", "learning_rate", "guided", "score", "is_best")
     assert len(runs) == len({row["learning_rate"] for row in rows}) == 15
@@ -32,8 +44,9 @@ def test_a_sweep_finds_a_rate_that_rivals_logistic_regression(spark, study_dir,
             assert score > -0.68 and fmean(row["val_auc"] for row in boots) > baseline - 0.05
 
     lines = logged_lines(tmp_path / "tuning_log")
-    assert len(lines) == 75 and all(not line["final"] and all(f"val_{name}" in line for name in METRICS) for line in lines)
-    assert len({tuple(line["weights"]) for line in logged_lines(tmp_path / "weights")}) == 75
+    assert len(lines) == 75
+    assert all(not line["final"] and all(f"val_{name}" in line for name in METRICS) for line in lines)
+    assert len({tuple(line["weights"]) for line in logged_lines(tmp_path / "checkpoints")}) == 75
 
 
 def test_a_resumed_sweep_equals_an_uninterrupted_one(spark, odd_dir, tmp_path):
@@ -45,7 +58,7 @@ def test_a_resumed_sweep_equals_an_uninterrupted_one(spark, odd_dir, tmp_path):
     assert_same_rows(shared, rows_of(tuning.sweep(spark, odd_dir, **settings).select(shared.columns)), tolerance=0)
 
     tuning.sweep(spark, odd_dir, out_dir=str(tmp_path), **settings)
-    assert len(logged_lines(tmp_path / "tuning_log")) == len(logged_lines(tmp_path / "weights")) == 30
+    assert len(logged_lines(tmp_path / "tuning_log")) == len(logged_lines(tmp_path / "checkpoints")) == 30
     with pytest.raises(ValueError, match="other settings"):
         tuning.sweep(spark, odd_dir, out_dir=str(tmp_path))
 
@@ -55,16 +68,19 @@ def test_the_final_test_reports_what_the_saved_weights_achieve(spark, study_dir,
     train, _, (inputs, labels) = (matrices(pool_examples(study_dir, split)) for split in SPLITS)
     best = ask(study_dir, f"FROM ({logs_sql.BEST_LOGGED_PARAMS}) JOIN experiments USING (model_name)")
     settings = {row["model_name"]: row for row in best}
-    heads = {row["model_name"]: np.append(row["weights"], row["bias"]) for row in stored_rows(spark, tmp_path / "model_heads")}
+    saved = stored_rows(spark, tmp_path / "model_heads")
+    heads = {row["model_name"]: np.append(row["weights"], row["bias"]) for row in saved}
     assert sorted(row["model_name"] for row in results) == sorted(settings)
     for row in results:
         weights, own = heads[row["model_name"]], settings[row["model_name"]]
-        assert (row["learning_rate"], row["n_test"], row["n_test_cases"]) == (own["learning_rate"], len(labels), sum(labels))
+        assert row["learning_rate"] == own["learning_rate"]
+        assert (row["n_test"], row["n_test_cases"]) == (len(labels), sum(labels))
         assert 0 <= row["best_epoch"] < own["epochs_per_run"]
         assert row["test_loss"] == pytest.approx(mean_loss(weights, inputs, labels))
         assert row["test_auc"] == pytest.approx(pairwise_auroc(inputs @ weights, labels))
         assert row["test_acc"] == pytest.approx(np.mean((inputs @ weights > 0) == labels))
-    assert fmean(row["test_auc"] for row in results) > pairwise_auroc(inputs @ logistic_regression(*train), labels) - 0.05
+    baseline = pairwise_auroc(inputs @ logistic_regression(*train), labels)
+    assert fmean(row["test_auc"] for row in results) > baseline - 0.05
 
     assert_same_rows(tuning.final_model_test(spark, study_dir, out_dir=str(tmp_path)), results)
     lines = logged_lines(tmp_path / "tuning_log")
@@ -79,13 +95,16 @@ def test_experiments_close_the_same_in_groups_of_any_size(spark, odd_dir, monkey
 
 
 def test_the_run_grid_holds_the_draws_that_a_sweep_makes(spark, study_dir):
+    def random_rate(row: dict, run_num: int) -> float:
+        return random_param(row["random_state"], "learning_rate", run_num, row["lr_low"], row["lr_high"])
+
     expected = [
         {
             "model_name": row["model_name"],
             "run_num": run_num,
             "boot_num": boot_num,
             "guided": (guided := run_num > row["n_random"]),
-            "learning_rate": None if guided else random_rate(row["random_state"], run_num, row["lr_low"], row["lr_high"]),
+            "learning_rate": None if guided else random_rate(row, run_num),
             "boot_seed": bootstrap_seed(row["random_state"], run_num, boot_num),
         }
         for row in ask(study_dir, "FROM experiments")
@@ -97,20 +116,43 @@ def test_the_run_grid_holds_the_draws_that_a_sweep_makes(spark, study_dir):
     assert 0 <= min(seeds) and max(seeds) <= 9_999_998 and fmean(seeds) == pytest.approx(5e6, rel=0.1)
 
 
-def test_guided_search_homes_in_on_a_peak_without_repeating_itself():
-    rates = [0.05, 0.6, 0.95]
-    for _ in range(8):
-        rates.append(propose_rate(rates, [-((rate - 0.31) ** 2) for rate in rates], 0, 1)[0])
-    assert len(set(rates)) == len(rates) and min(abs(rate - 0.31) for rate in rates) < 0.02
+@pytest.mark.parametrize(("peak", "n_proposals", "reach"), [([0.31], 8, 0.02), ([0.31, 0.7], 20, 0.05)])
+def test_guided_search_homes_in_on_a_peak_without_repeating_itself(peak, n_proposals, reach):
+    tried = [[start] * len(peak) for start in (0.05, 0.6, 0.95)]
+    for _ in range(n_proposals):
+        scores = [-(math.dist(point, peak) ** 2) for point in tried]
+        tried.append(propose(tried, scores, [(0, 1)] * len(peak)).values)
+    assert len(set(map(tuple, tried))) == len(tried) and min(math.dist(point, peak) for point in tried) < reach
+
+
+def test_a_sweep_searches_every_parameter_of_the_callers_model(spark, study_dir):
+    class DecayingHead(LinearHead):
+        def step(self, weights, batches, params):
+            return super().step(weights, batches, params) * (1 - params["decay"])
+
+    counts = {"n_random": 3, "n_guided": 3, "n_bootstraps": 1, "n_epochs": 2}
+    ranges = {"rate_range": (0.0099, 0.01), "other_ranges": {"decay": (0.0, 0.5)}}
+    rows = rows_of(tuning.sweep(spark, study_dir, model=DecayingHead(), **counts, **ranges))
+    assert len({(row["learning_rate"], row["decay"]) for row in rows}) == 6
+    assert [row["decay"] for row in rows if row["is_best"]] == [min(row["decay"] for row in rows)]
 
 
 def test_proposals_follow_the_direction_of_each_experiments_metric(spark, tmp_path):
     # Made-up logs in which the loss is least at 0.003 and the AUROC greatest at 0.008.
     lines = [
-        {"final": False, "params": {"learning_rate": rate}, "val_loss": abs(rate - 0.003), "val_auc": -abs(rate - 0.008)}
+        {
+            "final": False,
+            "params": {"learning_rate": rate},
+            "val_loss": abs(rate - 0.003),
+            "val_auc": -abs(rate - 0.008),
+        }
         for rate in np.linspace(0.0001, 0.012, 500)
     ]
-    log = [{"model_name": name, "line_no": n, "line_text": json.dumps(line)} for name in "ab" for n, line in enumerate(lines)]
+    log = [
+        {"model_name": name, "line_no": line_no, "line_text": json.dumps(line)}
+        for name in "ab"
+        for line_no, line in enumerate(lines)
+    ]
     experiments = [experiment("a"), experiment("b", monitor_metric="auc"), experiment("c")]
     proposals = tuning.guided_candidates(spark, write_tables(tmp_path, tuning_log=log, experiments=experiments))
     by_loss, by_auc, unscored = proposals.orderBy("model_name").collect()
