@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from evenkeel.functions import numpy_scores
-from evenkeel.functions.scores import OUTCOMES, is_finite
+from evenkeel.functions.scores import OUTCOMES
 from evenkeel.learning.classifier import Classifier
 from evenkeel.learning.shards import Shard, Shards
 from evenkeel.operators.roc import binary_metrics
@@ -56,11 +56,18 @@ def all_metrics(
     def outputs(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
         for shard in shards:
             for set_id, logits, labels in _score(shard, weights, model):
-                columns = np.broadcast_arrays(set_id, np.arange(len(logits))[:, None], labels.astype(np.int32), logits)
-                yield pa.record_batch([column.ravel() for column in columns], ["set_id", "index", "label", "logit"])
-
-    scored = sets.map([split], weights, outputs, "set_id bigint, index bigint, label int, logit double")
-    scored = scored.where(is_finite("logit")).withColumn("group_size", F.lit(sets.set_sizes[split]))
+                finite = pa.array(logits.ravel(), mask=~np.isfinite(logits.ravel()))
+                offsets = np.arange(len(logits) + 1) * len(labels)
+                arrays = {
+                    "set_id": np.full(len(logits), set_id),
+                    "index": np.arange(len(logits)),
+                    "label": pa.ListArray.from_arrays(offsets, np.tile(labels.astype(np.int8), len(logits))),
+                    "logit": pa.ListArray.from_arrays(offsets, finite),
+                }
+                yield pa.record_batch(arrays)
+
+    columns = "set_id bigint, index bigint, label array<tinyint>, logit array<double>"
+    scored = sets.map([split], weights, outputs, columns).withColumn("group_size", F.lit(sets.set_sizes[split]))
     rows = binary_metrics(scored, ["set_id", "index"]).select("set_id", "index", *METRICS).collect()
     found = defaultdict(dict, {row[:2]: _rounded(dict(zip(METRICS, row[2:]))) for row in rows})
     return {set_id: [found[set_id, index] for index in range(len(matrix))] for set_id, matrix in weights.items()}

@@ -14,7 +14,7 @@ from evenkeel.functions import scores
 from evenkeel.operators import roc
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.ordering import counter_block, running_totals
-from evenkeel.operators.predictions import usable_outputs
+from evenkeel.operators.predictions import usable_cells, usable_outputs
 from evenkeel.study import BATCH, METRICS, PHASE
 
 
@@ -36,7 +36,7 @@ def per_batch(predictions: DataFrame) -> DataFrame:
 def per_phase(predictions: DataFrame) -> DataFrame:
     """Each phase's numbers of images and batches, and its six metrics."""
     losses = per_batch(predictions).groupBy(*PHASE).agg(F.count("*").alias("n_batches"), F.avg("loss").alias("loss"))
-    ranked = roc.binary_metrics(roc.with_group_size(usable_outputs(predictions), predictions, PHASE), PHASE)
+    ranked = roc.binary_metrics(roc.with_group_size(usable_cells(predictions), predictions, PHASE), PHASE)
     # Both sides hold the same phases. An outer join pushes no filter into either, so they share one scan and shuffle.
     joined = ranked.drop("loss").join(losses, list(PHASE), "outer")
     return joined.select(*PHASE, scores.n_images(), "n_batches", *METRICS)
@@ -81,7 +81,7 @@ def snapshots(predictions: DataFrame) -> DataFrame:
         first_reading = "tinyint((greatest(batch_num - first_due, 0) + spacing - 1) DIV spacing)"
         return schedule.attach(rows).withColumn("first_reading", F.expr(first_reading))
 
-    ranked = roc.metrics_by_reading(scheduled(usable_outputs(predictions)), PHASE).drop("loss")
+    ranked = roc.metrics_by_reading(scheduled(usable_cells(predictions)), PHASE).drop("loss")
     in_order = Window.partitionBy(*PHASE).orderBy("reading")
     losses = (
         scheduled(per_batch(predictions))

@@ -24,7 +24,8 @@ ITEM_BIT = "shiftleft(1L, int(item_num % 64))"
 def fold_outputs(predictions: DataFrame, values: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
     """One cell per batch, ``first_item`` and value of the ``shared`` columns, which should rarely vary in a batch.
 
-    Each of the ``values`` becomes an array by slot. Two bit masks tell which slots are filled and which hold a case.
+    Each of the ``values`` becomes an array by slot. The first of them must never be null, since null marks an empty
+    slot. The bits of ``case_slots`` are the labels.
     """
 
     def by_slot(name: str) -> Column:
@@ -34,11 +35,7 @@ def fold_outputs(predictions: DataFrame, values: Sequence[str], shared: Sequence
     return (
         predictions.withColumn("slot", F.expr(f"int(pmod(item_num, {N_SLOTS}))"))
         .groupBy(*BATCH, *shared, F.expr("item_num - slot AS first_item"))
-        .agg(
-            F.expr("bit_or(shiftleft(1, slot)) AS filled_slots"),
-            F.expr("bit_or(shiftleft(label, slot)) AS case_slots"),
-            *map(by_slot, values),
-        )
+        .agg(F.expr("bit_or(shiftleft(label, slot)) AS case_slots"), *map(by_slot, values))
     )
 
 
@@ -46,7 +43,7 @@ def unfold_outputs(cells: DataFrame, values: Sequence[str], shared: Sequence[str
     """One row per filled slot, with its batch, ``item_num``, ``label``, own ``values`` and the ``shared`` columns."""
     return (
         cells.selectExpr("*", f"explode(sequence(0, {N_SLOTS - 1})) AS slot")
-        .where("getbit(filled_slots, slot) = 1")
+        .where(f"{values[0]}[slot] IS NOT NULL")
         .selectExpr(
             *BATCH,
             "first_item + slot AS item_num",
@@ -67,6 +64,13 @@ def usable_outputs(predictions: DataFrame, *extra: str) -> DataFrame:
     return distinct_outputs(predictions.where(is_finite("logit")), "logit", *extra)
 
 
+def usable_cells(predictions: DataFrame) -> DataFrame:
+    """The ``usable_outputs`` left in their cells: ``logit`` and ``label`` are arrays, with null logits in the gaps."""
+    labels = ", ".join(f"getbit(case_slots, {slot})" for slot in range(N_SLOTS))
+    cells = fold_outputs(predictions.where(is_finite("logit")), ["logit"])
+    return cells.withColumn("label", F.expr(f"array({labels})"))
+
+
 def broken_outputs(predictions: DataFrame) -> DataFrame:
     """Each output whose logit is null, NaN or infinite, once."""
     return predictions.where(F.isnull("logit") | ~is_finite("logit")).distinct()

@@ -6,75 +6,98 @@ sorts a few wide rows instead of one row per logit, and no task sees more than a
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from evenkeel.functions.arrow_lists import from_lists, to_lists
 from evenkeel.functions.numpy_scores import cross_entropy, outcome_indexes
 from evenkeel.functions.scores import OUTCOMES
+from evenkeel.operators.ordering import blocks_per_doubling
 
-ENTRY = ["logit", "label", "first_reading"]
-BATCHES_PER_PACK = 32
+# A task packs this much of its input at a time.
+PACK_BYTES = 16 << 20
 
+# An entry stands for ``n_rows`` outputs that agree in the other three.
+ENTRY = ["logit", "label", "first_reading", "n_rows"]
 
-def tally_blocks(rows: DataFrame, block: Sequence[str], n_quantiles: int | None = None) -> DataFrame:
-    """Per ``block`` and ``reading``: the confusion counts, ``loss_sum``, and the ``wins`` of cases within the block.
 
-    A block has ``n_readings``, numbered from 0, and a row counts in all of them from its ``first_reading`` on. With
-    ``n_quantiles``, a task sends only about that many weighted logits for each class of a block.
+def tally_blocks(scored: DataFrame, by: Sequence[str], n_quantiles: int | None = None) -> DataFrame:
+    """Per group, ``block`` and ``reading``: confusion counts, ``loss_sum``, and the ``wins`` of cases in the block.
+
+    The input is that of ``roc.metrics_by_reading``. With ``n_quantiles``, a task sends only about that many weighted
+    logits for each class of a block.
     """
-    key = [*block, "n_readings"]
-    types = dict(rows.dtypes) | {"n_rows": "bigint"}
-    key_columns = [f"{name} {types[name]}" for name in key]
-    pack_columns = [f"{name} array<{types[name]}>" for name in [*ENTRY, "n_rows"]]
+    group = [*by, "n_readings"]
+    scored = scored.select(*group, *ENTRY[:3], blocks_per_doubling("group_size").alias("per_doubling"))
+    types = {field.name: field.dataType for field in scored.schema}
+    as_array = {name: kind if isinstance(kind, ArrayType) else ArrayType(kind) for name, kind in types.items()}
+    block_columns = [*(f"{name} {types[name].simpleString()}" for name in group), "block bigint"]
+    entry_columns = [*(f"{name} {as_array[name].simpleString()}" for name in ENTRY[:3]), "n_rows array<bigint>"]
     tally_columns = [*(f"{name} bigint" for name in ["reading", *OUTCOMES]), "loss_sum double", "wins double"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, BATCHES_PER_PACK)):
-            table = pa.Table.from_batches(some)
-            entries = _quantiles(table, key, n_quantiles) if n_quantiles else _merged_ties(table)
-            yield from _lists(entries, key, [*ENTRY, "n_rows"]).to_batches()
+        for rows in _large_tables(batches):
+            yield from _pack(rows, group, n_quantiles).to_batches()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for packs in _whole_blocks(batches):
-            yield from _tally(packs, key)
+            yield from _tally(packs, [*group, "block"])
 
     return (
-        rows.select(*key, *ENTRY)
-        .mapInArrow(pack, ", ".join(key_columns + pack_columns))
-        .withColumn("_hash", F.xxhash64(*block))
+        scored.mapInArrow(pack, ", ".join(block_columns + entry_columns))
+        .withColumn("_hash", F.xxhash64(*by, "block"))
         .repartition("_hash")
         .sortWithinPartitions("_hash")
-        .mapInArrow(tally, ", ".join(key_columns + tally_columns))
+        .mapInArrow(tally, ", ".join(block_columns + tally_columns))
     )
 
 
-def _lists(table: pa.Table, key: list[str], columns: list[str]) -> pa.Table:
-    """One row per ``key``, with each of the ``columns`` as the list of its values."""
-    grouped = table.group_by(key, use_threads=False).aggregate([(name, "list") for name in columns])
-    return grouped.rename_columns(key + columns).combine_chunks()
+def _large_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, n_bytes = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= PACK_BYTES:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _pack(rows: pa.Table, group: list[str], n_quantiles: int | None) -> pa.Table:
+    """One row per group and block, with the lists of its entries. Blocks are cut as in ``ordering.value_block``."""
+    groups, outputs = from_lists(rows, group)
+    outputs = outputs.drop_null()
+    fractions, exponents = np.frexp(outputs["logit"].to_numpy().astype(np.float64))
+    magnitudes = np.ceil(outputs["per_doubling"].to_numpy() * (exponents + 2 * abs(fractions) + 1075))
+    outputs = outputs.drop_columns("per_doubling").append_column("block", [np.int64(np.sign(fractions) * magnitudes)])
+
+    entries = _quantiles(outputs, n_quantiles) if n_quantiles else _merged_ties(outputs)
+    packs = to_lists(entries, ["owner", "block"])
+    keys, lists = groups.take(packs["owner"]), packs.select(["block", *ENTRY])
+    return pa.table(keys.columns + lists.columns, keys.column_names + lists.column_names)
 
 
-def _merged_ties(rows: pa.Table) -> pa.Table:
-    """Equal rows as one entry, with their number as ``n_rows``."""
-    merged = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
-    return merged.rename_columns([*rows.column_names, "n_rows"])
+def _merged_ties(outputs: pa.Table) -> pa.Table:
+    merged = outputs.group_by(outputs.column_names, use_threads=False).aggregate([([], "count_all")])
+    return merged.rename_columns([*outputs.column_names, "n_rows"])
 
 
-def _quantiles(rows: pa.Table, key: list[str], n_quantiles: int) -> pa.Table:
+def _quantiles(outputs: pa.Table, n_quantiles: int) -> pa.Table:
     """Cut each class's sorted logits into runs of at most one in ``n_quantiles``; a run's median stands for it."""
-    classes = _lists(rows, [*key, "label", "first_reading"], ["logit"])
+    classes = to_lists(outputs, outputs.drop_columns("logit").column_names)
     sizes = pc.list_value_length(classes["logit"]).to_numpy()
-    owner, logits = pc.list_parent_indices(classes["logit"]).to_numpy(), pc.list_flatten(classes["logit"]).to_numpy()
-    place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
-    starts = np.flatnonzero(place % np.maximum(sizes // n_quantiles, 1)[owner] == 0)
-    n_rows = np.diff(starts, append=len(owner))
-    medians = logits[np.lexsort((logits, owner))][starts + n_rows // 2]
-    runs = classes.drop_columns("logit").take(owner[starts])
+    of_class, logits = pc.list_parent_indices(classes["logit"]).to_numpy(), pc.list_flatten(classes["logit"]).to_numpy()
+    place = np.arange(len(logits)) - (np.cumsum(sizes) - sizes)[of_class]
+    starts = np.flatnonzero(place % np.maximum(sizes // n_quantiles, 1)[of_class] == 0)
+    n_rows = np.diff(starts, append=len(logits))
+    medians = logits[np.lexsort((logits, of_class))][starts + n_rows // 2]
+    runs = classes.drop_columns("logit").take(of_class[starts])
     return runs.append_column("logit", [medians]).append_column("n_rows", [n_rows])
 
 
@@ -94,13 +117,11 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _tally(packs: pa.Table, key: list[str]) -> Iterator[pa.RecordBatch]:
-    """The tallies of whole blocks. Below, every array has one value per entry, ordered by block and logit."""
-    blocks = _lists(packs.select(key).append_column("packs", [np.arange(len(packs))]), key, ["packs"])
-    packs = packs.take(pc.list_flatten(blocks["packs"])).combine_chunks()
-    block = pc.list_parent_indices(blocks["packs"]).take(pc.list_parent_indices(packs["logit"])).to_numpy()
-    entries = [pc.list_flatten(packs[name]).to_numpy() for name in [*ENTRY, "n_rows"]]
-    ascending = np.lexsort((entries[0], block))
-    logits, labels, first_readings, n_rows = (values[ascending] for values in entries)
+    """The tallies of whole blocks. Most arrays here have one value per entry, ordered by block and logit."""
+    blocks, entries = from_lists(packs.select(key + ENTRY), key)
+    block = entries["owner"].to_numpy()
+    ascending = np.lexsort((entries["logit"].to_numpy(), block))
+    logits, labels, first_readings, n_rows = (entries[name].to_numpy()[ascending] for name in ENTRY)
 
     tie = np.r_[0, np.cumsum((block[1:] != block[:-1]) | (logits[1:] != logits[:-1]))]
     outcome = len(OUTCOMES) * block + outcome_indexes(logits, labels)

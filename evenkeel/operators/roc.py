@@ -38,6 +38,7 @@ def binary_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Gives ``n_cases``, ``n_controls``, the confusion counts, the rows' mean ``loss``, and acc, auc, prec, rec and f1.
     The size must be the same throughout a group. It decides how finely the group is cut, and never the result.
+    ``label`` and ``logit`` may also be arrays side by side, which is faster; a null logit in them is skipped.
     """
     return metrics_by_reading(_read_once(scored), by).drop("reading")
 
@@ -51,11 +52,10 @@ def metrics_by_reading(scored: DataFrame, by: Sequence[str], n_quantiles: int |
 
     A group has ``n_readings``, numbered from 0, and a row counts in all of them from its ``first_reading`` on.
     """
-    placed = scored.withColumn("_block", ordering.value_block("logit", "group_size"))
-    blocks = tally_blocks(placed, [*by, "_block"], n_quantiles)
-    lower = Window.partitionBy(*by, "reading").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    lower = Window.partitionBy(*by, "reading").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        blocks.withColumn("lower_controls", F.expr("sum(double(fp + tn))").over(lower))
+        tally_blocks(scored, by, n_quantiles)
+        .withColumn("lower_controls", F.expr("sum(double(fp + tn))").over(lower))
         .groupBy(*by, "reading")
         .agg(
             F.expr("sum(tp + fn) AS n_cases"),

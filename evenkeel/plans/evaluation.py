@@ -12,7 +12,7 @@ from evenkeel.functions.levels import feature_values, level, levels
 from evenkeel.functions.metric_names import phase_metric_map, required_metric
 from evenkeel.operators import phases, roc
 from evenkeel.operators.pools import labelled
-from evenkeel.operators.predictions import audit, broken_outputs, usable_outputs
+from evenkeel.operators.predictions import audit, broken_outputs, usable_cells, usable_outputs
 from evenkeel.operators.twins import side_by_side
 from evenkeel.session import concurrently
 from evenkeel.sources.catalog import read_manifests, read_table
@@ -84,7 +84,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def auroc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every phase's AUROC to within 0.004, for phases too large to rank exactly."""
     predictions = read_table(spark, data_dir, "predictions")
-    return roc.approximate_auroc(roc.with_group_size(usable_outputs(predictions), predictions, PHASE), PHASE)
+    return roc.approximate_auroc(roc.with_group_size(usable_cells(predictions), predictions, PHASE), PHASE)
 
 
 def _closing_with_manifest(spark: SparkSession, data_dir: str, sized_by: Sequence[str]) -> DataFrame:

@@ -1,6 +1,8 @@
 """Jobs that write and read the JSON-lines logs. ``sources.json_logs`` says which lines are valid."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel import study
@@ -13,6 +15,7 @@ from evenkeel.operators.pools import labelled, pool_counts, tuning_pool
 from evenkeel.operators.predictions import set_members
 from evenkeel.operators.tuning_logs import param
 from evenkeel.operators.twins import side_by_side
+from evenkeel.session import checkpoint
 from evenkeel.sources import json_logs
 from evenkeel.sources.catalog import read_manifests, read_spread, read_table
 from evenkeel.sources.folders import output_folder
@@ -45,10 +48,12 @@ def read_scored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning_logs.scored_lines(_tuning_lines(spark, data_dir), read_table(spark, data_dir, "experiments"))
 
 
-def _quarantine(lines: DataFrame, out: str) -> DataFrame:
-    """Store the invalid lines and return the others."""
-    StoredTable(lines.sparkSession, f"{out}/quarantine").replace(lines.where("NOT is_valid").select(*LINE, "line_text"))
-    return lines.where("is_valid")
+def _quarantine(lines: DataFrame, columns: Sequence[str | Column], out: str) -> DataFrame:
+    """Store the invalid ones among parsed ``lines``, and return the ``columns`` of the others. Each is parsed once."""
+    parsed = checkpoint(lines.select(*LINE, *columns, F.expr("IF(is_valid, NULL, line_text) AS line_text")))
+    invalid = parsed.where("line_text IS NOT NULL").select(*LINE, "line_text")
+    StoredTable(lines.sparkSession, f"{out}/quarantine").replace(invalid)
+    return parsed.where("line_text IS NULL").drop("line_text")
 
 
 def tuning_log_write(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -73,14 +78,12 @@ def tuning_log_scan(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
     The six metrics are the ``test_`` members of a final line and the ``val_`` members of any other.
     """
-    lines = _quarantine(_tuning_lines(spark, data_dir), output_folder(spark, out_dir, "tuning_log_scan"))
     metrics = (
         F.expr(f"IF(is_final, {logged_metric(f'test_{name}')}, {logged_metric(f'val_{name}')}) AS {name}")
         for name in METRICS
     )
-    return lines.select(
-        *LINE, "is_final", F.size("params").alias("n_params"), param("learning_rate"), param("dropout"), *metrics
-    )
+    columns = ["is_final", F.size("params").alias("n_params"), param("learning_rate"), param("dropout"), *metrics]
+    return _quarantine(_tuning_lines(spark, data_dir), columns, output_folder(spark, out_dir, "tuning_log_scan"))
 
 
 def tuning_log_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +161,8 @@ def bootstrap_demographics(
 def demographics_log_scan(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Flatten the nested demographics logs into a table of counts, and store the broken lines as ``quarantine``."""
     lines = json_logs.parse_demographics_lines(read_spread(spark, data_dir, "demographics_log"))
-    records = _quarantine(lines, output_folder(spark, out_dir, "demographics_log_scan"))
+    out = output_folder(spark, out_dir, "demographics_log_scan")
+    records = _quarantine(lines, ["run_num", "boot_num", "demographics"], out)
     return json_logs.flatten_demographics(records, *LINE, "run_num", "boot_num").select(
         *LINE, "class_name", "split_name", "feature", "level", "run_num", "boot_num", "n_images"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.sources.folders import Folder
 
-MIN_TASK_BYTES = 100_000
+MIN_TASK_BYTES = 200_000
 ROW_GROUP_BYTES = 32 << 20
 
 # The fields of the two manifests, in the order of their CSV files.
@@ -55,16 +55,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """How many of the cluster's cores are worth occupying with ``n_bytes`` of Parquet."""
+    return min(max(n_bytes // MIN_TASK_BYTES, 1), spark.sparkContext.defaultParallelism)
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table whose rows are costly to work on, such as images to decode or lines to parse.
 
     A small table has too few Parquet row groups to occupy the cluster, so it is first dealt out to the cores.
     A large one is read where it lies.
     """
-    table, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    n_bytes = Folder(spark, table_path(data_dir, name)).n_bytes()
-    n_tasks = min(n_cores, n_bytes // MIN_TASK_BYTES)
-    return table.repartition(n_tasks) if n_tasks > 1 and n_bytes < n_cores * ROW_GROUP_BYTES else table
+    table, n_bytes = read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name)).n_bytes()
+    n_tasks = tasks_for(spark, n_bytes)
+    return table.repartition(n_tasks) if n_tasks > max(n_bytes // ROW_GROUP_BYTES, 1) else table
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str, needed: Iterable[str]) -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.sources.catalog import SCHEMAS, read_table, table_path
+from evenkeel.sources.catalog import SCHEMAS, read_table, table_path, tasks_for
+from evenkeel.sources.folders import Folder
 from evenkeel.sources.stored import StoredTable
 
 N_INCREMENTS = 3
@@ -28,12 +29,21 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, out: str, n_incr
     if len(files) == 1 and posixpath.basename(files[0]) == posixpath.basename(folder):
         landing = StoredTable(spark, f"{out}/landing/{name}")
         if not landing.exists():
-            landing.replace(table, maxRecordsPerFile=math.ceil(table.count() / n_increments))
+            n_files = n_increments * tasks_for(spark, Folder(spark, folder).n_bytes() // n_increments)
+            landing.replace(table, maxRecordsPerFile=math.ceil(table.count() / n_files))
         files, folder = landing.read().inputFiles(), landing.newest_folder()
-    per_increment = min(max(len(files) // n_increments, 1), MAX_FILES_PER_INCREMENT)
+    per_increment = _files_per_increment(len(files), n_increments)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_increment).parquet(folder)
 
 
+def _files_per_increment(n_files: int, n_increments: int) -> int:
+    """An even share of the files that still leaves some for the last increment."""
+    share = math.ceil(n_files / n_increments)
+    if share * (n_increments - 1) >= n_files:
+        share -= 1
+    return min(max(share, 1), MAX_FILES_PER_INCREMENT)
+
+
 def catch_up(stream: DataFrame, out: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Call ``handle`` with each new increment of ``stream`` and its number, until none is left."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")

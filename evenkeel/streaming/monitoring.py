@@ -7,7 +7,7 @@ from evenkeel.functions.metric_names import merit
 from evenkeel.functions.scores import n_images, rates, summed_counts
 from evenkeel.operators import histories, tuning_logs
 from evenkeel.operators.tuning_logs import CANDIDATE, param
-from evenkeel.session import concurrently
+from evenkeel.session import checkpoint, concurrently
 from evenkeel.sources.catalog import read_table
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.json_logs import parse_tuning_lines
@@ -104,9 +104,10 @@ def stream_tuning_scores(
     scores = StoredTable(spark, f"{out}/scores", key=CANDIDATE)
 
     def rescore(lines: DataFrame, batch_id: int) -> None:
-        scored = tuning_logs.scored_lines(lines, experiments).withColumn("increment", F.lit(batch_id).cast("bigint"))
-        columns = [*CANDIDATE, "metric", "metric_value", "line_no", tuning_logs.text_digest(), "increment"]
-        known = ledger.append(scored.select(columns), batch_id).read()
+        entries = tuning_logs.scored_lines(lines, experiments).select(
+            *CANDIDATE, "metric", "metric_value", "line_no", tuning_logs.text_digest()
+        )
+        known = ledger.append(entries.selectExpr("*", f"{batch_id}L AS increment"), batch_id).read()
         touched = known.where(f"increment = {batch_id}").select(*CANDIDATE).distinct()
         changed = tuning_logs.candidates(known.join(touched, list(CANDIDATE), "semi"))
         score = merit("mean_value").alias("score")
@@ -114,7 +115,7 @@ def stream_tuning_scores(
         scores.append(changed.select(*CANDIDATE, *results), batch_id)
 
     def update(increment: DataFrame, batch_id: int) -> None:
-        lines = parse_tuning_lines(increment)
+        lines = checkpoint(parse_tuning_lines(increment))
         invalid = lines.where("NOT is_valid").select(increment.columns)
         concurrently(spark, lambda: rescore(lines, batch_id), lambda: quarantine.append(invalid, batch_id))
 
