@@ -1,4 +1,4 @@
-"""PNG bytes to RGB pixels.
+"""PNG bytes to pixels.
 
 Spark's image source reads only files, and it applies gamma to grey images, so stored bytes are decoded here instead.
 Images with 8 bits per sample and no interlacing are supported.
@@ -17,12 +17,17 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # The colour types of the PNG standard: name and samples per pixel.
 COLOUR_TYPES = {0: ("grey", 1), 2: ("rgb", 3), 3: ("palette", 1), 4: ("grey_alpha", 2), 6: ("rgb_alpha", 4)}
 
-# Decoded images are handed on whenever this many pixels are waiting, which bounds a task's memory.
-PIXELS_AT_ONCE = 1 << 19
+# Files are decoded once this many inflated bytes are waiting, and handed on in stacks of about this many pixels.
+# Together the two bound a task's memory.
+BYTES_AT_ONCE = 16 << 20
+STACK_PIXELS = 1 << 17
 
 
 class Stack(NamedTuple):
-    """Images with the same outcome: their positions in the input and, if ``ok``, pixels by image, row, column, RGB."""
+    """Images with the same outcome, by their positions in the input.
+
+    If it is ``ok``, ``pixels`` go by image, channel, row and column. Grey has one channel, and alpha is dropped.
+    """
 
     positions: np.ndarray
     status: str
@@ -35,8 +40,8 @@ class Unreadable(Exception):
 
 
 def decode(contents: Iterable[bytes | None]) -> Iterator[Stack]:
-    """Decode files, grouped by size and colour type so that NumPy handles many small images in each step."""
-    waiting, failed, n_pixels = defaultdict(list), defaultdict(list), 0
+    """Decode files, grouped by size and colour type so that NumPy handles many images in each step."""
+    waiting, failed, n_bytes = defaultdict(list), defaultdict(list), 0
     for position, content in enumerate(contents):
         try:
             layout, scanlines, palette = _unpack(content)
@@ -44,10 +49,10 @@ def decode(contents: Iterable[bytes | None]) -> Iterator[Stack]:
             failed[error.args[0]].append(position)
             continue
         waiting[layout].append((position, scanlines, palette))
-        n_pixels += layout[0] * layout[1]
-        if n_pixels >= PIXELS_AT_ONCE:
+        n_bytes += len(scanlines)
+        if n_bytes >= BYTES_AT_ONCE:
             yield from _stacks(waiting)
-            waiting, n_pixels = defaultdict(list), 0
+            waiting, n_bytes = defaultdict(list), 0
     yield from _stacks(waiting)
     yield from (Stack(np.array(positions), status) for status, positions in failed.items())
 
@@ -97,39 +102,49 @@ def _stacks(waiting: dict) -> Iterator[Stack]:
         positions, scanlines, palettes = zip(*images)
         lines = np.frombuffer(b"".join(scanlines), np.uint8).reshape(len(images), height, -1)
         samples = _unfilter(lines[:, :, 0], lines[:, :, 1:].reshape(len(images), height, width, n_samples))
-        if colour == "palette":
-            yield from _look_up(np.array(positions), samples[..., 0], palettes)
-        else:
-            yield Stack(np.array(positions), "ok", colour, samples[..., [0, 1, 2] if n_samples > 2 else [0, 0, 0]])
+        per_stack = max(STACK_PIXELS // (height * width), 1)
+        for some in (slice(start, start + per_stack) for start in range(0, len(images), per_stack)):
+            if colour == "palette":
+                yield from _look_up(np.array(positions[some]), samples[some, 0], palettes[some])
+            else:
+                pixels = np.ascontiguousarray(samples[some, : 3 if n_samples > 2 else 1])
+                yield Stack(np.array(positions[some]), "ok", colour, pixels)
 
 
 def _look_up(positions: np.ndarray, indexes: np.ndarray, palettes: tuple[bytes, ...]) -> Iterator[Stack]:
     sizes = np.array([len(palette) for palette in palettes])
     valid = (sizes % 3 == 0) & (sizes <= 3 * 256) & (indexes.max(axis=(1, 2)) < sizes // 3)
-    pixels = [np.frombuffer(palettes[i], np.uint8).reshape(-1, 3)[indexes[i]] for i in np.flatnonzero(valid)]
+    pixels = [np.frombuffer(palettes[i], np.uint8).reshape(-1, 3).T[:, indexes[i]] for i in np.flatnonzero(valid)]
     if pixels:
-        yield Stack(positions[valid], "ok", "palette", np.stack(pixels))
+        yield Stack(positions[valid], "ok", "palette", np.array(pixels))
     if not valid.all():
         yield Stack(positions[~valid], "damaged")
 
 
 def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """Undo the row filters.
+    """Undo the row filters. Gives the samples by image, channel, row and column.
 
-    A pixel depends on its neighbours to the left and above, so each anti-diagonal is restored in one step, for all
-    images together. In a flat copy with a border of zeros, an anti-diagonal is a slice whose step is the width.
+    A pixel depends on its neighbours to the left and above, so each anti-diagonal is restored in one step from the two
+    before it, for all images together. Among the pixels in reading order, an anti-diagonal is a slice.
     """
     n_images, height, width, n_samples = residuals.shape
-    padded = np.zeros((height + 1, width + 1, n_samples, n_images), np.int16)
-    padded[1:, 1:] = residuals.transpose(1, 2, 3, 0)
-    flat, row_filters = padded.reshape(-1, n_samples, n_images), filters.T[:, None, :]
+    pixels = residuals.transpose(1, 2, 0, 3).copy().reshape(height * width, -1)
+    kinds = filters.T.repeat(n_samples, axis=1)
+    # Each of the five filters predicts so many halves of the left and of the upper pixel, and the last one Paeth's.
+    of_left, of_up, of_paeth = np.int16([[0, 2, 0, 1, 0], [0, 0, 2, 1, 0], [0, 0, 0, 0, 1]]).take(kinds, axis=1)
+    last, second_last = np.zeros((2, height + 1, pixels.shape[1]), np.int16)
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
-        start, stop = (top + 1) * width + diagonal + 2, bottom * width + diagonal + 3
-        own, left, up, corner = (flat[start - back : stop - back : width] for back in (0, 1, width + 1, width + 2))
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        paeth = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
-        kind = row_filters[top:bottom]
-        own += (kind == 1) * left + (kind == 2) * up + (kind == 3) * ((left + up) >> 1) + (kind == 4) * paeth
-        own &= 0xFF
-    return padded[1:, 1:].transpose(3, 0, 1, 2).astype(np.uint8, order="C")
+        rows, own = slice(top, bottom), pixels[diagonal + top * (width - 1) :: max(width - 1, 1)][: bottom - top]
+        left, up, corner = last[1:][rows], last[rows], second_last[rows]
+        predicted = ((of_left[rows] * left + of_up[rows] * up) >> 1) + of_paeth[rows] * _paeth(left, up, corner)
+        own[:] = second_last[1:][rows] = (own + predicted) & 0xFF
+        last, second_last = second_last, last
+    return pixels.reshape(height, width, n_images, n_samples).transpose(2, 3, 0, 1)
+
+
+def _paeth(left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    """Whichever neighbour is nearest to ``left + up - corner``, the first on ties."""
+    to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+    up_or_corner = corner + (to_up <= to_corner) * (up - corner)
+    return up_or_corner + (to_left <= np.minimum(to_up, to_corner)) * (left - up_or_corner)

@@ -1,4 +1,8 @@
-"""Transforms of image stacks: float arrays from 0 to 1, by image, row, column and RGB, with parameters per image."""
+"""Transforms of image stacks, with parameters per image.
+
+A stack is a float array from 0 to 1, by image, channel, row and column. It has three channels, or one if it is grey;
+``normalise`` turns that into three.
+"""
 
 import numpy as np
 
@@ -9,34 +13,42 @@ CHANNEL_STDS = (0.229, 0.224, 0.225)
 LUMA_WEIGHTS = (0.299, 0.587, 0.114)
 
 
+def _per_image(values: np.ndarray) -> np.ndarray:
+    return np.asarray(values, np.float32)[:, None, None, None]
+
+
+def _per_channel(values: tuple[float, float, float], images: np.ndarray) -> np.ndarray:
+    return np.array(values, images.dtype)[:, None, None]
+
+
 def scaled(pixels: np.ndarray) -> np.ndarray:
     return pixels / np.float32(255)
 
 
 def normalise(images: np.ndarray) -> np.ndarray:
-    return (images - np.array(CHANNEL_MEANS, images.dtype)) / np.array(CHANNEL_STDS, images.dtype)
-
-
-def _per_image(values: np.ndarray) -> np.ndarray:
-    return np.asarray(values, np.float32)[:, None, None, None]
+    return (images - _per_channel(CHANNEL_MEANS, images)) / _per_channel(CHANNEL_STDS, images)
 
 
 def _resample_rows(images: np.ndarray, start: np.ndarray, share: np.ndarray, n_rows: int) -> np.ndarray:
-    """Stretch each image's rows from ``start`` to ``start + share`` of its height to ``n_rows``, and swap the axes.
+    """Stretch each image's rows from ``start`` to ``start + share`` of its height to ``n_rows``, and transpose it.
 
     The filter is bilinear, widened when shrinking so that no source row is skipped.
     """
-    n_images, height, width, n_channels = images.shape
-    step = (share * height / n_rows)[:, None, None]
-    centres = (start * height)[:, None, None] + (np.arange(n_rows)[:, None] + 0.5) * step
-    weights = np.maximum(1 - abs(np.arange(height) + 0.5 - centres) / np.maximum(step, 1), 0).astype(np.float32)
-    rows = (weights / weights.sum(axis=2, keepdims=True)) @ images.reshape(n_images, height, -1)
-    return rows.reshape(n_images, n_rows, width, n_channels).swapaxes(1, 2)
+    height = images.shape[2]
+    step = (share * height / n_rows)[:, None]
+    centres, reach = (start * height)[:, None] + (np.arange(n_rows) + 0.5) * step - 0.5, np.maximum(step, 1)
+    sources = np.floor(centres - reach).astype(int) + np.arange(1, 2 * reach.max() + 1, dtype=int)[:, None, None]
+    weights = np.maximum(1 - abs(sources - centres) / reach, 0) * (sources >= 0) * (sources < height)
+    weights = (weights / weights.sum(axis=0)).astype(np.float32)
+
+    by_row, each_image = np.ascontiguousarray(images.swapaxes(1, 2)), np.arange(len(images))[:, None]
+    taps = zip(weights[..., None, None], sources.clip(0, height - 1))
+    return sum(weight * by_row[each_image, source] for weight, source in taps).transpose(0, 2, 3, 1)
 
 
 def resize(images: np.ndarray, size: tuple[int, int]) -> np.ndarray:
     """Resize to ``size``, which is height and width."""
-    if images.shape[1:3] == tuple(size):
+    if images.shape[2:] == tuple(size):
         return images
     whole = np.zeros(1), np.ones(1)
     return _resample_rows(_resample_rows(images, *whole, size[0]), *whole, size[1])
@@ -46,37 +58,49 @@ def crop(images: np.ndarray, crop_scale, crop_log_aspect, crop_top, crop_left) -
     """Cut out ``crop_scale`` of the area, as far from the image's own shape as fits, and resize it to the full size."""
     height_share = np.clip(np.sqrt(crop_scale / np.exp(crop_log_aspect)), crop_scale, 1)
     width_share = crop_scale / height_share
-    rows = _resample_rows(images, crop_top * (1 - height_share), height_share, images.shape[1])
-    return _resample_rows(rows, crop_left * (1 - width_share), width_share, images.shape[2])
+    transposed = _resample_rows(images, crop_top * (1 - height_share), height_share, images.shape[2])
+    return _resample_rows(transposed, crop_left * (1 - width_share), width_share, images.shape[3])
 
 
 def rotate(images: np.ndarray, rotation_degrees) -> np.ndarray:
     """Turn anticlockwise about the centre, taking the nearest pixel; uncovered corners are black."""
-    n_images, height, width, _ = images.shape
-    angle = np.radians(rotation_degrees)[:, None, None]
-    y, x = np.arange(height)[:, None] - (height - 1) / 2, np.arange(width) - (width - 1) / 2
-    rows = np.rint(y * np.cos(angle) + x * np.sin(angle) + (height - 1) / 2).astype(int)
-    columns = np.rint(x * np.cos(angle) - y * np.sin(angle) + (width - 1) / 2).astype(int)
-    inside = (rows >= 0) & (rows < height) & (columns >= 0) & (columns < width)
-    return images[np.arange(n_images)[:, None, None], rows * inside, columns * inside] * inside[..., None]
+    n_images, _, height, width = images.shape
+    angle = _per_image(np.radians(rotation_degrees))[:, 0]
+    y, x = (np.arange(length, dtype=np.float32) - (length - 1) / 2 for length in (height, width))
+    rows = np.rint(y[:, None] * np.cos(angle) + (x * np.sin(angle) + (height - 1) / 2))
+    columns = np.rint((x * np.cos(angle) + (width - 1) / 2) - y[:, None] * np.sin(angle))
+
+    # Whatever lies outside the image is looked up in one extra row and column of black, at index -1 or beyond the end.
+    framed = np.pad(images.transpose(0, 2, 3, 1), ((0, 0), (0, 1), (0, 1), (0, 0)))
+    rows, columns = rows.clip(-1, height).astype(np.intp), columns.clip(-1, width).astype(np.intp)
+    return framed[np.arange(n_images)[:, None, None], rows, columns].transpose(0, 3, 1, 2)
 
 
 def jitter(images: np.ndarray, brightness, contrast, saturation, hue) -> np.ndarray:
     """Scale brightness, contrast and saturation in that order, then turn the hue by a share of the colour circle."""
+    images = _blend(images, 0.0, brightness)
+    images = _blend(images, _luma(images).mean(axis=(2, 3), keepdims=True), contrast)
+    if images.shape[1] == 1:
+        return images
+    return _turn_hue(_blend(images, _luma(images), saturation), hue)
+
+
+def _blend(images: np.ndarray, base: np.ndarray | float, factor: np.ndarray) -> np.ndarray:
+    return np.clip(base + _per_image(factor) * (images - base), 0, 1)
+
 
-    def blend(factor: np.ndarray, towards: np.ndarray | float) -> np.ndarray:
-        return np.clip(towards + _per_image(factor) * (images - towards), 0, 1)
+def _luma(images: np.ndarray) -> np.ndarray:
+    return images if images.shape[1] == 1 else (images * _per_channel(LUMA_WEIGHTS, images)).sum(axis=1, keepdims=True)
 
-    luma = np.array(LUMA_WEIGHTS, np.float32)[:, None]
-    images = blend(brightness, 0.0)
-    images = blend(contrast, (images @ luma).mean(axis=(1, 2), keepdims=True))
-    images = blend(saturation, images @ luma)
 
-    value = images.max(axis=3, keepdims=True)
-    chroma = value - images.min(axis=3, keepdims=True)
-    red, green, blue = np.split(images / np.maximum(chroma, 1e-6), 3, axis=3)
-    sector = np.choose(images.argmax(axis=3, keepdims=True), [green - blue, blue - red + 2, red - green + 4])
-    phase = (sector + 6 * _per_image(hue) + np.array([5, 3, 1], np.float32)) % 6
+def _turn_hue(images: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    value = images.max(axis=1, keepdims=True)
+    chroma = value - images.min(axis=1, keepdims=True)
+    red, green, blue = np.split(images, 3, axis=1)
+    by_peak = [green - blue, blue - red + 2 * chroma]
+    sector = np.select([red == value, green == value], by_peak, red - green + 4 * chroma) / np.maximum(chroma, 1e-6)
+    phase = sector + 6 * _per_image(turn) + _per_channel((5, 3, 1), images)
+    phase -= 6 * np.floor(phase / 6)
     return value - chroma * np.clip(np.minimum(phase, 4 - phase), 0, 1)
 
 
@@ -85,9 +109,8 @@ def blur(images: np.ndarray, blur_kernel, blur_sigma) -> np.ndarray:
     reach = int(blur_kernel.max()) // 2
     offsets = np.arange(-reach, reach + 1)[:, None]
     taps = np.exp(-0.5 * (offsets / blur_sigma) ** 2) * (abs(offsets) <= blur_kernel // 2)
-    taps /= taps.sum(axis=0)
-    for length in images.shape[1:3]:
-        padded = np.pad(images, ((0, 0), (reach, reach), (0, 0), (0, 0)), "reflect")
-        images = sum(_per_image(tap) * padded[:, shift : shift + length] for shift, tap in enumerate(taps))
-        images = images.swapaxes(1, 2)
-    return images
+    taps = [_per_image(tap) for tap in taps / taps.sum(axis=0)]
+    height, width = images.shape[2:]
+    padded = np.pad(images, ((0, 0), (0, 0), (reach, reach), (reach, reach)), "reflect")
+    down = sum(tap * padded[:, :, shift : shift + height] for shift, tap in enumerate(taps))
+    return sum(tap * down[..., shift : shift + width] for shift, tap in enumerate(taps))

@@ -27,7 +27,7 @@ def layers(weights: np.ndarray) -> list[np.ndarray]:
 
 
 def chunks(images: np.ndarray) -> list[np.ndarray]:
-    n_images = max(CHUNK_PIXELS // images[0, ..., 0].size, 1)
+    n_images = max(CHUNK_PIXELS // images[0, 0].size, 1)
     return np.split(images, range(n_images, len(images), n_images))
 
 
@@ -42,7 +42,7 @@ def _patches(maps: np.ndarray) -> np.ndarray:
 
 def convolve(images: np.ndarray, kernels: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The patches that enter each layer, and the images followed by each layer's output."""
-    patches, maps = [], [images.transpose(3, 1, 2, 0)]
+    patches, maps = [], [images.transpose(1, 2, 3, 0)]
     for kernel in kernels:
         patches.append(_patches(maps[-1]))
         maps.append(np.maximum(kernel.T @ patches[-1], 0).reshape(-1, *maps[0].shape[1:]))
@@ -71,7 +71,7 @@ def gradient(weights: np.ndarray, images: np.ndarray, labels: np.ndarray, shares
 
     of_mean, of_peak = np.split((head[:-1] * errors)[:, None, None], 2)
     peaks = (maps[-1] == pooled[WIDTHS[-1] : -1, None, None]).astype(weights.dtype)
-    flow = of_mean / images[0, ..., 0].size + peaks * (of_peak / peaks.sum(axis=(1, 2), keepdims=True))
+    flow = of_mean / images[0, 0].size + peaks * (of_peak / peaks.sum(axis=(1, 2), keepdims=True))
     for index in reversed(range(len(kernels))):
         flow = flow * (maps[index + 1] > 0)
         gradients.append(patches[index] @ flow.reshape(len(flow), -1).T)

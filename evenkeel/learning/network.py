@@ -41,7 +41,7 @@ class ConvNet:
         return _fit_heads(self, sets, set_ids)
 
     def inputs(self, features: np.ndarray, random: np.random.Generator | None = None) -> np.ndarray:
-        images = warps.scaled(features.reshape(-1, *self.size, 3))
+        images = warps.scaled(features.reshape(-1, len(warps.CHANNELS), *self.size))
         if random is not None:
             images = apply_plan(images, self.steps, draw_plan(self.steps, len(images), random))
         return warps.normalise(images)

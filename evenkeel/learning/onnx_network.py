@@ -28,6 +28,6 @@ class OnnxNetwork:
         return onnxruntime.InferenceSession(SparkFiles.get(self.file_name), options)
 
     def __call__(self, images: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        tensors = np.ascontiguousarray(images.transpose(0, 3, 1, 2), np.float32)
+        tensors = np.ascontiguousarray(images, np.float32)
         features, logits = self._session.run(None, {self._session.get_inputs()[0].name: tensors})[:2]
         return features.reshape(len(images), -1), logits.reshape(len(images))

@@ -33,8 +33,8 @@ def to_arrow(values: np.ndarray, kind: pa.DataType) -> pa.Array:
 def map_images(files: DataFrame, compute: Compute, columns: str) -> DataFrame:
     """Replace ``content`` by ``status``, ``height``, ``width``, ``colour`` and the ``columns`` that ``compute`` gives.
 
-    ``compute`` gets the RGB bytes of equally sized images, by image, row, column and channel, together with the other
-    columns of their rows. A file that cannot be decoded keeps its row, with nulls and a status other than ``ok``.
+    ``compute`` gets the pixels of equally sized images, as in a ``png.Stack``, together with the other columns of their
+    rows. A file that cannot be decoded keeps its row, with nulls and a status other than ``ok``.
     """
     kept = files.drop("content").schema
     added = StructType.fromDDL(f"status string, height int, width int, colour string, {columns}")
@@ -46,7 +46,7 @@ def map_images(files: DataFrame, compute: Compute, columns: str) -> DataFrame:
                 rows = batch.select(kept.names).take(stack.positions)
                 shared, own = {"status": stack.status, "colour": stack.colour}, {}
                 if stack.pixels is not None:
-                    shared["height"], shared["width"] = stack.pixels.shape[1:3]
+                    shared["height"], shared["width"] = stack.pixels.shape[2:]
                     own = compute(stack.pixels, rows)
                 arrays = [
                     to_arrow(own[field.name], field.type)
@@ -74,9 +74,14 @@ def pixel_summaries(files: DataFrame) -> DataFrame:
     """Each file's ``min_value`` and ``max_value``, and per channel the ``sums`` and ``squares`` of its values."""
 
     def summarise(pixels: np.ndarray, _rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        values = pixels.reshape(len(pixels), -1, 3).swapaxes(1, 2).astype(np.int64, order="C")
-        extremes = {"min_value": values.min(axis=(1, 2)), "max_value": values.max(axis=(1, 2))}
-        return extremes | {"sums": values.sum(axis=2), "squares": (values * values).sum(axis=2)}
+        values = pixels.reshape(*pixels.shape[:2], -1)
+        per_channel = (len(values), len(warps.CHANNELS))
+        return {
+            "min_value": values.min(axis=(1, 2)),
+            "max_value": values.max(axis=(1, 2)),
+            "sums": np.broadcast_to(values.sum(axis=2, dtype=np.int64), per_channel),
+            "squares": np.broadcast_to(np.square(values, dtype=np.uint16).sum(axis=2, dtype=np.int64), per_channel),
+        }
 
     return map_images(files, summarise, "min_value int, max_value int, sums array<bigint>, squares array<bigint>")
 
@@ -85,10 +90,14 @@ def normalised_tensors(files: DataFrame) -> DataFrame:
     """Each image as a normalised ``tensor`` by channel, row and column, with its channel means and its centre value."""
 
     def load(pixels: np.ndarray, _rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        tensors = np.ascontiguousarray(warps.normalise(pixels / 255).transpose(0, 3, 1, 2))
-        means = {f"mean_{channel}": mean for channel, mean in zip(warps.CHANNELS, tensors.mean(axis=(2, 3)).T)}
-        centre = tensors[:, 0, pixels.shape[1] // 2, pixels.shape[2] // 2]
-        return means | {"centre_red": centre, "tensor": tensors.astype(TENSOR_TYPE)}
+        height, width = pixels.shape[2:]
+        means = warps.normalise(pixels.mean(axis=(2, 3), keepdims=True) / 255)
+        centres = warps.normalise(pixels[:, :, height // 2, width // 2, None, None] / 255)
+        return {
+            **{f"mean_{channel}": means[:, index, 0, 0] for index, channel in enumerate(warps.CHANNELS)},
+            "centre_red": centres[:, 0, 0, 0],
+            "tensor": warps.normalise(warps.scaled(pixels)).astype(TENSOR_TYPE, copy=False),
+        }
 
     columns = "mean_red double, mean_green double, mean_blue double, centre_red double, tensor binary"
     return map_images(files, load, columns)
@@ -98,7 +107,8 @@ def resized_pixels(files: DataFrame, size: tuple[int, int]) -> DataFrame:
     """The readable ones among ``files``, resized to ``size``, with their RGB bytes as ``features``."""
 
     def resize(pixels: np.ndarray, _rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        return {"features": np.rint(warps.resize(pixels.astype(np.float32), size)).astype(np.uint8)}
+        resized = np.rint(warps.resize(pixels.astype(np.float32), size)).astype(np.uint8)
+        return {"features": np.broadcast_to(resized, (len(pixels), len(warps.CHANNELS), *size))}
 
     readable = map_images(files, resize, "features binary").where("status = 'ok'")
     return readable.drop("status", "height", "width", "colour")
@@ -121,14 +131,14 @@ def augmented_tensors(planned_files: DataFrame, steps: Sequence[Step], size: tup
 
     def augment(pixels: np.ndarray, rows: pa.RecordBatch) -> dict[str, np.ndarray]:
         plan = {name: rows[name].cast(pa.float64()).to_numpy(zero_copy_only=False) for name in names}
-        images = warps.resize(apply_plan(warps.scaled(pixels), steps, plan), size or pixels.shape[1:3])
-        tensors = warps.normalise(images).transpose(0, 3, 1, 2).reshape(len(images), -1)
+        images = warps.resize(apply_plan(warps.scaled(pixels), steps, plan), size or pixels.shape[2:])
+        tensors = warps.normalise(images).reshape(len(images), -1)
         return {
-            "tensor_height": np.full(len(images), images.shape[1]),
-            "tensor_width": np.full(len(images), images.shape[2]),
+            "tensor_height": np.full(len(images), images.shape[2]),
+            "tensor_width": np.full(len(images), images.shape[3]),
             "mean_value": tensors.mean(axis=1, dtype=np.float64),
             "std_value": tensors.std(axis=1, dtype=np.float64),
-            "tensor": tensors.astype(TENSOR_TYPE),
+            "tensor": tensors.astype(TENSOR_TYPE, copy=False),
         }
 
     columns = "tensor_height int, tensor_width int, mean_value double, std_value double, tensor binary"

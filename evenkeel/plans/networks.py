@@ -1,5 +1,6 @@
 """Jobs that run, fine-tune and tune convolutional networks on the stored images."""
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -29,13 +30,15 @@ from evenkeel.study import LISTING, MATCHING_FEATURES, SPLIT
 
 __all__ = ["extract_backbone_features", "finetune_image_classifier", "image_sweep", "image_sweep_trial"]
 
+log = logging.getLogger(__name__)
+
 # The height and width that images are brought to before they enter a network.
 INPUT_SIZE = (12, 8)
 
 # A sweep just long enough to try every step on the real images.
 TRIAL_SETTINGS = {"n_random": 2, "n_guided": 1, "n_bootstraps": 2, "n_epochs": 2}
 
-# Maps normalised images, by image, row, column and channel, to their feature vectors and logits.
+# Maps normalised images, by image, channel, row and column, to their feature vectors and logits.
 Network = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -74,10 +77,14 @@ def extract_backbone_features(
 
 def _pretrained_on_folders(files: DataFrame, folder: str, size: tuple[int, int]) -> Network:
     samples = class_folder_samples(files, folder, {"train": "train"}).where("class_name IN ('pos', 'neg')")
-    listed = samples.selectExpr(
-        "int(class_name = 'pos') AS label", "xxhash64(file_path) AS row_id", f"split_name AS {SPLIT}", "content"
-    )
-    pool = pool_shards(resized_pixels(listed, size), pool_counts(listed), ["train"], image_layout(size))
+    as_pool_row = ["xxhash64(file_path) AS row_id", f"'train' AS {SPLIT}", "content"]
+    listed = samples.selectExpr("int(class_name = 'pos') AS label", *as_pool_row)
+    counts = pool_counts(listed)
+    if not any(counts.values()):
+        log.warning("%s has no train classes: pretraining on all images, with a head that gives logit 0.", folder)
+        listed = files.selectExpr("0 AS label", *as_pool_row)
+        counts = pool_counts(listed)
+    pool = pool_shards(resized_pixels(listed, size), counts, ["train"], image_layout(size))
     return partial(convnet.forward, pretrain(pool, size).initial_weights(pool, [WHOLE_POOL])[WHOLE_POOL])
 
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from evenkeel.imaging import png, warps
-from evenkeel.imaging.augmentation import AUGMENTATION
+from evenkeel.imaging.augmentation import AUGMENTATION, apply_plan, draw_plan, enabled_steps
 from evenkeel.plans import images
 from evenkeel.plans.shared_sql import POOL_TARGETS
 from tests.odd_study import START
@@ -67,12 +67,13 @@ def test_every_size_colour_type_and_filter_decodes_to_what_was_encoded(height, w
     random, depth = np.random.default_rng(seed), png.COLOUR_TYPES[colour_type][1]
     samples = random.integers(0, 256, (3, height, width, depth))
     (stack,) = png.decode(encode_png(image, colour_type, random.integers(0, 5, height)) for image in samples)
-    assert (stack.pixels == (samples[..., :3] if depth > 2 else samples[..., :1])).all()
+    assert (stack.pixels.transpose(0, 2, 3, 1) == (samples[..., :3] if depth > 2 else samples[..., :1])).all()
 
 
 def test_broken_files_get_a_status_and_spare_their_neighbours(monkeypatch):
     # Made-up files, corrupted on purpose.
-    monkeypatch.setattr(png, "PIXELS_AT_ONCE", 7)
+    monkeypatch.setattr(png, "BYTES_AT_ONCE", 17)
+    monkeypatch.setattr(png, "STACK_PIXELS", 1)
     samples = np.arange(6).reshape(2, 3, 1)
     good = encode_png(samples, 0)
 
@@ -197,7 +198,7 @@ def test_a_half_turn_reverses_exactly_the_chosen_images(spark, odd_dir, tmp_path
 
 @pytest.fixture
 def picture() -> np.ndarray:
-    return np.random.default_rng(0).random((1, 6, 6, 3), np.float32)
+    return np.random.default_rng(0).random((1, 3, 6, 6), np.float32)
 
 
 def each(*values: float) -> list[np.ndarray]:
@@ -206,26 +207,26 @@ def each(*values: float) -> list[np.ndarray]:
 
 def test_cropping_zooms_in_on_the_chosen_corner(picture):
     np.testing.assert_allclose(warps.crop(picture, *each(1, 0.2, 0.3, 0.9)), picture, atol=1e-6)
-    ramp = np.add.outer(10 * np.arange(8), np.arange(8)).astype(np.float32)[None, ..., None]
-    zoomed = warps.crop(ramp, *each(0.25, 0, 1, 0))[0, 1:-1, 1:-1, 0]
+    ramp = np.add.outer(10 * np.arange(8), np.arange(8)).astype(np.float32)[None, None]
+    zoomed = warps.crop(ramp, *each(0.25, 0, 1, 0))[0, 0, 1:-1, 1:-1]
     centres = np.arange(1, 7) / 2 - 0.25
     np.testing.assert_allclose(zoomed, np.add.outer(10 * (4 + centres), centres), atol=1e-4)
 
 
 def test_shrinking_averages_instead_of_skipping_pixels():
-    stripes = np.tile(np.float32([1, 0, 0, 0]), (1, 40, 10))[..., None]
-    assert warps.resize(stripes, (5, 5))[0, :, 1:-1] == pytest.approx(0.25)
+    stripes = np.tile(np.float32([1, 0, 0, 0]), (2, 1, 40, 10))
+    assert warps.resize(stripes, (7, 5))[..., 1:-1] == pytest.approx(np.full((2, 1, 7, 3), 0.25))
 
 
 def test_rotation_is_anticlockwise_with_black_corners(picture):
-    np.testing.assert_array_equal(warps.rotate(picture, *each(90))[0], np.rot90(picture[0]))
-    assert not warps.rotate(picture, *each(45))[0, 0, 0].any()
+    np.testing.assert_array_equal(warps.rotate(picture, *each(90)), np.rot90(picture, axes=(2, 3)))
+    assert not warps.rotate(picture, *each(45))[..., ::5, ::5].any()
 
 
 def test_colour_jitter_changes_one_property_at_a_time(picture):
-    grey = picture @ np.array([[0.299], [0.587], [0.114]])
-    hsv = (colorsys.rgb_to_hsv(*pixel) for pixel in picture.reshape(-1, 3))
-    turned = np.reshape([colorsys.hsv_to_rgb((h - 0.15) % 1, s, v) for h, s, v in hsv], picture.shape)
+    grey = 0.299 * picture[:, 0] + 0.587 * picture[:, 1] + 0.114 * picture[:, 2]
+    hsv = (colorsys.rgb_to_hsv(*pixel) for pixel in picture.reshape(3, -1).T)
+    turned = np.transpose([colorsys.hsv_to_rgb((h - 0.15) % 1, s, v) for h, s, v in hsv]).reshape(picture.shape)
     outcomes = {
         (2, 1, 1, 0): np.minimum(2 * picture, 1),
         (1, 0, 1, 0): grey.mean(),
@@ -237,7 +238,14 @@ def test_colour_jitter_changes_one_property_at_a_time(picture):
 
 
 def test_blur_spreads_a_point_as_a_gaussian():
-    point = np.zeros((1, 5, 7, 3), np.float32)
-    point[0, 2, 3] = 1
+    point = np.zeros((1, 3, 5, 7), np.float32)
+    point[..., 2, 3] = 1
     taps = np.exp([-0.5, 0, -0.5]) / np.exp([-0.5, 0, -0.5]).sum()
-    np.testing.assert_allclose(warps.blur(point, *each(3, 1))[0, 1:4, 2:5, 0], np.outer(taps, taps), atol=1e-6)
+    np.testing.assert_allclose(warps.blur(point, *each(3, 1))[0, 0, 1:4, 2:5], np.outer(taps, taps), atol=1e-6)
+
+
+def test_one_grey_channel_is_augmented_like_three_equal_ones():
+    random, steps = np.random.default_rng(0), enabled_steps(AUGMENTATION)
+    grey, plan = random.random((200, 1, 12, 8), np.float32), draw_plan(steps, 200, random)
+    as_grey, as_rgb = (warps.normalise(apply_plan(stack, steps, plan)) for stack in (grey, grey.repeat(3, axis=1)))
+    np.testing.assert_allclose(as_grey, as_rgb, atol=1e-5)

@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, encode_png, pairwise_auroc, rows_of,
 
 def test_the_networks_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
-    weights, inputs = random.normal(0, 0.3, convnet.N_WEIGHTS), random.normal(size=(4, 5, 4, 3))
+    weights, inputs = random.normal(0, 0.3, convnet.N_WEIGHTS), random.normal(size=(4, 3, 5, 4))
     labels, shares = np.array([1.0, 0.0, 1.0, 0.0]), np.array([1 / 3, 1 / 3, 1 / 3, 0])
 
     def loss(shift: np.ndarray) -> float:
@@ -31,6 +31,13 @@ def test_extracted_logits_separate_the_classes_of_held_out_images(spark, study_d
     assert pairwise_auroc([row["logit"] for row in held_out], ["/pos/" in row["file_path"] for row in held_out]) > 0.8
 
 
+def test_a_store_without_class_folders_still_gets_features(spark, odd_dir):
+    extracted = networks.extract_backbone_features(spark, odd_dir, class_folders="/nowhere")
+    readable = extracted.where("status = 'ok'").collect()
+    assert {row.logit for row in readable} == {0}
+    assert len({tuple(row.features) for row in readable}) > len(readable) / 2
+
+
 def test_fine_tuning_learns_and_keeps_each_bootstraps_best_epoch(spark, study_dir, tmp_path):
     results = rows_of(networks.finetune_image_classifier(spark, study_dir, out_dir=str(tmp_path)))
     checkpoints = {row["boot_num"]: row for row in stored_rows(spark, tmp_path / "checkpoints")}
