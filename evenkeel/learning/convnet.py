@@ -17,7 +17,7 @@ SHAPES = [*((9 * narrow + 1, wide) for narrow, wide in pairwise(WIDTHS)), (N_FEA
 LAYER_ENDS = list(accumulate(rows * columns for rows, columns in SHAPES))
 N_WEIGHTS = LAYER_ENDS[-1]
 
-# Outside training, images go through the layers in chunks of about this many pixels, which fit the CPU's cache.
+# Images go through the layers in chunks of about this many pixels, or one by one, which bounds the memory needed.
 CHUNK_PIXELS = 1 << 12
 
 
@@ -26,9 +26,9 @@ def layers(weights: np.ndarray) -> list[np.ndarray]:
     return [part.reshape(shape) for part, shape in zip(np.split(weights, LAYER_ENDS), SHAPES)]
 
 
-def chunks(images: np.ndarray) -> list[np.ndarray]:
+def chunks(images: np.ndarray) -> list[slice]:
     n_images = max(CHUNK_PIXELS // images[0, 0].size, 1)
-    return np.split(images, range(n_images, len(images), n_images))
+    return [slice(start, start + n_images) for start in range(0, len(images), n_images)]
 
 
 def _patches(maps: np.ndarray) -> np.ndarray:
@@ -57,12 +57,16 @@ def _pool(maps: np.ndarray) -> np.ndarray:
 def forward(weights: np.ndarray, images: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The feature vectors and logits of normalised images."""
     *kernels, head = layers(weights)
-    pooled = np.hstack([_pool(convolve(chunk, kernels)[1][-1]) for chunk in chunks(images)])
+    pooled = np.hstack([_pool(convolve(images[chunk], kernels)[1][-1]) for chunk in chunks(images)])
     return pooled[:-1].T, head[:, 0] @ pooled
 
 
 def gradient(weights: np.ndarray, images: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The gradient of the images' cross-entropies, weighted by ``shares``, by backpropagation."""
+    """The gradient of the images' cross-entropies, weighted by ``shares``."""
+    return sum(_backpropagate(weights, images[chunk], labels[chunk], shares[chunk]) for chunk in chunks(images))
+
+
+def _backpropagate(weights: np.ndarray, images: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
     *kernels, head = layers(weights)
     patches, maps = convolve(images, kernels)
     pooled = _pool(maps[-1])

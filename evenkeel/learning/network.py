@@ -76,9 +76,9 @@ def _patch_statistics(pool: Shards, network: ConvNet, layer: int) -> tuple[np.nd
     """Mean and covariance of the patches that reach a layer."""
 
     def moments(shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
-        kernels = convnet.layers(network.weights)[: layer + 1]
-        for images in convnet.chunks(network.inputs(shard.features)):
-            patches = convnet.convolve(images, kernels)[0][-1]
+        kernels, images = convnet.layers(network.weights)[: layer + 1], network.inputs(shard.features)
+        for chunk in convnet.chunks(images):
+            patches = convnet.convolve(images[chunk], kernels)[0][-1]
             yield WHOLE_POOL, patches @ patches.T
 
     return _centred(pool.sum_by_set(["train"], [WHOLE_POOL], moments)[WHOLE_POOL])

@@ -47,12 +47,13 @@ def evaluate_phases(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     """
     predictions = read_table(spark, data_dir, "predictions")
     sizes = [*PHASE, "n_images", "n_batches"]
-    named = phases.per_phase(predictions).select(*sizes, phase_metric_map(METRICS).alias("metrics"))
     out = output_folder(spark, out_dir, "evaluate_phases")
-    stored, _ = concurrently(
+    stored, quarantine = StoredTable(spark, f"{out}/phase_metrics"), StoredTable(spark, f"{out}/quarantine")
+    named = phase_metric_map(METRICS).alias("metrics")
+    concurrently(
         spark,
-        lambda: StoredTable(spark, f"{out}/phase_metrics").replace(named),
-        lambda: StoredTable(spark, f"{out}/quarantine").replace(broken_outputs(predictions)),
+        lambda: stored.replace(phases.per_phase(predictions).select(*sizes, named)),
+        lambda: quarantine.replace(broken_outputs(predictions)),
     )
     metrics = (required_metric("metrics", F.expr(f"concat(phase, '_{name}')")).alias(name) for name in METRICS)
     return stored.read().select(*sizes, *metrics)

@@ -19,8 +19,13 @@ MAX_LIVE_PARTS = 64
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that watches its buffer from the first row on, since a single row may hold a whole image."""
-    return rows.write.option("parquet.page.size.row.check.min", 1)
+    """A writer that suits binary columns, where a single value may be a whole image."""
+    options = {}
+    for name in (name for name, kind in rows.dtypes if kind == "binary"):
+        options["parquet.page.size.row.check.min"] = 1
+        options[f"parquet.enable.dictionary#{name}"] = False
+        options[f"parquet.column.statistics.enabled#{name}"] = False
+    return rows.write.options(**options)
 
 
 class StoredTable:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.scores import confusion_counts, cross_entropy, is_finite
+from evenkeel.operators.joins import Lookup
 from evenkeel.operators.predictions import ITEM_BIT, fold_outputs, unfold_outputs
-from evenkeel.session import checkpoint_with_totals
 from evenkeel.sources.stored import StoredTable
 from evenkeel.study import BATCH
 
@@ -23,31 +23,38 @@ CLUSTERED = ("hour_num", "model_name", "run_num")
 
 
 def record(ledger: StoredTable, increment: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
-    """Add the outputs that are new to the ``ledger``, and return all entries of each ``key`` that may have gained any.
-
-    ``is_new`` marks the entries that this increment added.
-    """
-    usable = increment.where(is_finite("logit")).selectExpr("*", "floor(unix_seconds(logged_at) / 3600) AS hour_num")
-    bounds = {f"{end}_{name}": F.expr(f"{end}({name})") for name in CLUSTERED for end in ("min", "max")}
-    cells, spans = checkpoint_with_totals(fold_outputs(usable, ["logit"], ["hour_num"]), **bounds)
-
-    def entries_near(columns: Sequence[str]) -> DataFrame:
-        entries = ledger.read()
-        for name in (name for name in CLUSTERED if name in columns):
-            entries = entries.where(F.col(name).between(spans[f"min_{name}"], spans[f"max_{name}"]))
-        return entries
-
-    cells = cells.selectExpr("*", "first_item DIV 64 AS item_word")
-    if ledger.exists():
-        counted = entries_near(ENTRY).groupBy(ENTRY).agg(F.bit_or("item_bits").alias("counted"))
-        cells = cells.join(counted, ENTRY, "left")
-    else:
-        cells = cells.selectExpr("*", "0L AS counted")
-    added = (
+    """Add the outputs that are new to the ``ledger``, and return all entries of each ``key`` in the increment."""
+    outputs = increment.where(is_finite("logit")).selectExpr("*", "floor(unix_seconds(logged_at) / 3600) AS hour_num")
+    cells = fold_outputs(outputs, ["logit"], ["hour_num"]).selectExpr("*", "first_item DIV 64 AS item_word")
+    if not ledger.exists():
+        return ledger.append(_uncounted(cells.withColumn("counted", F.lit(0))), batch_id).read()
+
+    touched = _keys_with_spans(outputs, key)
+    counted = _entries_of(ledger, touched, CLUSTERED).groupBy(ENTRY).agg(F.bit_or("item_bits").alias("counted"))
+    ledger.append(_uncounted(cells.join(counted, ENTRY, "left")), batch_id)
+    return _entries_of(ledger, touched, [name for name in CLUSTERED if name in key])
+
+
+def _uncounted(cells: DataFrame) -> DataFrame:
+    """Entries for those outputs in ``cells`` that their mask ``counted`` lacks."""
+    return (
         unfold_outputs(cells, ["logit"], ["item_word", "hour_num", "counted"])
         .where(f"coalesce(counted, 0) & {ITEM_BIT} = 0")
         .groupBy(ENTRY)
         .agg(F.expr(f"bit_or({ITEM_BIT}) AS item_bits"), F.sum(cross_entropy()).alias("loss_sum"), *confusion_counts())
     )
-    ledger.append(added.selectExpr("*", f"{batch_id}L AS increment"), batch_id)
-    return entries_near(key).selectExpr("*", f"increment = {batch_id} AS is_new")
+
+
+def _keys_with_spans(outputs: DataFrame, key: Sequence[str]) -> Lookup:
+    """The keys of ``outputs``. Its totals are the least and greatest value of each ``CLUSTERED`` column."""
+    ends = [(end, name) for name in CLUSTERED for end in ("min", "max")]
+    keys = outputs.groupBy(*key).agg(*(F.expr(f"{end}({name}) AS {end}_{name}") for end, name in ends))
+    return Lookup(keys, key, **{f"{end}_{name}": F.expr(f"{end}({end}_{name})") for end, name in ends})
+
+
+def _entries_of(ledger: StoredTable, keys: Lookup, spanned: Sequence[str]) -> DataFrame:
+    """The entries of ``keys`` that lie within their span in each of the columns ``spanned``."""
+    entries = ledger.read()
+    for name in spanned:
+        entries = entries.where(F.col(name).between(keys.totals[f"min_{name}"], keys.totals[f"max_{name}"]))
+    return keys.attach(entries, "semi")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.metric_names import merit
 from evenkeel.functions.scores import n_images, rates, summed_counts
 from evenkeel.operators import histories, tuning_logs
+from evenkeel.operators.joins import Lookup
 from evenkeel.operators.tuning_logs import CANDIDATE, param
 from evenkeel.session import checkpoint, concurrently
 from evenkeel.sources.catalog import read_table
@@ -20,9 +21,8 @@ __all__ = ["stream_phase_metrics", "stream_hourly_progress", "stream_best_checkp
 
 
 def _pooled_entries() -> list[Column]:
-    """Aggregates of ledger entries: their outputs' mean ``loss`` and confusion counts, and whether any ``is_new``."""
-    mean_loss = F.expr("sum(loss_sum) / sum(tp + fp + fn + tn) AS loss")
-    return [mean_loss, F.expr("any(is_new) AS is_new"), *summed_counts()]
+    """Aggregates of ledger entries: the mean ``loss`` and the confusion counts of their outputs."""
+    return [F.expr("sum(loss_sum) / sum(tp + fp + fn + tn) AS loss"), *summed_counts()]
 
 
 def stream_phase_metrics(
@@ -41,8 +41,7 @@ def stream_phase_metrics(
             .groupBy(*BATCH)
             .agg(*_pooled_entries())
             .groupBy(*PHASE)
-            .agg(F.avg("loss").alias("loss"), F.expr("any(is_new) AS is_new"), *summed_counts())
-            .where("is_new")
+            .agg(F.avg("loss").alias("loss"), *summed_counts())
             .withColumns(rates())
         )
         current.append(changed.select(*PHASE, n_images(), "loss", "acc", "prec", "rec", "f1"), batch_id)
@@ -68,7 +67,6 @@ def stream_hourly_progress(
             record(ledger, increment, batch_id, hour)
             .groupBy("model_name", "phase", F.expr("timestamp_seconds(hour_num * 3600) AS hour_start"))
             .agg(*_pooled_entries())
-            .where("is_new")
             .withColumns(rates())
         )
         current.append(changed.select(*current.key, n_images(), "loss", "acc"), batch_id)
@@ -107,9 +105,8 @@ def stream_tuning_scores(
         entries = tuning_logs.scored_lines(lines, experiments).select(
             *CANDIDATE, "metric", "metric_value", "line_no", tuning_logs.text_digest()
         )
-        known = ledger.append(entries.selectExpr("*", f"{batch_id}L AS increment"), batch_id).read()
-        touched = known.where(f"increment = {batch_id}").select(*CANDIDATE).distinct()
-        changed = tuning_logs.candidates(known.join(touched, list(CANDIDATE), "semi"))
+        touched = Lookup(entries.select(*CANDIDATE).distinct(), CANDIDATE)
+        changed = tuning_logs.candidates(touched.attach(ledger.append(entries, batch_id).read(), "semi"))
         score = merit("mean_value").alias("score")
         results = ["first_line_no", "n_lines", param("learning_rate"), param("dropout"), score]
         scores.append(changed.select(*CANDIDATE, *results), batch_id)

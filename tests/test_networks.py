@@ -9,7 +9,8 @@ from tests.odd_study import START
 from tests.support import assert_same_rows, encode_png, pairwise_auroc, rows_of, stored_rows, write_tables
 
 
-def test_the_networks_gradient_matches_finite_differences():
+def test_the_networks_gradient_matches_finite_differences(monkeypatch):
+    monkeypatch.setattr(convnet, "CHUNK_PIXELS", 40)
     random = np.random.default_rng(0)
     weights, inputs = random.normal(0, 0.3, convnet.N_WEIGHTS), random.normal(size=(4, 3, 5, 4))
     labels, shares = np.array([1.0, 0.0, 1.0, 0.0]), np.array([1 / 3, 1 / 3, 1 / 3, 0])
