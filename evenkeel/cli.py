@@ -35,6 +35,7 @@ def parse_settings(job: Callable, assignments: Sequence[str]) -> dict[str, objec
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """List the jobs, describe one, or run one, depending on how many arguments are given."""
     known = jobs()
     parser = argparse.ArgumentParser("evenkeel", description="Run a job; without DATA_DIR, describe it or list all.")
     parser.add_argument("job", nargs="?", choices=known, metavar="JOB")

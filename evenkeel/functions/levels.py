@@ -11,6 +11,7 @@ MISSING_LEVEL = "nan"
 
 
 def level(feature: str) -> Column:
+    """A feature's value as text, or ``nan`` if it is missing."""
     return F.coalesce(F.col(feature).cast("string"), F.lit(MISSING_LEVEL))
 
 

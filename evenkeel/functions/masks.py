@@ -12,6 +12,7 @@ UNRESOLVED_PATH = "CAUGHT_ERROR"
 
 
 def mask_factors(listed: str = "masked_factors") -> Column:
+    """The listed factors as text, without brackets and spaces."""
     return F.split(F.translate(listed, "[] ", ""), ",")
 
 

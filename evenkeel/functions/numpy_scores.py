@@ -4,6 +4,7 @@ import numpy as np
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """Probabilities, in a form that never overflows."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 

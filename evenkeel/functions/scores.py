@@ -26,6 +26,7 @@ def is_finite(value: str | Column) -> Column:
 
 
 def sigmoid() -> Column:
+    """A row's probability of being a case."""
     return F.expr("1 / (1 + exp(-logit))")
 
 
@@ -50,6 +51,7 @@ def summed_counts() -> list[Column]:
 
 
 def n_images() -> Column:
+    """The number of rows behind the confusion counts."""
     return F.expr("tp + fp + fn + tn AS n_images")
 
 

@@ -37,6 +37,8 @@ BUILT_IN_WARPS = {"crop": warps.crop, "rotation": warps.rotate, "colour_jitter":
 
 @dataclass(frozen=True)
 class Parameter:
+    """A value that a step draws uniformly for each image."""
+
     name: str
     low: float
     high: float
@@ -52,6 +54,8 @@ class Parameter:
 
 @dataclass(frozen=True)
 class Step:
+    """One enabled step of a configuration."""
+
     name: str
     chance: float
     parameters: tuple[Parameter, ...]
@@ -59,6 +63,7 @@ class Step:
 
 
 def enabled_steps(configuration: Mapping[str, Mapping], detailed: bool = True) -> list[Step]:
+    """The steps to apply, in order. Unless ``detailed``, they lack the parameters listed under ``details``."""
     steps = []
     for name, settings in configuration.items():
         if settings.get("enabled"):

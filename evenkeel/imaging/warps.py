@@ -22,10 +22,12 @@ def _per_channel(values: tuple[float, float, float], images: np.ndarray) -> np.n
 
 
 def scaled(pixels: np.ndarray) -> np.ndarray:
+    """Bytes as a stack."""
     return pixels / np.float32(255)
 
 
 def normalise(images: np.ndarray) -> np.ndarray:
+    """Centre and scale each channel as pretrained networks expect it."""
     return (images - _per_channel(CHANNEL_MEANS, images)) / _per_channel(CHANNEL_STDS, images)
 
 

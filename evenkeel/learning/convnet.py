@@ -27,6 +27,7 @@ def layers(weights: np.ndarray) -> list[np.ndarray]:
 
 
 def chunks(images: np.ndarray) -> list[slice]:
+    """The parts of a stack that go through the layers together."""
     n_images = max(CHUNK_PIXELS // images[0, 0].size, 1)
     return [slice(start, start + n_images) for start in range(0, len(images), n_images)]
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from evenkeel.operators.bootstraps import Draw, draw_size, with_set_ids
 from evenkeel.operators.pools import PoolCounts
 from evenkeel.session import checkpoint, checkpoint_with_totals
+from evenkeel.sources.stored import StoredTable
 from evenkeel.study import CASE_PROPORTION, LISTING, SPLIT, TUNING_SPLITS
 
 SHARD_KEY = [SPLIT, "shard_num", "only_set"]
@@ -112,35 +113,29 @@ def pool_shards(examples: DataFrame, counts: PoolCounts, splits: Sequence[str],
 
 
 def set_shards(
-    examples: DataFrame, counts: PoolCounts, draws: Sequence[Draw], splits: Sequence[str], layout: Layout
+    examples: DataFrame,
+    counts: PoolCounts,
+    draws: Sequence[Draw],
+    splits: Sequence[str],
+    layout: Layout,
+    proportion: float = CASE_PROPORTION,
+    store: StoredTable | None = None,
 ) -> Shards:
-    """The ``splits`` of bootstrap sets that are drawn from pool rows with ``features``."""
-    packed = pack_sets(examples, counts, draws, splits, layout, CASE_PROPORTION)
-    return Shards(checkpoint(packed), set_sizes(counts, splits, CASE_PROPORTION))
-
+    """The ``splits`` of bootstrap sets that are drawn from pool rows with ``features``. An empty split is an error.
 
-def set_sizes(counts: PoolCounts, splits: Sequence[str], proportion: float) -> dict[str, int]:
-    """The most rows that a bootstrap set can have in each of the ``splits``. None at all is an error."""
+    With a ``store`` the shards are kept there, and taken from there if it has them already.
+    """
     sizes = {}
     for split in splits:
         n_cases, n_controls = counts[split, 1], counts[split, 0]
         sizes[split] = 2 * draw_size(n_cases, proportion) if split in TUNING_SPLITS else n_cases + n_controls
         if not sizes[split]:
             raise ValueError(f"The {split} split has too few usable examples to draw from.")
-    return sizes
-
-
-def pack_sets(
-    examples: DataFrame,
-    counts: PoolCounts,
-    draws: Sequence[Draw],
-    splits: Sequence[str],
-    layout: Layout,
-    proportion: float,
-) -> DataFrame:
-    """The table behind ``set_shards``, for callers that store it themselves."""
-    sizes, n_sets = set_sizes(counts, splits, proportion), max(draw.set_id for draw in draws) + 1
-    return _pack(with_set_ids(examples, counts, draws, proportion), n_sets, sizes, layout)
+    if store and store.exists():
+        return Shards(store.read(), sizes)
+    n_sets = max(draw.set_id for draw in draws) + 1
+    packed = _pack(with_set_ids(examples, counts, draws, proportion), n_sets, sizes, layout)
+    return Shards(store.replace(packed).read() if store else checkpoint(packed), sizes)
 
 
 def _pack(examples: DataFrame, n_sets: int, set_sizes: Mapping[str, int], layout: Layout) -> DataFrame:

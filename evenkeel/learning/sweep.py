@@ -24,9 +24,10 @@ from evenkeel.functions.draws import random_param
 from evenkeel.functions.metric_names import merit
 from evenkeel.learning import search, sgd
 from evenkeel.learning.classifier import Classifier
-from evenkeel.learning.shards import Shards, pack_sets, set_sizes
+from evenkeel.learning.final_runs import logged_final_runs, train_and_test
+from evenkeel.learning.shards import Shards, set_shards
 from evenkeel.learning.validation import merit_of
-from evenkeel.operators.bootstraps import draw_size, run_draws
+from evenkeel.operators.bootstraps import Draw, draw_size, run_draws
 from evenkeel.operators.pools import pool_counts
 from evenkeel.session import background, cached
 from evenkeel.sources.folders import Folder
@@ -36,7 +37,7 @@ from evenkeel.sources.stored import StoredTable
 LOG_MEMBERS = ", ".join(
     [
         TRAINING_MEMBERS,
-        "attempt int, guided boolean, train_cases bigint, val_cases bigint, best_epoch bigint",
+        "final boolean, attempt int, guided boolean, train_cases bigint, val_cases bigint, best_epoch bigint",
         "params map<string, double>",
         *(f"val_{name} double" for name in study.METRICS),
     ]
@@ -130,9 +131,22 @@ class Sweep:
                     unclosed.put(fits)
                     start(close_waiting)
 
+    def conclude(self) -> DataFrame:
+        """After ``run``: retrain with the best run's hyper-parameters, test, and log that once. Gives that line."""
+        settings = self.settings
+        if logged_final_runs(self.tuning_log).isEmpty():
+            params = self.standings().where("is_best").select(*settings.ranges).first().asDict()
+            draw = Draw(0, settings.seed, settings.balanced)
+            with cached(self.examples) as examples:
+                trainings = [self._training(draw, params)]
+                (final,) = train_and_test(examples, [draw], trainings, self.model, settings.proportion)
+            self.checkpoints.append_texts(self.name, [_checkpoint_line(final.fit, final=True)])
+            self.tuning_log.append_texts(self.name, [final.log_line])
+        return logged_final_runs(self.tuning_log)
+
     def log(self) -> DataFrame:
-        """The tuning log as read back, one row per finished training."""
-        return self.tuning_log.read(LOG_MEMBERS).select("*", "params.learning_rate").drop("line_text")
+        """The tuning log as read back, one row per finished training of a run."""
+        return self.tuning_log.read(LOG_MEMBERS).where("NOT final").select("*", "params.learning_rate")
 
     def standings(self) -> DataFrame:
         """The log with each run's mean ``score``; ``is_best`` marks the highest-scoring run, the earliest on ties."""
@@ -158,16 +172,13 @@ class Sweep:
         settings, splits, earlier = self.settings, study.TUNING_SPLITS, self.attempts.names()
         with cached(self.examples) as examples:
             counts = pool_counts(examples)
-            sizes = set_sizes(counts, splits, settings.proportion)
             identity = json.dumps({**asdict(settings), "pool_sizes": list(counts.values())})
             if earlier and self.attempts.read(earlier[0]) != identity:
                 raise ValueError("The folder holds a sweep with other settings or other pools; use a new one.")
             self.attempts.write(f"attempt-{len(earlier) + 1:04d}.json", identity)
-            if not self.sets.exists():
-                layout = self.model.layout
-                self.sets.replace(pack_sets(examples, counts, self.draws, splits, layout, settings.proportion))
+            sets = set_shards(examples, counts, self.draws, splits, self.model.layout, settings.proportion, self.sets)
         cases = {f"{split}_cases": draw_size(counts[split, 1], settings.proportion) for split in splits}
-        return Shards(self.sets.read(), sizes), {"attempt": len(earlier) + 1, **cases}
+        return sets, {"attempt": len(earlier) + 1, **cases}
 
     def _params(self, run_num: int, results: Mapping[Key, Result]) -> dict[str, float]:
         """A run's hyper-parameters: guided by the earlier runs that have a score, or else random."""
@@ -182,12 +193,15 @@ class Sweep:
             return dict(zip(settings.ranges, search.propose(tried, scores, list(settings.ranges.values())).values))
         return {name: random_param(settings.seed, name, run_num, *bounds) for name, bounds in settings.ranges.items()}
 
+    def _training(self, draw: Draw, params: Mapping[str, float]) -> sgd.Training:
+        settings = self.settings
+        return sgd.Training(draw.set_id, params, settings.n_epochs, settings.batch_size, draw.seed, settings.monitor)
+
     def _train(self, sets: Shards, keys: Sequence[Key], params: Mapping[int, dict]) -> dict[Key, sgd.Fit]:
-        settings, trainings = self.settings, []
-        for run_num, boot_num in keys:
-            draw = self.draws[(run_num - 1) * settings.n_bootstraps + boot_num]
-            schedule = (settings.n_epochs, settings.batch_size, draw.seed, settings.monitor)
-            trainings.append(sgd.Training(draw.set_id, params[run_num], *schedule))
+        trainings = [
+            self._training(self.draws[(run_num - 1) * self.settings.n_bootstraps + boot_num], params[run_num])
+            for run_num, boot_num in keys
+        ]
         return dict(zip(keys, sgd.fit(sets, trainings, self.model)))
 
     def _close(self, sets: Shards, fits: Mapping[Key, sgd.Fit], facts: Mapping[str, int]) -> None:
@@ -195,9 +209,13 @@ class Sweep:
         closing = sgd.closing_metrics(sets, "val", list(fits.values()), self.model)
         checkpoints, lines = [], []
         for ((run_num, boot_num), fit), metrics in zip(fits.items(), closing):
-            key = {"run_num": run_num, "boot_num": boot_num, "best_epoch": fit.best_epoch}
-            tried = {"final": False, "params": fit.training.params}
-            checkpoints.append(json.dumps({**key, "weights": fit.weights.tolist(), "history": fit.history}))
-            lines.append(json.dumps({**tried, **metrics, **key, "guided": run_num > self.settings.n_random, **facts}))
+            key = {"run_num": run_num, "boot_num": boot_num}
+            course = {"guided": run_num > self.settings.n_random, "best_epoch": fit.best_epoch, **facts}
+            checkpoints.append(_checkpoint_line(fit, final=False, **key))
+            lines.append(json.dumps({"final": False, "params": fit.training.params, **metrics, **key, **course}))
         self.checkpoints.append_texts(self.name, checkpoints)
         self.tuning_log.append_texts(self.name, lines)
+
+
+def _checkpoint_line(fit: sgd.Fit, **key: int) -> str:
+    return json.dumps({**key, "best_epoch": fit.best_epoch, "weights": fit.weights.tolist(), "history": fit.history})

@@ -32,6 +32,7 @@ def counter_block(counter: str) -> Column:
 
 
 def blocks_per_doubling(group_size: str) -> Column:
+    """Into how many blocks a group cuts the values from x to 2x; 0 leaves the whole group uncut."""
     return F.expr(f"int(least({group_size} DIV {VALUE_BLOCK_ROWS}, {MAX_BLOCKS_PER_DOUBLING}))")
 
 

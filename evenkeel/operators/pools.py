@@ -28,6 +28,7 @@ def tuning_pool(cases: DataFrame, controls: DataFrame) -> DataFrame:
 
 
 def pool_counts(pool: DataFrame) -> PoolCounts:
+    """Count all six pools in one scan."""
     cells = [(split, label) for split in SPLITS for label in (0, 1)]
     counts = pool.selectExpr(*(f"count_if({SPLIT} = '{split}' AND label = {label})" for split, label in cells)).first()
     return dict(zip(cells, counts))

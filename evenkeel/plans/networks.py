@@ -162,12 +162,13 @@ def image_sweep(
     size: tuple[int, int] = INPUT_SIZE,
     mask_key: str = study.MASK_KEY,
     root: str = study.STORE_ROOT,
+    conclude: bool = False,
     out_dir: str | None = None,
     **settings,
 ) -> DataFrame:
     """Run the whole tuning study on the images themselves: every training fine-tunes a network on augmented images.
 
-    ``settings``, resuming and the result are those of ``sweep``, and the network is that of
+    ``settings``, ``conclude``, resuming and the result are those of ``sweep``, and the network is that of
     ``finetune_image_classifier``.
     """
     chosen = SweepSettings(**settings)
@@ -175,6 +176,8 @@ def image_sweep(
         model = model or _pretrained_on_pool(examples, pool_counts(examples), size, augmentation)
         sweep = Sweep(examples, model, chosen, output_folder(spark, out_dir, "image_sweep"))
         sweep.run()
+        if conclude:
+            sweep.conclude()
     return sweep.standings()
 
 

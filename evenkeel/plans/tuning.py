@@ -1,6 +1,5 @@
 """Jobs that plan, run and close the search for a learning rate."""
 
-import json
 from collections.abc import Sequence
 from itertools import islice
 
@@ -11,20 +10,19 @@ from evenkeel.functions.metric_names import merit
 from evenkeel.functions.scores import is_finite
 from evenkeel.learning import search, sgd
 from evenkeel.learning.classifier import Classifier
+from evenkeel.learning.final_runs import logged_final_runs, train_and_test
 from evenkeel.learning.linear import LinearHead
-from evenkeel.learning.shards import set_shards
 from evenkeel.learning.sweep import Sweep, SweepSettings
 from evenkeel.operators.bootstraps import Draw
-from evenkeel.operators.pools import pool_counts
 from evenkeel.operators.tuning_logs import param
 from evenkeel.plans.logs import best_logged_params, read_scored_lines
 from evenkeel.plans.training import read_examples
-from evenkeel.session import cached, checkpoint, small_table
+from evenkeel.session import cached, checkpoint, concurrently, small_table
 from evenkeel.sources.catalog import SCHEMAS, read_table
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.json_logs import ExperimentLogs
 from evenkeel.sources.stored import StoredTable
-from evenkeel.study import SPLITS
+from evenkeel.study import METRICS
 
 __all__ = [
     "run_grid",
@@ -33,6 +31,7 @@ __all__ = [
     "sweep_balanced",
     "sweep_unbalanced",
     "sweep_smoke_resume",
+    "twin_study",
     "final_model_test",
 ]
 
@@ -40,9 +39,8 @@ __all__ = [
 TRIAL_SETTINGS = SweepSettings(seed=49713, n_bootstraps=2, n_epochs=1, batch_size=48)
 TRIAL_STOP = (7, 0)
 
+# Experiments are closed in groups of this many, which bounds the weights that one pass carries.
 EXPERIMENTS_AT_ONCE = 100
-FINAL_MEMBERS = """params struct<learning_rate double>, n_test bigint, n_test_cases bigint, best_epoch bigint,
-    test_loss double, test_auc double, test_acc double"""
 
 
 def run_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,17 +59,26 @@ def guided_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep(
-    spark: SparkSession, data_dir: str, *, model: Classifier | None = None, out_dir: str | None = None, **settings
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: Classifier | None = None,
+    conclude: bool = False,
+    out_dir: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Run the whole tuning study: from the manifests to bootstrap sets, trainings, the log and the best rate.
 
     ``settings`` are the fields of ``learning.sweep.SweepSettings``: seed, balance switch, rate range, and the counts
-    of runs, bootstraps and epochs. A rerun in the same ``out_dir`` resumes. Returns the log as read back, one row per
-    training, with its run's mean ``score``; ``is_best`` marks the run with the highest, the earliest on ties.
+    of runs, bootstraps and epochs. With ``conclude``, the best rate is retrained, tested and logged as a final line.
+    A rerun in the same ``out_dir`` resumes. Returns the log as read back, one row per training, with its run's mean
+    ``score``; ``is_best`` marks the run with the highest, the earliest on ties.
     """
     out = output_folder(spark, out_dir, "sweep")
     study = Sweep(read_examples(spark, data_dir), model or LinearHead(), SweepSettings(**settings), out)
     study.run()
+    if conclude:
+        study.conclude()
     return study.standings()
 
 
@@ -101,6 +108,27 @@ def sweep_smoke_resume(
     )
 
 
+def twin_study(
+    spark: SparkSession, data_dir: str, *, model: Classifier | None = None, out_dir: str | None = None, **settings
+) -> DataFrame:
+    """Run the experiment from end to end: tune with matched and with random controls, and test each arm's best rate.
+
+    The two sweeps run side by side, in the subfolders ``matched`` and ``random``, with the same ``settings`` and so
+    the same cases. Returns one row per arm, with its rate and its six metrics on the whole test pool.
+    """
+    out, examples = output_folder(spark, out_dir, "twin_study"), read_examples(spark, data_dir)
+
+    def run_arm(balanced: bool, folder: str) -> DataFrame:
+        arm = Sweep(examples, model or LinearHead(), SweepSettings(balanced=balanced, **settings), f"{out}/{folder}")
+        arm.run()
+        return arm.conclude().withColumn("balanced", F.lit(balanced))
+
+    with cached(examples):
+        matched, random = concurrently(spark, lambda: run_arm(True, "matched"), lambda: run_arm(False, "random"))
+    metrics = [f"test_{name}" for name in METRICS]
+    return matched.union(random).select("balanced", "params.learning_rate", "best_epoch", "n_test", *metrics)
+
+
 def final_model_test(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Close each experiment: retrain with its best logged rate and its own settings, and test on the whole test pool.
 
@@ -115,7 +143,8 @@ def final_model_test(spark: SparkSession, data_dir: str, *, out_dir: str | None
     best = checkpoint(best.where(is_finite("learning_rate") & (F.col("learning_rate") > 0)))
 
     def closed() -> DataFrame:
-        return logs.read(FINAL_MEMBERS).select("*", "params.learning_rate").drop("params", "line_text")
+        results = ["n_test", "n_test_cases", "best_epoch", "test_loss", "test_auc", "test_acc"]
+        return logged_final_runs(logs).select("model_name", "params.learning_rate", *results)
 
     waiting = best.join(closed(), choice, "anti").join(read_table(spark, data_dir, "experiments"), "model_name")
     experiments = waiting.toLocalIterator()
@@ -128,21 +157,15 @@ def final_model_test(spark: SparkSession, data_dir: str, *, out_dir: str | None
 def _close_experiments(
     examples: DataFrame, experiments: Sequence[Row], heads: StoredTable, logs: ExperimentLogs
 ) -> None:
-    """Draw, train and test all the given experiments together."""
-    spark, model, counts = examples.sparkSession, LinearHead(), pool_counts(examples)
+    """Draw, train and test all the given experiments together. The log comes last, since it marks them as closed."""
     draws, trainings = [], []
     for set_id, row in enumerate(experiments):
         draws.append(Draw(set_id, row.random_state, row.balanced))
         schedule = (row.epochs_per_run, row.batch_size, row.random_state, row.monitor_metric)
         trainings.append(sgd.Training(set_id, {"learning_rate": row.learning_rate}, *schedule))
-    sets = set_shards(examples, counts, draws, SPLITS, model.layout)
-    fits = sgd.fit(sets, trainings, model)
-
-    sizes = {"n_test": sets.set_sizes["test"], "n_test_cases": counts["test", 1]}
     weights, lines = [], []
-    for row, fit, metrics in zip(experiments, fits, sgd.closing_metrics(sets, "test", fits, model)):
-        line = {"final": True, "params": fit.training.params, **metrics, **sizes, "best_epoch": fit.best_epoch}
+    for row, (fit, log_line) in zip(experiments, train_and_test(examples, draws, trainings, LinearHead())):
         weights.append((row.model_name, fit.weights[:-1], fit.weights[-1]))
-        lines.append((row.model_name, json.dumps(line)))
-    heads.append(small_table(spark, weights, SCHEMAS["model_heads"]))
-    logs.append(small_table(spark, lines, "model_name string, line_text string"))
+        lines.append((row.model_name, log_line))
+    heads.append(small_table(examples.sparkSession, weights, SCHEMAS["model_heads"]))
+    logs.append(small_table(examples.sparkSession, lines, "model_name string, line_text string"))

@@ -44,7 +44,10 @@ def checkpoint_with_totals(table: DataFrame, **totals: Column) -> tuple[DataFram
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``table`` for the length of a ``with`` block."""
+    """Cache ``table`` for the length of a ``with`` block. One that is cached already stays so."""
+    if table.is_cached:
+        yield table
+        return
     table.persist()
     try:
         yield table

@@ -47,6 +47,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The file or folder of table ``name``."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

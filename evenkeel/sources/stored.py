@@ -31,7 +31,8 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 class StoredTable:
     """A table in ``path``. With a ``key``, an appended row supersedes the stored row that has the same key.
 
-    A streaming job passes its ``batch_id`` to the writes, which makes a replayed batch change nothing.
+    Within one write, keys must be unique. A streaming job passes its ``batch_id`` to the writes, which makes a
+    replayed batch change nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):

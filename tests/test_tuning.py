@@ -11,7 +11,7 @@ from evenkeel.learning.linear import LinearHead
 from evenkeel.learning.search import propose
 from evenkeel.plans import logs_sql, tuning
 from evenkeel.study import METRICS, SPLITS
-from tests.brute_force import logistic_regression, matrices, mean_loss, pool_examples
+from tests.brute_force import logistic_regression, matrices, mean_loss, pool_examples, six_metrics
 from tests.odd_study import experiment
 from tests.support import (
     ask,
@@ -63,6 +63,23 @@ def test_a_resumed_sweep_equals_an_uninterrupted_one(spark, odd_dir, tmp_path):
         tuning.sweep(spark, odd_dir, out_dir=str(tmp_path))
 
 
+def test_each_arm_of_the_study_tests_its_best_rate_exactly_once(spark, odd_dir, tmp_path):
+    settings = {"n_random": 2, "n_guided": 1, "n_bootstraps": 2, "n_epochs": 3, "out_dir": str(tmp_path)}
+    results, test_pool = rows_of(tuning.twin_study(spark, odd_dir, **settings)), pool_examples(odd_dir, "test")
+    assert_same_rows(tuning.twin_study(spark, odd_dir, **settings), results, tolerance=0)
+
+    expected = []
+    for balanced, folder in ((True, tmp_path / "matched"), (False, tmp_path / "random")):
+        lines = grouped(logged_lines(folder / "tuning_log"), "final")
+        (saved,) = grouped(logged_lines(folder / "checkpoints"), "final")[True,]
+        assert (len(lines[False,]), len(lines[True,])) == (6, 1)
+        best = min(grouped(lines[False,], "run_num").values(), key=lambda run: fmean(line["val_loss"] for line in run))
+        metrics = six_metrics(np.array(saved["weights"]), *matrices(test_pool))
+        arm = {"balanced": balanced, **best[0]["params"], "best_epoch": saved["best_epoch"], "n_test": len(test_pool)}
+        expected.append(arm | {f"test_{name}": value for name, value in metrics.items()})
+    assert_same_rows(results, expected)
+
+
 def test_the_final_test_reports_what_the_saved_weights_achieve(spark, study_dir, tmp_path):
     results = rows_of(tuning.final_model_test(spark, study_dir, out_dir=str(tmp_path)))
     train, _, (inputs, labels) = (matrices(pool_examples(study_dir, split)) for split in SPLITS)
