@@ -29,15 +29,22 @@ class Lookup:
         """Join ``rows`` to the table; ``how`` is inner, left, semi or anti."""
         if self.totals["n_bytes"] <= BROADCAST_BYTES:
             return _null_safe_join(rows, F.broadcast(self.table), self.on, how)
+        return _salted_join(rows, self.table, self.on, how)
 
-        # A key outside the heaviest N holds at most 1/N of the rows, and is joined unsalted.
-        heaviest = rows.groupBy(self.on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
-        salts = F.broadcast(checkpoint(heaviest.orderBy(F.desc("_salts")).limit(N_SALTED_KEYS)))
-        one_salt = F.expr("IF(_salts IS NULL, 0, pmod(xxhash64(string(struct(*))), _salts))")
-        every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-        left = _null_safe_join(rows, salts, self.on, "left").withColumn("_salt", one_salt).drop("_salts")
-        right = _null_safe_join(self.table, salts, self.on, "left").withColumn("_salt", every_salt).drop("_salts")
-        return _null_safe_join(left, right.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Spread the rows of each heavy key over several salts, and repeat its row of ``table`` for every one of them.
+
+    A key outside the heaviest N holds at most 1/N of the rows, and is joined unsalted.
+    """
+    heaviest = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
+    salts = F.broadcast(checkpoint(heaviest.orderBy(F.desc("_salts")).limit(N_SALTED_KEYS)))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    one_salt = F.zeroifnull(F.pmod(F.xxhash64(*hashable), "_salts"))
+    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    left = _null_safe_join(rows, salts, on, "left").withColumn("_salt", one_salt).drop("_salts")
+    right = _null_safe_join(table, salts, on, "left").withColumn("_salt", every_salt).drop("_salts")
+    return _null_safe_join(left, right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

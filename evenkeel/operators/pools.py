@@ -1,6 +1,6 @@
 """From the two raw manifests to the labelled pools that tuning draws from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.masks import mask_factors, mask_position, masked_paths, relocate
@@ -27,11 +27,20 @@ def tuning_pool(cases: DataFrame, controls: DataFrame) -> DataFrame:
     return labelled(cases, controls).where(IN_POOL)
 
 
+def counts_by_pool() -> Column:
+    """An aggregate: an array with the split, ``label`` and ``n_rows`` of each of the six pools, empty or not."""
+    pools = (
+        f"struct('{split}' AS {SPLIT}, {label} AS label, count_if({SPLIT} = '{split}' AND label = {label}) AS n_rows)"
+        for split in SPLITS
+        for label in (0, 1)
+    )
+    return F.expr(f"array({', '.join(pools)})")
+
+
 def pool_counts(pool: DataFrame) -> PoolCounts:
     """Count all six pools in one scan."""
-    cells = [(split, label) for split in SPLITS for label in (0, 1)]
-    counts = pool.selectExpr(*(f"count_if({SPLIT} = '{split}' AND label = {label})" for split, label in cells)).first()
-    return dict(zip(cells, counts))
+    (pools,) = pool.agg(counts_by_pool().alias("pools")).first()
+    return {(split, label): n_rows for split, label, n_rows in pools}
 
 
 def attrition(listings: DataFrame, mask_key: str) -> DataFrame:

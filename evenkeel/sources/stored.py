@@ -1,12 +1,14 @@
 """Parquet outputs that are safe to rerun.
 
-Every write goes to a new subfolder and counts only once its marker exists in ``_commits``. A job that stops midway
-therefore leaves the table as it was, and nothing is ever deleted or overwritten. One job writes a table at a time.
+Every write goes to a new subfolder, a part, which counts only once its marker exists in ``_commits``. A job that stops
+midway therefore leaves the table as it was, and nothing is ever deleted or overwritten. One job writes a table at a
+time.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,16 +17,27 @@ from pyspark.sql.types import StructType
 from evenkeel.sources.folders import Folder
 
 PART = "stored_part"
-MAX_LIVE_PARTS = 64
+
+# This many appends in a row are merged into one part, and so are this many merged parts, which keeps reading cheap.
+MERGE_EVERY = 64
+
+
+class _Part(NamedTuple):
+    """The outcome of write ``number``, which stands for all writes from number ``since`` on."""
+
+    name: str
+    number: int
+    since: int
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that suits binary columns, where a single value may be a whole image."""
     options = {}
-    for name in (name for name, kind in rows.dtypes if kind == "binary"):
-        options["parquet.page.size.row.check.min"] = 1
-        options[f"parquet.enable.dictionary#{name}"] = False
-        options[f"parquet.column.statistics.enabled#{name}"] = False
+    for name, kind in rows.dtypes:
+        if kind == "binary":
+            options["parquet.page.size.row.check.min"] = 1
+            options[f"parquet.enable.dictionary#{name}"] = False
+            options[f"parquet.column.statistics.enabled#{name}"] = False
     return rows.write.options(**options)
 
 
@@ -49,6 +62,7 @@ class StoredTable:
         return batch_id is not None and batch_id < self._next_number()
 
     def read(self) -> DataFrame:
+        """The table's current rows."""
         parts = self._live_parts()
         if not parts:
             raise FileNotFoundError(f"No table has been stored in {self.path}.")
@@ -56,56 +70,66 @@ class StoredTable:
         if not key or len(parts) == 1:
             return rows.drop(PART)
         # The first part is usually by far the largest. While the later ones are small, it is not shuffled.
-        first, later = rows.where(f"{PART} = '{parts[0]}'"), rows.where(f"{PART} != '{parts[0]}'")
-        superseded = F.expr(" AND ".join(f"first.{name} <=> later.{name}" for name in key))
+        first, later = rows.where(F.col(PART) == parts[0].name), rows.where(F.col(PART) != parts[0].name)
+        superseded = F.expr(" AND ".join(f"first.`{name}` <=> later.`{name}`" for name in key))
         kept = first.alias("first").join(later.select(key).alias("later"), superseded, "anti")
         return kept.drop(PART).union(_newest(later, key))
 
     def newest_folder(self) -> str:
         """The plain Parquet folder of the last write. After ``replace`` it holds the whole table."""
-        return f"{self.path}/{PART}={self._live_parts()[-1]}"
+        return self._folder(self._live_parts()[-1].name)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None, **options) -> "StoredTable":
+    def replace(self, rows: DataFrame, batch_id: int | None = None, **options) -> Self:
         """Make ``rows`` the whole table. ``options`` go to the Parquet writer."""
         if not self.has_batch(batch_id):
-            self._write(rows, self._new_part("whole", batch_id), **options)
+            self._write(rows, _part_name(self._next_number() if batch_id is None else batch_id, since=0), **options)
         return self
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
-        """Add ``rows``. Now and then all parts are folded into one, which keeps reading cheap."""
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> Self:
+        """Add ``rows`` to the table."""
         if self.has_batch(batch_id):
             return self
-        parts = self._live_parts()
-        if len(parts) < MAX_LIVE_PARTS:
-            self._write(rows, self._new_part("added", batch_id))
-        else:
-            part = self._new_part("whole", batch_id)
-            earlier, _ = self._scan(parts)
-            self._write(_newest(earlier.unionByName(rows.withColumn(PART, F.lit(part))), self.key), part)
+        number, n_merged = self._next_number() if batch_id is None else batch_id, 1
+        while (number + 1) % (n_merged * MERGE_EVERY) == 0:
+            n_merged *= MERGE_EVERY
+        merged = [part for part in self._live_parts() if part.number > number - n_merged]
+        name = _part_name(number, merged[0].since if merged else number)
+        if merged:
+            earlier, _ = self._scan(merged)
+            rows = _newest(earlier.unionByName(rows.withColumn(PART, F.lit(name))), self.key)
+        self._write(rows, name)
         return self
 
-    def _next_number(self) -> int:
-        parts = self._commits.names()
-        return int(parts[-1].split("-")[0]) + 1 if parts else 0
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{PART}={name}"
 
-    def _new_part(self, kind: str, batch_id: int | None) -> str:
-        number = self._next_number() if batch_id is None else batch_id
-        return f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+    def _live_parts(self) -> list[_Part]:
+        """The parts that no later one stands for, oldest first."""
+        live = []
+        for name in reversed(self._commits.names()):
+            number, since, _ = name.split("-")
+            if not live or int(number) < live[-1].since:
+                live.append(_Part(name, int(number), int(since)))
+        return live[::-1]
 
-    def _live_parts(self) -> list[str]:
-        parts = self._commits.names()
-        return parts[max((index for index, part in enumerate(parts) if "-whole-" in part), default=0) :]
+    def _next_number(self) -> int:
+        return max((part.number + 1 for part in self._live_parts()), default=0)
 
-    def _write(self, rows: DataFrame, part: str, **options) -> None:
-        parquet_writer(rows).options(**options).partitionBy(self.partition_by).parquet(f"{self.path}/{PART}={part}")
-        self._commits.write(part, json.dumps({"key": self.key, "schema": rows.schema.jsonValue()}))
+    def _write(self, rows: DataFrame, name: str, **options) -> None:
+        parquet_writer(rows).options(**options).partitionBy(self.partition_by).parquet(self._folder(name))
+        self._commits.write(name, json.dumps({"key": self.key, "schema": rows.schema.jsonValue()}))
 
-    def _scan(self, parts: list[str]) -> tuple[DataFrame, list[str]]:
+    def _scan(self, parts: Sequence[_Part]) -> tuple[DataFrame, list[str]]:
         """The rows of ``parts``, and the table's key. The marker records it, so a reader needs only the path."""
-        marker = json.loads(self._commits.read(parts[-1]))
+        marker = json.loads(self._commits.read(parts[-1].name))
         schema = StructType.fromJson(marker["schema"]).add(PART, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{PART}={part}" for part in parts)).select(schema.names), marker["key"]
+        return reader.parquet(*(self._folder(part.name) for part in parts)).select(schema.names), marker["key"]
+
+
+def _part_name(number: int, since: int) -> str:
+    """A name that sorts by ``number``, and that no failed attempt at the same write has used."""
+    return f"{number:010d}-{since}-{uuid.uuid4().hex[:8]}"
 
 
 def _newest(rows: DataFrame, key: list[str]) -> DataFrame:

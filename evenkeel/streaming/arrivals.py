@@ -9,7 +9,7 @@ from evenkeel.functions.levels import levels
 from evenkeel.functions.scores import OUTCOMES, summed_counts
 from evenkeel.functions.vectors import usable_vector
 from evenkeel.operators.balancing import matching_quota, stratum_counts
-from evenkeel.operators.pools import tuning_pool
+from evenkeel.operators.pools import counts_by_pool, tuning_pool
 from evenkeel.operators.sampling import Samples, quota_lookup, single_draw
 from evenkeel.operators.scoring import decisions, head_scorer
 from evenkeel.session import cached, checkpoint, concurrently
@@ -95,13 +95,14 @@ def stream_score_images(
     scores, confusion = StoredTable(spark, f"{out}/scores"), StoredTable(spark, f"{out}/confusion")
     quarantine = StoredTable(spark, f"{out}/quarantine")
     score = head_scorer(read_table(spark, data_dir, "model_heads"))
-    pool = tuning_pool(*read_manifests(spark, data_dir))
-    listings = pool.groupBy("png_path", SPLIT, "label").agg(F.count("*").alias("n_listings"))
+    # Grouped by image alone, the cached pool is already partitioned as every increment's join needs it.
+    listings = tuning_pool(*read_manifests(spark, data_dir)).groupBy("png_path").agg(counts_by_pool().alias("pools"))
 
     def update(increment: DataFrame, batch_id: int) -> None:
         usable = increment.where(usable_vector())
-        outcomes = (f"IF({condition}, n_listings, 0) AS {name}" for name, condition in OUTCOMES.items())
-        counts = score(usable.join(listings, "png_path")).selectExpr("model_name", SPLIT, *outcomes)
+        listed = usable.join(listings, "png_path").select("features", F.inline("pools")).where("n_rows > 0")
+        outcomes = (f"IF({condition}, n_rows, 0) AS {name}" for name, condition in OUTCOMES.items())
+        counts = score(listed).selectExpr("model_name", SPLIT, *outcomes)
         if confusion.exists():
             counts = counts.unionByName(confusion.read())
         concurrently(

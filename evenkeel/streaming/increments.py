@@ -22,7 +22,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, out: str, n_incr
     """Table ``name`` as a stream with its declared schema, whose backlog comes in about ``n_increments`` parts.
 
     A folder is followed where it is, and later launches pick up the files added since. Spark cannot stream a lone
-    file, so that is first cut into a landing folder.
+    file, so the first launch cuts that into a landing folder; later changes to the file go unnoticed.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     files = table.inputFiles()

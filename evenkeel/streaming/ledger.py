@@ -47,14 +47,16 @@ def _uncounted(cells: DataFrame) -> DataFrame:
 
 def _keys_with_spans(outputs: DataFrame, key: Sequence[str]) -> Lookup:
     """The keys of ``outputs``. Its totals are the least and greatest value of each ``CLUSTERED`` column."""
-    ends = [(end, name) for name in CLUSTERED for end in ("min", "max")]
-    keys = outputs.groupBy(*key).agg(*(F.expr(f"{end}({name}) AS {end}_{name}") for end, name in ends))
-    return Lookup(keys, key, **{f"{end}_{name}": F.expr(f"{end}({end}_{name})") for end, name in ends})
+    others = [name for name in CLUSTERED if name not in key]
+    keys = outputs.groupBy(*key).agg(*(F.expr(f"array(min({name}), max({name})) AS {name}_span") for name in others))
+    spans = {name: F.expr(f"array(min({name}), max({name}))") for name in CLUSTERED if name in key}
+    spans |= {name: F.expr(f"array(min({name}_span[0]), max({name}_span[1]))") for name in others}
+    return Lookup(keys, key, **spans)
 
 
 def _entries_of(ledger: StoredTable, keys: Lookup, spanned: Sequence[str]) -> DataFrame:
     """The entries of ``keys`` that lie within their span in each of the columns ``spanned``."""
     entries = ledger.read()
     for name in spanned:
-        entries = entries.where(F.col(name).between(keys.totals[f"min_{name}"], keys.totals[f"max_{name}"]))
+        entries = entries.where(F.col(name).between(*keys.totals[name]))
     return keys.attach(entries, "semi")

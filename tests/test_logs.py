@@ -34,7 +34,7 @@ def test_a_rerun_keeps_earlier_lines_and_adds_only_new_trainings(
     assert earlier_files and all(path.read_bytes() == content for path, content in earlier_files.items())
     assert len(list((out / folder).glob("model_name=*"))) == 5
     # A training that never reported its rate is logged with a null one, which the log's readers set aside.
-    for line in rows_of(parse(ExperimentLogs(spark, str(out / folder)).lines())):
+    for line in parse(ExperimentLogs(spark, str(out / folder)).lines()).select("is_valid", "line_text").collect():
         assert line["is_valid"] == ('"learning_rate":null' not in line["line_text"])
 
 

@@ -43,13 +43,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 @pytest.mark.parametrize("key", [(), ("name",)])
-def test_a_replayed_batch_changes_nothing_even_across_folding(spark, tmp_path, monkeypatch, key):
-    monkeypatch.setattr(stored, "MAX_LIVE_PARTS", 2)
-    table = StoredTable(spark, str(tmp_path), key=key)
-    for batch_id in (0, 1, 1, 2, 2, 0, 3):
+def test_a_replayed_batch_changes_nothing_even_across_merges(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(stored, "MERGE_EVERY", 2)
+    table, n_parts = StoredTable(spark, str(tmp_path), key=key), []
+    for batch_id in (0, 1, 1, 2, 2, 0, 3, 4):
         table.append(pairs(spark, ("ab"[batch_id % 2], batch_id)), batch_id)
-    assert contents(table) == ([("a", 2), ("b", 3)] if key else [("a", 0), ("a", 2), ("b", 1), ("b", 3)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+        n_parts.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert contents(table) == ([("a", 4), ("b", 3)] if key else [("a", 0), ("a", 2), ("a", 4), ("b", 1), ("b", 3)])
+    assert n_parts == [1, 1, 1, 2, 2, 2, 1, 2]
+
+
+def test_a_merge_does_not_bring_back_replaced_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_EVERY", 2)
+    table = StoredTable(spark, str(tmp_path)).append(pairs(spark, ("a", 0))).append(pairs(spark, ("b", 1)))
+    assert contents(table.replace(pairs(spark, ("c", 2))).append(pairs(spark, ("d", 3)))) == [("c", 2), ("d", 3)]
 
 
 def test_reading_a_missing_table_says_so(spark, tmp_path):
