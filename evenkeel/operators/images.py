@@ -12,11 +12,14 @@ from evenkeel.functions.draws import uniform
 from evenkeel.functions.scores import class_counts
 from evenkeel.imaging import png, warps
 from evenkeel.imaging.augmentation import Step, apply_plan
+from evenkeel.operators.joins import salted_join
 from evenkeel.session import arrow_schema
 
 # A tensor is stored as the bytes of its little-endian floats, which Parquet writes many times faster than an array.
 TENSOR_TYPE = "<f4"
 
+LISTINGS_PER_SALT = 500
+
 Compute = Callable[[np.ndarray, pa.RecordBatch], Mapping[str, np.ndarray]]
 
 
@@ -60,8 +63,13 @@ def map_images(files: DataFrame, compute: Compute, columns: str) -> DataFrame:
 
 
 def with_files(listings: DataFrame, files: DataFrame) -> DataFrame:
-    """The listings whose ``target_path`` is a stored file, with its ``content``."""
-    return listings.join(files.selectExpr("file_path AS target_path", "content"), "target_path")
+    """The listings whose ``target_path`` is a stored file, with its ``content``.
+
+    A file that is listed very often is salted. Adaptive execution would not split it, since it goes by the size of
+    the listings and not by the work that each of them causes.
+    """
+    stored = files.selectExpr("file_path AS target_path", "content")
+    return salted_join(listings.where("target_path IS NOT NULL"), stored, ["target_path"], "inner", LISTINGS_PER_SALT)
 
 
 def without_files(listings: DataFrame, files: DataFrame) -> DataFrame:

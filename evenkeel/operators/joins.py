@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.session import checkpoint, checkpoint_with_totals
+from evenkeel.session import checkpoint_with_totals
 
 BROADCAST_BYTES = 64 << 20
 N_SALTED_KEYS = 10_000
@@ -15,8 +15,8 @@ ROWS_PER_SALT = 250_000
 class Lookup:
     """A table with one row per key, computed once and measured, that can be attached to rows. Null keys match.
 
-    It is broadcast if it turns out small. Otherwise the join is a shuffle in which the heaviest keys are salted.
-    ``totals`` are further whole-table aggregates to take while measuring.
+    It is broadcast if it turns out small, and otherwise joined by ``salted_join``. ``totals`` are further whole-table
+    aggregates to take while measuring.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str], **totals: Column):
@@ -29,21 +29,25 @@ class Lookup:
         """Join ``rows`` to the table; ``how`` is inner, left, semi or anti."""
         if self.totals["n_bytes"] <= BROADCAST_BYTES:
             return _null_safe_join(rows, F.broadcast(self.table), self.on, how)
-        return _salted_join(rows, self.table, self.on, how)
+        return salted_join(rows, self.table, self.on, how, ROWS_PER_SALT)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, rows_per_salt: int) -> DataFrame:
     """Spread the rows of each heavy key over several salts, and repeat its row of ``table`` for every one of them.
 
-    A key outside the heaviest N holds at most 1/N of the rows, and is joined unsalted.
+    A key outside the heaviest N holds at most 1/N of the rows, and is joined unsalted. Null keys match.
     """
-    heaviest = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
-    salts = F.broadcast(checkpoint(heaviest.orderBy(F.desc("_salts")).limit(N_SALTED_KEYS)))
+    heavy = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where("_salts > 1")
+    salts, totals = checkpoint_with_totals(heavy.orderBy(F.desc("_salts")).limit(N_SALTED_KEYS), n_keys=F.count("*"))
+    if not totals["n_keys"]:
+        return _null_safe_join(rows, table, on, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return _null_safe_join(side, F.broadcast(salts), on, "left").withColumn("_salt", salt).drop("_salts")
+
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    one_salt = F.zeroifnull(F.pmod(F.xxhash64(*hashable), "_salts"))
-    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    left = _null_safe_join(rows, salts, on, "left").withColumn("_salt", one_salt).drop("_salts")
-    right = _null_safe_join(table, salts, on, "left").withColumn("_salt", every_salt).drop("_salts")
+    left = salted(rows, F.zeroifnull(F.pmod(F.xxhash64(*hashable), "_salts")))
+    right = salted(table, F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
     return _null_safe_join(left, right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 

@@ -11,7 +11,7 @@ from evenkeel.imaging.warps import CHANNELS
 from evenkeel.operators import images
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.pools import tuning_pool
-from evenkeel.session import concurrently
+from evenkeel.session import cached, concurrently
 from evenkeel.sources.catalog import read_manifests, read_spread, read_table
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.image_folders import class_folder_samples
@@ -42,11 +42,13 @@ def _store_tensors(
     Unreadable files are stored too, under their own ``status``, so that each image is decoded only once.
     """
     spark = targets.sparkSession
-    decoded = to_tensors(images.with_files(targets, read_spread(spark, data_dir, "image_files")))
-    rows = StoredTable(spark, f"{out}/tensors", partition_by=["status", SPLIT]).replace(decoded.drop("colour")).read()
-    unreadable = rows.where("status != 'ok'").selectExpr(*targets.columns, "status AS reason")
-    missing = images.without_files(targets, read_table(spark, data_dir, "image_files"))
-    StoredTable(spark, f"{out}/quarantine").replace(unreadable.unionByName(missing))
+    tensors = StoredTable(spark, f"{out}/tensors", partition_by=["status", SPLIT])
+    with cached(targets):
+        decoded = to_tensors(images.with_files(targets, read_spread(spark, data_dir, "image_files")))
+        rows = tensors.replace(decoded.drop("colour")).read()
+        unreadable = rows.where("status != 'ok'").selectExpr(*targets.columns, "status AS reason")
+        missing = images.without_files(targets, read_table(spark, data_dir, "image_files"))
+        StoredTable(spark, f"{out}/quarantine").replace(unreadable.unionByName(missing))
     return rows.where("status = 'ok'").drop("status", "target_path", "tensor")
 
 

@@ -19,7 +19,7 @@ from evenkeel.learning.onnx_network import OnnxNetwork
 from evenkeel.learning.shards import WHOLE_POOL, pool_shards, set_shards
 from evenkeel.learning.sweep import Sweep, SweepSettings
 from evenkeel.operators.bootstraps import run_draws
-from evenkeel.operators.images import map_images, resized_pixels
+from evenkeel.operators.images import map_images, resized_pixels, with_files
 from evenkeel.operators.pools import PoolCounts, pool_counts, tuning_pool
 from evenkeel.session import cached, concurrently, small_table
 from evenkeel.sources.catalog import read_manifests, read_spread
@@ -90,9 +90,9 @@ def _pretrained_on_folders(files: DataFrame, folder: str, size: tuple[int, int])
 
 def _read_examples(spark: SparkSession, data_dir: str, size: tuple[int, int], mask_key: str, root: str) -> DataFrame:
     """The pool rows with a readable image, with the columns that drawing sets and training need."""
-    pool = tuning_pool(*read_manifests(spark, data_dir)).withColumn("file_path", target_path(mask_key, root))
-    files = pool.join(read_spread(spark, data_dir, "image_files"), "file_path")
-    return resized_pixels(files.select(*LISTING, SPLIT, *MATCHING_FEATURES, "content"), size)
+    pool = tuning_pool(*read_manifests(spark, data_dir))
+    targets = pool.select(*LISTING, SPLIT, *MATCHING_FEATURES, target_path(mask_key, root).alias("target_path"))
+    return resized_pixels(with_files(targets, read_spread(spark, data_dir, "image_files")).drop("target_path"), size)
 
 
 def _pretrained_on_pool(

@@ -2,10 +2,13 @@ import math
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from evenkeel.operators.balancing import balance
 from evenkeel.plans import matching
 from evenkeel.plans.shared_sql import LISTING_LEVELS, MASKED
+from evenkeel.session import small_table
 from evenkeel.sources.catalog import read_manifests
 from evenkeel.study import ALL_FEATURES, EXAM_FEATURES, MATCHING_FEATURES
 from tests.support import ask, assert_same_rows, listing, rows_of, stored_rows, strata, write_tables
@@ -44,6 +47,24 @@ def test_the_draw_depends_on_the_seed_but_not_on_row_order(spark, study_dir):
     assert first == reordered and first != other and len(first) == len(other)
 
 
+PERSON = st.tuples(st.sampled_from([None, 1, 2]), st.sampled_from([None, "o'b", "a"]))
+PEOPLE = st.lists(PERSON, min_size=12, max_size=60)
+
+
+@settings(max_examples=6, deadline=None, database=None, derandomize=True)
+@given(PEOPLE, PEOPLE, st.sampled_from([0.3, 1, 2.5]), st.integers(-(2**63), 2**63 - 1))
+def test_any_two_tables_can_be_balanced_by_a_key_of_their_own(spark, patients, others, ratio, seed):
+    volunteers = [patients[0], *others]
+    reference = small_table(spark, patients, "age_band int, site string")
+    rows = [(f"v{number}", *person) for number, person in enumerate(volunteers)]
+    target = small_table(spark, rows, "volunteer_id string, age_band bigint, site string")
+    drawn = balance(reference, target, ["age_band", "site"], ratio, seed, ["volunteer_id"], allow_short=True).collect()
+
+    wanted = Counter({stratum: int(n * ratio) for stratum, n in (Counter(patients) & Counter(volunteers)).items()})
+    assert Counter(row[1:] for row in drawn) == wanted & Counter(volunteers)
+    assert Counter(map(tuple, drawn)) <= Counter(rows)
+
+
 def test_balancing_fails_clearly_when_it_cannot_be_done(spark, tmp_path):
     controls = [listing(row_id, race="other") for row_id in range(3)]
     data = write_tables(tmp_path, case_manifest=[listing(0), listing(1)], control_manifest=controls)

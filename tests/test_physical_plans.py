@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from evenkeel.operators import phases
 from evenkeel.operators.balancing import balance
-from evenkeel.operators.images import with_files
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.scoring import with_vectors
 from evenkeel.plans import cohorts, datasets, evaluation, histories, images, logs, manifests, matching
@@ -72,8 +71,7 @@ def test_scans_skip_the_rows_and_columns_that_a_job_does_not_need(spark, odd_dir
     assert "EqualNullSafe(include_in_tuning,1)" in links and "content" not in links
 
 
-@pytest.mark.parametrize("join", [with_vectors, with_files])
-def test_an_image_that_half_of_all_rows_list_is_joined_by_several_tasks(spark, configure, final_plan, join):
+def test_an_image_that_half_of_all_rows_list_is_joined_by_several_tasks(spark, configure, final_plan):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -82,12 +80,9 @@ def test_an_image_that_half_of_all_rows_list_is_joined_by_several_tasks(spark, c
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
         }
     )
-    paths = spark.range(0, 20_000, 1, 8).selectExpr("md5(string(id)) AS payload", "string(id % 2 * id) AS png_path")
-    listings = paths.selectExpr("*", "png_path AS target_path")
-    stored = spark.range(20_000).selectExpr(
-        "string(id) AS png_path", "string(id) AS file_path", "array_repeat(1F, 16) AS features", "X'00' AS content"
-    )
-    assert "skew=true" in final_plan(join(listings, stored))
+    listings = spark.range(0, 20_000, 1, 8).selectExpr("md5(string(id)) AS payload", "string(id % 2 * id) AS png_path")
+    vectors = spark.range(20_000).selectExpr("string(id) AS png_path", "array_repeat(1F, 16) AS features")
+    assert "skew=true" in final_plan(with_vectors(listings, vectors))
 
 
 def failing_once(rows: DataFrame) -> DataFrame:
