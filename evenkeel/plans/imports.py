@@ -1,37 +1,41 @@
 """Jobs that turn a study's own files into the tables in ``data_dir``. None overwrites a table that exists."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.sources.catalog import read_table, table_path
+from evenkeel.sources.catalog import CASE_FIELDS, CONTROL_FIELDS, read_as_stored, read_table, table_path
 from evenkeel.sources.image_folders import read_image_folder
-from evenkeel.sources.manifest_csv import FIELDS_BY_LABEL, parse_with_header
+from evenkeel.sources.manifest_csv import parse_with_header
 from evenkeel.sources.stored import parquet_writer
 from evenkeel.sources.text_files import read_numbered_lines
 
 __all__ = ["import_manifest", "import_images", "import_log"]
 
-MANIFEST_LABELS = {"case_manifest": 1, "control_manifest": 0}
+MANIFEST_FIELDS = {"case_manifest": CASE_FIELDS, "control_manifest": CONTROL_FIELDS}
 LOG_TABLES = ("tuning_log", "demographics_log")
 
 
-def import_manifest(spark: SparkSession, data_dir: str, *, path: str, table: str) -> DataFrame:
+def import_manifest(
+    spark: SparkSession, data_dir: str, *, path: str, table: str, extra: Sequence[str] = ()
+) -> DataFrame:
     """Import the CSV file at ``path`` as the ``table`` ``case_manifest`` or ``control_manifest``.
 
-    Its header says which column is which, in any order; ``ViewPosition`` is as good as ``view_position``, and unknown
-    columns are left out. ``row_id`` counts the lines after the header, from 0. Lines that cannot be read are stored,
-    with the reason, in a second table whose name ends in ``_rejected``.
+    Its header says which column is which, in any order; ``ViewPosition`` is as good as ``view_position``. Of its other
+    columns, those in ``extra`` are kept as text. ``row_id`` counts the lines after the header, from 0. Lines that
+    cannot be read are stored, with the reason, in a second table whose name ends in ``_rejected``.
     """
-    if table not in MANIFEST_LABELS:
-        raise ValueError(f"The table must be one of {', '.join(MANIFEST_LABELS)}.")
+    if table not in MANIFEST_FIELDS:
+        raise ValueError(f"The table must be one of {', '.join(MANIFEST_FIELDS)}.")
     if len(spark.read.text(path).inputFiles()) != 1:
         raise ValueError(f"A manifest is exactly one file, which {path} is not.")
-    label = MANIFEST_LABELS[table]
-    lines = parse_with_header(read_numbered_lines(spark, path), label)
-    accepted = lines.where("reason IS NULL").selectExpr("line_no - 2 AS row_id", *FIELDS_BY_LABEL[label])
+    fields = MANIFEST_FIELDS[table] | {name: "string" for name in extra if name not in MANIFEST_FIELDS[table]}
+    lines = parse_with_header(read_numbered_lines(spark, path), fields)
+    accepted = lines.where("reason IS NULL").selectExpr("line_no - 2 AS row_id", *fields)
     rejected = lines.where("reason IS NOT NULL").select("line_no", "reason", "line_text")
     accepted.write.parquet(table_path(data_dir, table))
     rejected.write.parquet(table_path(data_dir, f"{table}_rejected"))
-    return read_table(spark, data_dir, table)
+    return read_as_stored(spark, data_dir, table, fields)
 
 
 def import_images(spark: SparkSession, data_dir: str, *, path: str) -> DataFrame:

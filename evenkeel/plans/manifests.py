@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from evenkeel.functions.masks import UNRESOLVED_PATH, target_path
 from evenkeel.operators import pools
 from evenkeel.session import cached, concurrently
-from evenkeel.sources.catalog import CASE_FIELDS, CONTROL_FIELDS, read_as_stored, read_manifests, read_table
+from evenkeel.sources.catalog import (
+    CASE_FIELDS,
+    CONTROL_FIELDS,
+    read_as_stored,
+    read_manifests,
+    read_spread,
+    read_table,
+)
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.manifest_csv import parse_deliveries
 from evenkeel.sources.stored import StoredTable
@@ -33,7 +40,7 @@ def ingest_manifest_csv(spark: SparkSession, data_dir: str, *, out_dir: str | No
     """
     out = output_folder(spark, out_dir, "ingest_manifest_csv")
     manifest, quarantine = StoredTable(spark, f"{out}/manifest"), StoredTable(spark, f"{out}/quarantine")
-    with cached(parse_deliveries(read_table(spark, data_dir, "manifest_lines"))) as lines:
+    with cached(parse_deliveries(read_spread(spark, data_dir, "manifest_lines"))) as lines:
         accepted = lines.where("reason IS NULL").select("file_name", "line_no", "label", *CONTROL_FIELDS)
         rejected = lines.where("reason IS NOT NULL").select(REJECTED_LINE)
         concurrently(spark, lambda: manifest.replace(accepted), lambda: quarantine.replace(rejected))
@@ -51,7 +58,7 @@ def merge_manifest_deliveries(spark: SparkSession, data_dir: str, *, out_dir: st
     manifest = StoredTable(spark, f"{out}/manifest", key=IMAGE)
     quarantine = StoredTable(spark, f"{out}/quarantine", key=["file_name", "line_no", *LISTING])
     listed = pools.labelled(*read_manifests(spark, data_dir))
-    lines = parse_deliveries(read_table(spark, data_dir, "manifest_lines"))
+    lines = parse_deliveries(read_spread(spark, data_dir, "manifest_lines"))
     lines = lines.withColumn("reason", F.expr("coalesce(reason, IF(png_path IS NULL, 'no_png_path', NULL))"))
 
     def merge() -> None:

@@ -11,7 +11,7 @@ from evenkeel.operators.cohorts import head_counts
 from evenkeel.operators.pools import HAS_MASKS, labelled, tuning_pool
 from evenkeel.operators.predictions import set_members
 from evenkeel.session import checkpoint, concurrently
-from evenkeel.sources.catalog import read_manifests, read_table
+from evenkeel.sources.catalog import read_as_stored, read_manifests, read_table
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.stored import StoredTable
 from evenkeel.study import ALL_FEATURES, EXAM_FEATURES, LISTING, MATCHING_FEATURES, MATCHING_SEED, SPLIT, TRAINING
@@ -44,11 +44,13 @@ def balance_controls(
 ) -> DataFrame:
     """Draw rows of the ``target`` manifest that match the joint distribution of ``features`` in ``reference``.
 
+    Both are names of tables, and any of their columns can be a feature; ``operators.balancing.balance`` has the rules.
     Stores the ``drawn`` rows with all their columns, and the patients, exams and images of both ``inputs``.
-    Returns each drawn row's stratum and ``row_id``. See ``operators.balancing.balance`` for the rules.
+    Returns each drawn row's stratum and ``row_id``.
     """
     out = output_folder(spark, out_dir, "balance_controls")
-    sides = read_table(spark, data_dir, reference), read_table(spark, data_dir, target)
+    needed = ["row_id", "empi_anon", "acc_anon", *features]
+    sides = [read_as_stored(spark, data_dir, name, needed) for name in (reference, target)]
     inputs = head_counts(labelled(*sides).withColumn("side", F.expr("IF(label = 1, 'reference', 'target')")), ["side"])
     drawn = StoredTable(spark, f"{out}/drawn")
     concurrently(

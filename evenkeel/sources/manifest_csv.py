@@ -1,15 +1,13 @@
 """CSV manifests. Lines are parsed one by one, so a bad line is set aside without harming its neighbours."""
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.sources.catalog import CASE_FIELDS, CONTROL_FIELDS
 
-FIELDS_BY_LABEL = {1: CASE_FIELDS, 0: CONTROL_FIELDS}
-NUMBER_FIELDS = [name for name, kind in CONTROL_FIELDS.items() if kind != "string"]
 OPTIONAL_FIELDS = ("png_path", "ethnicity")
 
 # The spellings of a missing value that pandas and spreadsheets write.
@@ -53,51 +51,48 @@ def _typed(name: str, kind: str) -> str:
     return f"try_cast(regexp_extract({name}, '{_WHOLE_NUMBER}') AS {kind})"
 
 
-def parse_lines(lines: DataFrame, label: int, layout: Sequence[str]) -> DataFrame:
-    """Add ``label``, the typed fields and a ``reason`` for rejection, if any, to lines of one kind of manifest.
+def parse_lines(lines: DataFrame, fields: Mapping[str, str], layout: Sequence[str]) -> DataFrame:
+    """Add the ``fields``, typed as declared, and a ``reason`` for rejection, if any. Empty lines are dropped.
 
-    ``layout`` names the lines' fields in order. A manifest field that it lacks is null. Empty lines are dropped.
+    ``layout`` names a line's fields in order. One of the ``fields`` that it lacks is null.
     """
-    fields = FIELDS_BY_LABEL[label]
     values = {name: _typed(name, kind) if name in layout else f"{kind}(NULL)" for name, kind in fields.items()}
     bad_numbers = " ".join(
         f"WHEN {name} NOT IN {MISSING_SPELLINGS} AND {values[name]} IS NULL THEN 'bad_{name}'"
-        for name in NUMBER_FIELDS
-        if name in fields
+        for name, kind in fields.items()
+        if kind != "string"
     )
     reason = f"CASE WHEN _misquoted THEN 'bad_quotes' WHEN _miscounted IS NOT NULL THEN 'field_count' {bad_numbers} END"
     return (
         lines.where("line_text != ''")
         .select("*", F.inline(F.array(_text_fields(layout))))
         .withColumn("_misquoted", ~F.col("line_text").rlike(_WELL_QUOTED))
-        .selectExpr(
-            *lines.columns,
-            f"{label} AS label",
-            *(f"{value} AS {name}" for name, value in values.items()),
-            f"{reason} AS reason",
-        )
+        .selectExpr(*lines.columns, *(f"{value} AS {name}" for name, value in values.items()), f"{reason} AS reason")
     )
 
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:
-    """Parse the lines of all files named ``cases_*`` or ``controls_*``; headers and other files are ignored."""
-    lines = lines.where("NOT startswith(line_text, 'png_path,')")
-    cases = parse_lines(lines.where("startswith(file_name, 'cases_')"), 1, list(CASE_FIELDS))
-    controls = parse_lines(lines.where("startswith(file_name, 'controls_')"), 0, list(CONTROL_FIELDS))
+    """Parse and ``label`` the lines of files named ``cases_*`` or ``controls_*``, without their headers."""
+
+    def of_kind(prefix: str, label: int, fields: Mapping[str, str]) -> DataFrame:
+        own = lines.where(f"startswith(file_name, '{prefix}') AND NOT startswith(line_text, 'png_path,')")
+        return parse_lines(own.withColumn("label", F.lit(label)), fields, list(fields))
+
+    cases, controls = of_kind("cases_", 1, CASE_FIELDS), of_kind("controls_", 0, CONTROL_FIELDS)
     return controls.unionByName(cases, allowMissingColumns=True)
 
 
-def parse_with_header(lines: DataFrame, label: int) -> DataFrame:
-    """Parse the numbered lines of one file by its header. Case and underscores in a column's name do not matter."""
+def parse_with_header(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Parse the numbered lines of one file by its header, whose titles may differ in case and punctuation."""
 
     def simplified(name: str) -> str:
-        return name.lower().replace("_", "")
+        return "".join(filter(str.isalnum, name.lower()))
 
     header = lines.where("line_no = 1").first()
-    unmatched = {simplified(name): name for name in FIELDS_BY_LABEL[label]}
+    unmatched = {simplified(name): name for name in fields}
     titles = next(csv.reader([header.line_text])) if header else []
     layout = [unmatched.pop(simplified(title), f"_unknown_{index}") for index, title in enumerate(titles)]
     missing = [name for name in unmatched.values() if name not in OPTIONAL_FIELDS]
     if missing:
         raise ValueError(f"The manifest's header lacks the columns {', '.join(missing)}.")
-    return parse_lines(lines.where("line_no > 1"), label, layout)
+    return parse_lines(lines.where("line_no > 1"), fields, layout)

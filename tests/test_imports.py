@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from evenkeel.plans import images, imports
-from evenkeel.sources.catalog import CASE_FIELDS
+from evenkeel.plans import images, imports, matching
+from evenkeel.sources.catalog import CASE_FIELDS, CONTROL_FIELDS
 from evenkeel.sources.manifest_csv import MISSING_SPELLINGS
 from tests.odd_study import odd_tables
 from tests.support import assert_same_rows, encode_png, listing
@@ -60,6 +60,15 @@ def test_the_header_decides_which_column_is_which(spark, tmp_path):
         imports.import_manifest(spark, str(tmp_path), path=path, table="control_manifest")
 
 
+def test_a_further_column_can_be_kept_and_matched_on(spark, tmp_path):
+    for table, bands in (("case_manifest", ["40s", "40s", "NA"]), ("control_manifest", ["40s", "50s", "", ""])):
+        rows = [[*(listing(0)[name] for name in CONTROL_FIELDS), band] for band in bands]
+        path = write_csv(tmp_path / f"{table}.csv", [[*CONTROL_FIELDS, "Age band"], *rows])
+        imports.import_manifest(spark, str(tmp_path), path=path, table=table, extra=["age_band"])
+    drawn = matching.balance_controls(spark, str(tmp_path), features=["age_band"]).collect()
+    assert sorted(row.age_band for row in drawn) == ["40s", "nan"]
+
+
 def test_logs_keep_every_line_with_its_number_and_experiment(spark, tmp_path):
     texts = [row["line_text"] for row in odd_tables()["tuning_log"]]
     logs = {"first": texts, "b é+100%": texts[:3]}
