@@ -149,13 +149,17 @@ class Sweep:
         return self.tuning_log.read(LOG_MEMBERS).where("NOT final").select("*", "params.learning_rate")
 
     def standings(self) -> DataFrame:
-        """The log with each run's mean ``score``; ``is_best`` marks the highest-scoring run, the earliest on ties."""
+        """The log with each run's mean ``score``; ``is_best`` marks the highest-scoring run, the earliest on ties.
+
+        A run has no score if one of its trainings has none, for instance because it diverged.
+        """
         monitored = f"val_{self.settings.monitor}"
         best_first = Window.partitionBy("model_name").orderBy(F.desc_nulls_last("score"), "run_num")
         # Ordering the bootstraps makes their mean the same in every rerun, to the last bit.
         bootstraps = Window.partitionBy(*study.RUN).orderBy("boot_num")
         whole_run = bootstraps.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        scored = self.log().withColumn("score", F.avg(merit(monitored, f"'{monitored}'")).over(whole_run))
+        mean = F.avg(merit(monitored, f"'{monitored}'")).over(whole_run)
+        scored = self.log().withColumn("score", F.when(F.every(F.isnotnull(monitored)).over(whole_run), mean))
         return scored.select(
             *("run_num", "boot_num", "guided", "train_cases", "val_cases"),
             *(F.col("params")[name].alias(name) for name in self.settings.ranges),
@@ -181,17 +185,20 @@ class Sweep:
         return sets, {"attempt": len(earlier) + 1, **cases}
 
     def _params(self, run_num: int, results: Mapping[Key, Result]) -> dict[str, float]:
-        """A run's hyper-parameters: guided by the earlier runs that have a score, or else random."""
+        """A run's hyper-parameters: guided by the earlier runs if any of them has a score, or else random.
+
+        A run without a score counts as the worst one with, which steers the search away from it.
+        """
         settings, tried, scores = self.settings, [], []
         for earlier in range(1, run_num) if run_num > settings.n_random else ():
             bootstraps = [results[earlier, boot_num] for boot_num in range(settings.n_bootstraps)]
-            score = fmean(merit_of(settings.monitor, result.value) for result in bootstraps)
-            if math.isfinite(score):
-                tried.append([bootstraps[0].params[name] for name in settings.ranges])
-                scores.append(score)
-        if scores:
-            return dict(zip(settings.ranges, search.propose(tried, scores, list(settings.ranges.values())).values))
-        return {name: random_param(settings.seed, name, run_num, *bounds) for name, bounds in settings.ranges.items()}
+            tried.append([bootstraps[0].params[name] for name in settings.ranges])
+            scores.append(fmean(merit_of(settings.monitor, result.value) for result in bootstraps))
+        worst = min(filter(math.isfinite, scores), default=None)
+        if worst is None:
+            return {name: random_param(settings.seed, name, run_num, *ends) for name, ends in settings.ranges.items()}
+        proposal = search.propose(tried, [max(score, worst) for score in scores], list(settings.ranges.values()))
+        return dict(zip(settings.ranges, proposal.values))
 
     def _training(self, draw: Draw, params: Mapping[str, float]) -> sgd.Training:
         settings = self.settings

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenkeel.sources.catalog import CASE_FIELDS, CONTROL_FIELDS, read_as_stored, read_table, table_path
 from evenkeel.sources.image_folders import read_image_folder
 from evenkeel.sources.manifest_csv import parse_with_header
 from evenkeel.sources.stored import parquet_writer
-from evenkeel.sources.text_files import read_numbered_lines
+from evenkeel.sources.text_files import percent_decoded, read_numbered_lines
 
 __all__ = ["import_manifest", "import_images", "import_log"]
 
@@ -47,11 +48,13 @@ def import_images(spark: SparkSession, data_dir: str, *, path: str) -> DataFrame
 def import_log(spark: SparkSession, data_dir: str, *, path: str, table: str) -> DataFrame:
     """Import JSON-lines logs as the ``table`` ``tuning_log`` or ``demographics_log``, broken lines included.
 
-    ``path`` is a glob such as ``logs/*/tuning.json``: one file per experiment, in a folder of the experiment's name.
+    ``path`` is a glob such as ``logs/*/tuning.json``. Each experiment has a folder, which is named after it or,
+    as in the logs that the jobs here write, ``model_name=`` and its name.
     """
     if table not in LOG_TABLES:
         raise ValueError(f"The table must be one of {', '.join(LOG_TABLES)}.")
-    lines = read_numbered_lines(spark, path)
-    named = lines.selectExpr("split_part(file_path, '/', -2) AS model_name", "line_no", "line_text")
-    named.write.parquet(table_path(data_dir, table))
+    folder, prefix = F.col("folder"), "model_name="
+    name = F.when(folder.startswith(prefix), percent_decoded(F.substr(folder, F.lit(len(prefix) + 1))))
+    lines = read_numbered_lines(spark, path).select(name.otherwise(folder).alias("model_name"), "line_no", "line_text")
+    lines.write.parquet(table_path(data_dir, table))
     return read_table(spark, data_dir, table)

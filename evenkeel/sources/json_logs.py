@@ -101,4 +101,5 @@ class ExperimentLogs:
         """Append a few lines to one experiment's log, all or none, without a Spark job."""
         escaped = _RESERVED.sub(lambda found: f"%{ord(found[0]):02X}", model_name)
         folder = Folder(self.spark, f"{self.path}/model_name={escaped}")
-        folder.write(f"part-{uuid.uuid4().hex}.txt", "".join(f"{text}\n" for text in texts))
+        in_order = f"part-{len(folder.names()):06d}-{uuid.uuid4().hex}.txt"
+        folder.write(in_order, "".join(f"{text}\n" for text in texts))

@@ -79,6 +79,12 @@ class StoredTable:
         """The plain Parquet folder of the last write. After ``replace`` it holds the whole table."""
         return self._folder(self._live_parts()[-1].name)
 
+    def unused_folders(self) -> list[str]:
+        """The parts that were superseded or never finished. While no job uses the table, they can be deleted."""
+        live = {self._folder(part.name) for part in self._live_parts()}
+        names = (name for name in Folder(self.spark, self.path).names() if name.startswith(f"{PART}="))
+        return sorted({f"{self.path}/{name}" for name in names} - live)
+
     def replace(self, rows: DataFrame, batch_id: int | None = None, **options) -> Self:
         """Make ``rows`` the whole table. ``options`` go to the Parquet writer."""
         if not self.has_batch(batch_id):

@@ -1,18 +1,23 @@
 """Text files as tables of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.operators.ordering import number_in_place
 
 
+def percent_decoded(text: Column) -> Column:
+    """Undo the escapes of a URI or of a partition folder's name, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path``, ``line_no`` from 1, and ``line_text`` of the files at ``path``, which may be a glob.
+    """The lines of the files at ``path``, which may be a glob: their ``folder``'s name, ``line_no`` and ``line_text``.
 
-    A large file is still read by many tasks, and no line is shuffled.
+    Numbers start at 1 and run on through a folder's files, in the order of their names. A large file is still read by
+    many tasks, and no line is shuffled.
     """
-    # Spark gives the path as a URI, in which a plus sign stands for itself.
-    file_path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"
-    lines = spark.read.text(path).selectExpr(file_path, "_metadata.file_block_start", "value AS line_text")
-    numbered = number_in_place(lines, ["file_path"], F.col("file_block_start"), "line_no")
-    return numbered.select("file_path", "line_no", "line_text")
+    folder = percent_decoded(F.expr("split_part(_metadata.file_path, '/', -2)")).alias("folder")
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    lines = spark.read.text(path).select(folder, split, F.col("value").alias("line_text"))
+    return number_in_place(lines, ["folder"], F.col("split"), "line_no").select("folder", "line_no", "line_text")

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from evenkeel.plans import images, imports, matching
 from evenkeel.sources.catalog import CASE_FIELDS, CONTROL_FIELDS
+from evenkeel.sources.json_logs import ExperimentLogs
 from evenkeel.sources.manifest_csv import MISSING_SPELLINGS
 from tests.odd_study import odd_tables
 from tests.support import assert_same_rows, encode_png, listing
@@ -84,6 +85,14 @@ def test_logs_keep_every_line_with_its_number_and_experiment(spark, tmp_path):
     assert_same_rows(imported, expected)
 
 
+def test_a_log_written_here_imports_in_the_order_of_its_appends(spark, tmp_path):
+    log, name = ExperimentLogs(spark, str(tmp_path / "logs")), "b/é: 50%+"
+    for first in range(1, 24, 2):
+        log.append_texts(name, [str(first), str(first + 1)])
+    imported = imports.import_log(spark, str(tmp_path), path=f"{log.path}/*/*", table="tuning_log")
+    assert sorted(map(tuple, imported.collect())) == [(name, number, str(number)) for number in range(1, 25)]
+
+
 def test_an_image_tree_is_ready_for_the_image_jobs(spark, tmp_path):
     file = tmp_path / "store" / "0_0" / "train" / "é x" / "a b.png"
     file.parent.mkdir(parents=True)

@@ -28,6 +28,14 @@ def test_replacing_hides_earlier_rows_and_deletes_nothing(spark, tmp_path):
     assert files <= set(tmp_path.rglob("*"))
 
 
+def test_the_unused_folders_are_the_parts_that_no_read_needs(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    table = StoredTable(spark, str(tmp_path))
+    superseded = table.replace(pairs(spark, ("a", 1))).newest_folder()
+    assert table.unused_folders() == []
+    assert table.replace(pairs(spark, ("b", 2))).append(pairs(spark, ("c", 3))).unused_folders() == [superseded]
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), partition_by=["name"]).replace(pairs(spark))
     assert (table.read().dtypes, contents(table)) == ([("name", "string"), ("n", "int")], [])

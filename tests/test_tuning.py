@@ -154,6 +154,18 @@ def test_a_sweep_searches_every_parameter_of_the_callers_model(spark, study_dir)
     assert [row["decay"] for row in rows if row["is_best"]] == [min(row["decay"] for row in rows)]
 
 
+def test_runs_that_diverge_get_no_score_and_do_not_stop_the_sweep(spark, odd_dir):
+    class FragileHead(LinearHead):
+        def step(self, weights, batches, params):
+            return np.where(params["learning_rate"] > 0.005, np.nan, super().step(weights, batches, params))
+
+    rows = rows_of(tuning.sweep(spark, odd_dir, model=FragileHead(), n_guided=2, n_bootstraps=1, n_epochs=1))
+    assert len(rows) == 7 and {row["score"] is None for row in rows} == {True, False}
+    assert all((row["score"] is None) == (row["learning_rate"] > 0.005) for row in rows)
+    assert [row["score"] for row in rows if row["is_best"]] == [max(row["score"] or -math.inf for row in rows)]
+    assert len({row["learning_rate"] for row in rows}) == 7
+
+
 def test_proposals_follow_the_direction_of_each_experiments_metric(spark, tmp_path):
     # Made-up logs in which the loss is least at 0.003 and the AUROC greatest at 0.008.
     lines = [
