@@ -33,6 +33,8 @@ class ResumableDescent:
 
     def train(self, pool: Shards, learning_rate: float, n_epochs: int) -> list[Epoch]:
         """Run the epochs that are not stored yet, one pass each, and return all of them."""
+        if n_epochs < 1:
+            raise ValueError("There must be at least one epoch.")
         epochs = [Epoch(**json.loads(self._history.read(name))) for name in self._history.names()]
         if len(epochs) > n_epochs or any(epoch.learning_rate != learning_rate for epoch in epochs):
             raise ValueError("The stored training has another learning rate or more epochs; use a new folder.")

@@ -123,6 +123,8 @@ def minibatch_assignment(
     seed: int = MATCHING_SEED,
 ) -> DataFrame:
     """Shuffle each split anew for every epoch and cut it into mini-batches. The test split has the last epoch only."""
+    if n_epochs < 1:
+        raise ValueError("There must be at least one epoch.")
     epochs = f"explode(sequence(IF({SPLIT} = 'test', {n_epochs - 1}L, 0L), {n_epochs - 1}L)) AS epoch"
     pool = tuning_pool(*read_manifests(spark, data_dir))
     rows = pool.selectExpr(epochs, *LISTING, SPLIT)

@@ -1,6 +1,7 @@
 """The two JSON-lines logs of an experiment: one line per training with its results, and one with its demographics."""
 
 import re
+import secrets
 import uuid
 from collections.abc import Iterable
 
@@ -91,7 +92,9 @@ class ExperimentLogs:
 
     def append(self, lines: DataFrame) -> None:
         """Append each row's ``line_text`` to the log of its ``model_name``."""
-        lines.select("model_name", "line_text").write.mode("append").partitionBy("model_name").text(self.path)
+        writer = lines.select("model_name", "line_text").write.mode("append").partitionBy("model_name")
+        # Hadoop publishes all pending files of an attempt number, so a shared one would take in a crashed write's too.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).text(self.path)
 
     def append_new(self, lines: DataFrame) -> None:
         """Append the lines of those trainings that have no line yet."""

@@ -54,6 +54,16 @@ def test_both_ways_of_appending_reach_the_same_folder(spark, tmp_path):
     assert len(list(tmp_path.glob("model_name=*"))) == 1
 
 
+def test_lines_that_a_crashed_append_left_behind_are_not_published(spark, tmp_path):
+    # A made-up leftover: the output of a finished task whose job never committed.
+    leftover = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000" / "model_name=a"
+    leftover.mkdir(parents=True)
+    (leftover / "part-00000.txt").write_text("{}\n")
+    log = ExperimentLogs(spark, str(tmp_path))
+    log.append(spark.sql("SELECT 'a' AS model_name, '{}' AS line_text"))
+    assert log.lines().count() == 1
+
+
 def test_every_tuning_line_is_either_typed_or_quarantined(spark, odd_dir, tmp_path):
     typed = rows_of(logs.tuning_log_scan(spark, odd_dir, out_dir=str(tmp_path)))
     quarantined = stored_rows(spark, tmp_path / "quarantine")
