@@ -15,8 +15,11 @@ from evenkeel.sources.folders import shared_root
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark remove its checkpoints once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -83,7 +86,7 @@ def arrow_schema(columns: str | StructType) -> pa.Schema:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A DataFrame of a few rows of settings or results. Going through Arrow spares it a stage of Python tasks."""
+    """A few rows of settings or results, in one partition. Going through Arrow spares them a stage of Python tasks."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema(schema)), schema).coalesce(1)

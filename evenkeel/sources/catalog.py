@@ -64,12 +64,12 @@ def tasks_for(spark: SparkSession, n_bytes: int) -> int:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table whose rows are costly to work on, such as images to decode or lines to parse.
 
-    A small table has too few Parquet row groups to occupy the cluster, so it is first dealt out to the cores.
-    A large one is read where it lies.
+    A small table in few files has too few Parquet row groups to occupy the cluster, so it is first dealt out to the
+    cores. Any other is read where it lies.
     """
     table, n_bytes = read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name)).n_bytes()
-    n_tasks = tasks_for(spark, n_bytes)
-    return table.repartition(n_tasks) if n_tasks > max(n_bytes // ROW_GROUP_BYTES, 1) else table
+    n_tasks, n_row_groups = tasks_for(spark, n_bytes), max(n_bytes // ROW_GROUP_BYTES, len(table.inputFiles()))
+    return table.repartition(n_tasks) if n_tasks > n_row_groups else table
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str, needed: Iterable[str]) -> DataFrame:
