@@ -23,6 +23,8 @@ from evenkeel.learning.linear import LinearHead
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.ordering import counter_block, running_totals
 from evenkeel.session import arrow_schema, checkpoint
+from evenkeel.sources.folders import output_folder
+from evenkeel.sources.stored import StoredTable
 from evenkeel.study import EPOCH, TRAINING, VECTOR_SIZE
 
 LEG_ROWS = 500_000
@@ -68,6 +70,7 @@ def plan_legs(logged: DataFrame, leg_rows: int = LEG_ROWS) -> Lookup:
 
 def replay(examples: DataFrame, later_legs: Lookup, objective: Objective) -> DataFrame:
     """For each training and epoch of the train ``examples``: ``n_steps`` so far, and ``weights`` and ``bias`` then."""
+    spark = examples.sparkSession
     legs = (
         later_legs.attach(_with_stretch(examples), "left")
         .fillna(0, "leg")
@@ -76,10 +79,13 @@ def replay(examples: DataFrame, later_legs: Lookup, objective: Objective) -> Dat
         .applyInArrow(_pack_leg, PACKED_COLUMNS)
     )
     if later_legs.n_rows:
-        legs = checkpoint(legs)
+        # Most trainings are a single leg, which later passes need not even read.
+        stored = StoredTable(spark, output_folder(spark, None, "legs"), partition_by=["is_later"])
+        legs = stored.replace(legs.selectExpr("*", "leg > 0 AS is_later")).read()
     progress = checkpoint(_run_legs(legs.withColumn("start", F.array_repeat(F.lit(0.0), VECTOR_SIZE + 1)), objective))
     while later_legs.n_rows and (stale := Lookup(_stale_legs(progress), LEG)).n_rows:
-        progress = checkpoint(stale.attach(progress, "anti").union(_run_legs(stale.attach(legs), objective)))
+        again = _run_legs(stale.attach(legs.where("is_later")), objective)
+        progress = checkpoint(stale.attach(progress, "anti").union(again))
 
     epochs = progress.groupBy(*EPOCH).agg(F.sum("n_steps").alias("n_steps"), F.max_by("weights", "leg").alias("state"))
     return running_totals(epochs, TRAINING, ["epoch"], counter_block("epoch"), {"n_steps": "sum"}).selectExpr(

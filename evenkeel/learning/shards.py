@@ -12,12 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.operators.bootstraps import Draw, draw_size, with_set_ids
 from evenkeel.operators.pools import PoolCounts
-from evenkeel.session import checkpoint, checkpoint_with_totals
+from evenkeel.sources.folders import Folder, output_folder
 from evenkeel.sources.stored import StoredTable
 from evenkeel.study import CASE_PROPORTION, LISTING, SPLIT, TUNING_SPLITS
 
@@ -50,7 +50,7 @@ class Shard(NamedTuple):
 
 
 class Shards:
-    """Passes over a stored or checkpointed ``table`` of shards, whose sets have up to ``set_sizes`` rows by split."""
+    """Passes over a stored ``table`` of shards, whose sets have up to ``set_sizes`` rows by split."""
 
     def __init__(self, table: DataFrame, set_sizes: Mapping[str, int]):
         self.table = table
@@ -104,12 +104,12 @@ def pool_shards(examples: DataFrame, counts: PoolCounts, splits: Sequence[str],
     The ``counts`` only size the shards, so those of a somewhat larger pool will do.
     """
     sizes = {split: counts[split, 0] + counts[split, 1] for split in splits}
-    packed = _pack(examples.withColumn("set_ids", F.expr(f"array({WHOLE_POOL}L)")), 1, sizes, layout)
-    table, n_shards = checkpoint_with_totals(packed, **{split: F.count_if(F.col(SPLIT) == split) for split in splits})
+    spark, whole = examples.sparkSession, examples.withColumn("set_ids", F.expr(f"array({WHOLE_POOL}L)"))
+    stored = _shard_table(spark).replace(_pack(whole, 1, sizes, layout))
     for split in splits:
-        if not n_shards[split]:
+        if not Folder(spark, stored.newest_folder()).has(f"{SPLIT}={split}"):
             raise ValueError(f"The {split} split has no usable examples.")
-    return Shards(table, sizes)
+    return Shards(stored.read(), sizes)
 
 
 def set_shards(
@@ -119,11 +119,11 @@ def set_shards(
     splits: Sequence[str],
     layout: Layout,
     proportion: float = CASE_PROPORTION,
-    store: StoredTable | None = None,
+    path: str | None = None,
 ) -> Shards:
     """The ``splits`` of bootstrap sets that are drawn from pool rows with ``features``. An empty split is an error.
 
-    With a ``store`` the shards are kept there, and taken from there if it has them already.
+    With a ``path`` the shards are stored there, or taken from there if they exist already.
     """
     sizes = {}
     for split in splits:
@@ -131,11 +131,16 @@ def set_shards(
         sizes[split] = 2 * draw_size(n_cases, proportion) if split in TUNING_SPLITS else n_cases + n_controls
         if not sizes[split]:
             raise ValueError(f"The {split} split has too few usable examples to draw from.")
-    if store and store.exists():
-        return Shards(store.read(), sizes)
-    n_sets = max(draw.set_id for draw in draws) + 1
-    packed = _pack(with_set_ids(examples, counts, draws, proportion), n_sets, sizes, layout)
-    return Shards(store.replace(packed).read() if store else checkpoint(packed), sizes)
+    stored = _shard_table(examples.sparkSession, path)
+    if not stored.exists():
+        n_sets = max(draw.set_id for draw in draws) + 1
+        stored.replace(_pack(with_set_ids(examples, counts, draws, proportion), n_sets, sizes, layout))
+    return Shards(stored.read(), sizes)
+
+
+def _shard_table(spark: SparkSession, path: str | None = None) -> StoredTable:
+    """Unlike a checkpoint, a table lets a pass skip the splits and sets that it does not need."""
+    return StoredTable(spark, output_folder(spark, path, "shards"), partition_by=[SPLIT])
 
 
 def _pack(examples: DataFrame, n_sets: int, set_sizes: Mapping[str, int], layout: Layout) -> DataFrame:

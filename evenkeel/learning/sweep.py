@@ -32,7 +32,6 @@ from evenkeel.operators.pools import pool_counts
 from evenkeel.session import background, cached
 from evenkeel.sources.folders import Folder
 from evenkeel.sources.json_logs import TRAINING_MEMBERS, ExperimentLogs
-from evenkeel.sources.stored import StoredTable
 
 LOG_MEMBERS = ", ".join(
     [
@@ -98,7 +97,7 @@ class Sweep:
         self.name = "sweep_bal" if settings.balanced else "sweep_no_bal"
         self.draws = run_draws(settings.seed, settings.n_runs, settings.n_bootstraps, settings.balanced)
         self.attempts = Folder(self.spark, f"{out}/attempts")
-        self.sets = StoredTable(self.spark, f"{out}/sets", partition_by=[study.SPLIT])
+        self.sets_path = f"{out}/sets"
         self.checkpoints = ExperimentLogs(self.spark, f"{out}/checkpoints")
         self.tuning_log = ExperimentLogs(self.spark, f"{out}/tuning_log")
 
@@ -180,7 +179,8 @@ class Sweep:
             if earlier and self.attempts.read(earlier[0]) != identity:
                 raise ValueError("The folder holds a sweep with other settings or other pools; use a new one.")
             self.attempts.write(f"attempt-{len(earlier) + 1:04d}.json", identity)
-            sets = set_shards(examples, counts, self.draws, splits, self.model.layout, settings.proportion, self.sets)
+            layout = self.model.layout
+            sets = set_shards(examples, counts, self.draws, splits, layout, settings.proportion, self.sets_path)
         cases = {f"{split}_cases": draw_size(counts[split, 1], settings.proportion) for split in splits}
         return sets, {"attempt": len(earlier) + 1, **cases}
 
