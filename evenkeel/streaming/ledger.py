@@ -2,7 +2,8 @@
 
 A watermark would drop late rows, and de-duplicating without one would keep every row in executor state for good.
 The ledger is a stored table instead. One entry stands for up to 64 outputs of a batch: a bit mask tells which of them
-have been counted, next to their summed loss and confusion counts.
+have been counted, next to their summed loss and confusion counts. The ledger is written in order of arrival, so
+a read that is limited to the hours it needs skips the old files by their Parquet statistics.
 """
 
 from collections.abc import Sequence
@@ -18,21 +19,30 @@ from evenkeel.study import BATCH
 
 ENTRY = [*BATCH, "item_word", "hour_num"]
 
-# The ledger is written in order of arrival, so Parquet's statistics on these columns let a read skip old files.
-CLUSTERED = ("hour_num", "model_name", "run_num")
 
+def record(
+    ledger: StoredTable, increment: DataFrame, batch_id: int, key: Sequence[str], first_hours: DataFrame | None = None
+) -> DataFrame:
+    """Add the outputs that are new to the ``ledger``, and return all entries of each ``key`` in the increment.
 
-def record(ledger: StoredTable, increment: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
-    """Add the outputs that are new to the ``ledger``, and return all entries of each ``key`` in the increment."""
+    If a key can span hours, ``first_hours`` must hold the ``first_hour`` of every key that earlier increments had.
+    """
     outputs = increment.where(is_finite("logit")).selectExpr("*", "floor(unix_seconds(logged_at) / 3600) AS hour_num")
     cells = fold_outputs(outputs, ["logit"], ["hour_num"]).selectExpr("*", "first_item DIV 64 AS item_word")
     if not ledger.exists():
         return ledger.append(_uncounted(cells.withColumn("counted", F.lit(0))), batch_id).read()
 
-    touched = _keys_with_spans(outputs, key)
-    counted = _entries_of(ledger, touched, CLUSTERED).groupBy(ENTRY).agg(F.bit_or("item_bits").alias("counted"))
+    keys = outputs.groupBy(*key).agg(F.min("hour_num").alias("first"), F.max("hour_num").alias("last"))
+    touched = Lookup(keys, key, first=F.min("first"), last=F.max("last"))
+    first, last = F.lit(touched.totals["first"]), F.lit(touched.totals["last"])
+    near = touched.attach(ledger.read().where(F.col("hour_num").between(first, last)), "semi")
+    counted = near.groupBy(ENTRY).agg(F.bit_or("item_bits").alias("counted"))
     ledger.append(_uncounted(cells.join(counted, ENTRY, "left")), batch_id)
-    return _entries_of(ledger, touched, [name for name in CLUSTERED if name in key])
+
+    if first_hours is not None:
+        (began,) = touched.attach(first_hours, "semi").agg(F.min("first_hour")).first()
+        first = F.least(first, F.lit(began))
+    return touched.attach(ledger.read().where(F.col("hour_num") >= first), "semi")
 
 
 def _uncounted(cells: DataFrame) -> DataFrame:
@@ -43,20 +53,3 @@ def _uncounted(cells: DataFrame) -> DataFrame:
         .groupBy(ENTRY)
         .agg(F.expr(f"bit_or({ITEM_BIT}) AS item_bits"), F.sum(cross_entropy()).alias("loss_sum"), *confusion_counts())
     )
-
-
-def _keys_with_spans(outputs: DataFrame, key: Sequence[str]) -> Lookup:
-    """The keys of ``outputs``. Its totals are the least and greatest value of each ``CLUSTERED`` column."""
-    others = [name for name in CLUSTERED if name not in key]
-    keys = outputs.groupBy(*key).agg(*(F.expr(f"array(min({name}), max({name})) AS {name}_span") for name in others))
-    spans = {name: F.expr(f"array(min({name}), max({name}))") for name in CLUSTERED if name in key}
-    spans |= {name: F.expr(f"array(min({name}_span[0]), max({name}_span[1]))") for name in others}
-    return Lookup(keys, key, **spans)
-
-
-def _entries_of(ledger: StoredTable, keys: Lookup, spanned: Sequence[str]) -> DataFrame:
-    """The entries of ``keys`` that lie within their span in each of the columns ``spanned``."""
-    entries = ledger.read()
-    for name in spanned:
-        entries = entries.where(F.col(name).between(*keys.totals[name]))
-    return keys.attach(entries, "semi")

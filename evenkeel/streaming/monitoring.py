@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.metric_names import merit
-from evenkeel.functions.scores import n_images, rates, summed_counts
+from evenkeel.functions.scores import RATES, n_images, rates, summed_counts
 from evenkeel.operators import histories, tuning_logs
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.tuning_logs import CANDIDATE, param
@@ -37,17 +37,17 @@ def stream_phase_metrics(
 
     def update(increment: DataFrame, batch_id: int) -> None:
         changed = (
-            record(ledger, increment, batch_id, PHASE)
+            record(ledger, increment, batch_id, PHASE, first_hours=current.read() if current.exists() else None)
             .groupBy(*BATCH)
-            .agg(*_pooled_entries())
+            .agg(F.min("hour_num").alias("first_hour"), *_pooled_entries())
             .groupBy(*PHASE)
-            .agg(F.avg("loss").alias("loss"), *summed_counts())
+            .agg(F.min("first_hour").alias("first_hour"), F.avg("loss").alias("loss"), *summed_counts())
             .withColumns(rates())
         )
-        current.append(changed.select(*PHASE, n_images(), "loss", "acc", "prec", "rec", "f1"), batch_id)
+        current.append(changed.select(*PHASE, n_images(), "loss", *RATES, "first_hour"), batch_id)
 
     catch_up(table_stream(spark, data_dir, "predictions", out, n_increments), out, update)
-    return current.read()
+    return current.read().drop("first_hour")
 
 
 def stream_hourly_progress(

@@ -1,5 +1,7 @@
 """Streams give the batch result however they are cut, stopped and restarted."""
 
+import os
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from evenkeel.sources.folders import Folder
 from evenkeel.streaming import arrivals, arrivals_sql, monitoring, monitoring_sql
 from evenkeel.study import MATCHING_FEATURES
 from tests.brute_force import USABLE_VECTORS
-from tests.odd_study import odd_tables
+from tests.odd_study import START, odd_tables
 from tests.support import as_table, ask, assert_same_rows, rows_of, stored_rows, strata, write_tables
 
 STREAMS = {
@@ -72,6 +74,18 @@ def test_every_vector_is_scored_or_quarantined_exactly_once(spark, odd_dir, tmp_
     assert strata(usable + quarantine, ["png_path"]) == strata(everything, ["png_path"])
 
 
+def test_a_phase_keeps_its_batches_from_days_ago_and_from_days_ahead(spark, tmp_path):
+    folder, key = tmp_path / "predictions.parquet", {"model_name": "a", "run_num": 1, "boot_num": 0, "phase": "val"}
+    folder.mkdir()
+    for number, day in enumerate([3, 6, 0, 3, 9]):
+        batch = key | {"epoch": 0, "batch_num": day // 6, "logged_at": START + timedelta(days=day)}
+        rows = [batch | {"item_num": day, "label": day % 2, "logit": day - 4.0}]
+        pq.write_table(as_table("predictions", rows), folder / f"{number}.parquet")
+        os.utime(folder / f"{number}.parquet", (START.timestamp() + number,) * 2)
+    metrics = monitoring.stream_phase_metrics(spark, str(tmp_path), n_increments=5)
+    assert_same_rows(metrics, ask(str(tmp_path), monitoring_sql.CURRENT_PHASE_METRICS))
+
+
 def test_a_lone_file_comes_in_several_increments_and_hours_are_utc(spark, odd_dir, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     hours = monitoring.stream_hourly_progress(spark, odd_dir, n_increments=4, out_dir=str(tmp_path))
