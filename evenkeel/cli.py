@@ -34,12 +34,12 @@ def parse_settings(job: Callable, assignments: Sequence[str]) -> dict[str, objec
     return settings
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, describe one, or run one, depending on how many arguments are given."""
-    known = jobs()
+def main(arguments: Sequence[str] | None = None, known: dict[str, Callable] | None = None) -> None:
+    """List the ``known`` jobs, describe one, or run one, depending on how many arguments are given."""
+    known = known or jobs()
     parser = argparse.ArgumentParser("evenkeel", description="Run a job; without DATA_DIR, describe it or list all.")
     parser.add_argument("job", nargs="?", choices=known, metavar="JOB")
-    parser.add_argument("data_dir", nargs="?", metavar="DATA_DIR", help="the folder of the study's tables")
+    parser.add_argument("data_dir", nargs="?", metavar="DATA_DIR", help="the folder of the input tables")
     parser.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="keyword arguments of the job")
     parser.add_argument("--result", help="a new folder to write the result to as Parquet, instead of showing its start")
     options = parser.parse_intermixed_args(arguments)

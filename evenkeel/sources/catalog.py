@@ -62,12 +62,17 @@ def tasks_for(spark: SparkSession, n_bytes: int) -> int:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to work on, such as images to decode or lines to parse.
+    """A table whose rows are costly to work on, such as images to decode or lines to parse."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
-    A small table in few files has too few Parquet row groups to occupy the cluster, so it is first dealt out to the
-    cores. Any other is read where it lies.
+
+def spread(table: DataFrame, path: str) -> DataFrame:
+    """Deal out a table read from ``path`` to the cores, if it has too few Parquet row groups to occupy them.
+
+    Only a small table in few files has. Any other is read where it lies.
     """
-    table, n_bytes = read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name)).n_bytes()
+    spark = table.sparkSession
+    n_bytes = Folder(spark, path).n_bytes()
     n_tasks, n_row_groups = tasks_for(spark, n_bytes), max(n_bytes // ROW_GROUP_BYTES, len(table.inputFiles()))
     return table.repartition(n_tasks) if n_tasks > n_row_groups else table
 

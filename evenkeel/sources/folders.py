@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -13,7 +14,7 @@ def shared_root(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return _single_machine_root()
 
@@ -57,12 +58,24 @@ class Folder:
         finally:
             stream.close()
 
-    def write(self, name: str, text: str) -> None:
+    def create_temporary(self) -> Callable[[], None]:
+        """Create the folder, which must be new, until the application ends. The returned function removes it sooner."""
+        if self._files.exists(self._path) or not self._files.mkdirs(self._path):
+            raise OSError(f"Could not create {self._path.toString()}.")
+        self._files.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
+        return remove
+
+    def write(self, name: str, content: str | bytes) -> None:
         """Add a new file. It takes its name only once complete, so readers never see half of it."""
         draft = self._path_class(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._path_class(self._path, name)):
