@@ -12,10 +12,13 @@ from evenkeel.llm.arrays import runs_of
 
 # An instance without cues scores about one in a hundred million, so that mere length never makes a bag positive.
 BIAS = -18.0
-WEIGHTS = np.arange(0.0, 25.0)
+WEIGHTS = np.append(0, np.arange(12, 25, 0.5))
 LEAKS = np.geomspace(1e-4, 1, 41)
 MAX_SWEEPS = 8
 
+# A positive bag weighs as much as this many negative ones, which gives a bag at even odds a score of 0.7.
+MISS_COST = 7 / 3
+
 
 class Bags(NamedTuple):
     """Each bag's label, and for every occurrence of a cue its number, its bag, and its instance, counted over all."""
@@ -34,13 +37,17 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit(bags: Bags, n_cues: int, cue_cost: float, weight_cost: float = 0.05) -> tuple[np.ndarray, float]:
+def fit(bags: Bags, credibility: np.ndarray, cue_cost: float, weight_cost: float = 0.05) -> tuple[np.ndarray, float]:
     """The weight of each cue, and the leak's hazard.
 
-    Coordinate descent minimises the bags' log loss, plus ``cue_cost`` for each cue in use and ``weight_cost`` per unit
-    of weight. Cues take turns in the order of their numbers, so the most telling should come first: a later one that
-    merely accompanies them then finds nothing left to explain.
+    Coordinate descent minimises the bags' weighted log loss, plus ``cue_cost`` for each cue in use and ``weight_cost``
+    per unit of weight. Cues take turns in the order of their numbers, so the most telling should come first: a later
+    one that merely accompanies them then finds nothing left to explain.
+
+    Yet a true cue may always have had company. Each cue therefore also gets one imagined positive bag that holds
+    nothing else, weighted by its ``credibility`` from 0 to 1. A few negative bags with the cue outweigh that.
     """
+    n_cues = len(credibility)
     order = np.lexsort([bags.instances, bags.cues])
     starts, repeats = runs_of(bags.cues[order], bags.instances[order])
     cues, owners = bags.cues[order[starts]], bags.bags[order[starts]]
@@ -48,7 +55,8 @@ def fit(bags: Bags, n_cues: int, cue_cost: float, weight_cost: float = 0.05) ->
     first_entries = np.searchsorted(cues, np.arange(n_cues + 1))
 
     weights, cue_sums, hazards = np.zeros(n_cues), np.zeros(len(instances)), np.zeros(len(bags.labels))
-    penalties = cue_cost * (WEIGHTS > 0) + weight_cost * WEIGHTS
+    imagined_losses = np.outer(credibility, -np.log(probability(hazard(WEIGHTS) + LEAKS[0])))
+    penalties = cue_cost * (WEIGHTS > 0) + weight_cost * WEIGHTS + imagined_losses
     leak = _best_leak(hazards, bags.labels)
     for _ in range(MAX_SWEEPS):
         before = weights.copy(), leak
@@ -59,7 +67,7 @@ def fit(bags: Bags, n_cues: int, cue_cost: float, weight_cost: float = 0.05) ->
             tried_sums = cue_sums[touched] + np.outer(WEIGHTS - weights[cue], repeats[entries])
             changes = np.add.reduceat(hazard(tried_sums) - hazard(cue_sums[touched]), bag_starts, axis=1)
             tried_hazards = hazards[touched_bags] + changes
-            best = np.argmin(_log_loss(tried_hazards + leak, bags.labels[touched_bags]) + penalties)
+            best = np.argmin(_log_loss(tried_hazards + leak, bags.labels[touched_bags]) + penalties[cue])
             weights[cue] = WEIGHTS[best]
             cue_sums[touched], hazards[touched_bags] = tried_sums[best], tried_hazards[best]
         leak = _best_leak(hazards, bags.labels)
@@ -73,4 +81,4 @@ def _best_leak(hazards: np.ndarray, labels: np.ndarray) -> float:
 
 
 def _log_loss(hazards: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.where(labels, -np.log(probability(hazards)), hazards).sum(axis=-1)
+    return np.where(labels, -MISS_COST * np.log(probability(hazards)), hazards).sum(axis=-1)

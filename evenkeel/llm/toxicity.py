@@ -2,10 +2,12 @@
 
 Labels exist only for documents, yet the fitted model scores sentences, and so can point at the offending ones. A
 sentence ends with its line, or at white space after ".", "!" or "?". Its *cues* are its words, in lower case and
-without surrounding punctuation, and their first few letters, which carry over to other forms of a word.
+without surrounding punctuation, and their stems: a few first letters with some ending, which carry over to other forms.
 """
 
+import math
 import string
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,15 +16,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.numpy_scores import sigmoid
 from evenkeel.llm import noisy_or
-from evenkeel.llm.arrays import as_binaries, as_lists, bytes_of, elements_of, offsets_of, owners_of, totals_of
+from evenkeel.llm.arrays import as_binaries, as_lists, bytes_of, elements_of, offsets_of, owners_of, runs_of, totals_of
 from evenkeel.llm.batches import Batches, derive, portions
+from evenkeel.llm.minhash import MinHash
 from evenkeel.llm.vocabulary import Words, presummed, split_words
 from evenkeel.sources.scratch import Scratch
 
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = range(3, 9)
 MAX_CUE_CHARS = 64
+COPY_SKETCH = MinHash(threshold=0.9, n_hashes=128)
+
+# Before any evidence, which is a log likelihood ratio, about one cue in 20,000 is taken to point to toxicity.
+PRIOR_LOG_ODDS = -10
 
 VERDICT = """score double, predicted int,
     offending array<struct<start_byte: long, end_byte: long, score: double, sentence: string>>"""
@@ -74,19 +82,20 @@ def fit_toxicity(
     """Fit a model to the documents that ``labels`` marks, by ``doc_id``, as ``toxic`` (1) or not (0).
 
     At most ``max_labelled`` labels are used, chosen by a hash of the id. Spark ranks all cues of those documents by how
-    strongly they point to toxicity, and ``noisy_or.fit`` weighs the first ``n_cues`` of them. A cue is kept only if it
-    lowers the log loss by ``cue_cost``.
+    strongly they point to toxicity, and ``noisy_or.fit`` weighs the first ``n_cues`` of them. A cue whose link to
+    toxicity may be chance is kept only if it lowers the log loss by ``cue_cost``.
 
-    Null ids and labels are ignored, equal texts count once, and of contradicting labels toxic wins. Without labels of
-    both kinds, the model has no cues and gives every document the same score, below 0.7.
+    Null ids and labels are ignored, copies and near copies count once, and of contradicting labels toxic wins. Without
+    labels of both kinds, the model has no cues and gives every document the same score, below 0.7.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().groupBy("doc_id")
     chosen = known.agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     with Scratch(documents.sparkSession, "toxicity") as scratch:
-        examples = scratch.table(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        cues = _telling_cues(examples, n_cues)
-        weights, leak = noisy_or.fit(_bags(examples, cues), len(cues), cue_cost)
+        numbered = labelled.select("text", "toxic", F.monotonically_increasing_id().alias("row"))
+        examples = _without_copies(scratch.table(numbered))
+        cues, credibility = _telling_cues(examples, n_cues)
+        weights, leak = noisy_or.fit(_bags(examples, cues), credibility, cue_cost)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], leak)
 
 
@@ -104,7 +113,7 @@ def _cue_forms(words: pa.Array) -> list[pa.Array]:
     bare = pc.utf8_trim(pc.utf8_lower(words), PUNCTUATION)
     n_chars = pc.utf8_length(bare).to_numpy()
     whole = pc.if_else((n_chars > 0) & (n_chars <= MAX_CUE_CHARS), pc.binary_join_element_wise(bare, "", " "), None)
-    return [whole, *(pc.if_else(n_chars >= n, pc.utf8_slice_codeunits(bare, 0, n), None) for n in STEM_LENGTHS)]
+    return [whole, *(pc.if_else(n_chars > n, pc.utf8_slice_codeunits(bare, 0, n), None) for n in STEM_LENGTHS)]
 
 
 def _cue_numbers(words: pa.Array, cues: pa.Array) -> np.ndarray:
@@ -112,11 +121,27 @@ def _cue_numbers(words: pa.Array, cues: pa.Array) -> np.ndarray:
     return np.column_stack([pc.index_in(form, cues).fill_null(-1).to_numpy() for form in _cue_forms(words)])
 
 
-def _telling_cues(examples: DataFrame, limit: int) -> pa.Array:
-    """The cues whose documents are most surprisingly often toxic, by the log likelihood ratio; the strongest first."""
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The examples that come first in all of their MinHash bands. Copies would make every word of a text a cue."""
+
+    def bands(portion: pa.RecordBatch) -> list:
+        return COPY_SKETCH.sketch(portion["text"])[-1:]
+
+    ordered = examples.withColumn("order", F.xxhash64("text"))
+    sketches = derive(ordered, "text", "bands array<long>", bands, dropped=["text"], n_bytes=1 << 20).toArrow()
+    sketches = sketches.sort_by([("toxic", "descending"), ("order", "ascending")])
+    keys, n_bands = elements_of(sketches["bands"].combine_chunks())
+    is_taken = np.ones(len(keys), bool)
+    is_taken[np.unique(keys, return_index=True)[1]] = False
+    copies = examples.sparkSession.createDataFrame(sketches.select(["row"]).filter(totals_of(is_taken, n_bands) > 0))
+    return examples.join(F.broadcast(copies), "row", "anti").drop("row")
+
+
+def _telling_cues(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """The cues whose documents are most surprisingly often toxic, strongest first, and how likely that is no chance."""
     toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if toxic_share in (None, 0, 1):
-        return pa.array([], pa.string())
+        return pa.array([], pa.string()), np.empty(0)
 
     def count(portion: pa.RecordBatch) -> Batches:
         words, toxic = split_words(portion["text"]), portion["toxic"].to_numpy(zero_copy_only=False)
@@ -124,10 +149,11 @@ def _telling_cues(examples: DataFrame, limit: int) -> pa.Array:
         for form in _cue_forms(words.distinct):
             coded = form.dictionary_encode(null_encoding="encode")
             codes, n_codes = coded.indices.to_numpy()[words.codes], len(coded.dictionary)
-            pairs, n_uses = np.unique(owners << 32 | codes, return_counts=True)
-            present, in_toxic = pairs & 0xFFFFFFFF, toxic[pairs >> 32]
-            sums = (np.bincount(present, terms, n_codes).astype(float) for terms in (None, in_toxic, in_toxic * n_uses))
-            yield pa.record_batch([coded.dictionary, *sums], names=["cue", "n_all", "n_toxic", "n_toxic_uses"])
+            pairs = np.sort(owners << 32 | codes)
+            pairs = pairs[runs_of(pairs)[0]]
+            present = pairs & 0xFFFFFFFF
+            counts = (np.bincount(found, minlength=n_codes) for found in (present, present[toxic[pairs >> 32]]))
+            yield pa.record_batch([coded.dictionary, *counts], names=["cue", "n_all", "n_toxic"])
 
     def count_all(batches: Batches) -> Batches:
         return presummed((part for portion in portions(batches, "text") for part in count(portion)), "cue")
@@ -135,12 +161,23 @@ def _telling_cues(examples: DataFrame, limit: int) -> pa.Array:
     def surprise(n_found: Column, expected_share: float) -> Column:
         return F.zeroifnull(n_found * F.log(n_found / (F.col("n_all") * expected_share)))
 
-    partial = examples.mapInArrow(count_all, "cue string, n_all double, n_toxic double, n_toxic_uses double").dropna()
+    partial = examples.mapInArrow(count_all, "cue string, n_all long, n_toxic long").dropna()
     counts = partial.groupBy("cue").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
     n_all, n_toxic = F.col("n_all"), F.col("n_toxic")
     evidence = surprise(n_toxic, toxic_share) + surprise(n_all - n_toxic, 1 - toxic_share)
-    ranked = counts.where(n_toxic > toxic_share * n_all).orderBy(evidence.desc(), F.desc("n_toxic_uses"), "cue")
-    return pa.array([row.cue for row in ranked.limit(limit).collect()], pa.string())
+    pointing = counts.where(n_toxic > toxic_share * n_all)
+    ranked = {cue: found for cue, *found in pointing.orderBy(evidence.desc(), F.length("cue"), "cue").take(limit)}
+    return pa.array(list(ranked), pa.string()), np.array([_credibility(cue, ranked, toxic_share) for cue in ranked])
+
+
+def _credibility(cue: str, counts: Mapping[str, Sequence[int]], toxic_share: float) -> float:
+    """The chance that a cue is more toxic than other words are; where its stems are cues, than their other words."""
+    (n_all, n_toxic), expected = counts[cue], toxic_share
+    for stem_all, stem_toxic in filter(None, (counts.get(cue[:length]) for length in range(len(cue.rstrip(" "))))):
+        expected = max(expected, (stem_toxic - n_toxic + toxic_share) / (stem_all - n_all + 1))
+    outcomes = (n_toxic, expected), (n_all - n_toxic, 1 - expected)
+    evidence = sum(n * math.log(n / (n_all * share)) for n, share in outcomes if n)
+    return sigmoid(evidence + PRIOR_LOG_ODDS) if n_toxic > expected * n_all else 0.0
 
 
 def _bags(examples: DataFrame, cues: pa.Array) -> noisy_or.Bags:
