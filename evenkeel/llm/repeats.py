@@ -39,7 +39,7 @@ from evenkeel.operators.joins import Lookup
 from evenkeel.session import arrow_schema
 from evenkeel.sources.scratch import Scratch
 
-# Anchor lengths as shares of the window. The last is the window itself, under which no crowd of distinct pieces remains.
+# Anchor lengths as shares of the window. The last is the window itself, which few distinct pieces can share.
 ANCHOR_SHARES = (0.4, 0.85, 1)
 MAX_WINDOW_BYTES = 4_096
 MAX_SHARD_BYTES = 1 << 20
