@@ -1,10 +1,8 @@
 """Session set-up, and small helpers for running work in a session."""
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import Lock
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -32,22 +30,22 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-_overrides: dict[tuple[int, str], list[str]] = defaultdict(list)
-_overrides_lock = Lock()
-
-
 @contextmanager
 def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Change a session setting until the last thread that asked for the change has left its ``with`` block."""
-    with _overrides_lock:
-        earlier_values = _overrides[id(spark), setting]
-        earlier_values.append(spark.conf.get(setting))
-        spark.conf.set(setting, value)
+    """Change a session setting for a ``with`` block. Of blocks that overlap, the one that made the change undoes it."""
+    before = spark.conf.get(setting)
+    if before == value:
+        yield
+        return
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        with _overrides_lock:
-            spark.conf.set(setting, earlier_values.pop())
+        spark.conf.set(setting, before)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def checkpoint(table: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from evenkeel.sources.folders import Folder
+from evenkeel.sources.folders import Folder, partition_name
 
 MIN_TASK_BYTES = 200_000
 ROW_GROUP_BYTES = 32 << 20
@@ -89,3 +90,13 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str, needed: Iterab
 def read_manifests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The case manifest and the control manifest."""
     return read_table(spark, data_dir, "case_manifest"), read_table(spark, data_dir, "control_manifest")
+
+
+def add_experiment_rows(data_dir: str, model_name: str, name: str, rows: DataFrame) -> None:
+    """Add one experiment's ``rows`` to table ``name``, all or none, as a partition. If that exists, nothing changes."""
+    table, partition = Folder(rows.sparkSession, table_path(data_dir, name)), partition_name("model_name", model_name)
+    if not all(entry.startswith("model_name=") for entry in table.names()):
+        raise ValueError(f"{table_path(data_dir, name)} is not partitioned by model_name.")
+    if not table.has(partition):
+        with table.drafting(partition) as draft:
+            rows.to(StructType.fromDDL(SCHEMAS[name])).drop("model_name").write.parquet(draft)

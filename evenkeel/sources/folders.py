@@ -1,12 +1,17 @@
 """Folders and small files on whichever file system the cluster is configured for."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import SparkSession
 
+# The characters that Spark percent-encodes in the name of a partition folder.
+_RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all machines share: ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -14,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return _single_machine_root()
 
@@ -29,6 +34,11 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return str(out_dir).rstrip("/") if out_dir else f"{shared_root(spark)}/evenkeel/{job}-{uuid.uuid4().hex}"
 
 
+def partition_name(column: str, value: str) -> str:
+    """The name of the folder in which Spark keeps the rows whose partition ``column`` has this ``value``."""
+    return f"{column}={_RESERVED.sub(lambda found: f'%{ord(found[0]):02X}', value)}"
+
+
 class Folder:
     """A folder of small control files, such as commit markers and model weights."""
 
@@ -51,6 +61,11 @@ class Folder:
         """The size of all files at or under the path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def fingerprint(self) -> str:
+        """The size and modification time of the file at the path."""
+        status = self._files.getFileStatus(self._path)
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._path_class(self._path, name))
         try:
@@ -72,11 +87,17 @@ class Folder:
 
     def write(self, name: str, content: str | bytes) -> None:
         """Add a new file. It takes its name only once complete, so readers never see half of it."""
+        with self.drafting(name) as draft:
+            stream = self._files.create(self._path_class(draft), False)
+            try:
+                stream.write(content.encode() if isinstance(content, str) else content)
+            finally:
+                stream.close()
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """Give a new hidden path to write to, which takes the ``name`` if the ``with`` block ends well."""
         draft = self._path_class(self._path, f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(content.encode() if isinstance(content, str) else content)
-        finally:
-            stream.close()
+        yield draft.toString()
         if not self._files.rename(draft, self._path_class(self._path, name)):
             raise OSError(f"Could not add {name} to {self._path.toString()}.")

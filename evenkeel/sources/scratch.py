@@ -24,13 +24,13 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.path = f"{shared_root(spark)}/evenkeel-scratch/{job}-{uuid.uuid4().hex}"
-        self._remove = Folder(spark, self.path).create_temporary()
+        self.remove = Folder(spark, self.path).create_temporary()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        self._remove()
+        self.remove()
 
     def table(self, rows: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
         """Write ``rows`` as compressed Parquet and read them back. ``options`` go to the writer."""

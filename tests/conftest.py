@@ -23,13 +23,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def study_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tables_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_study_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def study_dir(tables_root) -> str:
+    return str(tables_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_study_dir(tables_root) -> str:
+    return str(tables_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")

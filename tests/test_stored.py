@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.session import concurrently, small_table
 from evenkeel.sources import stored
 from evenkeel.sources.folders import output_folder, shared_root
+from evenkeel.sources.scratch import FREE_SHUFFLE_FILES, Scratch
 from evenkeel.sources.stored import StoredTable
 
 
@@ -91,3 +92,10 @@ def test_only_a_local_session_may_lack_a_shared_folder():
 def test_a_failure_on_another_thread_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_scratch_tables_go_with_their_job_and_leave_the_session_as_it_was(spark):
+    before = spark.conf.get(FREE_SHUFFLE_FILES)
+    with Scratch(spark, "test") as scratch:
+        assert scratch.table(spark.range(5).repartition(2)).count() == 5 and Path(scratch.path).exists()
+    assert not Path(scratch.path).exists() and spark.conf.get(FREE_SHUFFLE_FILES) == before
