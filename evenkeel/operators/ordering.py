@@ -31,18 +31,14 @@ def counter_block(counter: str) -> Column:
     return F.shiftright(counter, COUNTER_BLOCK_BITS)
 
 
-def blocks_per_doubling(group_size: str) -> Column:
-    """Into how many blocks a group cuts the values from x to 2x; 0 leaves the whole group uncut."""
-    return F.expr(f"int(least({group_size} DIV {VALUE_BLOCK_ROWS}, {MAX_BLOCKS_PER_DOUBLING}))")
-
-
 def value_block(value: str, group_size: str) -> Column:
     """Ascending blocks of a finite number, on a logarithmic scale. A small group is a single block.
 
     The larger a group is, the narrower its blocks are, and the fewer single-precision values fit into one.
     """
+    per_doubling = F.expr(f"least({group_size} DIV {VALUE_BLOCK_ROWS}, {MAX_BLOCKS_PER_DOUBLING})")
     # No double is smaller than 2 ** -1074, so the shifted logarithm is positive. That of zero is null.
-    magnitude = F.ceil(blocks_per_doubling(group_size) * (F.log2(F.abs(value)) + 1075))
+    magnitude = F.ceil(per_doubling * (F.log2(F.abs(value)) + 1075))
     return F.zeroifnull(F.sign(value).cast("int") * magnitude)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions import scores
-from evenkeel.operators import roc
+from evenkeel.operators import ranking, roc
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.ordering import counter_block, running_totals
 from evenkeel.operators.predictions import usable_cells, usable_outputs
@@ -67,7 +67,7 @@ def _reading_schedule(predictions: DataFrame) -> Lookup:
         "greatest((last_batch + 1) DIV 10, 1) AS spacing",
         "tinyint((last_batch - first_due) DIV spacing + 1) AS n_readings",
     )
-    return Lookup(schedule, PHASE)
+    return Lookup(schedule, PHASE, largest=F.zeroifnull(F.max("group_size")))
 
 
 def snapshots(predictions: DataFrame) -> DataFrame:
@@ -81,7 +81,11 @@ def snapshots(predictions: DataFrame) -> DataFrame:
         first_reading = "tinyint((greatest(batch_num - first_due, 0) + spacing - 1) DIV spacing)"
         return schedule.attach(rows).withColumn("first_reading", F.expr(first_reading))
 
-    ranked = roc.metrics_by_reading(scheduled(usable_cells(predictions)), PHASE).drop("loss")
+    cells = scheduled(usable_cells(predictions))
+    if schedule.totals["largest"] < ranking.BLOCK_ROWS:
+        # A constant size shows the optimizer that no phase needs to be sampled, which saves a pass.
+        cells = cells.withColumn("group_size", F.lit(0))
+    ranked = roc.metrics_by_reading(cells, PHASE).drop("loss")
     in_order = Window.partitionBy(*PHASE).orderBy("reading")
     losses = (
         scheduled(per_batch(predictions))

@@ -1,11 +1,12 @@
 """Counting the pairs that cases win against controls, block by block: the heart of AUROC.
 
-A block is a range of logits of one group. Before the shuffle, each task merges its tied rows and packs its part of
+A block is a range of logits of one group, between two quantiles of a sample, so blocks are about equally large however
+the logits crowd together. Before the shuffle, each task merges its tied rows and packs its part of
 every block into a single row of arrays. After it, NumPy ranks many whole blocks per call. Spark therefore moves and
 sorts a few wide rows instead of one row per logit, and no task sees more than a block of a large group.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,12 @@ from pyspark.sql.types import ArrayType
 from evenkeel.functions.arrow_lists import from_lists, to_lists
 from evenkeel.functions.numpy_scores import cross_entropy, outcome_indexes
 from evenkeel.functions.scores import OUTCOMES
-from evenkeel.operators.ordering import blocks_per_doubling
+
+BLOCK_ROWS = 50_000
+
+# So many logits are sampled per block. A sample beyond the limit is thinned, and blocks grow instead.
+SAMPLED_PER_BLOCK = 8
+MAX_SAMPLED = 4_000_000
 
 # A task packs this much of its input at a time.
 PACK_BYTES = 16 << 20
@@ -26,14 +32,15 @@ PACK_BYTES = 16 << 20
 ENTRY = ["logit", "label", "first_reading", "n_rows"]
 
 
-def tally_blocks(scored: DataFrame, by: Sequence[str], n_quantiles: int | None = None) -> DataFrame:
+def tally_blocks(scored: DataFrame, by: Sequence[str], block_rows: int, n_quantiles: int | None = None) -> DataFrame:
     """Per group, ``block`` and ``reading``: confusion counts, ``loss_sum``, and the ``wins`` of cases in the block.
 
     The input is that of ``roc.metrics_by_reading``. With ``n_quantiles``, a task sends only about that many weighted
     logits for each class of a block.
     """
-    group = [*by, "n_readings"]
-    scored = scored.select(*group, *ENTRY[:3], blocks_per_doubling("group_size").alias("per_doubling"))
+    scored, group = scored.withColumn("_group", F.xxhash64(*by)), [*by, "n_readings"]
+    borders = _block_borders(scored.where(F.col("group_size") >= block_rows), block_rows)
+    scored = scored.select(*group, "_group", *ENTRY[:3])
     types = {field.name: field.dataType for field in scored.schema}
     as_array = {name: kind if isinstance(kind, ArrayType) else ArrayType(kind) for name, kind in types.items()}
     block_columns = [*(f"{name} {types[name].simpleString()}" for name in group), "block bigint"]
@@ -42,7 +49,7 @@ def tally_blocks(scored: DataFrame, by: Sequence[str], n_quantiles: int | None =
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _large_tables(batches):
-            yield from _pack(rows, group, n_quantiles).to_batches()
+            yield from _pack(rows, group, borders, n_quantiles).to_batches()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for packs in _whole_blocks(batches):
@@ -57,6 +64,17 @@ def tally_blocks(scored: DataFrame, by: Sequence[str], n_quantiles: int | None =
     )
 
 
+def _block_borders(scored: DataFrame, block_rows: int) -> dict[int, np.ndarray]:
+    """By ``_group``, the ascending logits at which its blocks begin. Any borders give the same result."""
+    logit = F.explode("logit") if isinstance(scored.schema["logit"].dataType, ArrayType) else F.col("logit")
+    sample = scored.select("_group", logit.alias("logit")).dropna().sample(min(SAMPLED_PER_BLOCK / block_rows, 1.0), 0)
+    fetched = sample.limit(MAX_SAMPLED).toArrow()
+    if len(fetched) == MAX_SAMPLED:
+        fetched = sample.sample(min(0.99 * MAX_SAMPLED / sample.count(), 1.0), 1).limit(MAX_SAMPLED).toArrow()
+    groups = to_lists(fetched, ["_group"]).to_pylist()
+    return {row["_group"]: np.unique(np.sort(row["logit"])[SAMPLED_PER_BLOCK::SAMPLED_PER_BLOCK]) for row in groups}
+
+
 def _large_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting, n_bytes = [], 0
     for batch in batches:
@@ -69,13 +87,16 @@ def _large_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _pack(rows: pa.Table, group: list[str], n_quantiles: int | None) -> pa.Table:
-    """One row per group and block, with the lists of its entries. Blocks are cut as in ``ordering.value_block``."""
-    groups, outputs = from_lists(rows, group)
-    outputs = outputs.drop_null()
-    fractions, exponents = np.frexp(outputs["logit"].to_numpy().astype(np.float64))
-    magnitudes = np.ceil(outputs["per_doubling"].to_numpy() * (exponents + 2 * abs(fractions) + 1075))
-    outputs = outputs.drop_columns("per_doubling").append_column("block", [np.int64(np.sign(fractions) * magnitudes)])
+def _pack(rows: pa.Table, group: list[str], borders: Mapping[int, np.ndarray], n_quantiles: int | None) -> pa.Table:
+    """One row per group and block, with the lists of its entries. A group without ``borders`` is a single block."""
+    groups, outputs = from_lists(rows, [*group, "_group"])
+    outputs, hashes = outputs.drop_null(), groups["_group"].to_pylist()
+    logits, blocks = outputs["logit"].to_numpy(), np.zeros(len(outputs), np.int64)
+    starts = np.searchsorted(outputs["owner"].to_numpy(), np.arange(len(hashes) + 1))
+    for group_hash, start, end in zip(hashes, starts, starts[1:]):
+        if group_hash in borders:
+            blocks[start:end] = np.searchsorted(borders[group_hash], logits[start:end], "right")
+    groups, outputs = groups.select(group), outputs.append_column("block", [blocks])
 
     entries = _quantiles(outputs, n_quantiles) if n_quantiles else _merged_ties(outputs)
     packs = to_lists(entries, ["owner", "block"])

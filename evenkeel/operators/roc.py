@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.scores import rates, summed_counts
-from evenkeel.operators import ordering
+from evenkeel.operators import ordering, ranking
 from evenkeel.operators.joins import Lookup
-from evenkeel.operators.ranking import tally_blocks
 from evenkeel.session import checkpoint
 
 # With this many quantiles a class's distribution is off by at most 1 / (2 * 256), and the AUROC by at most twice that.
@@ -27,7 +26,7 @@ def with_group_size(rows: DataFrame, counted: DataFrame, by: Sequence[str]) -> D
     A rough size will do, so ``counted`` can be the raw table that ``rows`` are derived from.
     """
     sizes = counted.groupBy(*by).agg(F.count("*").alias("group_size"))
-    large = Lookup(sizes.where(F.col("group_size") >= ordering.VALUE_BLOCK_ROWS), by)
+    large = Lookup(sizes.where(F.col("group_size") >= ranking.BLOCK_ROWS), by)
     if not large.n_rows:
         return rows.withColumn("group_size", F.lit(0))
     return large.attach(rows, "left").fillna(0, "group_size")
@@ -37,7 +36,7 @@ def binary_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact metrics per group, from rows with a ``label``, a finite ``logit`` and a rough ``group_size``.
 
     Gives ``n_cases``, ``n_controls``, the confusion counts, the rows' mean ``loss``, and acc, auc, prec, rec and f1.
-    The size must be the same throughout a group. It decides how finely the group is cut, and never the result.
+    The size must be the same throughout a group. It decides whether the group is sampled and cut, never the result.
     ``label`` and ``logit`` may also be arrays side by side, which is faster; a null logit in them is skipped.
     """
     return metrics_by_reading(_read_once(scored), by).drop("reading")
@@ -53,8 +52,9 @@ def metrics_by_reading(scored: DataFrame, by: Sequence[str], n_quantiles: int |
     A group has ``n_readings``, numbered from 0, and a row counts in all of them from its ``first_reading`` on.
     """
     lower = Window.partitionBy(*by, "reading").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    block_rows = ranking.BLOCK_ROWS * (ESTIMATE_BLOCK_FACTOR if n_quantiles else 1)
     return (
-        tally_blocks(scored, by, n_quantiles)
+        ranking.tally_blocks(scored, by, block_rows, n_quantiles)
         .withColumn("lower_controls", F.expr("sum(double(fp + tn))").over(lower))
         .groupBy(*by, "reading")
         .agg(
@@ -74,8 +74,7 @@ def approximate_auroc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Quantiles follow ranks, so the error bound holds however the logits are scaled or tied.
     """
-    coarse = _read_once(scored).withColumn("group_size", F.expr(f"group_size DIV {ESTIMATE_BLOCK_FACTOR}"))
-    return metrics_by_reading(coarse, by, N_QUANTILES).select(*by, "n_cases", "n_controls", "auc")
+    return metrics_by_reading(_read_once(scored), by, N_QUANTILES).select(*by, "n_cases", "n_controls", "auc")
 
 
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
