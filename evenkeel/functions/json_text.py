@@ -1,8 +1,13 @@
 """Strict reading and faithful writing of JSON lines."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The names of the members that wrap a line. They are random, so that no line can hold or imitate them.
+_PAIR, _CLOSED, _ERROR = (f"_{secrets.token_hex(8)}" for _ in range(3))
+
 
 def strict_object(text: str, members: str) -> Column:
     """A generator of exactly one row: ``text`` as a struct of the declared ``members``, or null if it is not one.
@@ -11,13 +16,14 @@ def strict_object(text: str, members: str) -> Column:
     as the first of two array elements, where anything left over is a syntax error. Being a generator also keeps
     Catalyst from repeating the parse in every filter that looks at the result.
     """
-    wrapped = F.concat(F.lit('{"pair": ['), text, F.lit(', {"_closed": true}]}'))
-    schema = f"pair array<struct<{members}, _closed boolean>>, _error string"
-    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_error"})
+    wrapped = F.concat(F.lit(f'{{"{_PAIR}": ['), text, F.lit(f', {{"{_CLOSED}": true}}]}}'))
+    schema = f"{_PAIR} array<struct<{members}, {_CLOSED} boolean>>, {_ERROR} string"
+    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _ERROR})
 
     def unwrap(whole: Column) -> Column:
-        pair = whole["pair"]
-        return F.when(whole["_error"].isNull() & (F.size(pair) == 2) & F.get(pair, 1)["_closed"], pair[0])
+        pair = whole[_PAIR]
+        is_one_object = whole[_ERROR].isNull() & (F.size(pair) == 2) & F.get(pair, 1)[_CLOSED]
+        return F.when(is_one_object, pair[0].dropFields(_CLOSED))
 
     return F.explode(F.transform(F.array(parsed), unwrap))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.levels import feature_values, levels
 from evenkeel.operators.pools import IN_POOL
 from evenkeel.session import small_table
-from evenkeel.study import SPLIT, SPLITS
+from evenkeel.study import MATCHING_FEATURES, SPLIT, SPLITS, TRAINING
 
 COHORT_LABELS = {"cases": (1,), "controls": (0,), "both": (0, 1)}
 SUBSETS = ("all", *SPLITS)
@@ -102,6 +102,12 @@ def nested_demographics(members: DataFrame, features: Sequence[str], by: Sequenc
     return nested
 
 
+def demographics_lines(members: DataFrame, split: str) -> DataFrame:
+    """For each training that ``members`` belong to, the ``line_text`` that logs their make-up."""
+    records = nested_demographics(members, MATCHING_FEATURES, TRAINING, split)
+    return records.withColumn("line_text", F.to_json(F.struct("run_num", "boot_num", "demographics")))
+
+
 def logged_gaps(records: DataFrame, *keep: str) -> DataFrame:
     """From nested ``demographics``: the total variation ``gap`` between the classes, per record, split and feature.
 

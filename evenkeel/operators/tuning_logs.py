@@ -7,8 +7,7 @@ from evenkeel.functions.metric_names import merit
 from evenkeel.functions.scores import is_finite
 from evenkeel.operators.ordering import counter_block
 from evenkeel.session import checkpoint
-from evenkeel.sources.json_logs import LOGGED_METRICS, logged_metric
-from evenkeel.study import METRICS
+from evenkeel.sources.json_logs import LOGGED_METRICS, logged_metric, named_metric
 
 CANDIDATE = ("model_name", "params")
 LOG_BLOCK = ["block", "model_name"]
@@ -26,12 +25,11 @@ def text_digest() -> Column:
 
 def scored_lines(lines: DataFrame, experiments: DataFrame) -> DataFrame:
     """The valid tuning lines of known experiments whose monitored ``metric`` has a finite ``metric_value``."""
-    choices = " ".join(f"WHEN '{name}' THEN {logged_metric(f'val_{name}')}" for name in METRICS)
     return (
         lines.where("is_valid AND NOT is_final")
         .join(experiments, "model_name")
         .withColumn("metric", F.expr("concat('val_', monitor_metric)"))
-        .withColumn("metric_value", F.expr(f"CASE monitor_metric {choices} END"))
+        .withColumn("metric_value", F.explode(F.array(named_metric("metric"))))
         .where(is_finite("metric_value"))
     )
 

@@ -9,7 +9,7 @@ from evenkeel import study
 from evenkeel.functions.json_text import json_object, number_sql
 from evenkeel.operators import tuning_logs
 from evenkeel.operators.bootstraps import twin_draws, with_set_ids
-from evenkeel.operators.cohorts import logged_gaps, nested_demographics
+from evenkeel.operators.cohorts import demographics_lines, logged_gaps
 from evenkeel.operators.histories import closing_results
 from evenkeel.operators.pools import labelled, pool_counts, tuning_pool
 from evenkeel.operators.predictions import set_members
@@ -21,7 +21,7 @@ from evenkeel.sources.catalog import read_manifests, read_spread, read_table
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.json_logs import logged_metric
 from evenkeel.sources.stored import StoredTable
-from evenkeel.study import MATCHING_FEATURES, METRICS, TRAINING
+from evenkeel.study import METRICS, TRAINING
 
 __all__ = [
     "tuning_log_write",
@@ -114,9 +114,8 @@ def balance_ab_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _log_demographics(members: DataFrame, split: str, out: str) -> DataFrame:
     """Append one line per training that ``members`` belong to, and return the whole log as a table of counts."""
-    records = nested_demographics(members, MATCHING_FEATURES, TRAINING, split)
     logs = json_logs.ExperimentLogs(members.sparkSession, f"{out}/demographics_log")
-    logs.append_new(records.withColumn("line_text", F.to_json(F.struct("run_num", "boot_num", "demographics"))))
+    logs.append_new(demographics_lines(members, split))
     return json_logs.flatten_demographics(logs.read(json_logs.DEMOGRAPHICS_MEMBERS), *TRAINING)
 
 

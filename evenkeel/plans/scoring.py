@@ -29,7 +29,9 @@ def score_images(
     else:
         scored = vectors.transform(head_scorer(read_table(spark, data_dir, "model_heads")))
     out = output_folder(spark, out_dir, "score_images")
-    return StoredTable(spark, f"{out}/scores", partition_by=["model_name"]).replace(decisions(scored)).read()
+    stored = StoredTable(spark, f"{out}/scores", partition_by=["model_name"]).replace(decisions(scored))
+    # Spark reads the partition of an empty name back as null.
+    return stored.read().fillna("", "model_name")
 
 
 def evaluate_saved_heads(spark: SparkSession, data_dir: str) -> DataFrame:

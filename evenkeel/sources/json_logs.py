@@ -1,16 +1,15 @@
 """The two JSON-lines logs of an experiment: one line per training with its results, and one with its demographics."""
 
-import re
 import secrets
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.json_text import number_sql, strict_object
 from evenkeel.session import small_table
-from evenkeel.sources.folders import Folder
+from evenkeel.sources.folders import Folder, partition_name
 from evenkeel.study import METRICS, TRAINING
 
 LOGGED_METRICS = [f"{phase}_{name}" for phase in ("val", "test") for name in METRICS]
@@ -20,9 +19,6 @@ TUNING_MEMBERS = "params map<string, variant>, " + ", ".join(f"{name} variant" f
 TRAINING_MEMBERS = "run_num bigint, boot_num bigint"
 DEMOGRAPHICS_MEMBERS = f"{TRAINING_MEMBERS}, demographics map<string, map<string, map<string, map<string, bigint>>>>"
 
-# The characters that Spark percent-encodes in the name of a partition folder.
-_RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-
 
 def parse_tuning_lines(lines: DataFrame) -> DataFrame:
     """Parse ``line_text`` into ``is_valid``, ``is_final``, ``params``, and the ``members`` for ``logged_metric``.
@@ -45,6 +41,16 @@ def logged_metric(name: str) -> str:
     return number_sql(f"members.{name}")
 
 
+def named_metric(name: str) -> Column:
+    """Like ``logged_metric``, for the member that the column ``name`` names, whichever that is.
+
+    Only a name other than the ``LOGGED_METRICS`` has its line parsed again, as a map of all its members.
+    """
+    parsed = " ".join(f"WHEN '{metric}' THEN members.{metric}" for metric in LOGGED_METRICS)
+    member = f"CASE {name} {parsed} ELSE from_json(line_text, 'map<string, variant>')[{name}] END"
+    return F.expr(f"transform(array({member}), member -> {number_sql('member')})[0]")
+
+
 def parse_demographics_lines(lines: DataFrame) -> DataFrame:
     """Parse ``line_text`` into ``is_valid``, ``run_num``, ``boot_num`` and the nested map ``demographics``.
 
@@ -72,23 +78,29 @@ def flatten_demographics(records: DataFrame, *keep: str) -> DataFrame:
 
 
 class ExperimentLogs:
-    """JSON lines under ``path``, in one folder per experiment. Lines are only ever added."""
+    """JSON lines under ``path``, in one folder per experiment. Lines are only ever added.
+
+    Reading gives the lines of all experiments, or ``only`` those of the one so named.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, only: str | None = None):
         self.spark = spark
         self.path = path
+        self.only = only
 
     def lines(self) -> DataFrame:
         """``model_name`` and ``line_text`` of everything logged so far."""
         if not Folder(self.spark, self.path).names():
             return small_table(self.spark, [], "model_name string, line_text string")
         logged = self.spark.read.schema("line_text string, model_name string").text(self.path)
+        if self.only:
+            logged = logged.where(F.col("model_name") == self.only)
         return logged.selectExpr("coalesce(model_name, '') AS model_name", "line_text")
 
     def read(self, members: str) -> DataFrame:
         """The lines that fit the declared ``members``, with those as further columns."""
         parsed = self.lines().select("*", strict_object("line_text", members).alias("line"))
-        return parsed.where("line IS NOT NULL").select("model_name", "line_text", "line.*").drop("_closed")
+        return parsed.where("line IS NOT NULL").select("model_name", "line_text", "line.*")
 
     def append(self, lines: DataFrame) -> None:
         """Append each row's ``line_text`` to the log of its ``model_name``."""
@@ -102,7 +114,6 @@ class ExperimentLogs:
 
     def append_texts(self, model_name: str, texts: Iterable[str]) -> None:
         """Append a few lines to one experiment's log, all or none, without a Spark job."""
-        escaped = _RESERVED.sub(lambda found: f"%{ord(found[0]):02X}", model_name)
-        folder = Folder(self.spark, f"{self.path}/model_name={escaped}")
+        folder = Folder(self.spark, f"{self.path}/{partition_name('model_name', model_name)}")
         in_order = f"part-{len(folder.names()):06d}-{uuid.uuid4().hex}.txt"
         folder.write(in_order, "".join(f"{text}\n" for text in texts))
