@@ -15,9 +15,13 @@ from evenkeel.functions.scores import class_counts
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.pools import labelled
 from evenkeel.operators.sampling import Samples, quota_lookup, single_draw
-from evenkeel.session import checkpoint_with_totals
+from evenkeel.session import checkpoint_with_totals, shuffle_partitions
 from evenkeel.study import MATCHING_SEED
 
+COPY_KEY = ("_digest", "_copy")
+COPIES_PER_TASK = 100_000
+EXACT_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def stratum_counts(listings: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n_cases`` and ``n_controls`` per group of ``by`` and stratum. Works on streams too."""
@@ -60,12 +64,13 @@ def balance(
     features: Sequence[str],
     ratio: float = 1.0,
     seed: int = MATCHING_SEED,
-    key: Sequence[str] = ("row_id",),
+    key: Sequence[str] | None = None,
     allow_short: bool = False,
 ) -> DataFrame:
     """Draw rows of ``target`` that match ``reference``: per stratum, the smaller count times ``ratio``, truncated.
 
-    ``key`` identifies a row of ``target``. It is an error if no stratum has rows on both sides, and also if a stratum
+    ``key`` identifies a row of ``target``, which spares it a shuffle. Without one, a row is known by all its values,
+    and exact copies are separate candidates. It is an error if no stratum has rows on both sides, and also if a stratum
     has fewer rows than the ratio asks for, unless ``allow_short`` lets it give all it has.
     """
     if not features or ratio < 0:
@@ -75,7 +80,25 @@ def balance(
         raise ValueError(f"No stratum of {', '.join(features)} has rows on both sides.")
     if quotas.totals["n_short"] and not allow_short:
         raise ValueError(f"{quotas.totals['n_short']} strata have too few rows for a ratio of {ratio}.")
-    return draw_by_stratum(target, quotas, key)
+    if key:
+        return draw_by_stratum(target, quotas, key)
+    return draw_by_stratum(_numbered_copies(target), quotas, COPY_KEY).drop(*COPY_KEY)
+
+
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Add a key that row order cannot change: a digest of the row's values, and its number among equal rows.
+
+    Equal rows are counted before the shuffle and repeated after it, by several tasks if there are very many.
+    """
+    values = F.to_json(F.struct("*"), {"timestampFormat": EXACT_TIME + "XXX", "timestampNTZFormat": EXACT_TIME})
+    digested = rows.select(F.unhex(F.sha2(values, 256)).alias("_digest"), F.struct("*").alias("_row"))
+    counted = digested.groupBy("_digest").agg(F.first("_row").alias("_row"), F.count("*").alias("_n"))
+    counted, totals = checkpoint_with_totals(counted.select("_row.*", "_digest", "_n"), most=F.zeroifnull(F.max("_n")))
+    parts = counted.selectExpr("*", f"explode(sequence(1L, _n, {COPIES_PER_TASK})) AS _first")
+    if totals["most"] > COPIES_PER_TASK:
+        parts = parts.repartition(shuffle_partitions(rows.sparkSession), "_digest", "_first")
+    copies = f"explode(sequence(_first, least(_first + {COPIES_PER_TASK - 1}, _n))) AS _copy"
+    return parts.selectExpr("* EXCEPT (_n, _first)", copies)
 
 
 def mark_approximate_balance(

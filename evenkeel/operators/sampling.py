@@ -50,7 +50,7 @@ class Samples:
 
     def __init__(self, rows: DataFrame, quotas: Lookup, key: Sequence[str]):
         self.key = list(key)
-        n_found = F.expr("coalesce(sum(size(_cutoffs)), 0)")
+        n_found = F.expr("coalesce(sum(size(flatten(_cutoffs.draws))), 0)")
         for width in BAND_WIDTHS:
             self._cutoffs = Lookup(_cutoffs(rows, quotas, key, width), quotas.on, n_found=n_found)
             n_missed = quotas.totals["n_draws"] - self._cutoffs.totals["n_found"]
@@ -65,15 +65,25 @@ class Samples:
         """Each of the ``rows`` once for every sample that holds it, with that sample's ``set_id``."""
         return (
             self._cutoffs.attach(rows)
-            .selectExpr("* EXCEPT (_cutoffs)", "inline(_cutoffs) AS (set_id, _seed, _cutoff)")
-            .where(random_order(F.col("_seed"), *self.key) <= F.col("_cutoff"))
-            .drop("_seed", "_cutoff")
+            .selectExpr("* EXCEPT (_cutoffs)", "inline(_cutoffs) AS (_seed, _draws)")
+            .withColumn("_ticket", random_order(F.col("_seed"), *self.key))
+            .selectExpr("* EXCEPT (_seed, _draws)", "inline(_draws) AS (set_id, _cutoff)")
+            .where("_ticket <= _cutoff")
+            .drop("_ticket", "_cutoff")
         )
 
     def with_set_ids(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the array ``name`` with the ``set_id`` of every sample that holds the row; it may be empty."""
-        holding = F.filter("_cutoffs", lambda draw: random_order(draw["seed"], *self.key) <= draw["ticket"])
-        return self._cutoffs.attach(rows, "left").withColumn(name, F.nvl(holding["set_id"], F.array())).drop("_cutoffs")
+        """Add the array ``name`` with the ``set_id`` of every sample that holds the row; it may be empty.
+
+        A row's ticket is computed once per seed, however many samples share that seed.
+        """
+        tickets = F.transform("_cutoffs", lambda of_seed: random_order(of_seed["seed"], *self.key))
+
+        def holding(of_seed: Column, ticket: Column) -> Column:
+            return F.filter(of_seed["draws"], lambda draw: ticket <= draw["ticket"])["set_id"]
+
+        set_ids = F.nvl(F.flatten(F.zip_with("_cutoffs", tickets, holding)), F.array())
+        return self._cutoffs.attach(rows, "left").withColumn(name, set_ids).drop("_cutoffs")
 
 
 def _cutoffs(rows: DataFrame, quotas: Lookup, key: Sequence[str], width: float) -> DataFrame:
@@ -95,11 +105,13 @@ def _cutoffs(rows: DataFrame, quotas: Lookup, key: Sequence[str], width: float)
         .count()
         .withColumn("quota", F.sum("count").over(ascending))
     )
+    of_seed = "named_struct('seed', seed, 'draws', filter(found, one -> one.seed = seed).draw)"
     return (
         ranks.where("ticket IS NOT NULL")
         .join(quotas.table.select(*quotas.on, "_group", F.inline("draws")), ["_group", "seed", "quota"])
         .groupBy(quotas.on)
-        .agg(F.expr("collect_list(struct(set_id, seed, ticket)) AS _cutoffs"))
+        .agg(F.expr("collect_list(struct(seed, struct(set_id, ticket) AS draw)) AS found"))
+        .select(*quotas.on, F.expr(f"transform(array_distinct(found.seed), seed -> {of_seed}) AS _cutoffs"))
     )
 
 

@@ -10,7 +10,7 @@ from evenkeel.functions.scores import class_counts
 from evenkeel.operators.bootstraps import Draw, random_subsamples, run_draws, with_set_ids
 from evenkeel.operators.pools import HAS_MASKS, pool_counts, tuning_pool
 from evenkeel.operators.sampling import shuffle_into_batches
-from evenkeel.session import small_table
+from evenkeel.session import cached, small_table
 from evenkeel.sources.catalog import read_manifests, read_table
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.stored import StoredTable
@@ -18,6 +18,7 @@ from evenkeel.study import (
     BATCH_SIZE,
     CASE_PROPORTION,
     LISTING,
+    MATCHING_FEATURES,
     MATCHING_SEED,
     N_BOOTSTRAPS,
     N_EPOCHS,
@@ -72,10 +73,11 @@ def bootstrap_sets_uniform(
 def _bootstrap_sets(
     spark: SparkSession, data_dir: str, draws: Sequence[Draw], proportion: float, out: str
 ) -> DataFrame:
-    pool = tuning_pool(*read_manifests(spark, data_dir))
-    rows = with_set_ids(pool, pool_counts(pool), draws, proportion)
-    members = rows.selectExpr("explode(set_ids) AS boot_num", SPLIT, *LISTING, "png_path")
-    members = StoredTable(spark, f"{out}/members", partition_by=["boot_num", SPLIT]).replace(members).read()
+    pool = tuning_pool(*read_manifests(spark, data_dir)).select(*LISTING, SPLIT, *MATCHING_FEATURES, "png_path")
+    with cached(pool):
+        rows = with_set_ids(pool, pool_counts(pool), draws, proportion)
+        members = rows.selectExpr("explode(set_ids) AS boot_num", SPLIT, *LISTING, "png_path")
+        members = StoredTable(spark, f"{out}/members", partition_by=["boot_num", SPLIT]).replace(members).read()
     StoredTable(spark, f"{out}/summary").replace(_summary(members, draws))
     every_bootstrap = rows.selectExpr("*", f"explode(sequence(0L, {len(draws) - 1})) AS boot_num")
     return every_bootstrap.selectExpr("boot_num", *LISTING, SPLIT, "array_contains(set_ids, boot_num) AS drawn")

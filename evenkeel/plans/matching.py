@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.levels import levels, slice_label
 from evenkeel.operators import balancing
 from evenkeel.operators.cohorts import head_counts
+from evenkeel.operators.joins import Lookup
 from evenkeel.operators.pools import HAS_MASKS, labelled, tuning_pool
 from evenkeel.operators.predictions import set_members
 from evenkeel.session import checkpoint, concurrently
@@ -18,6 +19,7 @@ from evenkeel.study import ALL_FEATURES, EXAM_FEATURES, LISTING, MATCHING_FEATUR
 
 __all__ = [
     "balance_controls",
+    "balance_keyless_rows",
     "balance_controls_approx",
     "balance_exams",
     "balanced_slice_sizes",
@@ -55,12 +57,33 @@ def balance_controls(
     drawn = StoredTable(spark, f"{out}/drawn")
     concurrently(
         spark,
-        lambda: drawn.replace(balancing.balance(*sides, features, ratio, seed, allow_short=allow_short)),
+        lambda: drawn.replace(balancing.balance(*sides, features, ratio, seed, ["row_id"], allow_short)),
         lambda: StoredTable(spark, f"{out}/inputs").replace(inputs),
     )
     return drawn.read().withColumns(levels(features)).select(*features, "row_id")
 
 
+def balance_keyless_rows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    reference: str = "case_manifest",
+    target: str = "control_manifest",
+    features: Sequence[str] = ALL_FEATURES,
+    ratio: float = 1.0,
+    seed: int = MATCHING_SEED,
+    allow_short: bool = False,
+) -> DataFrame:
+    """Match tables that have no unique key, as plain CSV manifests have none. Any ``row_id`` is ignored.
+
+    Identical rows are separate candidates, and a seed draws the same rows whatever their order. Returns the drawn rows
+    of ``target``: the levels of their ``features``, and their other columns unchanged.
+    """
+    sides = [read_as_stored(spark, data_dir, name, features).drop("row_id") for name in (reference, target)]
+    drawn = balancing.balance(*sides, features, ratio, seed, allow_short=allow_short)
+    return drawn.withColumns(levels(features)).select(*features, *drawn.drop(*features).columns)
+
+
 def balance_controls_approx(
     spark: SparkSession,
     data_dir: str,
@@ -95,10 +118,10 @@ def balance_exams(
     control_exams = checkpoint(balancing.exams(controls, features))
     one_to_one = balancing.matching_quota(1)
     quotas = balancing.stratum_quotas(balancing.exams(cases, features), control_exams, features, one_to_one, seed)
-    drawn = balancing.draw_by_stratum(control_exams, quotas, ["acc_anon"])
-    images = controls.join(drawn, "acc_anon", "semi").select(controls.columns)
+    drawn = Lookup(balancing.draw_by_stratum(control_exams, quotas, ["acc_anon"]), ["acc_anon"])
+    images = drawn.attach(controls, "semi")
     StoredTable(spark, f"{output_folder(spark, out_dir, 'balance_exams')}/drawn").replace(images)
-    return drawn.withColumns(levels(features))
+    return drawn.table.withColumns(levels(features))
 
 
 def balanced_slice_sizes(

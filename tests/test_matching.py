@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from evenkeel.operators import balancing
 from evenkeel.operators.balancing import balance
 from evenkeel.plans import matching
 from evenkeel.plans.shared_sql import LISTING_LEVELS, MASKED
@@ -87,7 +88,29 @@ def test_slice_sizes_count_what_was_drawn(spark, data_dir):
     sizes = {row[:4]: row for row in matching.balanced_slice_sizes(spark, data_dir).collect()}
     quotas = {stratum: min(n_cases, controls[stratum]) // 2 for stratum, n_cases in cases.items()}
     assert {stratum: row.n_drawn for stratum, row in sizes.items()} == quotas
-    assert all(row.n_drawn_patients <= row.n_drawn for row in sizes.values())
+    drawn = {row.row_id for row in matching.balance_controls(spark, data_dir, ratio=0.5).collect()}
+    known = [row for row in by_class(data_dir)[1] if row["row_id"] in drawn and row["empi_anon"] is not None]
+    patients = Counter(key[:-1] for key in strata(known, [*ALL_FEATURES, "empi_anon"]))
+    assert Counter({stratum: row.n_drawn_patients for stratum, row in sizes.items()}) == patients
+
+
+def test_keyless_rows_meet_the_quotas_and_come_from_the_target(spark, data_dir):
+    cases, controls = by_class(data_dir)
+    drawn = rows_of(matching.balance_keyless_rows(spark, data_dir))
+    assert strata(drawn, ALL_FEATURES) == strata(cases, ALL_FEATURES) & strata(controls, ALL_FEATURES)
+    assert_drawn_from(drawn, controls, list(drawn[0]))
+
+
+def test_copies_are_separate_candidates_in_any_row_order(spark, monkeypatch):
+    monkeypatch.setattr(balancing, "COPIES_PER_TASK", 70)
+    rows = [("a", None)] * 600 + [("a", str(number % 200)) for number in range(400)]
+    reference, columns = small_table(spark, [("a",)] * 500, "site string"), "site string, note string"
+    drawn, again = (
+        Counter(map(tuple, balance(reference, small_table(spark, ordered, columns).repartition(3), ["site"]).collect()))
+        for ordered in (rows, rows[::-1])
+    )
+    assert drawn == again and drawn.total() == 500 and drawn <= Counter(rows)
+    assert 260 < drawn["a", None] < 340 and 1 in drawn.values()
 
 
 def test_approximate_matching_stays_near_its_quotas(spark, data_dir, tmp_path):
