@@ -7,6 +7,7 @@ A configuration maps step names, in order, to their settings:
 - ``ranges``: lowest and highest value of each parameter, drawn uniformly. Whole-number bounds give whole numbers.
 - ``details``: more such ranges, which a plan leaves out unless it is asked for them.
 - ``warp``: a function of an image stack and the parameters, needed only for steps other than the four built in.
+- ``size``: the height and width that all results are brought to, such as ``(1200, 800)``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -74,6 +75,12 @@ def enabled_steps(configuration: Mapping[str, Mapping], detailed: bool = True) -
     return steps
 
 
+def output_size(configuration: Mapping[str, Mapping]) -> tuple[int, int] | None:
+    """The size that the last enabled step with one asks for, or None if every image keeps its own."""
+    sizes = [settings["size"] for settings in configuration.values() if settings.get("enabled") and "size" in settings]
+    return tuple(sizes[-1]) if sizes else None
+
+
 def draw_plan(steps: Sequence[Step], n_images: int, random: np.random.Generator) -> dict[str, np.ndarray]:
     """Parameters for each image of a stack; NaN where a step does not apply."""
     plan = {}

@@ -31,16 +31,15 @@ def normalise(images: np.ndarray) -> np.ndarray:
     return (images - _per_channel(CHANNEL_MEANS, images)) / _per_channel(CHANNEL_STDS, images)
 
 
-def _resample_rows(images: np.ndarray, start: np.ndarray, share: np.ndarray, n_rows: int) -> np.ndarray:
-    """Stretch each image's rows from ``start`` to ``start + share`` of its height to ``n_rows``, and transpose it.
+def _resample_rows(images: np.ndarray, start: np.ndarray, length: np.ndarray, n_rows: int) -> np.ndarray:
+    """Stretch the ``length`` rows from each image's row ``start`` to ``n_rows``, and transpose it.
 
     The filter is bilinear, widened when shrinking so that no source row is skipped.
     """
-    height = images.shape[2]
-    step = (share * height / n_rows)[:, None]
-    centres, reach = (start * height)[:, None] + (np.arange(n_rows) + 0.5) * step - 0.5, np.maximum(step, 1)
+    height, start, length = images.shape[2], start[:, None], length[:, None]
+    centres, reach = start + (np.arange(n_rows) + 0.5) * length / n_rows - 0.5, np.maximum(length / n_rows, 1)
     sources = np.floor(centres - reach).astype(int) + np.arange(1, 2 * reach.max() + 1, dtype=int)[:, None, None]
-    weights = np.maximum(1 - abs(sources - centres) / reach, 0) * (sources >= 0) * (sources < height)
+    weights = np.maximum(1 - abs(sources - centres) / reach, 0) * (sources >= start) * (sources < start + length)
     weights = (weights / weights.sum(axis=0)).astype(np.float32)
 
     by_row, each_image = np.ascontiguousarray(images.swapaxes(1, 2)), np.arange(len(images))[:, None]
@@ -52,16 +51,24 @@ def resize(images: np.ndarray, size: tuple[int, int]) -> np.ndarray:
     """Resize to ``size``, which is height and width."""
     if images.shape[2:] == tuple(size):
         return images
-    whole = np.zeros(1), np.ones(1)
-    return _resample_rows(_resample_rows(images, *whole, size[0]), *whole, size[1])
+    start, (height, width) = np.zeros(1), np.array(images.shape[2:])[:, None]
+    return _resample_rows(_resample_rows(images, start, height, size[0]), start, width, size[1])
 
 
-def crop(images: np.ndarray, crop_scale, crop_log_aspect, crop_top, crop_left) -> np.ndarray:
-    """Cut out ``crop_scale`` of the area, as far from the image's own shape as fits, and resize it to the full size."""
+def crop_box(size: tuple[int, int], crop_scale, crop_log_aspect, crop_top, crop_left) -> tuple[np.ndarray, ...]:
+    """Top, left, height and width in whole pixels of ``crop_scale`` of the area, as far from its own shape as fits."""
     height_share = np.clip(np.sqrt(crop_scale / np.exp(crop_log_aspect)), crop_scale, 1)
-    width_share = crop_scale / height_share
-    transposed = _resample_rows(images, crop_top * (1 - height_share), height_share, images.shape[2])
-    return _resample_rows(transposed, crop_left * (1 - width_share), width_share, images.shape[3])
+    shares, starts, lengths = (height_share, crop_scale / height_share), [], []
+    for n_pixels, share, place in zip(size, shares, (crop_top, crop_left)):
+        lengths.append(np.maximum(np.rint(share * n_pixels), 1))
+        starts.append(np.minimum(np.floor(place * (n_pixels - lengths[-1] + 1)), n_pixels - lengths[-1]))
+    return *starts, *lengths
+
+
+def crop(images: np.ndarray, crop_scale, crop_log_aspect, crop_top, crop_left) -> np.ndarray:
+    """Cut out the ``crop_box`` and resize it to the full size."""
+    top, left, height, width = crop_box(images.shape[2:], crop_scale, crop_log_aspect, crop_top, crop_left)
+    return _resample_rows(_resample_rows(images, top, height, images.shape[2]), left, width, images.shape[3])
 
 
 def rotate(images: np.ndarray, rotation_degrees) -> np.ndarray:

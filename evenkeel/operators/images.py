@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,72 +13,107 @@ from evenkeel.functions.draws import uniform
 from evenkeel.functions.scores import class_counts
 from evenkeel.imaging import png, warps
 from evenkeel.imaging.augmentation import Step, apply_plan
-from evenkeel.operators.joins import salted_join
-from evenkeel.session import arrow_schema
+from evenkeel.operators.joins import Lookup
+from evenkeel.session import arrow_schema, shuffle_partitions
 
 # A tensor is stored as the bytes of its little-endian floats, which Parquet writes many times faster than an array.
 TENSOR_TYPE = "<f4"
 
-LISTINGS_PER_SALT = 500
+LISTINGS_PER_ROW = 500
+CROP_BOX = ("box_top", "box_left", "box_height", "box_width")
 
 Compute = Callable[[np.ndarray, pa.RecordBatch], Mapping[str, np.ndarray]]
 
 
 def to_arrow(values: np.ndarray, kind: pa.DataType) -> pa.Array:
-    """One Arrow value per leading index of ``values``; a list or binary value takes all that lies beneath it."""
+    """One Arrow value per leading index of ``values``; a list or binary value takes all that lies beneath it.
+
+    As an integer, NaN becomes null.
+    """
     if pa.types.is_list(kind):
         offsets = np.arange(len(values) + 1, dtype=np.int32) * values[0].size
         return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), kind.value_type), kind)
     if pa.types.is_binary(kind):
         return pa.array([value.tobytes() for value in values], kind)
-    return pa.array(values, kind)
+    return pa.array(values, kind, from_pandas=pa.types.is_integer(kind))
 
 
 def map_images(files: DataFrame, compute: Compute, columns: str) -> DataFrame:
     """Replace ``content`` by ``status``, ``height``, ``width``, ``colour`` and the ``columns`` that ``compute`` gives.
 
     ``compute`` gets the pixels of equally sized images, as in a ``png.Stack``, together with the other columns of their
-    rows. A file that cannot be decoded keeps its row, with nulls and a status other than ``ok``.
+    rows. A file that cannot be decoded keeps its row, with nulls and a status other than ``ok``. A file that comes
+    ``with_listings`` is decoded once, and gives one row per listing, with that listing's columns.
     """
-    kept = files.drop("content").schema
+    is_listed = "listings" in files.columns
+    kept = files.schema["listings"].dataType.elementType if is_listed else files.drop("content").schema
     added = StructType.fromDDL(f"status string, height int, width int, colour string, {columns}")
     added_fields = arrow_schema(added)
 
+    def results(stack: png.Stack, rows: pa.RecordBatch, of_file: np.ndarray | slice) -> pa.RecordBatch:
+        shared, own = {"status": stack.status, "colour": stack.colour}, {}
+        if stack.pixels is not None:
+            shared["height"], shared["width"] = stack.pixels.shape[2:]
+            own = compute(stack.pixels[of_file], rows)
+        arrays = [
+            to_arrow(own[field.name], field.type)
+            if field.name in own
+            else pa.repeat(pa.scalar(shared.get(field.name), field.type), len(rows))
+            for field in added_fields
+        ]
+        return pa.record_batch(rows.columns + arrays, kept.names + added.names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for stack in png.decode(batch["content"].to_pylist()):
-                rows = batch.select(kept.names).take(stack.positions)
-                shared, own = {"status": stack.status, "colour": stack.colour}, {}
-                if stack.pixels is not None:
-                    shared["height"], shared["width"] = stack.pixels.shape[2:]
-                    own = compute(stack.pixels, rows)
-                arrays = [
-                    to_arrow(own[field.name], field.type)
-                    if field.name in own
-                    else pa.repeat(pa.scalar(shared.get(field.name), field.type), len(stack.positions))
-                    for field in added_fields
-                ]
-                yield pa.record_batch(rows.columns + arrays, kept.names + added.names)
+                if not is_listed:
+                    yield results(stack, batch.select(kept.names).take(stack.positions), slice(None))
+                    continue
+                listings, n_at_once = batch["listings"].take(stack.positions), len(stack.positions)
+                rows, of_file = pa.RecordBatch.from_struct_array(listings.flatten()), pc.list_parent_indices(listings)
+                for first in range(0, len(rows), n_at_once):
+                    yield results(stack, rows.slice(first, n_at_once), of_file.slice(first, n_at_once).to_numpy())
 
     return files.mapInArrow(run, StructType(kept.fields + added.fields))
 
 
-def with_files(listings: DataFrame, files: DataFrame) -> DataFrame:
-    """The listings whose ``target_path`` is a stored file, with its ``content``.
+def with_listings(files: DataFrame, listings: DataFrame) -> DataFrame:
+    """The ``content`` of each file that is the ``target_path`` of some listings, with those as the array ``listings``.
 
-    A file that is listed very often is salted. Adaptive execution would not split it, since it goes by the size of
-    the listings and not by the work that each of them causes.
+    If the listings are few, they go to the files and no content moves. Otherwise a Bloom filter first drops the files
+    that nobody lists. A file that is listed very often takes several rows, which go to different tasks.
     """
-    stored = files.selectExpr("file_path AS target_path", "content")
-    return salted_join(listings.where("target_path IS NOT NULL"), stored, ["target_path"], "inner", LISTINGS_PER_SALT)
+    path = ["file_path"]
+    listed = listings.where("target_path IS NOT NULL").selectExpr("target_path AS file_path", "struct(*) AS listing")
+    n_parts = F.ceil(F.count("*") / LISTINGS_PER_ROW).alias("n_parts")
+    popular = Lookup(listed.groupBy(path).agg(n_parts).where("n_parts > 1"), path)
+    parted = popular.attach(listed, "left").withColumn("part", F.zeroifnull(F.pmod(F.xxhash64("listing"), "n_parts")))
+    needed = Lookup(parted.groupBy(*path, "part").agg(F.collect_list("listing").alias("listings")), path)
+    if needed.is_small and not popular.n_rows:
+        return needed.attach(files).select("content", "listings")
+    parts = F.expr("explode(sequence(0, coalesce(n_parts, 1) - 1)) AS part")
+    stored = popular.attach(needed.prune(files), "left").select(*path, "content", parts)
+    # A fixed number of partitions keeps adaptive execution from merging parts, which are small but cause much work.
+    stored = stored.repartition(shuffle_partitions(files.sparkSession), *path, "part")
+    return stored.join(needed.table.hint("shuffle_hash"), [*path, "part"]).select("content", "listings")
 
 
 def without_files(listings: DataFrame, files: DataFrame) -> DataFrame:
-    """The other listings, with the ``reason`` ``no_target`` or ``no_file``. No content is read."""
-    missing = listings.join(files.selectExpr("file_path AS target_path"), "target_path", "anti")
+    """The listings that have no file, with the ``reason`` ``no_target`` or ``no_file``. No content is read."""
+    absent = listings.select("target_path").subtract(files.selectExpr("file_path AS target_path"))
+    missing = Lookup(absent, ["target_path"]).attach(listings, "semi")
     return missing.withColumn("reason", F.expr("IF(target_path IS NULL, 'no_target', 'no_file')"))
 
 
+def decoding_outcomes(files: DataFrame) -> DataFrame:
+    """Each file's status and size, and as ``plain_mean`` the mean of its normalised values."""
+
+    def average(pixels: np.ndarray, _rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+        return {"plain_mean": warps.normalise(pixels.mean(axis=(2, 3), keepdims=True) / 255).mean(axis=(1, 2, 3))}
+
+    return map_images(files, average, "plain_mean double")
+
+
 def pixel_summaries(files: DataFrame) -> DataFrame:
     """Each file's ``min_value`` and ``max_value``, and per channel the ``sums`` and ``squares`` of its values."""
 
@@ -134,14 +170,20 @@ def with_augmentation_plan(rows: DataFrame, steps: Sequence[Step], seed: int, *k
 
 
 def augmented_tensors(planned_files: DataFrame, steps: Sequence[Step], size: tuple[int, int] | None) -> DataFrame:
-    """Carry out each row's augmentation plan. Gives the normalised ``tensor``, its size, its mean and its spread."""
+    """Carry out each row's augmentation plan. Gives the normalised ``tensor``, its size, its mean and its spread.
+
+    If the built-in crop is among the steps, ``box_top``, ``box_left``, ``box_height`` and ``box_width`` are its pixels.
+    """
     names = [parameter.name for step in steps for parameter in step.parameters]
+    crop_names = [parameter.name for step in steps if step.warp is warps.crop for parameter in step.parameters]
 
     def augment(pixels: np.ndarray, rows: pa.RecordBatch) -> dict[str, np.ndarray]:
         plan = {name: rows[name].cast(pa.float64()).to_numpy(zero_copy_only=False) for name in names}
         images = warps.resize(apply_plan(warps.scaled(pixels), steps, plan), size or pixels.shape[2:])
         tensors = warps.normalise(images).reshape(len(images), -1)
+        box = warps.crop_box(pixels.shape[2:], **{name: plan[name] for name in crop_names}) if crop_names else ()
         return {
+            **dict(zip(CROP_BOX, box)),
             "tensor_height": np.full(len(images), images.shape[2]),
             "tensor_width": np.full(len(images), images.shape[3]),
             "mean_value": tensors.mean(axis=1, dtype=np.float64),
@@ -150,16 +192,15 @@ def augmented_tensors(planned_files: DataFrame, steps: Sequence[Step], size: tup
         }
 
     columns = "tensor_height int, tensor_width int, mean_value double, std_value double, tensor binary"
-    return map_images(planned_files, augment, columns)
+    return map_images(planned_files, augment, ", ".join([*(f"{name} int" for name in CROP_BOX), columns]))
 
 
-def channel_moments(listings: DataFrame, files: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Mean and population spread of all normalised pixels of the listings' images, per group and ``channel``.
+def channel_moments(listed_files: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Mean and population spread of all normalised pixels of listed images, per group and ``channel``.
 
-    Files are summarised where they lie, so no image is shuffled. The sums are exact whole numbers, and normalisation,
-    being linear, is applied to the totals.
+    Each of the ``listed_files`` has one listing per group, which counts ``n_uses`` times. The sums are exact whole
+    numbers, and normalisation, being linear, is applied to the totals.
     """
-    uses = listings.groupBy(*by, F.col("target_path").alias("file_path")).agg(F.count("*").alias("n_uses"))
     channels = ", ".join(
         f"struct('{name}', {mean}D, {std}D, sums[{index}], squares[{index}])"
         for index, (name, mean, std) in enumerate(zip(warps.CHANNELS, warps.CHANNEL_MEANS, warps.CHANNEL_STDS))
@@ -167,9 +208,8 @@ def channel_moments(listings: DataFrame, files: DataFrame, by: Sequence[str]) ->
     # Centring on the nearest whole value first keeps the variance exact, where it would cancel in doubles.
     variance = "double(squares - level * (2 * total - level * n_pixels)) / n_pixels - pow(raw_mean - level, 2)"
     return (
-        pixel_summaries(files.select("file_path", "content"))
+        pixel_summaries(listed_files)
         .where("status = 'ok'")
-        .join(uses, "file_path")
         .selectExpr("* EXCEPT (squares)", f"inline(array({channels})) AS (channel, mean, std, total, squares)")
         .groupBy(*by, "channel", "mean", "std")
         .agg(

@@ -11,6 +11,10 @@ BROADCAST_BYTES = 64 << 20
 N_SALTED_KEYS = 10_000
 ROWS_PER_SALT = 250_000
 
+# A Bloom filter gives each key a few bits of one 64-bit word. With a word per key, it passes one other key in 30,000.
+BLOOM_BITS = 8
+MAX_BLOOM_WORDS = 4_000_000
+
 
 class Lookup:
     """A table with one row per key, computed once and measured, that can be attached to rows. Null keys match.
@@ -25,12 +29,24 @@ class Lookup:
         self.table, self.totals = checkpoint_with_totals(table, n_rows=F.count("*"), n_bytes=n_bytes, **totals)
         self.n_rows = self.totals["n_rows"]
 
+    @property
+    def is_small(self) -> bool:
+        return self.totals["n_bytes"] <= BROADCAST_BYTES
+
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is inner, left, semi or anti."""
-        if self.totals["n_bytes"] <= BROADCAST_BYTES:
+        if self.is_small:
             return _null_safe_join(rows, F.broadcast(self.table), self.on, how)
         return salted_join(rows, self.table, self.on, how, ROWS_PER_SALT)
 
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """Drop nearly all ``rows`` without a match where they lie, by a Bloom filter of bounded size."""
+        word = F.pmod(F.xxhash64(*self.on), min(max(self.n_rows, 1), MAX_BLOOM_WORDS)).alias("_word")
+        chooser = f"xxhash64(1, {', '.join(f'`{key}`' for key in self.on)})"
+        mask = " | ".join(f"shiftleft(1L, int(shiftright({chooser}, {6 * n}) & 63))" for n in range(BLOOM_BITS))
+        words = self.table.groupBy(word).agg(F.expr(f"bit_or({mask}) AS _bits"))
+        return rows.join(F.broadcast(words), (word == words["_word"]) & F.expr(f"({mask}) & ~_bits = 0"), "semi")
+
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, rows_per_salt: int) -> DataFrame:
     """Spread the rows of each heavy key over several salts, and repeat its row of ``table`` for every one of them.

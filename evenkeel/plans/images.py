@@ -1,26 +1,29 @@
 """Jobs on the image store. A pool row's image is the file at its path for ``mask_key``, relocated to ``root``."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.masks import target_path
-from evenkeel.imaging.augmentation import AUGMENTATION, enabled_steps
+from evenkeel.imaging.augmentation import AUGMENTATION, enabled_steps, output_size
 from evenkeel.imaging.warps import CHANNELS
 from evenkeel.operators import images
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.pools import tuning_pool
-from evenkeel.session import cached, concurrently
-from evenkeel.sources.catalog import read_manifests, read_spread, read_table
+from evenkeel.operators.sampling import shuffle_into_batches
+from evenkeel.session import cached, checkpoint_with_totals, concurrently
+from evenkeel.sources.catalog import read_manifests, read_spread, read_table, spread, table_path
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.image_folders import class_folder_samples
 from evenkeel.sources.stored import StoredTable
-from evenkeel.study import IMAGE_BASE, LISTING, MASK_KEY, MATCHING_SEED, SPLIT, SPLITS, STORE_ROOT
+from evenkeel.study import BATCH_SIZE, IMAGE_BASE, LISTING, MASK_KEY, MATCHING_SEED, SPLIT, SPLITS, STORE_ROOT
 
 __all__ = [
     "load_image_dataset",
     "class_folder_dataset",
+    "load_class_folder_batches",
     "image_decode_audit",
     "image_link_audit",
     "channel_statistics",
@@ -34,6 +37,12 @@ def _pool_targets(spark: SparkSession, data_dir: str, mask_key: str, root: str)
     return pool.select(*LISTING, SPLIT, target_path(mask_key, root).alias("target_path"))
 
 
+def read_listed_files(listings: DataFrame, data_dir: str) -> DataFrame:
+    """The stored files that ``listings`` point to, as ``operators.images.with_listings`` gives them."""
+    listed = images.with_listings(read_table(listings.sparkSession, data_dir, "image_files"), listings)
+    return spread(listed, table_path(data_dir, "image_files"))
+
+
 def _store_tensors(
     targets: DataFrame, data_dir: str, to_tensors: Callable[[DataFrame], DataFrame], out: str
 ) -> DataFrame:
@@ -44,10 +53,12 @@ def _store_tensors(
     spark = targets.sparkSession
     tensors = StoredTable(spark, f"{out}/tensors", partition_by=["status", SPLIT])
     with cached(targets):
-        decoded = to_tensors(images.with_files(targets, read_spread(spark, data_dir, "image_files")))
-        rows = tensors.replace(decoded.drop("colour")).read()
+        rows, missing = concurrently(
+            spark,
+            lambda: tensors.replace(to_tensors(read_listed_files(targets, data_dir)).drop("colour")).read(),
+            lambda: images.without_files(targets, read_table(spark, data_dir, "image_files")),
+        )
         unreadable = rows.where("status != 'ok'").selectExpr(*targets.columns, "status AS reason")
-        missing = images.without_files(targets, read_table(spark, data_dir, "image_files"))
         StoredTable(spark, f"{out}/quarantine").replace(unreadable.unionByName(missing))
     return rows.where("status = 'ok'").drop("status", "target_path", "tensor")
 
@@ -79,15 +90,8 @@ def class_folder_dataset(
     ``split_folders`` maps split names to their folders. Each split numbers its own class folders from 0, by name.
     Stores the ``samples`` by split, and that numbering as ``classes``.
     """
-    samples = class_folder_samples(
-        read_table(spark, data_dir, "image_files"),
-        f"{base.rstrip('/')}/{mask_key}",
-        split_folders or {split: split for split in SPLITS},
-    )
-    folder = ["split_name", "class_name"]
-    number = F.row_number().over(Window.partitionBy("split_name").orderBy("class_name")) - 1
-    classes = Lookup(samples.groupBy(folder).agg(F.count("*").alias("n_samples")).withColumn("label", number), folder)
-    labelled = classes.attach(samples).selectExpr("file_path", *folder, "label", "bigint(length(content)) AS n_bytes")
+    samples, classes = _labelled_samples(spark, data_dir, f"{base.rstrip('/')}/{mask_key}", split_folders)
+    labelled = samples.selectExpr("file_path", *classes.on, "label", "bigint(length(content)) AS n_bytes")
     out = output_folder(spark, out_dir, "class_folder_dataset")
     stored, _ = concurrently(
         spark,
@@ -97,6 +101,67 @@ def class_folder_dataset(
     return stored.read()
 
 
+def _labelled_samples(
+    spark: SparkSession, data_dir: str, folder: str, split_folders: Mapping[str, str] | None
+) -> tuple[DataFrame, Lookup]:
+    """The files in the class folders below ``folder``, each with its ``label``, and the numbering of those folders."""
+    files, key = read_table(spark, data_dir, "image_files"), ["split_name", "class_name"]
+    samples = class_folder_samples(files, folder, split_folders or {split: split for split in SPLITS})
+    number = F.row_number().over(Window.partitionBy("split_name").orderBy("class_name")) - 1
+    classes = Lookup(samples.groupBy(key).agg(F.count("*").alias("n_samples")).withColumn("label", number), key)
+    return classes.attach(samples), classes
+
+
+def load_class_folder_batches(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    base: str = IMAGE_BASE,
+    mask_key: str = MASK_KEY,
+    split_folders: Mapping[str, str] | None = None,
+    configuration: Mapping[str, Mapping] = AUGMENTATION,
+    batch_size: int = BATCH_SIZE,
+    seed: int = MATCHING_SEED,
+    epoch: int = 0,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Turn a tree of class folders into one epoch of shuffled batches of augmented, normalised tensors with labels.
+
+    Samples and labels are those of ``class_folder_dataset``; no manifest is needed. A first pass finds the readable
+    samples, so that only a split's last batch is short, and lists the others in ``quarantine`` with the reason. The
+    second stores the ``tensors`` by split, with ``label``, ``batch_num`` and ``item_num``. No tensor is shuffled.
+
+    Returns each image's own size and mean, its crop in pixels, which steps applied, the tensor's mean, and its batch.
+    """
+    out, steps = output_folder(spark, out_dir, "load_class_folder_batches"), enabled_steps(configuration)
+    samples, _ = _labelled_samples(spark, data_dir, f"{base.rstrip('/')}/{mask_key}", split_folders)
+    samples = spread(samples.select("file_path", "split_name", "label", "content"), table_path(data_dir, "image_files"))
+    outcomes, totals = checkpoint_with_totals(images.decoding_outcomes(samples), n_samples=F.count("*"))
+    unreadable = outcomes.where("status != 'ok'").selectExpr("file_path", "split_name", "label", "status AS reason")
+    StoredTable(spark, f"{out}/quarantine").replace(unreadable)
+
+    readable = outcomes.where("status = 'ok'").selectExpr(
+        "file_path AS target_path", "split_name", "label", "plain_mean", f"{int(epoch)}L AS epoch"
+    )
+    key = ["target_path"]
+    batched = shuffle_into_batches(readable, ["epoch", "split_name"], key, batch_size, seed, totals["n_samples"])
+    planned = images.with_augmentation_plan(batched, steps, seed, "epoch", *key)
+    with cached(planned):
+        augmented = images.augmented_tensors(read_listed_files(planned, data_dir), steps, output_size(configuration))
+    tensors = StoredTable(spark, f"{out}/tensors", partition_by=["split_name"])
+    tensors.replace(augmented.withColumnRenamed("target_path", "file_path").drop("status", "colour"))
+
+    applied = {step.name: F.isnotnull(step.parameters[0].name) for step in steps}
+    flags = {"rotated": "rotation", "jittered": "colour_jitter", "blurred": "blur"}
+    return tensors.read().select(
+        *("file_path", "split_name", "label", "height", "width", "plain_mean"),
+        *(F.col(name).alias(name.replace("box", "crop")) for name in images.CROP_BOX),
+        *(applied.get(step, F.lit(False)).alias(flag) for flag, step in flags.items()),
+        F.col("mean_value").alias("augmented_mean"),
+        "batch_num",
+    )
+
+
 def image_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stored file to RGB and report its size, colour type and pixel range, or why it cannot be read."""
     summaries = images.pixel_summaries(read_spread(spark, data_dir, "image_files").select("file_path", "content"))
@@ -116,8 +181,9 @@ def channel_statistics(
     spark: SparkSession, data_dir: str, *, mask_key: str = MASK_KEY, root: str = STORE_ROOT
 ) -> DataFrame:
     """Check how well the fixed normalisation fits each pool: ideally a channel has mean 0 and spread 1."""
-    targets, files = _pool_targets(spark, data_dir, mask_key, root), read_spread(spark, data_dir, "image_files")
-    return images.channel_moments(targets, files, ["label", SPLIT])
+    targets = _pool_targets(spark, data_dir, mask_key, root)
+    with cached(targets.groupBy("label", SPLIT, "target_path").agg(F.count("*").alias("n_uses"))) as uses:
+        return images.channel_moments(read_listed_files(uses, data_dir), ["label", SPLIT])
 
 
 def augment_plan(
@@ -151,14 +217,11 @@ def augment_images(
 ) -> DataFrame:
     """Apply one epoch's random crop and resize, rotation, colour jitter and blur to every pool image.
 
-    Results have the height and width in ``size``, or else their image's own. They are normalised and stored as
-    ``load_image_dataset`` does. Returns the parameters used for each image, and its tensor's size, mean and spread.
+    Results have the height and width in ``size`` or in the configuration, or else their image's own. They are
+    normalised and stored as ``load_image_dataset`` does. Returns the parameters used for each image, and its tensor's
+    size, mean and spread.
     """
-    steps = enabled_steps(configuration)
-
-    def augment(files: DataFrame) -> DataFrame:
-        planned = images.with_augmentation_plan(files, steps, seed, F.lit(epoch), *LISTING)
-        return images.augmented_tensors(planned, steps, size)
-
-    out = output_folder(spark, out_dir, "augment_images")
-    return _store_tensors(_pool_targets(spark, data_dir, mask_key, root), data_dir, augment, out)
+    steps, targets = enabled_steps(configuration), _pool_targets(spark, data_dir, mask_key, root)
+    planned = images.with_augmentation_plan(targets, steps, seed, F.lit(epoch), *LISTING)
+    augment = partial(images.augmented_tensors, steps=steps, size=size or output_size(configuration))
+    return _store_tensors(planned, data_dir, augment, output_folder(spark, out_dir, "augment_images"))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from evenkeel.imaging import png, warps
 from evenkeel.imaging.augmentation import AUGMENTATION, apply_plan, draw_plan, enabled_steps
-from evenkeel.plans import images
+from evenkeel.plans import images, images_sql
 from evenkeel.plans.shared_sql import POOL_TARGETS
 from tests.odd_study import START
 from tests.support import ask, assert_same_rows, encode_png, grouped, png_chunk, rows_of, stored_rows, write_tables
@@ -196,6 +196,36 @@ def test_a_half_turn_reverses_exactly_the_chosen_images(spark, odd_dir, tmp_path
         np.testing.assert_allclose(row["tensor"], expected.ravel(), atol=1e-5)
 
 
+def test_class_folders_become_full_batches_of_augmented_tensors(spark, study_dir, tmp_path):
+    rows = rows_of(images.load_class_folder_batches(spark, study_dir, out_dir=str(tmp_path)))
+    samples = ask(study_dir, f"FROM ({images_sql.CLASS_FOLDER_SAMPLES}) JOIN image_files USING (file_path)")
+    decoded = {row["file_path"]: (row["label"], *decode_bytewise(row["content"])) for row in samples}
+    rejected = {row["file_path"]: row["reason"] for row in stored_rows(spark, tmp_path / "quarantine")}
+    assert rejected == {path: status for path, (_, status, _, _) in decoded.items() if status != "ok"}
+    assert sorted(row["file_path"] for row in rows) == sorted(set(decoded) - set(rejected))
+
+    for row in rows:
+        label, _, _, pixels = decoded[row["file_path"]]
+        plain = (pixels / 255 - MEANS) / STDS
+        box = plain[row["crop_top"] :, row["crop_left"] :][: row["crop_height"], : row["crop_width"]]
+        assert (row["label"], row["height"], row["width"]) == (label, *plain.shape[:2])
+        assert row["plain_mean"] == pytest.approx(plain.mean())
+        assert box.shape[:2] == (row["crop_height"], row["crop_width"])
+        assert (row["crop_height"] + 0.5) * (row["crop_width"] + 0.5) >= 0.7 * row["height"] * row["width"]
+        assert row["rotated"] or row["jittered"] or row["blurred"] or abs(row["augmented_mean"] - box.mean()) < 0.05
+    for flag, chance in {"rotated": 0.4, "jittered": 0.2, "blurred": 0.2}.items():
+        assert abs(fmean(row[flag] for row in rows) - chance) < 5 * math.sqrt(chance * (1 - chance) / len(rows))
+    for split in grouped(rows, "split_name").values():
+        assert sorted(row["batch_num"] for row in split) == [place // 24 for place in range(len(split))]
+
+
+def test_the_configuration_sets_one_size_for_all_class_folder_tensors(spark, odd_dir, tmp_path):
+    configuration = {"blur": AUGMENTATION["blur"] | {"size": (9, 7)}}
+    found = images.load_class_folder_batches(spark, odd_dir, configuration=configuration, out_dir=str(tmp_path))
+    assert {row.crop_top for row in found.collect()} == {None}
+    assert {len(row["tensor"]) for row in stored_rows(spark, tmp_path / "tensors")} == {4 * 3 * 9 * 7}
+
+
 @pytest.fixture
 def picture() -> np.ndarray:
     return np.random.default_rng(0).random((1, 3, 6, 6), np.float32)

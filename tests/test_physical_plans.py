@@ -6,8 +6,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from evenkeel.operators import phases
+from evenkeel.operators import joins, phases
 from evenkeel.operators.balancing import balance
+from evenkeel.operators.images import with_listings
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.scoring import with_vectors
 from evenkeel.plans import cohorts, datasets, evaluation, histories, images, logs, manifests, matching
@@ -75,6 +76,7 @@ def test_an_image_that_half_of_all_rows_list_is_joined_by_several_tasks(spark, c
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
@@ -85,6 +87,28 @@ def test_an_image_that_half_of_all_rows_list_is_joined_by_several_tasks(spark, c
     assert "skew=true" in final_plan(with_vectors(listings, vectors))
 
 
+def n_shuffled_files(node) -> int:
+    """How many rows with a ``content`` the exchanges of an executed plan have written."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return n_shuffled_files(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return n_shuffled_files(node.plan())
+    moves_files = node.nodeName() == "Exchange" and "content" in node.output().toString()
+    own = node.metrics().apply("shuffleRecordsWritten").value() if moves_files else 0
+    return own + sum(n_shuffled_files(node.children().apply(index)) for index in range(node.children().size()))
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "n_shuffled"), [(joins.BROADCAST_BYTES, 0), (0, 500)])
+def test_unlisted_files_are_neither_shuffled_nor_decoded(spark, configure, monkeypatch, broadcast_bytes, n_shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    files = spark.range(5_000).selectExpr("string(id) AS file_path", "binary(string(id)) AS content")
+    listed = with_listings(files, spark.range(1_500).selectExpr("id", "string(id % 500 * 10) AS target_path"))
+    to_decode = sorted((int(row.content), len(row.listings)) for row in listed.collect())
+    assert to_decode == [(number, 3) for number in range(0, 5_000, 10)]
+    assert n_shuffled_files(listed._jdf.queryExecution().executedPlan()) == n_shuffled
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt is lost after it has handed them on."""
 
