@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.functions.draws import random_order
 from evenkeel.functions.levels import levels
 from evenkeel.functions.scores import OUTCOMES, summed_counts
 from evenkeel.functions.vectors import usable_vector
 from evenkeel.operators.balancing import matching_quota, stratum_counts
+from evenkeel.operators.joins import Lookup
 from evenkeel.operators.pools import counts_by_pool, tuning_pool
 from evenkeel.operators.sampling import Samples, quota_lookup, single_draw
 from evenkeel.operators.scoring import decisions, head_scorer
@@ -56,31 +58,49 @@ def stream_balanced_controls(
 ) -> DataFrame:
     """Maintain a matched control ``sample`` for a fixed set of cases while controls keep arriving.
 
-    The sample is the controls with the lowest random tickets of each stratum. A displaced control can never return,
-    so the sample is the only state, and it always equals what ``balance_controls`` would draw from all controls so far.
+    The sample is the controls with the lowest random tickets of each stratum, so it always equals what
+    ``balance_controls`` would draw from all controls so far. ``cutoffs`` keeps the highest ticket of each full stratum,
+    which turns most arrivals away at once. An increment stores only its entrants and, with ``is_member`` false, the
+    controls that they displace.
     """
-    out = output_folder(spark, out_dir, "stream_balanced_controls")
-    stratum, sample = list(features), StoredTable(spark, f"{out}/sample")
+    out, stratum = output_folder(spark, out_dir, "stream_balanced_controls"), list(features)
+    sample, cutoffs = StoredTable(spark, f"{out}/sample", ["row_id"]), StoredTable(spark, f"{out}/cutoffs", stratum)
     cases = read_table(spark, data_dir, "case_manifest").withColumns(levels(features))
     needed = checkpoint(cases.groupBy(stratum).agg(F.count("*").alias("n_cases")))
+    ticket = random_order(seed, "row_id")
+
+    def members() -> DataFrame:
+        return sample.read().where("is_member").select(*stratum, "row_id")
 
     def merge(increment: DataFrame, batch_id: int) -> None:
-        candidates = increment.withColumns(levels(features)).select(*stratum, "row_id")
+        known = cutoffs.read() if cutoffs.exists() else needed.selectExpr(*stratum, "bigint(NULL) AS cutoff")
+        arrived = increment.withColumns(levels(features)).select(*stratum, "row_id")
+        arrived = Lookup(needed.join(known, stratum, "left"), stratum).attach(arrived)
+        contenders = arrived.where(F.isnull("cutoff") | (ticket < F.col("cutoff"))).select(*stratum, "row_id")
+        contenders = Lookup(contenders.distinct(), ["row_id"])
+        candidates = contenders.table.withColumn("was_member", F.lit(False))
         if sample.exists():
-            candidates = candidates.unionByName(sample.read())
-        candidates = checkpoint(candidates.distinct())
-        quotas = (
-            candidates.unionByName(needed, allowMissingColumns=True)
-            .groupBy(stratum)
-            .agg(F.count("row_id").alias("available"), F.zeroifnull(F.max("n_cases")).alias("n_cases"))
-            .withColumn("quota", F.least("n_cases", "available"))
-            .withColumn("draws", single_draw(seed))
-        )
-        drawn = Samples(candidates, quota_lookup(quotas, stratum), ["row_id"]).members(candidates)
-        sample.replace(drawn.drop("set_id"), batch_id)
+            held = Lookup(contenders.table.select(stratum).distinct(), stratum).attach(members(), "semi")
+            newcomers = candidates.join(contenders.attach(held, "semi"), "row_id", "anti")
+            candidates = newcomers.unionByName(held.withColumn("was_member", F.lit(True)))
+        with cached(candidates):
+            quotas = quota_lookup(_quotas(candidates, needed, stratum, seed), stratum)
+            drawn = Samples(candidates, quotas, ["row_id"]).with_set_ids(candidates, "set_ids")
+            drawn = drawn.withColumn("is_member", F.size("set_ids") > 0)
+            sample.append(drawn.where("NOT is_member <=> was_member").select(*stratum, "row_id", "is_member"), batch_id)
+            # The cut-offs come second. Stale ones only let more arrivals contend.
+            in_full_strata = quotas.attach(drawn.where("is_member")).where("quota = n_cases")
+            cutoffs.append(in_full_strata.groupBy(stratum).agg(F.max(ticket).alias("cutoff")), batch_id)
 
     catch_up(table_stream(spark, data_dir, "control_manifest", out, n_increments), out, merge)
-    return sample.read()
+    return members()
+
+
+def _quotas(candidates: DataFrame, needed: DataFrame, stratum: Sequence[str], seed: int) -> DataFrame:
+    """For each stratum of the ``candidates``, one draw of as many as it has and its cases need."""
+    available = candidates.groupBy(*stratum).agg(F.count("*").alias("available"))
+    quotas = available.join(needed, list(stratum)).withColumn("quota", F.least("n_cases", "available"))
+    return quotas.withColumn("draws", single_draw(seed))
 
 
 def stream_score_images(

@@ -22,12 +22,18 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, out: str, n_incr
     """Table ``name`` as a stream with its declared schema, whose backlog comes in about ``n_increments`` parts.
 
     A folder is followed where it is, and later launches pick up the files added since. Spark cannot stream a lone
-    file, so the first launch cuts that into a landing folder; later changes to the file go unnoticed.
+    file, so the first launch cuts that into a landing folder. If the file has changed since, there is no telling which
+    of its rows were counted, and a later launch refuses it.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     files = table.inputFiles()
     if len(files) == 1 and posixpath.basename(files[0]) == posixpath.basename(folder):
         landing = StoredTable(spark, f"{out}/landing/{name}")
+        fingerprint, seen = Folder(spark, folder).fingerprint(), Folder(spark, f"{landing.path}/_sources")
+        if not seen.names():
+            seen.write(fingerprint, folder)
+        if not seen.has(fingerprint):
+            raise ValueError(f"{folder} has changed. Use a new out_dir, or deliver rows as new files in a folder.")
         if not landing.exists():
             n_files = n_increments * tasks_for(spark, Folder(spark, folder).n_bytes() // n_increments)
             landing.replace(table, maxRecordsPerFile=math.ceil(table.count() / n_files))

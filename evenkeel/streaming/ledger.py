@@ -2,47 +2,68 @@
 
 A watermark would drop late rows, and de-duplicating without one would keep every row in executor state for good.
 The ledger is a stored table instead. One entry stands for up to 64 outputs of a batch: a bit mask tells which of them
-have been counted, next to their summed loss and confusion counts. The ledger is written in order of arrival, so
-a read that is limited to the hours it needs skips the old files by their Parquet statistics.
+have been counted, next to their summed loss and confusion counts. The ledger is partitioned by the day on which the
+outputs were logged, so an increment reads only the days that it touches, however long the history is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.scores import confusion_counts, cross_entropy, is_finite
-from evenkeel.operators.joins import Lookup
 from evenkeel.operators.predictions import ITEM_BIT, fold_outputs, unfold_outputs
+from evenkeel.session import checkpoint_with_totals
 from evenkeel.sources.stored import StoredTable
 from evenkeel.study import BATCH
 
 ENTRY = [*BATCH, "item_word", "hour_num"]
 
 
-def record(
-    ledger: StoredTable, increment: DataFrame, batch_id: int, key: Sequence[str], first_hours: DataFrame | None = None
-) -> DataFrame:
-    """Add the outputs that are new to the ``ledger``, and return all entries of each ``key`` in the increment.
+class Ledger:
+    """The ledger in ``path``, after the new outputs of ``increment`` have been added to it under ``batch_id``.
 
-    If a key can span hours, ``first_hours`` must hold the ``first_hour`` of every key that earlier increments had.
+    The increment is read once, into ``cells``. ``hours`` are those that it touches, counted from 1970.
     """
-    outputs = increment.where(is_finite("logit")).selectExpr("*", "floor(unix_seconds(logged_at) / 3600) AS hour_num")
-    cells = fold_outputs(outputs, ["logit"], ["hour_num"]).selectExpr("*", "first_item DIV 64 AS item_word")
-    if not ledger.exists():
-        return ledger.append(_uncounted(cells.withColumn("counted", F.lit(0))), batch_id).read()
-
-    keys = outputs.groupBy(*key).agg(F.min("hour_num").alias("first"), F.max("hour_num").alias("last"))
-    touched = Lookup(keys, key, first=F.min("first"), last=F.max("last"))
-    first, last = F.lit(touched.totals["first"]), F.lit(touched.totals["last"])
-    near = touched.attach(ledger.read().where(F.col("hour_num").between(first, last)), "semi")
-    counted = near.groupBy(ENTRY).agg(F.bit_or("item_bits").alias("counted"))
-    ledger.append(_uncounted(cells.join(counted, ENTRY, "left")), batch_id)
-
-    if first_hours is not None:
-        (began,) = touched.attach(first_hours, "semi").agg(F.min("first_hour")).first()
-        first = F.least(first, F.lit(began))
-    return touched.attach(ledger.read().where(F.col("hour_num") >= first), "semi")
+
+    def __init__(self, spark: SparkSession, path: str, increment: DataFrame, batch_id: int):
+        self._stored = StoredTable(spark, path, partition_by=["day_num"])
+        outputs = increment.where(is_finite("logit")).selectExpr("*", "floor(unix_seconds(logged_at) / 3600) hour_num")
+        cells = fold_outputs(outputs, ["logit"], ["hour_num"]).selectExpr("*", "first_item DIV 64 AS item_word")
+        self.cells, self._extent = checkpoint_with_totals(
+            cells, hours=F.collect_set("hour_num"), first_run=F.min("run_num"), last_run=F.max("run_num")
+        )
+        self.hours = self._extent["hours"]
+        if not self._stored.has_batch(batch_id):
+            entries = _uncounted(self._with_counted(self.cells)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            by_day = entries.withColumn("day_num", F.floor(F.col("hour_num") / 24)).hint("rebalance", "day_num")
+            self._stored.append(by_day, batch_id)
+
+    @property
+    def days(self) -> set[int]:
+        return {hour // 24 for hour in self.hours}
+
+    def in_touched_runs(self) -> Column:
+        """A filter that a scan can use to skip most rows of the runs that the increment does not touch."""
+        return F.col("run_num").between(self._extent["first_run"], self._extent["last_run"])
+
+    def entries_of_days(self, days: Collection[int]) -> DataFrame:
+        return self._stored.read().where(among("day_num", days))
+
+    def entries_of_touched_hours(self) -> DataFrame:
+        return self.entries_of_days(self.days).where(among("hour_num", self.hours))
+
+    def _with_counted(self, cells: DataFrame) -> DataFrame:
+        """Add the mask of each cell's outputs that are ``counted`` already. Copies were logged in the same hour."""
+        if not self._stored.exists():
+            return cells.withColumn("counted", F.lit(0))
+        counted = self.entries_of_touched_hours().groupBy(ENTRY).agg(F.bit_or("item_bits").alias("counted"))
+        return cells.join(counted, ENTRY, "left")
+
+
+def among(column: str, numbers: Collection[int]) -> Column:
+    """Like ``isin``, but made in one call to the JVM however many ``numbers`` there are."""
+    return F.expr(f"{column} IN ({', '.join(f'{number}L' for number in sorted(numbers))})" if numbers else "false")
 
 
 def _uncounted(cells: DataFrame) -> DataFrame:

@@ -4,25 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.metric_names import merit
-from evenkeel.functions.scores import RATES, n_images, rates, summed_counts
+from evenkeel.functions.scores import OUTCOMES, RATES, n_images, rates, summed_counts
 from evenkeel.operators import histories, tuning_logs
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.tuning_logs import CANDIDATE, param
-from evenkeel.session import checkpoint, concurrently
+from evenkeel.session import checkpoint, checkpoint_with_totals, concurrently
 from evenkeel.sources.catalog import read_table
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.json_logs import parse_tuning_lines
 from evenkeel.sources.stored import StoredTable
 from evenkeel.streaming.increments import N_INCREMENTS, catch_up, keep_current, table_stream
-from evenkeel.streaming.ledger import record
+from evenkeel.streaming.ledger import Ledger, among
 from evenkeel.study import BATCH, PHASE, TRAINING
 
 __all__ = ["stream_phase_metrics", "stream_hourly_progress", "stream_best_checkpoint", "stream_tuning_scores"]
 
-
-def _pooled_entries() -> list[Column]:
-    """Aggregates of ledger entries: the mean ``loss`` and the confusion counts of their outputs."""
-    return [F.expr("sum(loss_sum) / sum(tp + fp + fn + tn) AS loss"), *summed_counts()]
+# Candidates are hashed to slots. The ledger of their lines is partitioned by ranges of slots, and sorted by slot.
+N_SLOTS = 4096
+SLOTS_PER_PARTITION = 256
 
 
 def stream_phase_metrics(
@@ -30,24 +29,50 @@ def stream_phase_metrics(
 ) -> DataFrame:
     """Keep each phase's loss and classification metrics current in ``phase_metrics`` while outputs arrive.
 
-    The loss is the mean of the batches' mean losses, even when a batch arrives in pieces.
+    The loss is the mean of the batches' mean losses, even when a batch arrives in pieces. A phase is updated by the
+    change in the batches that an increment touches. It remembers the days of its outputs, so only those are read.
     """
     out = output_folder(spark, out_dir, "stream_phase_metrics")
-    ledger, current = StoredTable(spark, f"{out}/ledger"), StoredTable(spark, f"{out}/phase_metrics", key=PHASE)
+    current, state = StoredTable(spark, f"{out}/phase_metrics", key=PHASE), ["loss_sum", "n_batches", *OUTCOMES, "days"]
 
     def update(increment: DataFrame, batch_id: int) -> None:
-        changed = (
-            record(ledger, increment, batch_id, PHASE, first_hours=current.read() if current.exists() else None)
-            .groupBy(*BATCH)
-            .agg(F.min("hour_num").alias("first_hour"), *_pooled_entries())
-            .groupBy(*PHASE)
-            .agg(F.min("first_hour").alias("first_hour"), F.avg("loss").alias("loss"), *summed_counts())
-            .withColumns(rates())
-        )
-        current.append(changed.select(*PHASE, n_images(), "loss", *RATES, "first_hour"), batch_id)
+        ledger = Ledger(spark, f"{out}/ledger", increment, batch_id)
+        earlier, days = None, ledger.days
+        if current.exists():
+            touched = current.read().where(ledger.in_touched_runs()).join(ledger.cells, list(PHASE), "semi")
+            earlier, found = checkpoint_with_totals(touched.select(*PHASE, *state), days=_all_days())
+            days |= set(found["days"])
+        changes = _batch_changes(ledger.entries_of_days(days).join(ledger.cells, list(BATCH), "semi"), batch_id)
+        sums = (F.sum(name).alias(name) for name in state[:-1])
+        totals = (changes.unionByName(earlier) if earlier else changes).groupBy(*PHASE).agg(*sums, _all_days())
+        metrics = [n_images(), F.expr("loss_sum / n_batches AS loss"), *RATES]
+        current.append(totals.withColumns(rates()).select(*PHASE, *metrics, *state), batch_id)
 
     catch_up(table_stream(spark, data_dir, "predictions", out, n_increments), out, update)
-    return current.read().drop("first_hour")
+    return current.read().drop(*state)
+
+
+def _all_days() -> Column:
+    return F.expr("array_distinct(flatten(collect_set(days))) AS days")
+
+
+def _batch_changes(entries: DataFrame, batch_id: int) -> DataFrame:
+    """From all ledger entries of some batches: what increment ``batch_id`` adds to the sums of their phases."""
+
+    def mean_loss(condition: str) -> str:
+        return f"sum(loss_sum) FILTER (WHERE {condition}) / sum(tp + fp + fn + tn) FILTER (WHERE {condition})"
+
+    before, is_new = mean_loss(f"batch_id < {batch_id}"), f"batch_id = {batch_id}"
+    return (
+        entries.groupBy(*BATCH)
+        .agg(
+            F.expr(f"{mean_loss('true')} - coalesce({before}, 0) AS loss_sum"),
+            F.expr(f"bigint(every({is_new})) AS n_batches"),
+            *(F.expr(f"sum(IF({is_new}, {name}, 0)) AS {name}") for name in OUTCOMES),
+            F.expr("collect_set(day_num) AS days"),
+        )
+        .drop("batch_num")
+    )
 
 
 def stream_hourly_progress(
@@ -55,18 +80,17 @@ def stream_hourly_progress(
 ) -> DataFrame:
     """Keep images processed, mean loss and accuracy per experiment, phase and UTC hour current in ``hours``.
 
-    A late row corrects the hour in which it was logged, however long ago that was.
+    A late row corrects the hour in which it was logged, however long ago that was. No other hour is read.
     """
     out = output_folder(spark, out_dir, "stream_hourly_progress")
-    hour = ["model_name", "phase", "hour_num"]
-    ledger = StoredTable(spark, f"{out}/ledger")
     current = StoredTable(spark, f"{out}/hours", key=["model_name", "phase", "hour_start"])
 
     def update(increment: DataFrame, batch_id: int) -> None:
         changed = (
-            record(ledger, increment, batch_id, hour)
+            Ledger(spark, f"{out}/ledger", increment, batch_id)
+            .entries_of_touched_hours()
             .groupBy("model_name", "phase", F.expr("timestamp_seconds(hour_num * 3600) AS hour_start"))
-            .agg(*_pooled_entries())
+            .agg(F.expr("sum(loss_sum) / sum(tp + fp + fn + tn) AS loss"), *summed_counts())
             .withColumns(rates())
         )
         current.append(changed.select(*current.key, n_images(), "loss", "acc"), batch_id)
@@ -94,19 +118,25 @@ def stream_tuning_scores(
     """Follow the growing tuning logs and keep every candidate's mean score current in ``scores``.
 
     Invalid lines go to ``quarantine``. A ``ledger`` keeps a digest of each scored line, so that identical lines count
-    once however far apart they arrive; only the candidates that an increment touches are scored again.
+    once however far apart they arrive; only the candidates that an increment touches are read and scored again.
     """
     out = output_folder(spark, out_dir, "stream_tuning_scores")
     experiments = read_table(spark, data_dir, "experiments")
-    ledger, quarantine = StoredTable(spark, f"{out}/ledger"), StoredTable(spark, f"{out}/quarantine")
-    scores = StoredTable(spark, f"{out}/scores", key=CANDIDATE)
+    ledger = StoredTable(spark, f"{out}/ledger", partition_by=["slot_range"])
+    scores, quarantine = StoredTable(spark, f"{out}/scores", key=CANDIDATE), StoredTable(spark, f"{out}/quarantine")
 
     def rescore(lines: DataFrame, batch_id: int) -> None:
-        entries = tuning_logs.scored_lines(lines, experiments).select(
-            *CANDIDATE, "metric", "metric_value", "line_no", tuning_logs.text_digest()
+        entries = (
+            tuning_logs.scored_lines(lines, experiments)
+            .select(*CANDIDATE, "metric", "metric_value", "line_no", tuning_logs.text_digest())
+            .withColumn("slot", F.pmod(F.hash(*CANDIDATE), N_SLOTS))
+            .withColumn("slot_range", F.expr(f"slot DIV {SLOTS_PER_PARTITION}"))
         )
-        touched = Lookup(entries.select(*CANDIDATE).distinct(), CANDIDATE)
-        changed = tuning_logs.candidates(touched.attach(ledger.append(entries, batch_id).read(), "semi"))
+        touched = Lookup(entries.select(*CANDIDATE, "slot").distinct(), CANDIDATE, slots=F.collect_set("slot"))
+        ledger.append(entries.hint("rebalance", "slot_range").sortWithinPartitions("slot_range", "slot"), batch_id)
+        slots = touched.totals["slots"]
+        near = among("slot_range", {slot // SLOTS_PER_PARTITION for slot in slots}) & among("slot", slots)
+        changed = tuning_logs.candidates(touched.attach(ledger.read().where(near), "semi"))
         score = merit("mean_value").alias("score")
         results = ["first_line_no", "n_lines", param("learning_rate"), param("dropout"), score]
         scores.append(changed.select(*CANDIDATE, *results), batch_id)

@@ -91,3 +91,41 @@ def test_a_lone_file_comes_in_several_increments_and_hours_are_utc(spark, odd_di
     hours = monitoring.stream_hourly_progress(spark, odd_dir, n_increments=4, out_dir=str(tmp_path))
     assert_same_rows(hours, ask(odd_dir, monitoring_sql.HOURLY_PROGRESS))
     assert sorted(path.name for path in (tmp_path / "checkpoint" / "commits").glob("[0-9]")) == ["0", "1", "2", "3"]
+
+
+def test_a_lone_file_that_has_changed_is_refused(spark, tmp_path):
+    tables, out = odd_tables(), str(tmp_path / "out")
+    arrivals.stream_stratum_quotas(spark, write_tables(tmp_path, **tables), n_increments=1, out_dir=out)
+    arrivals.stream_stratum_quotas(spark, str(tmp_path), out_dir=out)
+    write_tables(tmp_path, case_manifest=tables["case_manifest"][:3])
+    with pytest.raises(ValueError, match="case_manifest.parquet has changed"):
+        arrivals.stream_stratum_quotas(spark, str(tmp_path), out_dir=out)
+
+
+@pytest.mark.parametrize("job", [monitoring.stream_phase_metrics, monitoring.stream_hourly_progress])
+def test_a_very_late_row_reads_only_the_days_that_it_touches(spark, tmp_path, job):
+    def output(day: int, item_num: int) -> dict:
+        batch = {"model_name": "a", "run_num": 1, "boot_num": 0, "epoch": day, "phase": "val", "batch_num": 0}
+        return batch | {"item_num": item_num, "label": 1, "logit": 0.5 - item_num, "logged_at": START + timedelta(day)}
+
+    folder, out = tmp_path / "predictions.parquet", tmp_path / "out"
+    folder.mkdir()
+    pq.write_table(as_table("predictions", [output(day, 0) for day in range(20)]), folder / "history.parquet")
+    job(spark, str(tmp_path), out_dir=str(out))
+    # The ledger's other days are made unreadable on purpose, so that a scan of any of them would fail.
+    _, *untouched = sorted(out.glob("ledger/*/day_num=*/*.parquet"))
+    assert len(untouched) == 19
+    for path in untouched:
+        path.write_bytes(b"not Parquet")
+    pq.write_table(as_table("predictions", [output(0, 0), output(0, 1), output(20, 0)]), folder / "late.parquet")
+    assert_same_rows(job(spark, str(tmp_path), out_dir=str(out)), ask(str(tmp_path), STREAMS[job][1]))
+
+
+def test_an_increment_stores_only_the_controls_that_enter_or_leave_the_sample(spark, study_dir, tmp_path):
+    sample = arrivals.stream_balanced_controls(spark, study_dir, out_dir=str(tmp_path)).collect()
+    members = set()
+    for part in sorted(tmp_path.glob("sample/stored_part=*")):
+        for change in pq.read_table(part).to_pylist():
+            assert change["is_member"] != (change["row_id"] in members)
+            members ^= {change["row_id"]}
+    assert members == {row.row_id for row in sample}
