@@ -1,11 +1,11 @@
-"""What the trainers need from a model. ``linear.LinearHead`` and ``convnet.ConvNet`` are the built-in ones."""
+"""What the trainers need from a model. ``linear.LinearHead`` is the built-in one."""
 
 from collections.abc import Collection, Mapping
 from typing import NamedTuple, Protocol
 
 import numpy as np
 
-from evenkeel.learning.shards import Layout, Shards
+from evenkeel.learning.shards import Shards
 
 
 class Batches(NamedTuple):
@@ -22,10 +22,11 @@ class Batches(NamedTuple):
 class Classifier(Protocol):
     """A model with one logit, whose weights are one flat vector, together with its way of learning.
 
-    Its shards restart from their mean weights every ``sync_every`` epochs, or never if that is None.
+    A task holds the inputs of about ``shard_rows`` examples per training at a time. A training's workers restart from
+    their mean weights every ``sync_every`` epochs, or never if that is None.
     """
 
-    layout: Layout
+    shard_rows: int
     sync_every: int | None
 
     def initial_weights(self, sets: Shards, set_ids: Collection[int]) -> dict[int, np.ndarray]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from evenkeel.learning import sgd
 from evenkeel.learning.classifier import Classifier
-from evenkeel.learning.shards import set_shards
+from evenkeel.learning.shards import Layout, set_shards
 from evenkeel.operators.bootstraps import Draw
 from evenkeel.operators.pools import pool_counts
 from evenkeel.sources.json_logs import ExperimentLogs
@@ -34,15 +34,17 @@ def train_and_test(
     draws: Sequence[Draw],
     trainings: Sequence[sgd.Training],
     model: Classifier,
+    n_workers: int,
     proportion: float = CASE_PROPORTION,
 ) -> list[FinalRun]:
     """Draw the sets, do all ``trainings`` together, and test each one's best checkpoint on the whole test pool."""
     counts = pool_counts(examples)
-    sets = set_shards(examples, counts, draws, SPLITS, model.layout, proportion)
-    fits = sgd.fit(sets, trainings, model)
+    with set_shards(examples, counts, draws, SPLITS, Layout(model.shard_rows, n_workers), proportion) as sets:
+        fits = sgd.fit(sets, trainings, model)
+        tested = sgd.closing_metrics(sets, "test", fits, model)
     sizes = {"n_test": sets.set_sizes["test"], "n_test_cases": counts["test", 1]}
     runs = []
-    for fit, metrics in zip(fits, sgd.closing_metrics(sets, "test", fits, model)):
+    for fit, metrics in zip(fits, tested):
         line = {"final": True, "params": fit.training.params, **metrics, **sizes, "best_epoch": fit.best_epoch}
         runs.append(FinalRun(fit, json.dumps(line)))
     return runs

@@ -1,6 +1,5 @@
 """Linear classifiers on feature vectors, and their exact full-batch training. The last weight is the bias."""
 
-import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -9,11 +8,9 @@ import numpy as np
 
 from evenkeel.functions.numpy_scores import cross_entropy, sigmoid
 from evenkeel.learning.classifier import Batches
-from evenkeel.learning.shards import WHOLE_POOL, Layout, Shard, Shards
+from evenkeel.learning.shards import SHARD_ROWS, WHOLE_POOL, Shard, Shards
 from evenkeel.study import VECTOR_SIZE
 
-log = logging.getLogger(__name__)
-
 NEWTON_TOLERANCE = 1e-9
 MAX_NEWTON_PASSES = 100
 
@@ -23,7 +20,7 @@ class LinearHead:
     """A ``Classifier`` on vectors of ``size`` numbers, which starts from zero and takes plain gradient steps."""
 
     size: int = VECTOR_SIZE
-    layout: Layout = Layout()
+    shard_rows: int = SHARD_ROWS
     sync_every: int | None = None
 
     def initial_weights(self, sets: Shards, set_ids: Collection[int]) -> dict[int, np.ndarray]:
@@ -71,7 +68,7 @@ def logistic_regressions(sets: Shards, set_ids: Sequence[int]) -> dict[int, np.n
     """Fit an unpenalised logistic regression to each set's train split by Newton's method. All sets share each pass.
 
     A step that raises the loss is halved. A fit has converged once the next step promises next to no gain, which also
-    ends the fit of classes that can be separated.
+    ends the fit of classes that can be separated. One that does not converge is an error.
     """
     model = LinearHead()
     n_weights = model.size + 1
@@ -101,5 +98,4 @@ def logistic_regressions(sets: Shards, set_ids: Sequence[int]) -> dict[int, np.n
                 fitted[set_id], lowest_loss[set_id], trials[set_id] = tried[set_id], loss, tried[set_id] - step
         if not trials:
             return fitted
-    log.warning("The logistic regressions of sets %s did not converge.", sorted(trials))
-    return fitted
+    raise ArithmeticError(f"The fits of sets {sorted(trials)} did not converge in {MAX_NEWTON_PASSES} passes.")

@@ -1,14 +1,16 @@
 """Replaying the logged mini-batches of many trainings, step by step in their order.
 
-Each step needs the weights of the one before, yet a long training must not land in one task. It is therefore cut into
-legs of bounded size, which all run side by side, at first from the initial weights. A leg runs again whenever the leg
-before it has ended somewhere other than where it started. After n passes the first n legs are certainly exact, and
-since gradient descent soon forgets its starting point, usually all of them agree after three or four.
+Each step needs the state of the one before, yet a long training must not land in one task. It is therefore cut into
+legs of bounded size, which all run side by side, at first from the initial state. A leg runs again if the leg before it
+has ended somewhere other than where it started. Gradient descent soon forgets its starting point, so a few such passes
+usually make all legs agree. Where they do not, the remaining legs run once more, one after the other. Either way the
+result is the sequential one, and no leg runs more than a fixed number of times.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,14 @@ from evenkeel.learning.linear import LinearHead
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.ordering import counter_block, running_totals
 from evenkeel.session import arrow_schema, checkpoint
-from evenkeel.sources.folders import output_folder
+from evenkeel.sources.scratch import Scratch
 from evenkeel.sources.stored import StoredTable
 from evenkeel.study import EPOCH, TRAINING, VECTOR_SIZE
 
 LEG_ROWS = 500_000
 STRETCH_BATCHES = 256
 AGREEMENT = 1e-12
+MAX_REPEATED_PASSES = 3
 
 LEG = [*TRAINING, "leg"]
 LEG_COLUMNS = "model_name string, run_num bigint, boot_num bigint, leg bigint"
@@ -37,23 +40,34 @@ LEG_COLUMNS = "model_name string, run_num bigint, boot_num bigint, leg bigint"
 # A packed leg has the epoch and the size of each of its batches, and the bytes of all its labels and vectors.
 PACKED_COLUMNS = f"{LEG_COLUMNS}, epochs array<bigint>, sizes array<bigint>, labels binary, features binary"
 PROGRESS_COLUMNS = f"""{LEG_COLUMNS}, start array<double>, epoch bigint, n_steps bigint, ends_leg boolean,
-    weights array<double>"""
+    state array<double>"""
 
-# Takes a training's key, its weights, and consecutive batches of inputs and labels; returns the weights after them.
-# Inputs end in a column of ones, and weights in the bias. It must depend on nothing else, since legs may run again.
-Objective = Callable[[tuple, np.ndarray, Iterable[tuple[np.ndarray, np.ndarray]]], np.ndarray]
+
+class Objective(Protocol):
+    """How a training, known by its name, run and bootstrap, learns from one batch after another.
+
+    Its state is one flat array: the weights, the bias, and then whatever else it carries, such as a momentum. Since
+    legs may run again, it must keep nothing outside that state.
+    """
+
+    def initial_state(self, training: tuple) -> np.ndarray:
+        """The state before the first step."""
+
+    def step(self, training: tuple, step_num: int, state: np.ndarray, inputs: np.ndarray, labels: np.ndarray):
+        """The state after the training's batch ``step_num``, counted from 0. ``inputs`` end in a column of ones."""
 
 
 @dataclass(frozen=True)
 class GradientSteps:
-    """The default objective: one plain gradient step on each batch's mean cross-entropy."""
+    """The default objective: from zero, one plain gradient step on each batch's mean cross-entropy."""
 
     learning_rate: float = 0.01
 
-    def __call__(self, training: tuple, weights: np.ndarray, batches: Iterable) -> np.ndarray:
-        for inputs, labels in batches:
-            weights = weights - self.learning_rate / len(labels) * ((sigmoid(inputs @ weights) - labels) @ inputs)
-        return weights
+    def initial_state(self, training: tuple) -> np.ndarray:
+        return np.zeros(VECTOR_SIZE + 1)
+
+    def step(self, training: tuple, step_num: int, state: np.ndarray, inputs: np.ndarray, labels: np.ndarray):
+        return state - self.learning_rate / len(labels) * ((sigmoid(inputs @ state) - labels) @ inputs)
 
 
 def _with_stretch(rows: DataFrame) -> DataFrame:
@@ -70,7 +84,6 @@ def plan_legs(logged: DataFrame, leg_rows: int = LEG_ROWS) -> Lookup:
 
 def replay(examples: DataFrame, later_legs: Lookup, objective: Objective) -> DataFrame:
     """For each training and epoch of the train ``examples``: ``n_steps`` so far, and ``weights`` and ``bias`` then."""
-    spark = examples.sparkSession
     legs = (
         later_legs.attach(_with_stretch(examples), "left")
         .fillna(0, "leg")
@@ -79,20 +92,46 @@ def replay(examples: DataFrame, later_legs: Lookup, objective: Objective) -> Dat
         .applyInArrow(_pack_leg, PACKED_COLUMNS)
     )
     if later_legs.n_rows:
-        # Most trainings are a single leg, which later passes need not even read.
-        stored = StoredTable(spark, output_folder(spark, None, "legs"), partition_by=["is_later"])
-        legs = stored.replace(legs.selectExpr("*", "leg > 0 AS is_later")).read()
-    progress = checkpoint(_run_legs(legs.withColumn("start", F.array_repeat(F.lit(0.0), VECTOR_SIZE + 1)), objective))
-    while later_legs.n_rows and (stale := Lookup(_stale_legs(progress), LEG)).n_rows:
-        again = _run_legs(stale.attach(legs.where("is_later")), objective)
-        progress = checkpoint(stale.attach(progress, "anti").union(again))
+        with Scratch(examples.sparkSession, "legs") as scratch:
+            progress = _run_in_legs(scratch.table(legs, partition_by=["leg"]), objective, scratch)
+    else:
+        progress = checkpoint(_run_legs(legs.withColumn("first_step", F.lit(0)), objective))
 
-    epochs = progress.groupBy(*EPOCH).agg(F.sum("n_steps").alias("n_steps"), F.max_by("weights", "leg").alias("state"))
+    epochs = progress.groupBy(*EPOCH).agg(F.sum("n_steps").alias("n_steps"), F.max_by("state", "leg").alias("state"))
     return running_totals(epochs, TRAINING, ["epoch"], counter_block("epoch"), {"n_steps": "sum"}).selectExpr(
         *EPOCH, "n_steps", f"slice(state, 1, {VECTOR_SIZE}) AS weights", f"state[{VECTOR_SIZE}] AS bias"
     )
 
 
+def _run_in_legs(legs: DataFrame, objective: Objective, scratch: Scratch) -> DataFrame:
+    """The progress of stored ``legs``, each of which has started where the one before it ended."""
+    earlier = Window.partitionBy(*TRAINING).orderBy("leg").rowsBetween(Window.unboundedPreceding, -1)
+    first_step = F.zeroifnull(F.sum(F.size("sizes")).over(earlier)).alias("first_step")
+    numbering = Lookup(legs.select(*LEG, first_step), LEG, leg_nums=F.sort_array(F.collect_set("leg")))
+    legs = numbering.attach(legs)
+    progress = checkpoint(_run_legs(legs, objective))
+    for _ in range(MAX_REPEATED_PASSES):
+        stale = Lookup(_stale_legs(progress), LEG)
+        if not stale.n_rows:
+            return progress
+        again = _run_legs(stale.attach(legs.where("leg > 0")), objective)
+        progress = checkpoint(stale.attach(progress, "anti").union(again))
+
+    first_stale = _stale_legs(progress).groupBy(*TRAINING).agg(F.min("leg"), F.min_by("start", "leg"))
+    unsettled = Lookup(first_stale.toDF(*TRAINING, "since", "start"), TRAINING, since=F.min("since"))
+    if not unsettled.n_rows:
+        return progress
+    settled = progress.join(unsettled.table.drop("start"), list(TRAINING), "left").where("(leg >= since) IS NOT TRUE")
+    results = StoredTable(legs.sparkSession, f"{scratch.path}/progress").append(settled.drop("since"))
+    leg_nums = numbering.totals["leg_nums"]
+    for leg_num in leg_nums[leg_nums.index(unsettled.totals["since"]) :]:
+        ran = checkpoint(_run_legs(unsettled.attach(legs.where(f"leg = {leg_num}")).where("leg >= since"), objective))
+        results.append(ran)
+        handed_on = unsettled.table.join(ran.where("ends_leg").select(*TRAINING, "state"), list(TRAINING), "left")
+        unsettled = Lookup(handed_on.selectExpr(*TRAINING, "since", "coalesce(state, start) AS start"), TRAINING)
+    return checkpoint(results.read())
+
+
 def _pack_leg(rows: pa.Table) -> pa.Table:
     key = {name: rows[name][:1] for name in LEG}
     rows = rows.drop_columns(LEG).sort_by([(name, "ascending") for name in ("epoch", "batch_num", "item_num")])
@@ -108,19 +147,20 @@ def _pack_leg(rows: pa.Table) -> pa.Table:
 
 
 def _run_legs(legs: DataFrame, objective: Objective) -> DataFrame:
-    """Run each packed leg from its ``start``. Gives one row per leg and epoch, with the ``weights`` reached."""
+    """Run each packed leg from its ``start``, if it has one. Gives the ``state`` reached per leg and epoch."""
     schema = arrow_schema(PROGRESS_COLUMNS)
 
     def progress_of(leg: dict) -> Iterator[dict]:
         labels = np.frombuffer(leg["labels"], np.int8).astype(np.float64)
         inputs = LinearHead().inputs(np.frombuffer(leg["features"], np.uint8).reshape(len(labels), -1))
-        edges, weights = [0, *np.cumsum(leg["sizes"]).tolist()], np.array(leg["start"])
+        training, edges = tuple(leg[name] for name in TRAINING), [0, *np.cumsum(leg["sizes"]).tolist()]
+        state = np.array(leg.setdefault("start", objective.initial_state(training).tolist()), np.float64)
         for epoch, first, n_steps in zip(*np.unique(leg["epochs"], return_index=True, return_counts=True)):
             spans = pairwise(edges[first : first + n_steps + 1])
-            batches = ((inputs[begin:end], labels[begin:end]) for begin, end in spans)
-            weights = objective(tuple(leg[name] for name in TRAINING), weights, batches)
+            for step_num, (begin, end) in enumerate(spans, leg["first_step"] + first):
+                state = objective.step(training, step_num, state, inputs[begin:end], labels[begin:end])
             ends_leg = epoch == leg["epochs"][-1]
-            yield leg | {"epoch": epoch, "n_steps": n_steps, "ends_leg": ends_leg, "weights": weights.tolist()}
+            yield leg | {"epoch": epoch, "n_steps": n_steps, "ends_leg": ends_leg, "state": state.tolist()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +174,7 @@ def _stale_legs(progress: DataFrame) -> DataFrame:
     differs = f"exists(zip_with(start, handed_over, (a, b) -> a != b AND abs(a - b) > {AGREEMENT}), apart -> apart)"
     return (
         progress.where("ends_leg")
-        .withColumn("handed_over", F.lag("weights").over(Window.partitionBy(*TRAINING).orderBy("leg")))
+        .withColumn("handed_over", F.lag("state").over(Window.partitionBy(*TRAINING).orderBy("leg")))
         .where(differs)
         .selectExpr(*LEG, "handed_over AS start")
     )

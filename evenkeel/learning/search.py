@@ -40,11 +40,16 @@ def _matern(distances: np.ndarray, length: float) -> np.ndarray:
 
 
 def propose(
-    tried: ArrayLike, scores: ArrayLike, ranges: Sequence[tuple[float, float]], counts: ArrayLike = 1
+    tried: ArrayLike,
+    scores: ArrayLike,
+    ranges: Sequence[tuple[float, float]],
+    counts: ArrayLike = 1,
+    taken: Sequence[int] = (),
 ) -> Proposal:
     """The untried point of a grid over ``ranges`` that promises the highest score.
 
-    ``tried`` has one row of values per score, and ``counts`` tells how many results each score is the mean of.
+    ``tried`` has one row of values per score, and ``counts`` tells how many results each score is the mean of. Where
+    such means hide the values that were really tried, ``taken`` numbers the points of the grid that were among them.
     """
     low, high = np.array(ranges, float).T
     tried, scores = (np.asarray(tried) - low) / (high - low), np.asarray(scores)
@@ -67,7 +72,7 @@ def propose(
     mean, deviation = influence @ targets, np.sqrt(np.maximum(1 - (influence * similarity).sum(axis=1), 0))
 
     is_new = to_tried.min(axis=1) > 0.5 / len(axis)
-    best = np.lexsort((mean + OPTIMISM * deviation, is_new))[-1]
+    best = np.lexsort((mean + OPTIMISM * deviation, is_new, ~np.isin(np.arange(len(candidates)), taken)))[-1]
     values = np.clip(low + candidates[best] * (high - low), low, high)
     return Proposal(values.tolist(), float(centre + spread * mean[best]), float(spread * deviation[best]))
 
@@ -76,20 +81,23 @@ def next_rates(scores: DataFrame, experiments: DataFrame) -> DataFrame:
     """Propose each experiment's next ``learning_rate`` from rows of ``model_name``, ``learning_rate`` and ``score``.
 
     Spark first pools all scores into a fixed number of rate bins, so one experiment's fit stays small however long its
-    log is. Rates from outside the range keep their place, in two outer bins. Without scores the rate is a random one.
+    log is. Rates from outside the range keep their place, in two outer bins. Each bin also lists the candidates that
+    one of its rates equals, which are not proposed again. Without scores the rate is a random one.
     """
-    rate_bin = f"floor((learning_rate - lr_low) / (lr_high - lr_low) * {N_RATE_BINS})"
+    share = "least(greatest((learning_rate - lr_low) / (lr_high - lr_low), -1), 2)"
+    rate_bin, point = f"floor({share} * {N_RATE_BINS})", f"{share} * {N_CANDIDATES - 1}"
+    taken = F.expr(f"collect_set(int(round({point}))) FILTER (WHERE abs({point} - round({point})) < 0.001) AS taken")
     bins = (
         scores.join(experiments, "model_name")
         .withColumn("bin", F.expr(f"greatest(-1, least({rate_bin}, {N_RATE_BINS + 1}))"))
         .groupBy("model_name", "lr_low", "lr_high", "bin")
-        .agg(F.avg("learning_rate").alias("rate"), F.avg("score").alias("score"), F.count("*").alias("n_scores"))
+        .agg(*map(F.expr, ["avg(learning_rate) AS rate", "avg(score) AS score", "count(*) AS n_scores"]), taken)
     )
 
     def propose_rate(rows: pd.DataFrame) -> pd.DataFrame:
         rows, first = rows.sort_values("bin"), rows.iloc[0]
-        rate_range = (first["lr_low"], first["lr_high"])
-        (rate,), expected, deviation = propose(rows[["rate"]], rows["score"], [rate_range], rows["n_scores"])
+        ranges, points = [(first["lr_low"], first["lr_high"])], np.concatenate(rows["taken"].tolist())
+        (rate,), expected, deviation = propose(rows[["rate"]], rows["score"], ranges, rows["n_scores"], points)
         return pd.DataFrame([(first["model_name"], rows["n_scores"].sum(), rate, expected, deviation)])
 
     columns = "model_name string, n_scores bigint, proposal double, expected_score double, score_std double"

@@ -1,12 +1,13 @@
 """Mini-batch training of many classifiers at once, each on its own data set.
 
-Every shard takes gradient steps on its own shuffled batches, and a classifier's weights after an epoch are the mean
-of its shards' weights (Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010). Shards are random parts
-of their set, so for a convex loss they can run all epochs apart, in a single Spark job. A network's shards are
-brought back together after every epoch. With one shard this is plain sequential training.
+A set is dealt at random to a chosen number of workers. Each takes gradient steps on its own shuffled batches, carrying
+its weights from shard to shard, so its steps per epoch grow with the set. A classifier's weights after an epoch are the
+mean of its workers' weights (Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010). For a convex loss the
+workers can run all epochs apart; a network's should restart from their mean after each. With one worker this is plain
+sequential training.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,10 @@ from evenkeel.learning.classifier import Batches, Classifier
 from evenkeel.learning.shards import Shard, Shards
 from evenkeel.study import METRICS
 
+# A worker with at most this many shards holds them in memory for all epochs. Otherwise each epoch is a job of its own,
+# which takes the very same steps.
+MAX_HELD_SHARDS = 64
+
 
 @dataclass(frozen=True)
 class Training:
@@ -58,15 +63,19 @@ class Fit:
 
 def fit(sets: Shards, trainings: Sequence[Training], model: Classifier) -> list[Fit]:
     """Train on the train split of each training's set, and validate every epoch on its val split."""
-    n_epochs = max(training.n_epochs for training in trainings)
-    stride = model.sync_every or n_epochs
-    current = model.initial_weights(sets, [training.set_id for training in trainings])
+    n_epochs, n_workers = max(training.n_epochs for training in trainings), sets.layout.n_workers
+    if not n_workers:
+        raise ValueError("Mini-batch training needs at least one worker.")
+    sync_every = model.sync_every or n_epochs
+    stride = sync_every if sets.layout.shards_per_worker(sets.set_sizes["train"]) <= MAX_HELD_SHARDS else 1
+    starts = model.initial_weights(sets, [training.set_id for training in trainings])
     by_epoch = defaultdict(list)
     for first in range(0, n_epochs, stride):
         running = {training.set_id: training for training in trainings if first < training.n_epochs}
-        for set_id, reached in _run_epochs(sets, running, current, range(first, first + stride), model).items():
-            by_epoch[set_id].extend(reached)
-            current[set_id] = reached[-1]
+        epochs = range(first, first + stride)
+        for set_id, means, own in _run_epochs(sets, running, starts, epochs, model, epochs.stop % sync_every > 0):
+            by_epoch[set_id].extend(means)
+            starts[set_id] = means[-1] if own is None else own
 
     weights, histories = {set_id: np.array(rows) for set_id, rows in by_epoch.items()}, {}
     for needs_auc, validate in ((False, validation.unranked_metrics), (True, validation.all_metrics)):
@@ -83,26 +92,51 @@ def closing_metrics(sets: Shards, split: str, fits: Sequence[Fit], model: Classi
 
 
 def _run_epochs(
-    sets: Shards, trainings: Mapping[int, Training], starts: Mapping[int, np.ndarray], epochs: range, model: Classifier
-) -> dict[int, np.ndarray]:
-    """Each training's weights after each of the ``epochs`` that it has, averaged over its shards by their size."""
-
-    def train_shard(shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
-        alike = defaultdict(list)
-        for training in map(trainings.get, shard.members):
-            alike[training.batch_size, min(training.n_epochs, epochs.stop)].append(training)
-        for (_, end), together in alike.items():
-            path = [np.stack([starts[training.set_id] for training in together])]
-            for epoch in range(epochs.start, end):
-                path.append(_run_epoch(shard, together, path[-1], epoch, model))
-            for training, reached in zip(together, np.stack(path[1:], axis=1)):
-                yield training.set_id, shard.members[training.set_id].sum() * np.append(1.0, reached)
-
-    # Sums arrive in no fixed order. Single precision removes that noise, so that a rerun takes the same decisions.
-    return {
-        set_id: np.float32(total[1:] / total[0]).astype(starts[set_id].dtype).reshape(-1, len(starts[set_id]))
-        for set_id, total in sets.sum_by_set(["train"], trainings, train_shard).items()
-    }
+    sets: Shards,
+    trainings: Mapping[int, Training],
+    starts: Mapping[int, np.ndarray],
+    epochs: range,
+    model: Classifier,
+    stay_apart: bool,
+) -> Iterator[tuple[int, np.ndarray, np.ndarray | None]]:
+    """Each set, its mean weights after each of the ``epochs`` that it has, and each worker's if they ``stay_apart``.
+
+    A training ``starts`` from one row of weights, or from one per worker. Workers are weighted by their examples.
+    """
+    n_workers = sets.layout.n_workers
+
+    def key(set_id: int, worker: int = n_workers) -> int:
+        return set_id * (n_workers + 1) + worker
+
+    def work(shards: Iterator[Shard]) -> Iterator[tuple[int, np.ndarray]]:
+        shards = list(shards) if len(epochs) > 1 else shards
+        weights, paths, n_examples = {}, defaultdict(list), Counter()
+        for epoch in epochs:
+            for shard in shards:
+                worker, alike = shard.shard_num % n_workers, defaultdict(list)
+                for set_id, members in shard.members.items():
+                    weights.setdefault(set_id, starts[set_id][worker] if starts[set_id].ndim > 1 else starts[set_id])
+                    n_examples[set_id] += members.sum() * (epoch == epochs.start)
+                    if epoch < trainings[set_id].n_epochs:
+                        alike[trainings[set_id].batch_size].append(set_id)
+                for set_ids in alike.values():
+                    together, stacked = list(map(trainings.get, set_ids)), np.stack(list(map(weights.get, set_ids)))
+                    weights.update(zip(set_ids, _run_epoch(shard, together, stacked, epoch, model)))
+            for set_id, reached in weights.items():
+                if epoch < trainings[set_id].n_epochs:
+                    paths[set_id].append(reached)
+        for set_id, path in paths.items():
+            yield key(set_id), n_examples[set_id] * np.append(1.0, path)
+            if stay_apart:
+                yield key(set_id, worker), path[-1]
+
+    totals = sets.sum_by_key(["train"], trainings, work)
+    for set_id in trainings:
+        total, start = totals[key(set_id)], starts[set_id]
+        # Sums arrive in no fixed order. Single precision removes that noise, so that a rerun takes the same decisions.
+        means = np.float32(total[1:] / total[0]).astype(start.dtype).reshape(-1, start.shape[-1])
+        own = (totals.get(key(set_id, worker), means[-1]) for worker in range(n_workers))
+        yield set_id, means, np.array(list(own), start.dtype) if stay_apart else None
 
 
 def _run_epoch(

@@ -2,28 +2,31 @@
 
 A shard is one row that holds a random part of one split as byte strings, with a bit matrix that tells which data
 sets each example belongs to. Examples are shuffled once, to pack them, however many sets use them. Every later pass
-reads the shards where they lie and sends only sums of the model's size through Spark.
+reads the cached shards where they lie and sends only sums of the model's size through Spark.
 """
 
 import math
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from typing import NamedTuple
+from itertools import chain
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.bootstraps import Draw, draw_size, with_set_ids
 from evenkeel.operators.pools import PoolCounts
-from evenkeel.sources.folders import Folder, output_folder
+from evenkeel.session import overriding, shuffle_partitions
+from evenkeel.sources.folders import Folder
+from evenkeel.sources.scratch import Scratch
 from evenkeel.sources.stored import StoredTable
 from evenkeel.study import CASE_PROPORTION, LISTING, SPLIT, TUNING_SPLITS
 
-SHARD_KEY = [SPLIT, "shard_num", "only_set"]
-SHARD_COLUMNS = f"""{SPLIT} string, shard_num int, only_set bigint, labels binary, features binary,
-    set_ids array<bigint>, members binary"""
+SHARD_KEY = [SPLIT, "shard_num"]
+SHARD_COLUMNS = f"{SPLIT} string, shard_num int, labels binary, features binary, set_ids array<bigint>, members binary"
+SHARD_ROWS = 4096
 
 # The ``set_id`` under which a whole pool is packed.
 WHOLE_POOL = 0
@@ -33,10 +36,16 @@ MAX_FETCHED_TASKS = 32
 
 
 class Layout(NamedTuple):
-    """A shard holds about ``rows`` examples of a set. Sets that are costly to train should not share shards."""
+    """A shard holds at most about ``rows`` examples of a set.
 
-    rows: int = 4096
-    shared: bool = True
+    Mini-batch training needs ``n_workers``. Each worker then has its own task, which meets its shards in a fixed order.
+    """
+
+    rows: int = SHARD_ROWS
+    n_workers: int | None = None
+
+    def shards_per_worker(self, set_size: int) -> int:
+        return max(math.ceil(set_size / (self.rows * (self.n_workers or 1))), 1)
 
 
 class Shard(NamedTuple):
@@ -50,12 +59,36 @@ class Shard(NamedTuple):
 
 
 class Shards:
-    """Passes over a stored ``table`` of shards, whose sets have up to ``set_sizes`` rows by split."""
+    """Passes over ``examples`` with ``set_ids``, whose sets have up to ``set_sizes`` rows by split.
+
+    The shards are stored in the shared folder and cached, until the end of a ``with`` block. An empty split is an
+    error.
+    """
 
-    def __init__(self, table: DataFrame, set_sizes: Mapping[str, int]):
-        self.table = table
+    def __init__(self, examples: DataFrame, set_sizes: Mapping[str, int], layout: Layout):
+        self.examples = examples
         self.set_sizes = set_sizes
-        self._n_tasks = table.rdd.getNumPartitions()
+        self.layout = layout
+        spark = examples.sparkSession
+        self._scratch = Scratch(spark, "shards")
+        stored = StoredTable(spark, self._scratch.path, partition_by=[SPLIT])
+        table = stored.replace(_pack(examples, set_sizes, layout)).read()
+        for split in set_sizes:
+            if not Folder(spark, stored.newest_folder()).has(f"{SPLIT}={split}"):
+                raise ValueError(f"The {split} split has no usable examples.")
+        self._n_tasks = layout.n_workers or table.rdd.getNumPartitions()
+        if layout.n_workers:
+            table = table.repartitionById(layout.n_workers, "shard_num").sortWithinPartitions("shard_num")
+        # The cache groups rows into batches, and a single shard is large enough for one.
+        with overriding(spark, "spark.sql.inMemoryColumnarStorage.batchSize", "1"):
+            self.table = table.persist()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.table.unpersist()
+        self._scratch.remove()
 
     def map(
         self,
@@ -65,10 +98,7 @@ class Shards:
         columns: str,
     ) -> DataFrame:
         """The ``columns`` that ``compute`` makes of each task's shards of ``splits``. It sees only ``set_ids``."""
-        wanted = frozenset(set_ids)
-        of_splits = f"{SPLIT} IN ({', '.join(map(repr, splits))})"
-        of_sets = f"only_set IS NULL OR only_set BETWEEN {min(wanted)} AND {max(wanted)}"
-        chosen = self.table.where(f"{of_splits} AND ({of_sets})")
+        wanted, chosen = frozenset(set_ids), self.table.where(F.col(SPLIT).isin(*splits))
         return chosen.mapInArrow(lambda batches: compute(_unpack(batches, wanted)), columns)
 
     def sum_by_set(
@@ -78,38 +108,39 @@ class Shards:
         compute: Callable[[Shard], Iterable[tuple[int, np.ndarray]]],
     ) -> dict[int, np.ndarray]:
         """For each set, the flattened sum of the arrays that ``compute`` gives for it, shard by shard."""
+        return self.sum_by_key(splits, set_ids, lambda shards: chain.from_iterable(map(compute, shards)))
+
+    def sum_by_key(
+        self,
+        splits: Sequence[str],
+        set_ids: Collection[int],
+        compute: Callable[[Iterator[Shard]], Iterable[tuple[int, np.ndarray]]],
+    ) -> dict[int, np.ndarray]:
+        """For each number that ``compute`` gives with an array, task by task, the flattened sum of those arrays."""
 
         def task_sums(shards: Iterator[Shard]) -> Iterator[pa.RecordBatch]:
             totals = {}
-            for shard in shards:
-                for set_id, values in compute(shard):
-                    totals[set_id] = totals.get(set_id, 0) + values.ravel().astype(np.float64)
-            for set_id, values in totals.items():
-                columns = {"set_id": np.full(len(values), set_id), "position": np.arange(len(values)), "value": values}
+            for key, values in compute(shards):
+                totals[key] = totals.get(key, 0) + values.ravel().astype(np.float64)
+            for key, values in totals.items():
+                columns = {"key": np.full(len(values), key), "position": np.arange(len(values)), "value": values}
                 yield pa.record_batch(columns)
 
-        sums = self.map(splits, set_ids, task_sums, "set_id bigint, position bigint, value double")
+        sums = self.map(splits, set_ids, task_sums, "key bigint, position bigint, value double")
         if self._n_tasks > MAX_FETCHED_TASKS:
-            sums = sums.groupBy("set_id", "position").sum("value")
-        owners, positions, values = (column.to_numpy() for column in sums.toArrow().columns)
-        return {
-            int(set_id): np.bincount(positions[owners == set_id], values[owners == set_id])
-            for set_id in np.unique(owners)
-        }
+            sums = sums.groupBy("key", "position").sum("value")
+        keys, positions, values = (column.to_numpy() for column in sums.toArrow().sort_by("key").columns)
+        keys, starts = np.unique(keys, return_index=True)
+        return dict(zip(keys.tolist(), map(np.bincount, np.split(positions, starts[1:]), np.split(values, starts[1:]))))
 
 
-def pool_shards(examples: DataFrame, counts: PoolCounts, splits: Sequence[str], layout: Layout) -> Shards:
-    """Whole ``splits`` of pool rows with ``features`` as the set ``WHOLE_POOL``. An empty split is an error.
+def pool_shards(examples: DataFrame, counts: PoolCounts, splits: Sequence[str]) -> Shards:
+    """Whole ``splits`` of pool rows with ``features`` as the set ``WHOLE_POOL``, for full-batch passes.
 
     The ``counts`` only size the shards, so those of a somewhat larger pool will do.
     """
     sizes = {split: counts[split, 0] + counts[split, 1] for split in splits}
-    spark, whole = examples.sparkSession, examples.withColumn("set_ids", F.expr(f"array({WHOLE_POOL}L)"))
-    stored = _shard_table(spark).replace(_pack(whole, 1, sizes, layout))
-    for split in splits:
-        if not Folder(spark, stored.newest_folder()).has(f"{SPLIT}={split}"):
-            raise ValueError(f"The {split} split has no usable examples.")
-    return Shards(stored.read(), sizes)
+    return Shards(examples.withColumn("set_ids", F.expr(f"array({WHOLE_POOL}L)")), sizes, Layout())
 
 
 def set_shards(
@@ -119,47 +150,28 @@ def set_shards(
     splits: Sequence[str],
     layout: Layout,
     proportion: float = CASE_PROPORTION,
-    path: str | None = None,
 ) -> Shards:
-    """The ``splits`` of bootstrap sets that are drawn from pool rows with ``features``. An empty split is an error.
-
-    With a ``path`` the shards are stored there, or taken from there if they exist already.
-    """
+    """The ``splits`` of bootstrap sets that are drawn from pool rows with ``features``."""
     sizes = {}
     for split in splits:
         n_cases, n_controls = counts[split, 1], counts[split, 0]
         sizes[split] = 2 * draw_size(n_cases, proportion) if split in TUNING_SPLITS else n_cases + n_controls
         if not sizes[split]:
             raise ValueError(f"The {split} split has too few usable examples to draw from.")
-    stored = _shard_table(examples.sparkSession, path)
-    if not stored.exists():
-        n_sets = max(draw.set_id for draw in draws) + 1
-        stored.replace(_pack(with_set_ids(examples, counts, draws, proportion), n_sets, sizes, layout))
-    return Shards(stored.read(), sizes)
-
+    return Shards(with_set_ids(examples, counts, draws, proportion), sizes, layout)
 
-def _shard_table(spark: SparkSession, path: str | None = None) -> StoredTable:
-    """Unlike a checkpoint, a table lets a pass skip the splits and sets that it does not need."""
-    return StoredTable(spark, output_folder(spark, path, "shards"), partition_by=[SPLIT])
 
-
-def _pack(examples: DataFrame, n_sets: int, set_sizes: Mapping[str, int], layout: Layout) -> DataFrame:
+def _pack(examples: DataFrame, set_sizes: Mapping[str, int], layout: Layout) -> DataFrame:
     """Hash each split into enough shards for a set's size there, and deal the shards out evenly to the tasks."""
-    examples = examples.where(F.col(SPLIT).isin(*set_sizes))
-    if layout.shared:
-        examples = examples.selectExpr("*", "bigint(NULL) AS only_set").where("size(set_ids) > 0")
-    else:
-        examples = examples.withColumn("only_set", F.explode("set_ids")).withColumn("set_ids", F.array("only_set"))
-
     choices, n_shards = [], 0
     for split, size in set_sizes.items():
-        per_set = max(math.ceil(size / layout.rows), 1)
-        first = f"{n_shards} + {per_set} * coalesce(only_set, 0)"
-        choices.append(f"WHEN '{split}' THEN {first} + pmod(xxhash64('shard', label, row_id), {per_set})")
-        n_shards += per_set if layout.shared else per_set * n_sets
-    n_tasks = min(n_shards, int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        n_own = layout.shards_per_worker(size) * (layout.n_workers or 1)
+        choices.append(f"WHEN '{split}' THEN {n_shards} + pmod(xxhash64('shard', label, row_id), {n_own})")
+        n_shards += n_own
+    n_tasks = min(n_shards, shuffle_partitions(examples.sparkSession))
     return (
-        examples.withColumn("shard_num", F.expr(f"int(CASE {SPLIT} {' '.join(choices)} END)"))
+        examples.where(F.col(SPLIT).isin(*set_sizes) & (F.size("set_ids") > 0))
+        .withColumn("shard_num", F.expr(f"int(CASE {SPLIT} {' '.join(choices)} END)"))
         .select(*SHARD_KEY, *LISTING, "features", "set_ids")
         .repartitionById(n_tasks, "shard_num")
         .groupBy("shard_num")

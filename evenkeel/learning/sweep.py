@@ -1,17 +1,19 @@
 """The tuning sweep: random and then guided runs, each trained on several freshly drawn bootstrap sets.
 
-All that a sweep knows is in its folder, so a later attempt resumes where an earlier one stopped:
+All that a sweep knows is in its folder, under its name, so a later attempt resumes where an earlier one stopped:
 
 - ``attempts``: the settings, once per attempt
-- ``sets``: the packed train and val examples of all trainings
-- ``checkpoints``: one JSON line per training, with its best weights and the validation metrics of every epoch
+- ``checkpoints``: one JSON line per training, with its best weights and the metrics of every epoch
 - ``tuning_log``: one JSON line per finished training, with its parameters and closing metrics
+- ``demographics_log``: with ``full_records``, one JSON line per training, with the make-up of its sets
 """
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from queue import SimpleQueue
 from statistics import fmean
 from typing import NamedTuple
@@ -22,15 +24,16 @@ from pyspark.sql import functions as F
 from evenkeel import study
 from evenkeel.functions.draws import random_param
 from evenkeel.functions.metric_names import merit
-from evenkeel.learning import search, sgd
+from evenkeel.learning import search, sgd, validation
 from evenkeel.learning.classifier import Classifier
 from evenkeel.learning.final_runs import logged_final_runs, train_and_test
-from evenkeel.learning.shards import Shards, set_shards
+from evenkeel.learning.shards import Layout, Shards, set_shards
 from evenkeel.learning.validation import merit_of
 from evenkeel.operators.bootstraps import Draw, draw_size, run_draws
+from evenkeel.operators.cohorts import demographics_lines
 from evenkeel.operators.pools import pool_counts
-from evenkeel.session import background, cached
-from evenkeel.sources.folders import Folder
+from evenkeel.session import background, cached, concurrently
+from evenkeel.sources.folders import Folder, partition_name
 from evenkeel.sources.json_logs import TRAINING_MEMBERS, ExperimentLogs
 
 LOG_MEMBERS = ", ".join(
@@ -55,8 +58,17 @@ class Result(NamedTuple):
 
 @dataclass(frozen=True)
 class SweepSettings:
-    """The study's settings by default. ``other_ranges`` adds hyper-parameters for models that take more than a rate."""
+    """The study's settings by default. ``other_ranges`` adds hyper-parameters for models that take more than a rate.
 
+    Without a ``model_name``, the experiment is named after its ``model_type``, its balance and its ``test_tag``. With
+    ``full_records``, every epoch gets all six metrics on both splits, and the make-up of the sets is logged.
+    """
+
+    model_name: str | None = None
+    model_type: str = "linear"
+    test_tag: str = "a"
+    mask_key: str = study.MASK_KEY
+    full_records: bool = False
     balanced: bool = True
     seed: int = study.STUDY_SEED
     rate_range: tuple[float, float] = study.RATE_RANGE
@@ -66,6 +78,7 @@ class SweepSettings:
     n_bootstraps: int = study.N_BOOTSTRAPS
     n_epochs: int = study.N_EPOCHS
     batch_size: int = study.BATCH_SIZE
+    n_workers: int = study.N_WORKERS
     proportion: float = study.CASE_PROPORTION
     monitor: str = "loss"
 
@@ -77,6 +90,10 @@ class SweepSettings:
         if self.monitor not in study.METRICS:
             raise ValueError(f"A sweep monitors one of {', '.join(study.METRICS)}.")
 
+    @property
+    def name(self) -> str:
+        return self.model_name or f"{self.model_type}_{'bal' if self.balanced else 'no_bal'}_{self.test_tag}"
+
     @property
     def ranges(self) -> dict[str, tuple[float, float]]:
         return {"learning_rate": self.rate_range, **self.other_ranges}
@@ -94,12 +111,12 @@ class Sweep:
         self.examples = examples
         self.model = model
         self.settings = settings
-        self.name = "sweep_bal" if settings.balanced else "sweep_no_bal"
+        self.name = settings.name
         self.draws = run_draws(settings.seed, settings.n_runs, settings.n_bootstraps, settings.balanced)
-        self.attempts = Folder(self.spark, f"{out}/attempts")
-        self.sets_path = f"{out}/sets"
-        self.checkpoints = ExperimentLogs(self.spark, f"{out}/checkpoints")
-        self.tuning_log = ExperimentLogs(self.spark, f"{out}/tuning_log")
+        self.attempts = Folder(self.spark, f"{out}/attempts/{partition_name('model_name', self.name)}")
+        self.checkpoints = ExperimentLogs(self.spark, f"{out}/checkpoints", only=self.name)
+        self.tuning_log = ExperimentLogs(self.spark, f"{out}/tuning_log", only=self.name)
+        self.demographics_log = ExperimentLogs(self.spark, f"{out}/demographics_log", only=self.name)
 
     def run(self, stop_after: Sequence[int] | None = None) -> None:
         """Train whatever is not logged yet, up to the run and bootstrap in ``stop_after``.
@@ -120,7 +137,9 @@ class Sweep:
         run_nums = range(1, settings.n_runs + 1)
         waves = [run_nums[: settings.n_random], *([run_num] for run_num in run_nums[settings.n_random :])]
         last = tuple(stop_after or (settings.n_runs, settings.n_bootstraps))
-        with background(self.spark, workers=1) as start:
+        with sets, background(self.spark, workers=1) as start:
+            if settings.full_records:
+                start(self._log_demographics, sets)
             for wave in waves:
                 keys = ((run_num, boot_num) for run_num in wave for boot_num in range(settings.n_bootstraps))
                 owed = [key for key in keys if key not in results and key <= last]
@@ -137,8 +156,8 @@ class Sweep:
             params = self.standings().where("is_best").select(*settings.ranges).first().asDict()
             draw = Draw(0, settings.seed, settings.balanced)
             with cached(self.examples) as examples:
-                trainings = [self._training(draw, params)]
-                (final,) = train_and_test(examples, [draw], trainings, self.model, settings.proportion)
+                trainings, n_workers = [self._training(draw, params)], settings.n_workers
+                (final,) = train_and_test(examples, [draw], trainings, self.model, n_workers, settings.proportion)
             self.checkpoints.append_texts(self.name, [_checkpoint_line(final.fit, final=True)])
             self.tuning_log.append_texts(self.name, [final.log_line])
         return logged_final_runs(self.tuning_log)
@@ -171,16 +190,16 @@ class Sweep:
         return {row[:2]: Result(*row[2:]) for row in logged.collect()}
 
     def _begin_attempt(self) -> tuple[Shards, dict[str, int]]:
-        """Check that the folder belongs to this sweep. Gives the sets, stored if need be, and what all lines repeat."""
+        """Check that the folder belongs to this sweep. Gives the packed sets, and what all lines repeat."""
         settings, splits, earlier = self.settings, study.TUNING_SPLITS, self.attempts.names()
         with cached(self.examples) as examples:
             counts = pool_counts(examples)
             identity = json.dumps({**asdict(settings), "pool_sizes": list(counts.values())})
             if earlier and self.attempts.read(earlier[0]) != identity:
-                raise ValueError("The folder holds a sweep with other settings or other pools; use a new one.")
+                raise ValueError(f"{self.name} was begun with other settings or other pools; use a new name or folder.")
             self.attempts.write(f"attempt-{len(earlier) + 1:04d}.json", identity)
-            layout = self.model.layout
-            sets = set_shards(examples, counts, self.draws, splits, layout, settings.proportion, self.sets_path)
+            layout = Layout(self.model.shard_rows, settings.n_workers)
+            sets = set_shards(examples, counts, self.draws, splits, layout, settings.proportion)
         cases = {f"{split}_cases": draw_size(counts[split, 1], settings.proportion) for split in splits}
         return sets, {"attempt": len(earlier) + 1, **cases}
 
@@ -211,18 +230,38 @@ class Sweep:
         ]
         return dict(zip(keys, sgd.fit(sets, trainings, self.model)))
 
+    def _log_demographics(self, sets: Shards) -> None:
+        per_run = self.settings.n_bootstraps
+        members = sets.examples.select("*", F.lit(self.name).alias("model_name"), F.explode("set_ids").alias("set_id"))
+        numbered = members.selectExpr("*", f"set_id DIV {per_run} + 1 AS run_num", f"set_id % {per_run} AS boot_num")
+        self.demographics_log.append_new(demographics_lines(numbered, study.SPLIT))
+
     def _close(self, sets: Shards, fits: Mapping[Key, sgd.Fit], facts: Mapping[str, int]) -> None:
         """Run the closing pass and store the results. The log comes last, because it marks a training as finished."""
-        closing = sgd.closing_metrics(sets, "val", list(fits.values()), self.model)
-        checkpoints, lines = [], []
-        for ((run_num, boot_num), fit), metrics in zip(fits.items(), closing):
+        measured, checkpoints, lines = self._measure(sets, list(fits.values())), [], []
+        for ((run_num, boot_num), fit), (metrics, histories) in zip(fits.items(), measured):
             key = {"run_num": run_num, "boot_num": boot_num}
             course = {"guided": run_num > self.settings.n_random, "best_epoch": fit.best_epoch, **facts}
-            checkpoints.append(_checkpoint_line(fit, final=False, **key))
+            checkpoints.append(_checkpoint_line(fit, final=False, **key, **histories))
             lines.append(json.dumps({"final": False, "params": fit.training.params, **metrics, **key, **course}))
         self.checkpoints.append_texts(self.name, checkpoints)
         self.tuning_log.append_texts(self.name, lines)
 
-
-def _checkpoint_line(fit: sgd.Fit, **key: int) -> str:
-    return json.dumps({**key, "best_epoch": fit.best_epoch, "weights": fit.weights.tolist(), "history": fit.history})
+    def _measure(self, sets: Shards, fits: Sequence[sgd.Fit]) -> Iterator[tuple[validation.Metrics, dict]]:
+        """Each fit's closing metrics and, for ``full_records``, its whole ``history`` and ``train_history``."""
+        if not self.settings.full_records:
+            yield from ((metrics, {}) for metrics in sgd.closing_metrics(sets, "val", fits, self.model))
+            return
+        weights = {fit.training.set_id: fit.epoch_weights for fit in fits}
+        passes = (partial(validation.all_metrics, sets, split, weights, self.model) for split in study.TUNING_SPLITS)
+        on_train, on_val = concurrently(self.spark, *passes)
+        for set_id, fit in zip(weights, fits):
+            # The values that picked the best epoch prevail, should a second sum differ in its last digit.
+            history = [ranked | decisive for ranked, decisive in zip(on_val[set_id], fit.history)]
+            closing = {f"val_{name}": history[fit.best_epoch].get(name) for name in study.METRICS}
+            yield closing, {"history": history, "train_history": on_train[set_id]}
+
+
+def _checkpoint_line(fit: sgd.Fit, **members: object) -> str:
+    kept = {"params": fit.training.params, "best_epoch": fit.best_epoch, "weights": fit.weights.tolist()}
+    return json.dumps({**kept, "history": fit.history, "closed_at": time.time(), **members})

@@ -1,7 +1,6 @@
-"""Jobs that run, fine-tune and tune convolutional networks on the stored images."""
+"""Jobs that run, fine-tune and tune the caller's pretrained network on the stored images. None is built in."""
 
-import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -11,32 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel import study
 from evenkeel.functions.masks import target_path
 from evenkeel.imaging import warps
-from evenkeel.imaging.augmentation import AUGMENTATION, enabled_steps
-from evenkeel.learning import convnet, sgd
-from evenkeel.learning.classifier import Classifier
-from evenkeel.learning.network import ConvNet, image_layout, pretrain
+from evenkeel.learning import sgd
+from evenkeel.learning.image_model import ImageModel
 from evenkeel.learning.onnx_network import OnnxNetwork
-from evenkeel.learning.shards import WHOLE_POOL, pool_shards, set_shards
+from evenkeel.learning.shards import Layout, set_shards
 from evenkeel.learning.sweep import Sweep, SweepSettings
 from evenkeel.operators.bootstraps import run_draws
-from evenkeel.operators.images import map_images, resized_pixels, with_files
-from evenkeel.operators.pools import PoolCounts, pool_counts, tuning_pool
+from evenkeel.operators.images import map_images, resized_pixels
+from evenkeel.operators.pools import pool_counts, tuning_pool
+from evenkeel.plans.images import read_listed_files
 from evenkeel.session import cached, concurrently, small_table
 from evenkeel.sources.catalog import read_manifests, read_spread
 from evenkeel.sources.folders import output_folder
-from evenkeel.sources.image_folders import class_folder_samples
 from evenkeel.sources.stored import StoredTable
 from evenkeel.study import LISTING, MATCHING_FEATURES, SPLIT
 
-__all__ = ["extract_backbone_features", "finetune_image_classifier", "image_sweep", "image_sweep_trial"]
-
-log = logging.getLogger(__name__)
-
-# The height and width that images are brought to before they enter a network.
-INPUT_SIZE = (12, 8)
-
-# A sweep just long enough to try every step on the real images.
-TRIAL_SETTINGS = {"n_random": 2, "n_guided": 1, "n_bootstraps": 2, "n_epochs": 2}
+__all__ = ["extract_backbone_features", "finetune_image_classifier", "image_sweep"]
 
 # Maps normalised images, by image, channel, row and column, to their feature vectors and logits.
 Network = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -46,23 +35,18 @@ def extract_backbone_features(
     spark: SparkSession,
     data_dir: str,
     *,
-    network: Network | str | None = None,
-    size: tuple[int, int] = INPUT_SIZE,
+    network: Network | str,
+    size: tuple[int, int],
     batch_size: int = 256,
-    class_folders: str = f"{study.IMAGE_BASE}/{study.MASK_KEY}",
     out_dir: str | None = None,
 ) -> DataFrame:
     """Run a pretrained network over every stored image in batches, and store its vector and logit as ``features``.
 
-    ``network`` is the path of an ONNX model, or a function. Without one, the built-in network is first pretrained on
-    the ``train/pos`` and ``train/neg`` folders under ``class_folders``. An unreadable file keeps its row, with its
-    ``status`` and nulls.
+    ``network`` is the path of an ONNX model, or a function, and ``size`` the height and width that it takes. An
+    unreadable file keeps its row, with its ``status`` and nulls.
     """
-    files = read_spread(spark, data_dir, "image_files").select("file_path", "content")
     if isinstance(network, str):
         network = OnnxNetwork(spark, network)
-    elif network is None:
-        network = _pretrained_on_folders(files, class_folders, size)
 
     def extract(pixels: np.ndarray, _rows: pa.RecordBatch) -> dict[str, np.ndarray]:
         batches = np.split(pixels, range(batch_size, len(pixels), batch_size))
@@ -70,85 +54,58 @@ def extract_backbone_features(
         features, logits = zip(*outputs)
         return {"features": np.concatenate(features, dtype=np.float32), "logit": np.concatenate(logits, dtype=float)}
 
+    files = read_spread(spark, data_dir, "image_files").select("file_path", "content")
     extracted = map_images(files, extract, "features array<float>, logit double")
     stored = StoredTable(spark, f"{output_folder(spark, out_dir, 'extract_backbone_features')}/features")
     return stored.replace(extracted.select("file_path", "status", "features", "logit")).read()
 
 
-def _pretrained_on_folders(files: DataFrame, folder: str, size: tuple[int, int]) -> Network:
-    samples = class_folder_samples(files, folder, {"train": "train"}).where("class_name IN ('pos', 'neg')")
-    as_pool_row = ["xxhash64(file_path) AS row_id", f"'train' AS {SPLIT}", "content"]
-    listed = samples.selectExpr("int(class_name = 'pos') AS label", *as_pool_row)
-    counts = pool_counts(listed)
-    if not any(counts.values()):
-        log.warning("%s has no train classes: pretraining on all images, with a head that gives logit 0.", folder)
-        listed = files.selectExpr("0 AS label", *as_pool_row)
-        counts = pool_counts(listed)
-    pool = pool_shards(resized_pixels(listed, size), counts, ["train"], image_layout(size))
-    return partial(convnet.forward, pretrain(pool, size).initial_weights(pool, [WHOLE_POOL])[WHOLE_POOL])
-
-
 def _read_examples(spark: SparkSession, data_dir: str, size: tuple[int, int], mask_key: str, root: str) -> DataFrame:
     """The pool rows with a readable image, with the columns that drawing sets and training need."""
     pool = tuning_pool(*read_manifests(spark, data_dir))
     targets = pool.select(*LISTING, SPLIT, *MATCHING_FEATURES, target_path(mask_key, root).alias("target_path"))
-    return resized_pixels(with_files(targets, read_spread(spark, data_dir, "image_files")).drop("target_path"), size)
-
-
-def _pretrained_on_pool(
-    examples: DataFrame, counts: PoolCounts, size: tuple[int, int], augmentation: Mapping[str, Mapping]
-) -> ConvNet:
-    return pretrain(pool_shards(examples, counts, ["train"], image_layout(size)), size, enabled_steps(augmentation))
+    return resized_pixels(read_listed_files(targets, data_dir), size).drop("target_path")
 
 
 def finetune_image_classifier(
     spark: SparkSession,
     data_dir: str,
     *,
-    model: Classifier | None = None,
+    model: ImageModel,
     balanced: bool = True,
     seed: int = study.STUDY_SEED,
     n_bootstraps: int = study.N_BOOTSTRAPS,
-    n_epochs: int = 5,
+    n_epochs: int = study.N_EPOCHS,
     learning_rate: float = 0.01,
     batch_size: int = study.BATCH_SIZE,
+    n_workers: int = study.N_WORKERS,
     monitor: str = "loss",
-    augmentation: Mapping[str, Mapping] = AUGMENTATION,
-    size: tuple[int, int] = INPUT_SIZE,
     mask_key: str = study.MASK_KEY,
     root: str = study.STORE_ROOT,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Fine-tune all layers of a pretrained network on each bootstrap's images, augmented anew in every epoch.
-
-    Sets are drawn from the pool rows with a readable image. All bootstraps train at once, each spread over the cluster
-    and averaged after every epoch. Unless a ``model`` is given, the built-in network is pretrained without labels on
-    the train pool, and gets its first head from each bootstrap's own train set.
+    """Fine-tune the ``model`` on each bootstrap's images, augmented anew in every epoch.
 
+    Sets are drawn from the pool rows with a readable image. All bootstraps train at once, each on ``n_workers``.
     Stores each bootstrap's best weights and validation history as ``checkpoints``. Returns one row per bootstrap,
     with its checkpoint's validation and test metrics.
     """
     draws, params = run_draws(seed, 1, n_bootstraps, balanced), {"learning_rate": learning_rate}
     trainings = [sgd.Training(draw.set_id, params, n_epochs, batch_size, draw.seed, monitor) for draw in draws]
-    with cached(_read_examples(spark, data_dir, size, mask_key, root)) as examples:
-        counts = pool_counts(examples)
-        layout = model.layout if model else image_layout(size)
-        sets, classifier = concurrently(
-            spark,
-            lambda: set_shards(examples, counts, draws, study.SPLITS, layout),
-            lambda: model or _pretrained_on_pool(examples, counts, size, augmentation),
+    with cached(_read_examples(spark, data_dir, model.size, mask_key, root)) as examples:
+        sets = set_shards(examples, pool_counts(examples), draws, study.SPLITS, Layout(model.shard_rows, n_workers))
+    with sets:
+        fits = sgd.fit(sets, trainings, model)
+        validated, tested = concurrently(
+            spark, *(partial(sgd.closing_metrics, sets, split, fits, model) for split in ("val", "test"))
         )
-    fits = sgd.fit(sets, trainings, classifier)
-    validated, tested = concurrently(
-        spark, *(partial(sgd.closing_metrics, sets, split, fits, classifier) for split in ("val", "test"))
-    )
 
     rows = [
         (boot_num, fit.best_epoch, fit.weights, fit.history, *val.values(), *test.values())
         for boot_num, (fit, val, test) in enumerate(zip(fits, validated, tested))
     ]
     metrics = ", ".join(f"{name} double" for name in [*validated[0], *tested[0]])
-    columns = f"boot_num bigint, best_epoch bigint, weights array<float>, history array<map<string, double>>, {metrics}"
+    columns = f"boot_num long, best_epoch long, weights array<double>, history array<map<string, double>>, {metrics}"
     stored = StoredTable(spark, f"{output_folder(spark, out_dir, 'finetune_image_classifier')}/checkpoints")
     return stored.replace(small_table(spark, rows, columns)).read().drop("weights", "history")
 
@@ -157,30 +114,20 @@ def image_sweep(
     spark: SparkSession,
     data_dir: str,
     *,
-    model: Classifier | None = None,
-    augmentation: Mapping[str, Mapping] = AUGMENTATION,
-    size: tuple[int, int] = INPUT_SIZE,
-    mask_key: str = study.MASK_KEY,
+    model: ImageModel,
     root: str = study.STORE_ROOT,
     conclude: bool = False,
     out_dir: str | None = None,
     **settings,
 ) -> DataFrame:
-    """Run the whole tuning study on the images themselves: every training fine-tunes a network on augmented images.
+    """Run the whole tuning study on the images themselves: every training fine-tunes the ``model`` on augmented images.
 
-    ``settings``, ``conclude``, resuming and the result are those of ``sweep``, and the network is that of
-    ``finetune_image_classifier``.
+    ``settings``, ``conclude``, resuming and the result are those of ``sweep``.
     """
     chosen = SweepSettings(**settings)
-    with cached(_read_examples(spark, data_dir, size, mask_key, root)) as examples:
-        model = model or _pretrained_on_pool(examples, pool_counts(examples), size, augmentation)
+    with cached(_read_examples(spark, data_dir, model.size, chosen.mask_key, root)) as examples:
         sweep = Sweep(examples, model, chosen, output_folder(spark, out_dir, "image_sweep"))
         sweep.run()
         if conclude:
             sweep.conclude()
     return sweep.standings()
-
-
-def image_sweep_trial(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Try ``image_sweep`` end to end on all pool images, with three runs of two bootstraps and two epochs."""
-    return image_sweep(spark, data_dir, **(TRIAL_SETTINGS | options))

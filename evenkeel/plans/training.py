@@ -11,7 +11,7 @@ from evenkeel.functions.levels import level
 from evenkeel.learning import replay, sgd, validation
 from evenkeel.learning.descent import ResumableDescent
 from evenkeel.learning.linear import LinearHead, logistic_regressions, measure
-from evenkeel.learning.shards import Shards, pool_shards, set_shards
+from evenkeel.learning.shards import Layout, Shards, pool_shards, set_shards
 from evenkeel.operators.bootstraps import run_draws, twin_draws
 from evenkeel.operators.pools import labelled, pool_counts, tuning_pool
 from evenkeel.operators.predictions import distinct_outputs
@@ -39,7 +39,7 @@ def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _packed_pool(spark: SparkSession, data_dir: str, splits: Sequence[str]) -> Shards:
     listed = pool_counts(tuning_pool(*read_manifests(spark, data_dir)))
-    return pool_shards(read_examples(spark, data_dir), listed, splits, LinearHead.layout)
+    return pool_shards(read_examples(spark, data_dir), listed, splits)
 
 
 def _bias_and_norm(weights: Sequence[float]) -> tuple[float, float]:
@@ -60,9 +60,9 @@ def train_head_with_checkpoints(
     after the last finished one. Returns one row per epoch; the last has the ``test_loss`` of the stored checkpoint.
     """
     descent = ResumableDescent(spark, output_folder(spark, out_dir, "train_head_with_checkpoints"))
-    pool = _packed_pool(spark, data_dir, study.SPLITS)
-    epochs = descent.train(pool, learning_rate, n_epochs)
-    tested = measure(pool, ["test"], descent.saved_weights()[None])["test"]
+    with _packed_pool(spark, data_dir, study.SPLITS) as pool:
+        epochs = descent.train(pool, learning_rate, n_epochs)
+        tested = measure(pool, ["test"], descent.saved_weights()[None])["test"]
     test_losses = [None] * (n_epochs - 1) + [tested.losses.item()]
     rows = [
         (each.epoch, *_bias_and_norm(each.weights), each.train_loss, each.val_loss, each.saved, test_loss)
@@ -87,10 +87,10 @@ def fit_heads_rate_grid(
     """
     rates = np.linspace(*rate_range, n_rates)
     weights = np.zeros((n_rates, study.VECTOR_SIZE + 1))
-    pool = _packed_pool(spark, data_dir, study.TUNING_SPLITS)
-    for _ in range(n_steps):
-        weights = weights - rates[:, None] * measure(pool, ["train"], weights)["train"].gradients
-    train, val = measure(pool, study.TUNING_SPLITS, weights).values()
+    with _packed_pool(spark, data_dir, study.TUNING_SPLITS) as pool:
+        for _ in range(n_steps):
+            weights = weights - rates[:, None] * measure(pool, ["train"], weights)["train"].gradients
+        train, val = measure(pool, study.TUNING_SPLITS, weights).values()
     best = np.nanargmin(val.losses)
     rows = [
         (index + 1, rate, *_bias_and_norm(weights[index]), train.losses[index], val.losses[index], index == best)
@@ -111,6 +111,7 @@ def bootstrap_histories(
     n_bootstraps: int = study.N_BOOTSTRAPS,
     n_epochs: int = study.N_EPOCHS,
     batch_size: int = study.BATCH_SIZE,
+    n_workers: int = study.N_WORKERS,
     monitor: str = "loss",
 ) -> DataFrame:
     """Train on each bootstrap set at one learning rate, and report the whole history of all six metrics.
@@ -119,19 +120,19 @@ def bootstrap_histories(
     epoch. The test metrics stand at the last epoch, and are those of the checkpoint that validated best.
     """
     model, draws, params = LinearHead(), run_draws(seed, 1, n_bootstraps, balanced), {"learning_rate": learning_rate}
-    with cached(read_examples(spark, data_dir)) as examples:
-        sets = set_shards(examples, pool_counts(examples), draws, study.SPLITS, model.layout)
     trainings = [sgd.Training(draw.set_id, params, n_epochs, batch_size, draw.seed, monitor) for draw in draws]
-    fits = sgd.fit(sets, trainings, model)
-
-    every_epoch = {boot_num: fit.epoch_weights for boot_num, fit in enumerate(fits)}
-    checkpoints = {boot_num: fit.weights[None] for boot_num, fit in enumerate(fits)}
-    measured = concurrently(
-        spark,
-        lambda: validation.all_metrics(sets, "train", every_epoch, model),
-        lambda: validation.all_metrics(sets, "val", every_epoch, model),
-        lambda: validation.all_metrics(sets, "test", checkpoints, model),
-    )
+    with cached(read_examples(spark, data_dir)) as examples:
+        sets = set_shards(examples, pool_counts(examples), draws, study.SPLITS, Layout(n_workers=n_workers))
+    with sets:
+        fits = sgd.fit(sets, trainings, model)
+        every_epoch = {boot_num: fit.epoch_weights for boot_num, fit in enumerate(fits)}
+        checkpoints = {boot_num: fit.weights[None] for boot_num, fit in enumerate(fits)}
+        measured = concurrently(
+            spark,
+            lambda: validation.all_metrics(sets, "train", every_epoch, model),
+            lambda: validation.all_metrics(sets, "val", every_epoch, model),
+            lambda: validation.all_metrics(sets, "test", checkpoints, model),
+        )
     rows = [
         (boot_num, epoch, phase, f"{phase}_{name}", metrics.get(name))
         for phase, histories in zip(study.SPLITS, measured)
@@ -147,8 +148,9 @@ def replay_minibatch_training(
 ) -> DataFrame:
     """Train a linear baseline on exactly the batches that each logged training saw, in their order.
 
-    ``objective`` says how batches change the weights; by default each is one gradient step at rate 0.01. Returns the
-    state after every epoch, with its loss on that epoch's validation batches.
+    ``objective`` says how batches change the weights; by default each is one gradient step at rate 0.01. ``leg_rows``
+    bounds what one task holds and does not change the result. Returns the state after every epoch, with its loss on
+    that epoch's validation batches.
     """
     logged = read_table(spark, data_dir, "predictions").where("row_id IS NOT NULL")
     vectors = with_vectors(labelled(*read_manifests(spark, data_dir)), read_table(spark, data_dir, "image_features"))
@@ -179,8 +181,9 @@ def balance_effect_refit(
     draws = twin_draws(seed, 1, n_bootstraps)
     with cached(read_examples(spark, data_dir)) as examples:
         counts = pool_counts(examples)
-        sets = set_shards(examples, counts, draws, ["train"], LinearHead.layout)
-    fitted = logistic_regressions(sets, [draw.set_id for draw in draws])
+        sets = set_shards(examples, counts, draws, ["train"], Layout())
+    with sets:
+        fitted = logistic_regressions(sets, [draw.set_id for draw in draws])
 
     heads = [(str(set_id), weights[:-1], weights[-1]) for set_id, weights in fitted.items()]
     scored = (

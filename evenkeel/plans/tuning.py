@@ -1,5 +1,6 @@
 """Jobs that plan, run and close the search for a learning rate."""
 
+import logging
 from collections.abc import Sequence
 from itertools import islice
 
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.metric_names import merit
 from evenkeel.functions.scores import is_finite
-from evenkeel.learning import search, sgd
+from evenkeel.learning import records, search, sgd
 from evenkeel.learning.classifier import Classifier
 from evenkeel.learning.final_runs import logged_final_runs, train_and_test
 from evenkeel.learning.linear import LinearHead
 from evenkeel.learning.sweep import Sweep, SweepSettings
 from evenkeel.operators.bootstraps import Draw
 from evenkeel.operators.tuning_logs import param
+from evenkeel.plans.histories import checkpoint_flags
 from evenkeel.plans.logs import best_logged_params, read_scored_lines
 from evenkeel.plans.training import read_examples
 from evenkeel.session import cached, checkpoint, concurrently, small_table
@@ -22,7 +24,7 @@ from evenkeel.sources.catalog import SCHEMAS, read_table
 from evenkeel.sources.folders import output_folder
 from evenkeel.sources.json_logs import ExperimentLogs
 from evenkeel.sources.stored import StoredTable
-from evenkeel.study import METRICS
+from evenkeel.study import EPOCH, METRICS, N_WORKERS, TRAINING
 
 __all__ = [
     "run_grid",
@@ -31,10 +33,13 @@ __all__ = [
     "sweep_balanced",
     "sweep_unbalanced",
     "sweep_smoke_resume",
+    "record_named_experiment",
     "twin_study",
     "final_model_test",
 ]
 
+log = logging.getLogger(__name__)
+
 # The short trial sweep, and the run and bootstrap after which its first attempt stops.
 TRIAL_SETTINGS = SweepSettings(seed=49713, n_bootstraps=2, n_epochs=1, batch_size=48)
 TRIAL_STOP = (7, 0)
@@ -69,10 +74,10 @@ def sweep(
 ) -> DataFrame:
     """Run the whole tuning study: from the manifests to bootstrap sets, trainings, the log and the best rate.
 
-    ``settings`` are the fields of ``learning.sweep.SweepSettings``: seed, balance switch, rate range, and the counts
-    of runs, bootstraps and epochs. With ``conclude``, the best rate is retrained, tested and logged as a final line.
-    A rerun in the same ``out_dir`` resumes. Returns the log as read back, one row per training, with its run's mean
-    ``score``; ``is_best`` marks the run with the highest, the earliest on ties.
+    ``settings`` are the fields of ``learning.sweep.SweepSettings``: name, seed, balance switch, rate range, and the
+    counts of runs, bootstraps, epochs and workers. With ``conclude``, the best rate is retrained, tested and logged as
+    a final line. A rerun in the same ``out_dir`` resumes. Returns the log as read back, one row per training, with its
+    run's mean ``score``; ``is_best`` marks the run with the highest, the earliest on ties.
     """
     out = output_folder(spark, out_dir, "sweep")
     study = Sweep(read_examples(spark, data_dir), model or LinearHead(), SweepSettings(**settings), out)
@@ -108,13 +113,47 @@ def sweep_smoke_resume(
     )
 
 
+def record_named_experiment(
+    spark: SparkSession, data_dir: str, *, model: Classifier | None = None, out_dir: str | None = None, **settings
+) -> DataFrame:
+    """Run ``sweep`` as a named experiment, and record it in the tables that the history and log jobs read.
+
+    ``out_dir`` gains the experiment's rows of ``experiments``, ``epoch_metrics``, ``tuning_log`` and
+    ``demographics_log``, so it can serve as the ``data_dir`` of those jobs. Other experiments' records stay, and a
+    rerun stores nothing twice. Returns the stored history. At the closing pass, ``logged_value`` is what the tuning log
+    says; at the monitored validation metric, ``saved`` is what ``checkpoint_flags`` says.
+    """
+    out, chosen = output_folder(spark, out_dir, "record_named_experiment"), SweepSettings(full_records=True, **settings)
+    experiment = Sweep(read_examples(spark, data_dir), model or LinearHead(), chosen, out)
+    experiment.run()
+    records.publish(experiment, out)
+
+    names = [f"val_{name}" for name in METRICS]
+    closing = F.map_from_arrays(F.lit(names), F.array(*names)).alias("closing")
+    flags = checkpoint_flags(spark, out).select(*EPOCH, "saved")
+    is_monitored = (F.col("phase") == "val") & (F.col("metric") == f"val_{chosen.monitor}")
+    return (
+        read_table(spark, out, "epoch_metrics")
+        .where(F.col("model_name") == chosen.name)
+        .join(experiment.log().select(*TRAINING, "train_cases", closing), list(TRAINING))
+        .join(flags, list(EPOCH), "left")
+        .select(
+            *(*EPOCH, "phase", "metric", "metric_value", "learning_rate", "train_cases"),
+            F.expr("IF(phase = 'test', closing[metric], NULL) AS logged_value"),
+            F.when(is_monitored, F.col("saved")).alias("saved"),
+        )
+    )
+
+
 def twin_study(
     spark: SparkSession, data_dir: str, *, model: Classifier | None = None, out_dir: str | None = None, **settings
 ) -> DataFrame:
     """Run the experiment from end to end: tune with matched and with random controls, and test each arm's best rate.
 
     The two sweeps run side by side, in the subfolders ``matched`` and ``random``, with the same ``settings`` and so
-    the same cases. Returns one row per arm, with its rate and its six metrics on the whole test pool.
+    the same cases. Returns one row per arm, with its rate and its six metrics on the whole test pool. With the
+    default model and settings, and 300 train cases or more, each arm's ``test_auc`` is at most 0.05 below that of a
+    logistic regression fitted to the train pool.
     """
     out, examples = output_folder(spark, out_dir, "twin_study"), read_examples(spark, data_dir)
 
@@ -129,11 +168,16 @@ def twin_study(
     return matched.union(random).select("balanced", "params.learning_rate", "best_epoch", "n_test", *metrics)
 
 
-def final_model_test(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def final_model_test(
+    spark: SparkSession, data_dir: str, *, n_workers: int = N_WORKERS, out_dir: str | None = None
+) -> DataFrame:
     """Close each experiment: retrain with its best logged rate and its own settings, and test on the whole test pool.
 
     Stores each experiment's best weights in ``model_heads``, ready for the scoring jobs, and appends a final line to
     its log in ``tuning_log``. A rerun skips the experiments that are already closed at their best rate.
+
+    An experiment that monitors a metric other than the six built-in ones cannot pick its epoch here. It keeps its row,
+    with its rate and no results, and is listed with that metric in ``unclosed``.
     """
     out = output_folder(spark, out_dir, "final_model_test")
     heads = StoredTable(spark, f"{out}/model_heads", key=["model_name"])
@@ -147,15 +191,19 @@ def final_model_test(spark: SparkSession, data_dir: str, *, out_dir: str | None
         return logged_final_runs(logs).select("model_name", "params.learning_rate", *results)
 
     waiting = best.join(closed(), choice, "anti").join(read_table(spark, data_dir, "experiments"), "model_name")
-    experiments = waiting.toLocalIterator()
+    is_computable = F.col("monitor_metric").isin(*METRICS)
+    unclosed = waiting.where(~is_computable).select(*choice, "monitor_metric")
+    if not StoredTable(spark, f"{out}/unclosed").replace(unclosed).read().isEmpty():
+        log.warning("Some experiments monitor a metric that cannot be computed; see %s/unclosed.", out)
+    experiments = waiting.where(is_computable).toLocalIterator()
     with cached(read_examples(spark, data_dir)) as examples:
         while group := list(islice(experiments, EXPERIMENTS_AT_ONCE)):
-            _close_experiments(examples, group, heads, logs)
-    return best.join(closed(), choice)
+            _close_experiments(examples, group, n_workers, heads, logs)
+    return best.join(closed(), choice, "left")
 
 
 def _close_experiments(
-    examples: DataFrame, experiments: Sequence[Row], heads: StoredTable, logs: ExperimentLogs
+    examples: DataFrame, experiments: Sequence[Row], n_workers: int, heads: StoredTable, logs: ExperimentLogs
 ) -> None:
     """Draw, train and test all the given experiments together. The log comes last, since it marks them as closed."""
     draws, trainings = [], []
@@ -164,7 +212,7 @@ def _close_experiments(
         schedule = (row.epochs_per_run, row.batch_size, row.random_state, row.monitor_metric)
         trainings.append(sgd.Training(set_id, {"learning_rate": row.learning_rate}, *schedule))
     weights, lines = [], []
-    for row, (fit, log_line) in zip(experiments, train_and_test(examples, draws, trainings, LinearHead())):
+    for row, (fit, log_line) in zip(experiments, train_and_test(examples, draws, trainings, LinearHead(), n_workers)):
         weights.append((row.model_name, fit.weights[:-1], fit.weights[-1]))
         lines.append((row.model_name, log_line))
     heads.append(small_table(examples.sparkSession, weights, SCHEMAS["model_heads"]))

@@ -33,3 +33,6 @@ N_EPOCHS = 20
 BATCH_SIZE = 24
 RATE_RANGE = (0.00001, 0.01)
 VECTOR_SIZE = 16
+
+# How many tasks share one mini-batch training. Each takes this share of an epoch's steps, one after the other.
+N_WORKERS = 8

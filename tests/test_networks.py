@@ -1,65 +1,59 @@
 import numpy as np
 import pytest
 
-from evenkeel.functions.numpy_scores import cross_entropy
-from evenkeel.learning import convnet
+from evenkeel.learning.image_model import ImageModel
+from evenkeel.learning.linear import LinearHead
 from evenkeel.plans import images, networks
-from evenkeel.study import IMAGE_BASE
 from tests.odd_study import START
-from tests.support import assert_same_rows, encode_png, pairwise_auroc, rows_of, stored_rows, write_tables
+from tests.support import assert_same_rows, encode_png, rows_of, stored_rows, write_tables
 
 
-def test_the_networks_gradient_matches_finite_differences(monkeypatch):
-    monkeypatch.setattr(convnet, "CHUNK_PIXELS", 40)
-    random = np.random.default_rng(0)
-    weights, inputs = random.normal(0, 0.3, convnet.N_WEIGHTS), random.normal(size=(4, 3, 5, 4))
-    labels, shares = np.array([1.0, 0.0, 1.0, 0.0]), np.array([1 / 3, 1 / 3, 1 / 3, 0])
+class BrightestPixels(ImageModel):
+    """A caller's model, as small as can be: a linear head on how far an image's brightest pixels stand out."""
 
-    def loss(shift: np.ndarray) -> float:
-        return cross_entropy(convnet.forward(weights + shift, inputs)[1], labels)[:3].mean()
+    logits, step = LinearHead.logits, LinearHead.step
 
-    slopes = [(loss(shift) - loss(-shift)) / 2e-6 for shift in 1e-6 * np.eye(len(weights))]
-    np.testing.assert_allclose(convnet.gradient(weights, inputs, labels, shares), slopes, atol=1e-6)
+    def initial_weights(self, sets, set_ids):
+        return {set_id: np.zeros(5) for set_id in set_ids}
 
+    def inputs(self, features, random=None):
+        values = np.sort(super().inputs(features, random).mean(axis=1).reshape(len(features), -1))
+        return np.column_stack([values[:, -4:] - values.mean(axis=1, keepdims=True), np.ones(len(values))])
 
-def test_extracted_logits_separate_the_classes_of_held_out_images(spark, study_dir):
-    extracted = networks.extract_backbone_features(spark, study_dir)
-    outcome = ["file_path", "status"]
-    assert_same_rows(extracted.select(outcome), rows_of(images.image_decode_audit(spark, study_dir).select(outcome)))
-    rows = rows_of(extracted)
-    assert all(len(row["features"] or ()) == (convnet.N_FEATURES if row["status"] == "ok" else 0) for row in rows)
-    held_out = [row for row in rows if row["status"] == "ok" and row["file_path"].startswith(f"{IMAGE_BASE}/0_0/test/")]
-    assert pairwise_auroc([row["logit"] for row in held_out], ["/pos/" in row["file_path"] for row in held_out]) > 0.8
 
+def test_every_readable_image_goes_through_the_callers_network(spark, odd_dir):
+    def corners(tensors):
+        return tensors[:, :, 0, 0], np.full(len(tensors), tensors.shape[2] / tensors.shape[3])
 
-def test_a_store_without_class_folders_still_gets_features(spark, odd_dir):
-    extracted = networks.extract_backbone_features(spark, odd_dir, class_folders="/nowhere")
-    readable = extracted.where("status = 'ok'").collect()
-    assert {row.logit for row in readable} == {0}
-    assert len({tuple(row.features) for row in readable}) > len(readable) / 2
+    extracted = networks.extract_backbone_features(spark, odd_dir, network=corners, size=(30, 20))
+    outcome = ["file_path", "status"]
+    assert_same_rows(extracted.select(outcome), rows_of(images.image_decode_audit(spark, odd_dir).select(outcome)))
+    results = {(row.status == "ok", len(row.features or ()), row.logit) for row in extracted.collect()}
+    assert results == {(True, 3, 1.5), (False, 0, None)}
 
 
 def test_fine_tuning_learns_and_keeps_each_bootstraps_best_epoch(spark, study_dir, tmp_path):
-    results = rows_of(networks.finetune_image_classifier(spark, study_dir, out_dir=str(tmp_path)))
+    model = BrightestPixels(size=(12, 8))
+    results = rows_of(networks.finetune_image_classifier(spark, study_dir, model=model, out_dir=str(tmp_path)))
     checkpoints = {row["boot_num"]: row for row in stored_rows(spark, tmp_path / "checkpoints")}
     assert sorted(row["boot_num"] for row in results) == list(range(5))
     for row in results:
         losses = [metrics["loss"] for metrics in checkpoints[row["boot_num"]]["history"]]
-        assert row["best_epoch"] == np.argmin(losses)
+        assert len(losses) == 20 and row["best_epoch"] == np.argmin(losses)
         assert row["val_loss"] == pytest.approx(min(losses)) and row["val_loss"] < losses[0]
         assert row["test_auc"] > 0.8
-    first_filters = {tuple(row["weights"][:10]) for row in checkpoints.values()}
-    assert len(first_filters) == 5
+    assert len({tuple(row["weights"]) for row in checkpoints.values()}) == 5
 
 
 def test_fine_tuning_is_repeatable_on_images_of_mixed_sizes(spark, odd_dir):
-    options = {"balanced": False, "n_bootstraps": 1, "n_epochs": 2, "size": (4, 4)}
+    options = {"balanced": False, "n_bootstraps": 1, "n_epochs": 2, "model": BrightestPixels(size=(4, 4))}
     first = rows_of(networks.finetune_image_classifier(spark, odd_dir, **options))
     assert_same_rows(networks.finetune_image_classifier(spark, odd_dir, **options), first)
 
 
 def test_a_sweep_on_images_finds_a_run_that_separates_the_val_classes(spark, study_dir):
-    rows = rows_of(networks.image_sweep_trial(spark, study_dir))
+    counts = {"n_random": 2, "n_guided": 1, "n_bootstraps": 2, "n_epochs": 2}
+    rows = rows_of(networks.image_sweep(spark, study_dir, model=BrightestPixels(size=(12, 8)), **counts))
     trainings = [(run_num, boot_num, run_num == 3) for run_num in (1, 2, 3) for boot_num in (0, 1)]
     assert sorted((row["run_num"], row["boot_num"], row["guided"]) for row in rows) == trainings
     best = [row for row in rows if row["is_best"]]

@@ -3,13 +3,14 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from evenkeel.learning import descent, sgd, shards
+from evenkeel.learning import descent, linear, replay, sgd, shards
 from evenkeel.learning.linear import LinearHead
 from evenkeel.learning.shards import Layout, set_shards
 from evenkeel.operators.bootstraps import Draw, run_draws, with_set_ids
 from evenkeel.operators.pools import pool_counts
 from evenkeel.plans import scoring, scoring_sql, training
 from evenkeel.plans.shared_sql import LISTINGS
+from evenkeel.sources.folders import Folder, shared_root
 from evenkeel.study import SPLITS, STUDY_SEED, TRAINING
 from tests.brute_force import (
     USABLE_VECTORS,
@@ -86,7 +87,7 @@ def test_an_empty_split_is_an_error(spark, tmp_path, job):
         job(spark, data)
 
 
-def expected_replay(data_dir: str, rate_of) -> list[dict]:
+def expected_replay(data_dir: str, rate_of, momentum: float = 0) -> list[dict]:
     seen = f"""
         SELECT model_name, run_num, boot_num, epoch, phase, batch_num, label, features
         FROM (SELECT DISTINCT * FROM predictions) JOIN {LISTINGS} USING (label, row_id)
@@ -96,9 +97,11 @@ def expected_replay(data_dir: str, rate_of) -> list[dict]:
     results = []
     for key, rows in grouped(ask(data_dir, seen), *TRAINING).items():
         weights, n_steps, phases = np.zeros(17), 0, grouped(rows, "phase", "epoch")
+        velocity = 0
         for epoch in [epoch for phase, epoch in phases if phase == "train"]:
             for batch in grouped(phases["train", epoch], "batch_num").values():
-                weights, n_steps = step(weights, *matrices(batch), rate_of(key)), n_steps + 1
+                velocity = momentum * velocity + step(weights, *matrices(batch), rate_of(key, n_steps)) - weights
+                weights, n_steps = weights + velocity, n_steps + 1
             val_batches = grouped(phases["val", epoch], "batch_num").values()
             losses = [mean_loss(weights, *matrices(batch)) for batch in val_batches]
             state = {"epoch": epoch, "n_steps": n_steps, **bias_and_norm(weights)}
@@ -107,17 +110,33 @@ def expected_replay(data_dir: str, rate_of) -> list[dict]:
 
 
 def test_logged_batches_are_replayed_in_order(spark, data_dir):
-    assert_same_rows(training.replay_minibatch_training(spark, data_dir), expected_replay(data_dir, lambda _: 0.01))
+    assert_same_rows(training.replay_minibatch_training(spark, data_dir), expected_replay(data_dir, lambda *_: 0.01))
 
 
-def test_a_callers_objective_cut_into_legs_gives_the_sequential_result(spark, odd_dir):
-    def faster_in_later_runs(key, weights, batches):
-        for inputs, labels in batches:
-            weights -= 0.05 * key[1] * (1 / (1 + np.exp(-inputs @ weights)) - labels) @ inputs / len(labels)
-        return weights
+@pytest.mark.parametrize(("leg_rows", "repeated_passes"), [(5, 3), (5, 1), (10_000, 3)])
+def test_momentum_and_decay_give_the_sequential_result_in_any_legs(
+    spark, odd_dir, monkeypatch, leg_rows, repeated_passes
+):
+    def rate_of(key: tuple, step_num: int) -> float:
+        return 0.05 * key[1] / (1 + step_num)
 
-    replayed = training.replay_minibatch_training(spark, odd_dir, objective=faster_in_later_runs, leg_rows=5)
-    assert_same_rows(replayed, expected_replay(odd_dir, lambda key: 0.05 * key[1]))
+    class HeavyBall:
+        def initial_state(self, training):
+            return np.zeros(2 * 17)
+
+        def step(self, training, step_num, state, inputs, labels):
+            n_calls.add(1)
+            weights, velocity = np.split(state, 2)
+            gradient = (1 / (1 + np.exp(-inputs @ weights)) - labels) @ inputs / len(labels)
+            velocity = 0.9 * velocity - rate_of(training, step_num) * gradient
+            return np.append(weights + velocity, velocity)
+
+    monkeypatch.setattr(replay, "MAX_REPEATED_PASSES", repeated_passes)
+    n_calls, expected = spark.sparkContext.accumulator(0), expected_replay(odd_dir, rate_of, momentum=0.9)
+    replayed = training.replay_minibatch_training(spark, odd_dir, objective=HeavyBall(), leg_rows=leg_rows)
+    assert_same_rows(replayed, expected)
+    n_steps = sum(rows[-1]["n_steps"] for rows in grouped(expected, *TRAINING).values())
+    assert n_calls.value <= (repeated_passes + 2) * n_steps
 
 
 def set_members(examples, draws: list[Draw]) -> list[dict]:
@@ -138,7 +157,7 @@ def test_histories_report_every_epoch_and_test_the_best_one(spark, odd_dir):
             key = {"boot_num": draw.set_id, "epoch": epoch, "phase": phase}
             metrics = six_metrics(weights, *data[phase])
             expected += [key | {"metric": f"{phase}_{name}", "metric_value": value} for name, value in metrics.items()]
-    histories = training.bootstrap_histories(spark, odd_dir, learning_rate=1.0, n_bootstraps=2, n_epochs=4)
+    histories = training.bootstrap_histories(spark, odd_dir, learning_rate=1.0, n_bootstraps=2, n_epochs=4, n_workers=1)
     assert_same_rows(histories, expected, tolerance=1e-6)
 
 
@@ -160,10 +179,18 @@ def test_refitting_equals_logistic_regressions_on_the_same_sets(spark, study_dir
     assert_same_rows(training.balance_effect_refit(spark, study_dir), expected)
 
 
-def test_refitting_ends_even_if_the_classes_can_be_separated(spark, small_study_dir, caplog):
+def test_refitting_ends_even_if_the_classes_can_be_separated(spark, small_study_dir):
     results = training.balance_effect_refit(spark, small_study_dir).collect()
     assert all(row.auc is None or 0 <= row.auc <= 1 for row in results)
-    assert "did not converge" not in caplog.text
+
+
+def test_a_fit_that_does_not_converge_is_an_error_and_leaves_no_shards_behind(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_NEWTON_PASSES", 1)
+    scratch = Folder(spark, f"{shared_root(spark)}/evenkeel-scratch")
+    before = scratch.names()
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        training.balance_effect_refit(spark, odd_dir)
+    assert scratch.names() == before
 
 
 @pytest.fixture(scope="module")
@@ -185,7 +212,7 @@ def test_sets_that_share_one_shard_train_exactly_like_sequential_descent(two_set
         sgd.Training(set_id, {"learning_rate": rate}, n_epochs=4, batch_size=24, seed=3, monitor=monitor)
         for set_id, rate, monitor in ((0, 0.05, "auc"), (1, 0.2, "acc"))
     ]
-    for fit in sgd.fit(pack(Layout(10_000)), trainings, LinearHead()):
+    for fit in sgd.fit(pack(Layout(10_000, n_workers=1)), trainings, LinearHead()):
         train, val = (data[fit.training.set_id, split] for split in ("train", "val"))
         path = minibatch_descent(*train, fit.training.params["learning_rate"], n_epochs=4, seed=3)
         monitored = {
@@ -197,11 +224,11 @@ def test_sets_that_share_one_shard_train_exactly_like_sequential_descent(two_set
         np.testing.assert_allclose(fit.weights, path[fit.best_epoch], rtol=1e-6)
 
 
-@pytest.mark.parametrize(("shared", "fetched_tasks"), [(True, 0), (False, shards.MAX_FETCHED_TASKS)])
-def test_many_shards_with_one_batch_each_train_like_full_batch_descent(two_sets, monkeypatch, shared, fetched_tasks):
+@pytest.mark.parametrize("fetched_tasks", [0, shards.MAX_FETCHED_TASKS])
+def test_many_workers_with_one_batch_each_train_like_full_batch_descent(two_sets, monkeypatch, fetched_tasks):
     monkeypatch.setattr(shards, "MAX_FETCHED_TASKS", fetched_tasks)
     pack, data = two_sets
-    sets = pack(Layout(40, shared))
+    sets = pack(Layout(n_workers=15))
     assert sets.table.selectExpr("max(length(labels) / size(set_ids))").first()[0] < 80
     trainings = [sgd.Training(set_id, {"learning_rate": 0.1}, 3 - set_id, batch_size=1000, seed=3) for set_id in (0, 1)]
     for fit in sgd.fit(sets, trainings, LinearHead(sync_every=1)):
@@ -212,14 +239,36 @@ def test_many_shards_with_one_batch_each_train_like_full_batch_descent(two_sets,
         assert fit.best_value == pytest.approx(mean_loss(weights, *data[set_id, "val"]))
 
 
-def test_shards_that_never_meet_still_learn(two_sets):
+def test_workers_that_never_meet_still_learn(two_sets):
     pack, data = two_sets
     slow_and_long = sgd.Training(0, {"learning_rate": 0.01}, n_epochs=20, batch_size=24, seed=3)
-    (fit,) = sgd.fit(pack(Layout(64)), [slow_and_long], LinearHead())
+    (fit,) = sgd.fit(pack(Layout(n_workers=10)), [slow_and_long], LinearHead())
     (inputs, labels), converged = data[0, "val"], logistic_regression(*data[0, "train"])
     assert pairwise_auroc(inputs @ fit.weights, labels) > pairwise_auroc(inputs @ converged, labels) - 0.03
 
 
+@pytest.mark.parametrize("layout", [Layout(10_000, n_workers=1), Layout(30, n_workers=1), Layout(30, n_workers=4)])
+def test_steps_per_epoch_follow_the_set_and_the_workers_but_not_the_shards(two_sets, layout):
+    class StepCounter(LinearHead):
+        def step(self, weights, batches, params):
+            return weights + batches.shares.any(axis=1, keepdims=True)
+
+    pack, data = two_sets
+    trainings = [sgd.Training(set_id, {}, n_epochs=2, batch_size=1, seed=3) for set_id in (0, 1)]
+    for fit in sgd.fit(pack(layout), trainings, StepCounter()):
+        per_epoch = len(data[fit.training.set_id, "train"][1]) / layout.n_workers
+        assert fit.epoch_weights[:, 0] == pytest.approx([per_epoch, 2 * per_epoch], rel=0.02)
+
+
+def test_workers_that_cannot_hold_their_shards_take_the_same_steps(two_sets, monkeypatch):
+    trainings = [sgd.Training(set_id, {"learning_rate": 0.1}, 3 - set_id, 8 + set_id, seed=3) for set_id in (0, 1)]
+    with two_sets[0](Layout(30, n_workers=3)) as sets:
+        held = sgd.fit(sets, trainings, LinearHead())
+        monkeypatch.setattr(sgd, "MAX_HELD_SHARDS", 1)
+        for one, other in zip(held, sgd.fit(sets, trainings, LinearHead())):
+            np.testing.assert_array_equal(one.epoch_weights, other.epoch_weights)
+
+
 def test_the_caller_can_supply_the_scoring_models(spark, odd_dir):
     def linear(head: dict):
         return lambda vectors: vectors @ head["weights"] + head["bias"]

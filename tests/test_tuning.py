@@ -9,10 +9,11 @@ import pytest
 from evenkeel.functions.draws import bootstrap_seed, random_param
 from evenkeel.learning.linear import LinearHead
 from evenkeel.learning.search import propose
-from evenkeel.plans import logs_sql, tuning
+from evenkeel.plans import histories, logs, logs_sql, tuning
+from evenkeel.streaming import monitoring
 from evenkeel.study import METRICS, SPLITS
 from tests.brute_force import logistic_regression, matrices, mean_loss, pool_examples, six_metrics
-from tests.odd_study import experiment
+from tests.odd_study import experiment, odd_tables
 from tests.support import (
     ask,
     assert_same_rows,
@@ -188,3 +189,60 @@ def test_proposals_follow_the_direction_of_each_experiments_metric(spark, tmp_pa
     assert (by_loss.learning_rate, by_auc.learning_rate) == pytest.approx((0.003, 0.008), abs=0.0003)
     assert (by_loss.n_scores, by_loss.guided, unscored.n_scores, unscored.guided) == (500, True, 0, False)
     assert 0.00001 <= unscored.learning_rate <= 0.01
+
+
+def test_a_rate_that_was_tried_is_not_proposed_again(spark, tmp_path):
+    # A made-up log whose best rate is the end of the range. It shares its bin with another, so their mean hides it.
+    rates = [0.002, 0.004, 0.006, 0.008, 0.01, 0.01005]
+    lines = [json.dumps({"final": False, "params": {"learning_rate": rate}, "val_loss": -rate}) for rate in rates]
+    log = [{"model_name": "a", "line_no": line_no, "line_text": line} for line_no, line in enumerate(lines)]
+    proposal = tuning.guided_candidates(spark, write_tables(tmp_path, tuning_log=log, experiments=[experiment("a")]))
+    assert min(abs(proposal.first().learning_rate - rate) for rate in rates[-2:]) > 1e-6
+
+
+def test_an_experiment_may_monitor_a_metric_of_any_name(spark, tmp_path):
+    # Made-up lines: one has a member that only looks special, and the last is more than one object.
+    lines = [
+        '{"final": false, "params": {"learning_rate": 0.002}, "val_focal_loss": 0.5, "val_loss": 0.1}',
+        '{"final": false, "params": {"learning_rate": 0.004}, "val_focal_loss": 0.25, "_closed": "x"}',
+        '{"final": false, "params": {"learning_rate": 0.006}, "val_focal_loss": "0.1"}',
+        '{"final": false, "params": {"learning_rate": 0.008}, "val_focal_loss": 0}, {"_closed": true}]} junk',
+    ]
+    log = [{"model_name": "a", "line_no": line_no, "line_text": line} for line_no, line in enumerate(lines)]
+    tables = odd_tables() | {"tuning_log": log, "experiments": [experiment("a", monitor_metric="focal_loss")]}
+    data, out = write_tables(tmp_path, **tables), tmp_path / "out"
+    assert logs.best_logged_params(spark, data).collect() == [("a", 1, "val_focal_loss", 0.25, 0.004, None)]
+    assert logs.best_candidate(spark, data).collect() == [("a", 1, 1, 0.25, 0.004, None, 2)]
+    assert {row.score for row in monitoring.stream_tuning_scores(spark, data).collect()} == {-0.5, -0.25}
+    assert tuning.guided_candidates(spark, data).select("guided", "n_scores").collect() == [(True, 2)]
+    assert tuning.final_model_test(spark, data, out_dir=str(out)).collect() == [("a", 0.004, *[None] * 6)]
+    assert [row["monitor_metric"] for row in stored_rows(spark, out / "unclosed")] == ["focal_loss"]
+
+
+def test_both_arms_of_the_study_come_within_the_stated_distance_of_logistic_regression(spark, study_dir):
+    train, (inputs, labels) = (matrices(pool_examples(study_dir, split)) for split in ("train", "test"))
+    baseline = pairwise_auroc(inputs @ logistic_regression(*train), labels)
+    assert [row.test_auc > baseline - 0.05 for row in tuning.twin_study(spark, study_dir).collect()] == [True, True]
+
+
+def test_the_history_and_log_jobs_run_on_recorded_experiments(spark, odd_dir, tmp_path):
+    out, counts = str(tmp_path), {"n_random": 1, "n_guided": 1, "n_bootstraps": 2, "n_epochs": 3}
+    settings = counts | {"rate_range": (1.0, 9.0), "out_dir": out}
+    history = rows_of(tuning.record_named_experiment(spark, odd_dir, **settings))
+    tuning.record_named_experiment(spark, odd_dir, model_name="other/one", balanced=False, **settings)
+    assert_same_rows(tuning.record_named_experiment(spark, odd_dir, **settings), history, tolerance=0)
+
+    assert len(history) == 4 * (3 * 2 + 1) * len(METRICS) and history[0]["model_name"] == "linear_bal_a"
+    for row in history:
+        assert row["logged_value"] == (row["metric_value"] if row["phase"] == "test" else None)
+        assert (row["saved"] is not None) == ((row["phase"], row["metric"]) == ("val", "val_loss"))
+
+    lines = logged_lines(tmp_path / "tuning_log")
+    logged = [(line["run_num"], line["boot_num"], line["best_epoch"], line["val_loss"]) for line in lines]
+    assert sorted(row[1:5] for row in histories.best_epoch(spark, out).collect()) == sorted(logged)
+    assert len(lines) == logs.tuning_log_scan(spark, out).count() == 8
+    assert {row.n_boots for row in histories.learning_curves(spark, out).collect()} == {2}
+    assert {row.model_name for row in logs.best_candidate(spark, out).collect()} == {"linear_bal_a", "other/one"}
+    make_up = logs.demographics_log_scan(spark, out).where("class_name = 'pos' AND split_name = 'train'")
+    totals = make_up.groupBy("model_name", "line_no", "feature").sum("n_images").collect()
+    assert len(totals) == 8 * 3 and all(0 < row[-1] <= history[0]["train_cases"] for row in totals)
