@@ -76,7 +76,7 @@ def _counted(keys: DataFrame) -> tuple[DataFrame, int]:
 def _filled(level: _Level, keys: DataFrame) -> _Level:
     """Set the bits of ``keys``. At most one row per word of the level is fetched."""
     bits = keys.select(F.explode(level.positions(F.col("key"))).alias("bit"))
-    words = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
-    for index, word in zip(*(values.to_pylist() for values in words.columns)):
+    words = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+    for index, word in words.collect():
         level.words[index] = word
     return level
