@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from evenkeel.llm.arrays import owners_of, ranges, runs_of, scramble
+from evenkeel.llm.arrays import runs_of, scramble, split_ranges
 
 # Windows are hashed in chunks that fit the processor's cache. The low bits of a hash then make way for its position.
 CHUNK_WINDOWS = 1 << 14
@@ -41,16 +41,9 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, width: int, anchor_byte
     # In periodic text one anchor returns every few bytes. Joining its runs keeps their number small.
     firsts, n_joined = runs_of(owners, anchors[runs])
     lasts = firsts + n_joined - 1
-    n_parts = -((cuts[firsts] - ends[lasts]) // MAX_RUN_WINDOWS)
-    firsts, lasts = firsts[owners_of(n_parts)], lasts[owners_of(n_parts)]
-    starts = cuts[firsts] + MAX_RUN_WINDOWS * ranges(np.zeros_like(n_parts), n_parts)
-    return Runs(
-        owners[firsts],
-        starts - offsets[owners[firsts]],
-        np.minimum(ends[lasts] - starts, MAX_RUN_WINDOWS),
-        anchors[runs[firsts]],
-        places[runs[firsts]] != places[runs[lasts]],
-    )
+    joined, starts, n_windows = split_ranges(cuts[firsts], ends[lasts] - cuts[firsts], MAX_RUN_WINDOWS)
+    owners, firsts, lasts = owners[firsts[joined]], runs[firsts[joined]], runs[lasts[joined]]
+    return Runs(owners, starts - offsets[owners], n_windows, anchors[firsts], places[firsts] != places[lasts])
 
 
 def _minimizers(data: np.ndarray, width: int, anchor_bytes: int) -> np.ndarray:

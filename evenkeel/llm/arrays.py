@@ -22,6 +22,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def split_ranges(starts: np.ndarray, lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut ranges into parts of at most ``limit`` positions. Gives each part's range, start and length."""
+    n_parts = -(-lengths // limit)
+    owners, skipped = owners_of(n_parts), limit * ranges(np.zeros_like(n_parts), n_parts)
+    return owners, starts[owners] + skipped, np.minimum(lengths[owners] - skipped, limit)
+
+
 def totals_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each sequence, which is 0 for an empty one."""
     totals, filled = np.zeros(len(lengths), np.result_type(values, np.int64)), lengths > 0

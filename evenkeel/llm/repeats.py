@@ -15,6 +15,7 @@ Hashes only decide where text goes. A collision costs a little work, but never c
 
 import math
 from functools import reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,14 @@ from evenkeel.llm.arrays import (
     ranges,
     runs_of,
     scramble,
+    split_ranges,
+    stretches,
     totals_of,
 )
 from evenkeel.llm.batches import Batches, derive, portions, whole_groups
 from evenkeel.llm.bwt import first_windows
 from evenkeel.operators.joins import Lookup
-from evenkeel.session import arrow_schema
+from evenkeel.session import arrow_schema, shuffle_partitions
 from evenkeel.sources.scratch import Scratch
 
 # Anchor lengths as shares of the window. The last is the window itself, which few distinct pieces can share.
@@ -99,7 +102,7 @@ def remove_repeats(
 def _suspects(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
     """Per ``doc_id``, the ``runs`` of windows whose anchor occurs more than once in the corpus."""
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    n_buckets = max(n_bytes // BUCKET_TEXT_BYTES, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_buckets = max(n_bytes // BUCKET_TEXT_BYTES, shuffle_partitions(texts.sparkSession))
     entry_columns = arrow_schema(ENTRIES).names
 
     def deal(batches: Batches) -> Batches:
@@ -135,9 +138,13 @@ def _cut_out(suspected: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
         for portion in portions(batches, "text", MAX_SHARD_BYTES):
             data, offsets = bytes_of(portion["text"])
             owners, starts, n_windows = _runs_in(_window_mask(portion["runs"], offsets, width), offsets)
-            passages = _excerpts(data, offsets[owners] + starts, n_windows + width - 1)
-            places = portion.select(["doc_id", "variant"]).take(owners).append_column("start", pa.array(starts))
-            yield _pieces(places.append_column("piece", passages), width, anchor_bytes)
+            # Pieces overlap and so take several times the room of their text. A long text is cut a part at a time.
+            runs, starts, n_windows = split_ranges(starts, n_windows, INDEXED_BYTES)
+            places = portion.select(["doc_id", "variant"]).take(owners[runs]).append_column("start", pa.array(starts))
+            starts, lengths = offsets[owners[runs]] + starts, n_windows + width - 1
+            for part in starmap(slice, stretches(lengths, INDEXED_BYTES)):
+                passages = _excerpts(data, starts[part], lengths[part])
+                yield _pieces(places[part].append_column("piece", passages), width, anchor_bytes)
 
     return _folded(suspected.mapInArrow(cut, PIECES))
 
