@@ -19,7 +19,6 @@ from evenkeel.llm.repeats import remove_repeats
 from evenkeel.llm.token_rollups import TokenRollup, count_tokens, inserts
 from evenkeel.llm.toxicity import fit_toxicity
 from evenkeel.llm.url_filter import judge_urls
-from evenkeel.session import small_table
 from evenkeel.sources.catalog import read_as_stored, spread, table_path
 from evenkeel.sources.folders import output_folder
 
@@ -64,7 +63,9 @@ def url_verdicts(
 ) -> DataFrame:
     """Allow or block the URL of every page. ``rules`` are triples of verdict, host and path."""
     pages = read_as_stored(spark, data_dir, "pages", ["page_id", "url"]).select("page_id", "url")
-    return judge_urls(pages, small_table(spark, rules, "verdict string, host string, path string"), default).drop("url")
+    triples = spark.range(1).select(F.explode(F.lit([*map(list, rules)]).cast("array<array<string>>")).alias("triple"))
+    listed = triples.selectExpr("triple[0] AS verdict", "triple[1] AS host", "triple[2] AS path")
+    return judge_urls(pages, listed, default).drop("url")
 
 
 def class_lm_scores(spark: SparkSession, data_dir: str, *, n_classes: int = 64) -> DataFrame:
