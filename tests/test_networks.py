@@ -83,7 +83,8 @@ def test_an_onnx_model_can_be_the_backbone(spark, tmp_path):
     contents = [encode_png(np.full((3, 5, 1), grey), 0) for grey in range(5)]
     files = [{"file_path": str(grey), "modified_at": START, "content": png} for grey, png in enumerate(contents)]
     data = write_tables(tmp_path, image_files=files)
-    extracted = networks.extract_backbone_features(spark, data, network=f"{data}/means.onnx", batch_size=2).collect()
+    options = {"network": f"{data}/means.onnx", "size": (12, 8), "batch_size": 2}
+    extracted = networks.extract_backbone_features(spark, data, **options).collect()
     assert len(extracted) == 5
     for row in extracted:
         means = (int(row.file_path) / 255 - np.array([0.485, 0.456, 0.406])) / [0.229, 0.224, 0.225]
