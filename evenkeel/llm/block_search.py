@@ -25,8 +25,8 @@ def top_k(
     k: int,
     skip_own: bool = True,
     block_size: int = 8,
-    shard_rows: int = 16_384,
-    query_rows: int = 1_024,
+    shard_rows: int = 65_536,
+    query_rows: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` highest scores, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -35,14 +35,14 @@ def top_k(
     share an id, the one with the least vector counts. Short vectors are filled with zeros, and a score beyond the range
     of a long is reported as the nearest long.
 
-    A task searches one shard of about ``shard_rows`` candidates for about ``query_rows`` queries, both dealt by a hash
-    of the id, and passes on ``k`` rows per query.
+    A task searches one shard of up to about ``shard_rows`` candidates for up to about ``query_rows`` queries, both
+    dealt by a hash of the id, and passes on ``k`` rows per query. There is at least one shard per core.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
     queries, candidates = _usable(queries), _usable(candidates)
     n_batches = max(math.ceil(queries.count() / query_rows), 1)
-    n_shards = max(math.ceil(candidates.count() / shard_rows), 1)
+    n_shards = max(math.ceil(candidates.count() / shard_rows), queries.sparkSession.sparkContext.defaultParallelism)
     no_hits = arrow_schema(HITS).empty_table()
 
     def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):

@@ -27,7 +27,7 @@ def test_tiles_give_the_brute_force_result_with_ties_and_huge_components(spark,
     vectors = {vec_id: draw.integers(-largest, largest, draw.integers(5)).tolist() for vec_id in range(-20, 100)}
     odd = [(None, [1]), (500, None), (501, [1, None]), (7, vectors[7]), (7, [largest + 1])]
     table = small_table(spark, [*vectors.items(), *odd], VECTORS).withColumn("shard", F.lit("x"))
-    found = top_k(table, table, 5, block_size=2, shard_rows=50, query_rows=70)
+    found = top_k(table, table, 5, block_size=2, shard_rows=12, query_rows=70)
     assert sorted(map(tuple, found.collect())) == brute_force(vectors, 5)
 
 
