@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import regex
 import tokenizers
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.arrays import as_lists, bytes_of, elements_of, totals_of
@@ -58,7 +58,7 @@ class Vocabulary:
 
         self.version = f"{Path(path).stem}@{hashlib.sha256(content).hexdigest()[:8]}"
         self.word_end = model["end_of_word_suffix"]
-        self.tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)])
+        self.tokens = [by_id.get(number) for number in range(max(by_id) + 1)]
         self._merges = Merges(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3))
         self._byte_ids = np.array([ids[character] for character in characters])
         self._last_byte_ids = np.array([ids[character + self.word_end] for character in characters])
@@ -71,16 +71,12 @@ class Vocabulary:
         parts = (words[start : start + WORDS_PER_MERGE] for start in range(0, len(words) + 1, WORDS_PER_MERGE))
         return pa.concat_arrays([self._merge_pieces(list(map(split, part))) for part in parts])
 
-    def spellings(self) -> pa.Array:
-        """The bytes that each token stands for, with a space for the end of a word."""
-
-        def spell(token: str) -> bytes:
-            if token in self._specials:
-                return f"{token} ".encode()
-            letters = token.removesuffix(self.word_end)
-            return bytes(map(BYTE_OF_CHARACTER.get, letters)) + b" " * (letters != token)
-
-        return pa.array([token and spell(token) for token in self.tokens.to_pylist()], pa.binary())
+    def spelling(self, token: str) -> bytes:
+        """The bytes that a token stands for, with a space for the end of a word."""
+        if token in self._specials:
+            return f"{token} ".encode()
+        letters = token.removesuffix(self.word_end)
+        return bytes(map(BYTE_OF_CHARACTER.get, letters)) + b" " * (letters != token)
 
     def _splitter(self):
         """A function from a word to its normalised pieces. A special token is a piece with a space before it."""
@@ -154,24 +150,22 @@ class Encoder:
         return derive(valid, "text", "ids array<int>", encode_portion, dropped=["text"])
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, readable: bool = False) -> DataFrame:
-    """``encoded`` with a ``text`` in place of each list of ``ids``.
+def decode(ids: Column, vocabulary: Vocabulary, readable: bool = False) -> Column:
+    """The text of a list of ``ids``. The vocabulary becomes a constant of the plan, so no Python worker is needed.
 
     The text is the tokens as the vocabulary writes them, joined by spaces, which is what a tokenizer file without a
     decoder defines. If ``readable``, it is the normalised words instead, joined by spaces. A null list is empty, and
     ids that are null or unknown are skipped.
     """
-    tokens, separator = (vocabulary.spellings(), b"") if readable else (vocabulary.tokens.cast(pa.binary()), b" ")
-    exists = np.append(tokens.is_valid().to_numpy(zero_copy_only=False), False)
 
-    def decode_portion(portion: pa.RecordBatch) -> list:
-        ids = portion["ids"].flatten().fill_null(-1).to_numpy().clip(-1, len(tokens))
-        n_tokens = totals_of(exists[ids], portion["ids"].value_lengths().fill_null(0).to_numpy())
-        return [pc.binary_join(as_lists(tokens.take(ids[exists[ids]]), n_tokens), separator)]
+    def joined(entries: list[str | None], separator: str) -> Column:
+        table = F.from_json(F.lit(json.dumps(entries)), "array<string>")
+        return F.concat_ws(separator, F.transform(ids, lambda number: F.get(table, number)))
 
-    text = F.col("text").cast("string")
-    decoded = derive(encoded, "ids", "text binary", decode_portion, dropped=["ids"])
-    return decoded.withColumn("text", F.rtrim(F.make_valid_utf8(text)) if readable else text)
+    if not readable:
+        return joined(vocabulary.tokens, " ")
+    spelled = joined([token and vocabulary.spelling(token).hex() for token in vocabulary.tokens], "")
+    return F.rtrim(F.make_valid_utf8(F.unhex(spelled).cast("string")))
 
 
 def _interleaved(from_first: np.ndarray, first: pa.ListArray, second: pa.ListArray) -> pa.ListArray:

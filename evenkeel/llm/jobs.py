@@ -151,10 +151,13 @@ def nearest_vectors(
 def bpe_digests(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests by which to compare both with another implementation."""
     documents, vocabulary = read_documents(spark, data_dir).select("doc_id", "text"), read_vocabulary(tokenizer)
-    encoded = bpe.Encoder(vocabulary, documents).encode(documents)
-    digest = F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256)
-    digested = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": digest})
-    return bpe.decode(digested, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    encoded, ids = bpe.Encoder(vocabulary, documents).encode(documents), F.col("ids")
+    return encoded.select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, *, min_bytes: int = 100) -> DataFrame:
