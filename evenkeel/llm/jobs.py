@@ -110,11 +110,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.
 
 
 def packed_sequences(
-    spark: SparkSession, data_dir: str, *, capacities: Sequence[int] = tuple(DEFAULT_COSTS)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    capacities: Sequence[int] = tuple(DEFAULT_COSTS),
+    tokenizer: str | None = None,
 ) -> DataFrame:
-    """Place the words of all documents in training sequences, each as long as one of the ``capacities``."""
-    lengths = read_documents(spark, data_dir).select("doc_id", n_words(F.col("text")).alias("n_tokens"))
-    return pack(lengths, step_costs(capacities))
+    """Place the tokens of all documents in training sequences, each as long as one of the ``capacities``.
+
+    Tokens are those of the file ``tokenizer``, or else words.
+    """
+    documents, n_tokens = read_documents(spark, data_dir).select("doc_id", "text"), n_words(F.col("text"))
+    if tokenizer:
+        documents, n_tokens = bpe.Encoder(read_vocabulary(tokenizer), documents).encode(documents), F.size("ids")
+    return pack(documents.select("doc_id", n_tokens.alias("n_tokens")), step_costs(capacities))
 
 
 def add_token_counts(

@@ -1,3 +1,5 @@
+import os
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 from evenkeel.llm import jobs
 from evenkeel.llm.packing import DEFAULT_COSTS, best_fit, pack
 from evenkeel.session import small_table
-from tests.llm.corpus import stored_texts, words_of
+from tests.llm.corpus import documents, save, stored_texts, words_of
 from tests.support import assert_same_rows, grouped, rows_of
 
 COSTS = {4: 5, 10: 10, 16: 20}
@@ -66,3 +68,9 @@ def test_the_corpus_is_packed_with_little_padding(spark, study_dir):
     lengths = {doc_id: len(words_of(text)) for doc_id, text in stored_texts(study_dir).items() if words_of(text)}
     assert_sound(rows, lengths, DEFAULT_COSTS)
     assert sum(lengths.values()) > 0.99 * sum(capacity for _, capacity in grouped(rows, "sequence_id", "capacity"))
+
+
+def test_a_tokenizer_can_measure_the_documents(spark, tmp_path):
+    data = save(documents(spark, [(1, "It's 42."), (2, None)]), tmp_path, "documents")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)
+    assert_sound(rows_of(jobs.packed_sequences(spark, data, capacities=[1, 4], tokenizer=tokenizer)), {1: 5}, [1, 4])
