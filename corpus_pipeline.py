@@ -68,18 +68,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Put the columns other than id and text into one struct, where no operator's column can replace them."""
+    """Put all columns but the text into one struct, where no operator's column can replace them."""
     others = map(column, docs.drop("text").columns)
     return docs.select("doc_id", F.col("text").cast("string"), F.struct(*others).alias("others"))
 
 
 def _unwrapped(rows: DataFrame, like: DataFrame, new_text: Column | None = None) -> DataFrame:
+    """Give wrapped ``rows`` the columns of ``like`` again, with a ``new_text`` and its length if there is one."""
     changed = {"text": F.col("text")} if new_text is None else {"text": new_text, "n_chars": F.length(new_text)}
-    return rows.select(
-        [
-            (changed[field.name].cast(field.dataType) if field.name in changed else F.col("others")[field.name]).alias(
-                field.name
-            )
-            for field in like.schema
-        ]
-    )
+    values = {name: F.col("others")[name] for name in like.columns} | changed
+    return rows.select(*(values[field.name].cast(field.dataType).alias(field.name) for field in like.schema))
