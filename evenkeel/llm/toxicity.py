@@ -31,6 +31,8 @@ COPY_SKETCH = MinHash(threshold=0.9, n_hashes=128)
 
 # Before any evidence, which is a log likelihood ratio, about one cue in 20,000 is taken to point to toxicity.
 PRIOR_LOG_ODDS = -10
+# A cue must raise the odds that a document is toxic by this factor at least. Common words pass weaker tests by chance.
+MIN_ODDS_RATIO = 3
 
 VERDICT = """score double, predicted int,
     offending array<struct<start_byte: long, end_byte: long, score: double, sentence: string>>"""
@@ -77,12 +79,18 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_labelled: int = 40_000, n_cues: int = 2_000, cue_cost: float = 4
+    documents: DataFrame,
+    labels: DataFrame,
+    max_labelled: int = 40_000,
+    n_cues: int = 2_000,
+    max_cue_uses: int = 2_000_000,
+    cue_cost: float = 4,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks, by ``doc_id``, as ``toxic`` (1) or not (0).
 
     At most ``max_labelled`` labels are used, chosen by a hash of the id. Spark ranks all cues of those documents by how
-    strongly they point to toxicity, and ``noisy_or.fit`` weighs the first ``n_cues`` of them. A cue whose link to
+    strongly they point to toxicity, and ``noisy_or.fit`` weighs the first ``n_cues`` of them, as far as they occur
+    ``max_cue_uses`` times together, which bounds what is fetched however long the texts are. A cue whose link to
     toxicity may be chance is kept only if it lowers the log loss by ``cue_cost``.
 
     Null ids and labels are ignored, copies and near copies count once, and of contradicting labels toxic wins. Without
@@ -94,7 +102,7 @@ def fit_toxicity(
     with Scratch(documents.sparkSession, "toxicity") as scratch:
         numbered = labelled.select("text", "toxic", F.monotonically_increasing_id().alias("row"))
         examples = _without_copies(scratch.table(numbered))
-        cues, credibility = _telling_cues(examples, n_cues)
+        cues, credibility = _telling_cues(examples, n_cues, max_cue_uses)
         weights, leak = noisy_or.fit(_bags(examples, cues), credibility, cue_cost)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], leak)
 
@@ -137,7 +145,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(copies), "row", "anti").drop("row")
 
 
-def _telling_cues(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
+def _telling_cues(examples: DataFrame, limit: int, max_uses: int) -> tuple[pa.Array, np.ndarray]:
     """The cues whose documents are most surprisingly often toxic, strongest first, and how likely that is no chance."""
     toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if toxic_share in (None, 0, 1):
@@ -152,8 +160,8 @@ def _telling_cues(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray
             pairs = np.sort(owners << 32 | codes)
             pairs = pairs[runs_of(pairs)[0]]
             present = pairs & 0xFFFFFFFF
-            counts = (np.bincount(found, minlength=n_codes) for found in (present, present[toxic[pairs >> 32]]))
-            yield pa.record_batch([coded.dictionary, *counts], names=["cue", "n_all", "n_toxic"])
+            counts = (np.bincount(found, minlength=n_codes) for found in (present, present[toxic[pairs >> 32]], codes))
+            yield pa.record_batch([coded.dictionary, *counts], names=["cue", "n_all", "n_toxic", "n_uses"])
 
     def count_all(batches: Batches) -> Batches:
         return presummed((part for portion in portions(batches, "text") for part in count(portion)), "cue")
@@ -161,12 +169,15 @@ def _telling_cues(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray
     def surprise(n_found: Column, expected_share: float) -> Column:
         return F.zeroifnull(n_found * F.log(n_found / (F.col("n_all") * expected_share)))
 
-    partial = examples.mapInArrow(count_all, "cue string, n_all long, n_toxic long").dropna()
+    partial = examples.mapInArrow(count_all, "cue string, n_all long, n_toxic long, n_uses long").dropna()
     counts = partial.groupBy("cue").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
     n_all, n_toxic = F.col("n_all"), F.col("n_toxic")
     evidence = surprise(n_toxic, toxic_share) + surprise(n_all - n_toxic, 1 - toxic_share)
-    pointing = counts.where(n_toxic > toxic_share * n_all)
-    ranked = {cue: found for cue, *found in pointing.orderBy(evidence.desc(), F.length("cue"), "cue").take(limit)}
+    pointing = counts.where(n_toxic * (1 - toxic_share) > MIN_ODDS_RATIO * (n_all - n_toxic) * toxic_share)
+    ranked, room = {}, max_uses
+    for row in pointing.orderBy(evidence.desc(), F.length("cue"), "cue").take(limit):
+        if row.n_uses <= room:
+            ranked[row.cue], room = (row.n_all, row.n_toxic), room - row.n_uses
     return pa.array(list(ranked), pa.string()), np.array([_credibility(cue, ranked, toxic_share) for cue in ranked])
 
 
