@@ -1,5 +1,7 @@
 """What the trainers need from a model. ``linear.LinearHead`` is the built-in one."""
 
+from __future__ import annotations
+
 from collections.abc import Collection, Mapping
 from typing import NamedTuple, Protocol
 

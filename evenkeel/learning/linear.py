@@ -1,5 +1,7 @@
 """Linear classifiers on feature vectors, and their exact full-batch training. The last weight is the bias."""
 
+from __future__ import annotations
+
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple

@@ -5,7 +5,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -21,12 +20,9 @@ def shared_root(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return _single_machine_root()
-
-
-@cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="evenkeel-")
+    folder = tempfile.mkdtemp(prefix="evenkeel-")
+    context.setCheckpointDir(folder)
+    return folder
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:

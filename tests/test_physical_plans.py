@@ -1,11 +1,16 @@
 """What the jobs ask of the cluster: which columns they read, what they shuffle, and what a lost task does to them."""
 
+import importlib
+import pkgutil
 import re
+import subprocess
+import sys
 
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
+import evenkeel
 from evenkeel.operators import joins, phases
 from evenkeel.operators.balancing import balance
 from evenkeel.operators.images import with_listings
@@ -126,3 +131,11 @@ def test_lost_tasks_change_no_count_no_draw_and_no_metric(spark, odd_dir):
     undisturbed = rows_of(balance(cases, controls, MATCHING_FEATURES))
     assert_same_rows(balance(cases, failing_once(controls), MATCHING_FEATURES), undisturbed)
     assert_same_rows(phases.per_phase(failing_once(predictions)), rows_of(phases.per_phase(predictions)))
+
+
+def test_all_code_can_travel_to_a_machine_that_lacks_the_package(tmp_path):
+    names = (found.name for found in pkgutil.walk_packages(evenkeel.__path__, "evenkeel."))
+    modules = [importlib.import_module(name) for name in names if not name.endswith(("__main__", ".cli"))]
+    code = [value for module in modules for value in vars(module).values() if callable(value)]
+    receiver = "import pickle, sys; sys.modules['evenkeel'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", receiver], input=cloudpickle.dumps(code), cwd=tmp_path, check=True)

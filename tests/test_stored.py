@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.session import concurrently, small_table
 from evenkeel.sources import stored
-from evenkeel.sources.folders import output_folder, shared_root
+from evenkeel.sources.folders import Folder, output_folder, shared_root
 from evenkeel.sources.scratch import FREE_SHUFFLE_FILES, Scratch
 from evenkeel.sources.stored import StoredTable
 
@@ -74,7 +74,8 @@ def test_reading_a_missing_table_says_so(spark, tmp_path):
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_outputs_default_to_the_clusters_shared_folder():
@@ -97,5 +98,5 @@ def test_a_failure_on_another_thread_is_raised(spark):
 def test_scratch_tables_go_with_their_job_and_leave_the_session_as_it_was(spark):
     before = spark.conf.get(FREE_SHUFFLE_FILES)
     with Scratch(spark, "test") as scratch:
-        assert scratch.table(spark.range(5).repartition(2)).count() == 5 and Path(scratch.path).exists()
-    assert not Path(scratch.path).exists() and spark.conf.get(FREE_SHUFFLE_FILES) == before
+        assert scratch.table(spark.range(5).repartition(2)).count() == 5 and Folder(spark, scratch.path).names()
+    assert not Folder(spark, scratch.path).names() and spark.conf.get(FREE_SHUFFLE_FILES) == before
