@@ -134,7 +134,8 @@ def _line_judge(line: Column, rules: QualityRules):
 
 def _word_measures(found: Column, width: int) -> Column:
     starts = F.sequence(F.lit(1), F.size(found) - width + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(found, start, width)))
+    # Windows are compared by 64-bit hashes. Even within a text of a million words, two collide only once in 30 million.
+    windows = F.transform(starts, lambda start: F.xxhash64(F.slice(found, start, width)))
     n_repeated = F.when(F.size(found) > width, let(windows, lambda computed: _n_repeated_words(computed, width)))
     return F.struct(
         F.size(found).cast("long").alias("n_words"),
