@@ -22,6 +22,7 @@ from evenkeel.llm.arrays import as_binaries, as_lists, bytes_of, elements_of, of
 from evenkeel.llm.batches import Batches, derive, portions
 from evenkeel.llm.minhash import MinHash
 from evenkeel.llm.vocabulary import Words, presummed, split_words
+from evenkeel.operators.joins import Lookup
 from evenkeel.sources.scratch import Scratch
 
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
@@ -88,10 +89,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks, by ``doc_id``, as ``toxic`` (1) or not (0).
 
-    At most ``max_labelled`` labels are used, chosen by a hash of the id. Spark ranks all cues of those documents by how
-    strongly they point to toxicity, and ``noisy_or.fit`` weighs the first ``n_cues`` of them, as far as they occur
-    ``max_cue_uses`` times together, which bounds what is fetched however long the texts are. A cue whose link to
-    toxicity may be chance is kept only if it lowers the log loss by ``cue_cost``.
+    At most ``max_labelled`` labels are used, chosen by a hash of the id, and no more texts than that, however many
+    share an id. Spark ranks all cues of those texts by how strongly they point to toxicity, and ``noisy_or.fit`` weighs
+    the first ``n_cues`` of them, as far as they occur ``max_cue_uses`` times together, which bounds what is fetched
+    however long the texts are. A cue whose link to toxicity may be chance is kept only if it lowers the log loss by
+    ``cue_cost``.
 
     Null ids and labels are ignored, copies and near copies count once, and of contradicting labels toxic wins. Without
     labels of both kinds, the model has no cues and gives every document the same score, below 0.7.
@@ -101,7 +103,7 @@ def fit_toxicity(
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     with Scratch(documents.sparkSession, "toxicity") as scratch:
         numbered = labelled.select("text", "toxic", F.monotonically_increasing_id().alias("row"))
-        examples = _without_copies(scratch.table(numbered))
+        examples = _without_copies(scratch.table(numbered), max_labelled)
         cues, credibility = _telling_cues(examples, n_cues, max_cue_uses)
         weights, leak = noisy_or.fit(_bags(examples, cues), credibility, cue_cost)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], leak)
@@ -129,20 +131,18 @@ def _cue_numbers(words: pa.Array, cues: pa.Array) -> np.ndarray:
     return np.column_stack([pc.index_in(form, cues).fill_null(-1).to_numpy() for form in _cue_forms(words)])
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """The examples that come first in all of their MinHash bands. Copies would make every word of a text a cue."""
+def _without_copies(examples: DataFrame, limit: int) -> DataFrame:
+    """Up to ``limit`` examples that come first in all their MinHash bands. Copies would make every word a cue."""
 
     def bands(portion: pa.RecordBatch) -> list:
         return COPY_SKETCH.sketch(portion["text"])[-1:]
 
     ordered = examples.withColumn("order", F.xxhash64("text"))
-    sketches = derive(ordered, "text", "bands array<long>", bands, dropped=["text"], n_bytes=1 << 20).toArrow()
-    sketches = sketches.sort_by([("toxic", "descending"), ("order", "ascending")])
-    keys, n_bands = elements_of(sketches["bands"].combine_chunks())
-    is_taken = np.ones(len(keys), bool)
-    is_taken[np.unique(keys, return_index=True)[1]] = False
-    copies = examples.sparkSession.createDataFrame(sketches.select(["row"]).filter(totals_of(is_taken, n_bands) > 0))
-    return examples.join(F.broadcast(copies), "row", "anti").drop("row")
+    sketches = derive(ordered, "text", "bands array<long>", bands, dropped=["text"], n_bytes=1 << 20)
+    entries = sketches.selectExpr("explode(bands) AS band", "struct(NOT toxic, order, row, size(bands) n_bands) entry")
+    firsts = entries.groupBy("band").agg(F.min("entry").alias("entry")).groupBy("entry").count()
+    originals = firsts.where("count = entry.n_bands").orderBy("entry.order").limit(limit).select("entry.row")
+    return Lookup(originals, ["row"]).attach(examples, "semi").drop("row")
 
 
 def _telling_cues(examples: DataFrame, limit: int, max_uses: int) -> tuple[pa.Array, np.ndarray]:

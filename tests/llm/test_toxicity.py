@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from evenkeel.llm import jobs
+from evenkeel.llm import jobs, noisy_or
 from evenkeel.llm.toxicity import fit_toxicity
 from evenkeel.session import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, fold_of, prose, save, stored_labels
@@ -58,6 +58,21 @@ def test_without_labels_of_both_kinds_nothing_is_toxic(spark, labels):
     assert model.score(texts).first().predicted == 0 and model.score(documents(spark, [])).count() == 0
 
 
+def test_the_sample_stays_bounded_and_free_of_copies_when_many_rows_share_an_id(spark, monkeypatch):
+    fitted_labels, fit = [], noisy_or.fit
+
+    def recording_fit(bags, *settings):
+        fitted_labels.append(sorted(bags.labels))
+        return fit(bags, *settings)
+
+    monkeypatch.setattr(noisy_or, "fit", recording_fit)
+    texts = documents(spark, [(1, prose(seed % 30, 20)) for seed in range(300)] + [(2, prose(0, 20))])
+    labels = small_table(spark, [(1, 0), (2, 1)], LABELS)
+    fit_toxicity(texts, labels)
+    fit_toxicity(texts, labels, max_labelled=10)
+    assert fitted_labels[0] == [False] * 29 + [True] and len(fitted_labels[1]) == 10
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     rows = labelled_texts(200)
     flipped = [(doc_id, toxic ^ (fold_of(doc_id, 3) == 1)) for doc_id, _, toxic in rows]
