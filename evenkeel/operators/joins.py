@@ -10,6 +10,7 @@ from evenkeel.session import checkpoint_with_totals
 BROADCAST_BYTES = 64 << 20
 N_SALTED_KEYS = 10_000
 ROWS_PER_SALT = 250_000
+SAMPLED_PER_SALT = 100
 
 # A Bloom filter gives each key a few bits of one 64-bit word. With a word per key, it passes one other key in 30,000.
 BLOOM_BITS = 8
@@ -48,12 +49,27 @@ class Lookup:
         return rows.join(F.broadcast(words), (word == words["_word"]) & F.expr(f"({mask}) & ~_bits = 0"), "semi")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, rows_per_salt: int) -> DataFrame:
+def matching_rows(rows: DataFrame, table: DataFrame, on: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
+    """An inner ``salted_join`` in which a null key matches nothing, for a ``table`` too wide to be worth a copy."""
+    has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in on)
+    rows, table, counted = (side.where(has_key) for side in (rows, table, counted or rows))
+    joined = salted_join(rows, table, on, "inner", ROWS_PER_SALT, counted)
+    return joined.select(*on, *joined.drop(*on).columns)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, rows_per_salt: int, counted: DataFrame | None = None
+) -> DataFrame:
     """Spread the rows of each heavy key over several salts, and repeat its row of ``table`` for every one of them.
 
     A key outside the heaviest N holds at most 1/N of the rows, and is joined unsalted. Null keys match.
+
+    Any salts give the same result, so keys are weighed by a sample: of ``rows``, or of a table that is ``counted`` in
+    their place because it is cheaper to read, such as the one that they are derived from.
     """
-    heavy = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where("_salts > 1")
+    share = min(SAMPLED_PER_SALT / rows_per_salt, 1.0)
+    sampled = (counted or rows).select(*on).sample(share, seed=0)
+    heavy = sampled.groupBy(*on).agg(F.ceil(F.count("*") / (share * rows_per_salt)).alias("_salts")).where("_salts > 1")
     salts, totals = checkpoint_with_totals(heavy.orderBy(F.desc("_salts")).limit(N_SALTED_KEYS), n_keys=F.count("*"))
     if not totals["n_keys"]:
         return _null_safe_join(rows, table, on, how)

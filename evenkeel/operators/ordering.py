@@ -14,11 +14,6 @@ from evenkeel.session import checkpoint
 
 COUNTER_BLOCK_BITS = 12
 
-# A group gets one block per doubling of its values for every so many rows that it has, up to a limit that keeps
-# the table of its blocks small as well.
-VALUE_BLOCK_ROWS = 50_000
-MAX_BLOCKS_PER_DOUBLING = 1 << 16
-
 # For each kind of total: the aggregate, and how a block's own total combines with a carried one, which may be null.
 _TOTALS = {
     "sum": (F.sum, lambda own, carried: F.coalesce(own + carried, own, carried)),
@@ -31,17 +26,6 @@ def counter_block(counter: str) -> Column:
     return F.shiftright(counter, COUNTER_BLOCK_BITS)
 
 
-def value_block(value: str, group_size: str) -> Column:
-    """Ascending blocks of a finite number, on a logarithmic scale. A small group is a single block.
-
-    The larger a group is, the narrower its blocks are, and the fewer single-precision values fit into one.
-    """
-    per_doubling = F.expr(f"least({group_size} DIV {VALUE_BLOCK_ROWS}, {MAX_BLOCKS_PER_DOUBLING})")
-    # No double is smaller than 2 ** -1074, so the shifted logarithm is positive. That of zero is null.
-    magnitude = F.ceil(per_doubling * (F.log2(F.abs(value)) + 1075))
-    return F.zeroifnull(F.sign(value).cast("int") * magnitude)
-
-
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], block: Column, totals: Mapping[str, str]
 ) -> DataFrame:

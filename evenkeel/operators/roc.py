@@ -78,19 +78,17 @@ def approximate_auroc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One point per group and distinct logit: the counts and rates of both classes at or above that ``threshold``."""
-    steps = checkpoint(
-        scored.groupBy(*by, F.col("logit").alias("threshold")).agg(
-            F.expr("count_if(label = 1) AS tp"), F.expr("count_if(label = 0) AS fp")
-        )
-    )
-    totals = steps.groupBy(*by).agg(
-        F.sum("tp").alias("n_cases"), F.sum("fp").alias("n_controls"), F.count("*").alias("n_steps")
-    )
-    descending_block = -ordering.value_block("threshold", "n_steps")
-    points = ordering.running_totals(
-        Lookup(totals, by).attach(steps), by, [F.desc("threshold")], descending_block, {"tp": "sum", "fp": "sum"}
+    """One point per group and distinct logit: the counts and rates of both classes at or above that ``threshold``.
+
+    The counts run in blocks that are Spark's range partitions, and so about equally large however the logits crowd.
+    """
+    order = F.desc("threshold")
+    merged = scored.groupBy(*by, F.col("logit").alias("threshold")).agg(
+        F.expr("count_if(label = 1) AS tp"), F.expr("count_if(label = 0) AS fp")
     )
+    steps = checkpoint(merged.repartitionByRange(*by, order).withColumn("block", F.spark_partition_id()))
+    totals = Lookup(steps.groupBy(*by).agg(F.sum("tp").alias("n_cases"), F.sum("fp").alias("n_controls")), by)
+    points = ordering.running_totals(totals.attach(steps), by, [order], F.col("block"), {"tp": "sum", "fp": "sum"})
     return points.selectExpr(
         *by, "threshold", "tp", "fp", "try_divide(tp, n_cases) AS tpr", "try_divide(fp, n_controls) AS fpr"
     )

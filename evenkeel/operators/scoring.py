@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.scores import sigmoid
 from evenkeel.functions.vectors import linear_logit, usable_vector
-from evenkeel.operators.joins import Lookup
+from evenkeel.operators.joins import Lookup, matching_rows
 from evenkeel.operators.ordering import number_rows
 
 MAX_INLINED_HEADS = 256
@@ -19,7 +19,7 @@ Model = Callable[[np.ndarray], np.ndarray]
 
 def with_vectors(listings: DataFrame, features: DataFrame) -> DataFrame:
     """The listings whose image has a usable vector, with that vector as ``features``."""
-    return listings.join(features.where(usable_vector()), "png_path")
+    return matching_rows(listings, features.where(usable_vector()), ["png_path"])
 
 
 def head_scorer(heads: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.levels import feature_values, level, levels
 from evenkeel.functions.metric_names import phase_metric_map, required_metric
 from evenkeel.operators import phases, roc
+from evenkeel.operators.joins import matching_rows
 from evenkeel.operators.pools import labelled
 from evenkeel.operators.predictions import audit, broken_outputs, usable_cells, usable_outputs
 from evenkeel.operators.twins import side_by_side
@@ -89,8 +90,8 @@ def auroc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _closing_with_manifest(spark: SparkSession, data_dir: str, sized_by: Sequence[str]) -> DataFrame:
-    closing = _closing_passes(spark, data_dir)
-    outputs = usable_outputs(closing, "row_id").join(labelled(*read_manifests(spark, data_dir)), list(LISTING))
+    closing, listings = _closing_passes(spark, data_dir), labelled(*read_manifests(spark, data_dir))
+    outputs = matching_rows(usable_outputs(closing, "row_id"), listings, LISTING, counted=closing)
     return roc.with_group_size(outputs, closing, sized_by)
 
 

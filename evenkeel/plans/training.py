@@ -13,6 +13,7 @@ from evenkeel.learning.descent import ResumableDescent
 from evenkeel.learning.linear import LinearHead, logistic_regressions, measure
 from evenkeel.learning.shards import Layout, Shards, pool_shards, set_shards
 from evenkeel.operators.bootstraps import run_draws, twin_draws
+from evenkeel.operators.joins import matching_rows
 from evenkeel.operators.pools import labelled, pool_counts, tuning_pool
 from evenkeel.operators.predictions import distinct_outputs
 from evenkeel.operators.roc import binary_metrics
@@ -156,8 +157,8 @@ def replay_minibatch_training(
     vectors = with_vectors(labelled(*read_manifests(spark, data_dir)), read_table(spark, data_dir, "image_features"))
 
     def examples(phase: str) -> DataFrame:
-        seen = distinct_outputs(logged.where(F.col("phase") == phase), "row_id")
-        return seen.join(vectors.select(*LISTING, "features"), list(LISTING))
+        seen = logged.where(F.col("phase") == phase)
+        return matching_rows(distinct_outputs(seen, "row_id"), vectors.select(*LISTING, "features"), LISTING, seen)
 
     legs = replay.plan_legs(logged.where("phase = 'train'"), leg_rows)
     epochs = replay.replay(examples("train"), legs, objective or replay.GradientSteps())
