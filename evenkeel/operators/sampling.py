@@ -45,7 +45,8 @@ class Samples:
     """The samples that ``quotas`` asks of ``rows``, each of exactly its quota; one scan finds all their cut-offs.
 
     ``key`` must be unique within a group. Nothing is drawn from a group that ``quotas`` lacks. For one seed, the
-    sample for a smaller quota is part of that for a larger one.
+    sample for a smaller quota is part of that for a larger one. Rows that were already chosen by their tickets need
+    ``counted_cutoffs`` instead.
     """
 
     def __init__(self, rows: DataFrame, quotas: Lookup, key: Sequence[str]):
@@ -115,6 +116,35 @@ def _cutoffs(rows: DataFrame, quotas: Lookup, key: Sequence[str], width: float)
     )
 
 
+def counted_cutoffs(rows: DataFrame, quotas: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per ``group`` that has as many ``rows`` as its ``quota`` or more: the quota-th lowest ``ticket``, as ``cutoff``.
+
+    The tickets need not be uniform. The span of a group's n tickets is cut into about the square root of n blocks,
+    which are counted, and only the block in which the quota is reached is ranked.
+    """
+    spans = rows.groupBy(*group).agg(
+        F.count("*").alias("available"), F.min("ticket").alias("lowest"), F.max("ticket").alias("highest")
+    )
+    full = Lookup(spans.join(quotas, list(group)).where("available >= quota"), group)
+    block = "floor((double(ticket) - lowest) / (double(highest) - lowest + 1) * sqrt(available))"
+    blocked = full.attach(rows).select(*group, "quota", "ticket", F.expr(block).alias("block"))
+    earlier = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    deciding = (
+        blocked.groupBy(*group, "quota", "block")
+        .count()
+        .withColumn("place", F.col("quota") - F.zeroifnull(F.sum("count").over(earlier)))
+        .where("place BETWEEN 1 AND count")
+        .select(*group, "block", "place")
+    )
+    return (
+        Lookup(deciding, [*group, "block"])
+        .attach(blocked)
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy("ticket")))
+        .where("rank = place")
+        .select(*group, F.col("ticket").alias("cutoff"))
+    )
+
+
 def shuffle_into_batches(
     rows: DataFrame, by: Sequence[str], key: Sequence[str], batch_size: int, seed: int, group_size: int
 ) -> DataFrame:

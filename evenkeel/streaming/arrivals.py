@@ -12,7 +12,7 @@ from evenkeel.functions.vectors import usable_vector
 from evenkeel.operators.balancing import matching_quota, stratum_counts
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.pools import counts_by_pool, tuning_pool
-from evenkeel.operators.sampling import Samples, quota_lookup, single_draw
+from evenkeel.operators.sampling import counted_cutoffs
 from evenkeel.operators.scoring import decisions, head_scorer
 from evenkeel.session import cached, checkpoint, concurrently
 from evenkeel.sources.catalog import read_manifests, read_table
@@ -66,7 +66,7 @@ def stream_balanced_controls(
     out, stratum = output_folder(spark, out_dir, "stream_balanced_controls"), list(features)
     sample, cutoffs = StoredTable(spark, f"{out}/sample", ["row_id"]), StoredTable(spark, f"{out}/cutoffs", stratum)
     cases = read_table(spark, data_dir, "case_manifest").withColumns(levels(features))
-    needed = checkpoint(cases.groupBy(stratum).agg(F.count("*").alias("n_cases")))
+    needed = checkpoint(cases.groupBy(stratum).agg(F.count("*").alias("quota")))
     ticket = random_order(seed, "row_id")
 
     def members() -> DataFrame:
@@ -83,26 +83,17 @@ def stream_balanced_controls(
             held = Lookup(contenders.table.select(stratum).distinct(), stratum).attach(members(), "semi")
             newcomers = candidates.join(contenders.attach(held, "semi"), "row_id", "anti")
             candidates = newcomers.unionByName(held.withColumn("was_member", F.lit(True)))
-        with cached(candidates):
-            quotas = quota_lookup(_quotas(candidates, needed, stratum, seed), stratum)
-            drawn = Samples(candidates, quotas, ["row_id"]).with_set_ids(candidates, "set_ids")
-            drawn = drawn.withColumn("is_member", F.size("set_ids") > 0)
+        with cached(candidates.withColumn("ticket", ticket)) as candidates:
+            full = Lookup(counted_cutoffs(candidates, needed, stratum), stratum)
+            drawn = full.attach(candidates, "left").selectExpr("*", "cutoff IS NULL OR ticket <= cutoff AS is_member")
             sample.append(drawn.where("NOT is_member <=> was_member").select(*stratum, "row_id", "is_member"), batch_id)
             # The cut-offs come second. Stale ones only let more arrivals contend.
-            in_full_strata = quotas.attach(drawn.where("is_member")).where("quota = n_cases")
-            cutoffs.append(in_full_strata.groupBy(stratum).agg(F.max(ticket).alias("cutoff")), batch_id)
+            cutoffs.append(full.table, batch_id)
 
     catch_up(table_stream(spark, data_dir, "control_manifest", out, n_increments), out, merge)
     return members()
 
 
-def _quotas(candidates: DataFrame, needed: DataFrame, stratum: Sequence[str], seed: int) -> DataFrame:
-    """For each stratum of the ``candidates``, one draw of as many as it has and its cases need."""
-    available = candidates.groupBy(*stratum).agg(F.count("*").alias("available"))
-    quotas = available.join(needed, list(stratum)).withColumn("quota", F.least("n_cases", "available"))
-    return quotas.withColumn("draws", single_draw(seed))
-
-
 def stream_score_images(
     spark: SparkSession, data_dir: str, *, n_increments: int = N_INCREMENTS, out_dir: str | None = None
 ) -> DataFrame:

@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from evenkeel.functions.draws import random_order
 from evenkeel.plans import matching
 from evenkeel.sources.folders import Folder
 from evenkeel.streaming import arrivals, arrivals_sql, monitoring, monitoring_sql
-from evenkeel.study import MATCHING_FEATURES
+from evenkeel.study import MATCHING_FEATURES, MATCHING_SEED
 from tests.brute_force import USABLE_VECTORS
 from tests.odd_study import START, odd_tables
-from tests.support import as_table, ask, assert_same_rows, rows_of, stored_rows, strata, write_tables
+from tests.support import as_table, ask, assert_same_rows, listing, rows_of, stored_rows, strata, write_tables
 
 STREAMS = {
     monitoring.stream_phase_metrics: (["predictions"], monitoring_sql.CURRENT_PHASE_METRICS),
@@ -129,3 +130,19 @@ def test_an_increment_stores_only_the_controls_that_enter_or_leave_the_sample(sp
             assert change["is_member"] != (change["row_id"] in members)
             members ^= {change["row_id"]}
     assert members == {row.row_id for row in sample}
+
+
+@pytest.mark.parametrize("arrival", ["by row_id", "highest tickets first"])
+def test_a_large_stratum_keeps_its_lowest_tickets_in_any_order_of_arrival(spark, tmp_path, arrival):
+    n_cases, per_file = 12_000, 30_000
+    by_ticket = [row.id for row in spark.range(3 * per_file).orderBy(random_order(MATCHING_SEED, "id")).collect()]
+    row_ids = sorted(by_ticket) if arrival == "by row_id" else by_ticket[::-1]
+    data = write_tables(tmp_path, case_manifest=[listing(row_id) for row_id in range(n_cases)])
+    folder = tmp_path / "control_manifest.parquet"
+    folder.mkdir()
+    for number in range(3):
+        rows = [listing(row_id) for row_id in row_ids[number * per_file : (number + 1) * per_file]]
+        pq.write_table(as_table("control_manifest", rows), folder / f"{number}.parquet")
+        os.utime(folder / f"{number}.parquet", (START.timestamp() + number,) * 2)
+    sample = arrivals.stream_balanced_controls(spark, data).collect()
+    assert sorted(row.row_id for row in sample) == sorted(by_ticket[:n_cases])
