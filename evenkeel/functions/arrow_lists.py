@@ -1,4 +1,4 @@
-"""Packing an Arrow table's rows into lists and back, inside a task."""
+"""Packing an Arrow table's rows into lists or byte strings and back, inside a task."""
 
 import numpy as np
 import pyarrow as pa
@@ -26,3 +26,14 @@ def from_lists(table: pa.Table, key: list[str]) -> tuple[pa.Table, pa.Table]:
         for name, column in columns.items():
             columns[name] = pc.list_flatten(column) if name in lists else column.take(parents)
     return keys.select(key), pa.table(columns)
+
+
+def to_bytes(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One byte string for each stretch of ``values``; the stretches begin at ``starts``."""
+    offsets = np.append(starts, len(values)).astype(np.int32) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def from_bytes(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The values of all the byte strings in ``column``, one after the other."""
+    return np.frombuffer(b"".join(column.to_numpy()), dtype)

@@ -7,6 +7,7 @@ reads the cached shards where they lie and sends only sums of the model's size t
 
 import math
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from itertools import chain
 from typing import NamedTuple, Self
 
@@ -34,6 +35,9 @@ WHOLE_POOL = 0
 # The sums of up to this many tasks are fetched as they are. Those of more are first added up by Spark.
 MAX_FETCHED_TASKS = 32
 
+# Shards, and the logits made of them, are very wide rows. Python gets about this many bytes of them at a time.
+ARROW_BATCH_BYTES = 2 << 20
+
 
 class Layout(NamedTuple):
     """A shard holds at most about ``rows`` examples of a set.
@@ -61,8 +65,8 @@ class Shard(NamedTuple):
 class Shards:
     """Passes over ``examples`` with ``set_ids``, whose sets have up to ``set_sizes`` rows by split.
 
-    The shards are stored in the shared folder and cached, until the end of a ``with`` block. An empty split is an
-    error.
+    The shards are stored in the shared folder and cached, until the end of a ``with`` block. Within that block, the
+    session's Arrow batches are kept small. An empty split is an error.
     """
 
     def __init__(self, examples: DataFrame, set_sizes: Mapping[str, int], layout: Layout):
@@ -70,6 +74,7 @@ class Shards:
         self.set_sizes = set_sizes
         self.layout = layout
         spark = examples.sparkSession
+        self._settings = ExitStack()
         self._scratch = Scratch(spark, "shards")
         stored = StoredTable(spark, self._scratch.path, partition_by=[SPLIT])
         table = stored.replace(_pack(examples, set_sizes, layout)).read()
@@ -84,9 +89,12 @@ class Shards:
             self.table = table.persist()
 
     def __enter__(self) -> Self:
+        batch_limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+        self._settings.enter_context(overriding(self.table.sparkSession, batch_limit, str(ARROW_BATCH_BYTES)))
         return self
 
     def __exit__(self, *_) -> None:
+        self._settings.close()
         self.table.unpersist()
         self._scratch.remove()
 

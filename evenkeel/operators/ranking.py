@@ -2,11 +2,12 @@
 
 A block is a range of logits of one group, between two quantiles of a sample, so blocks are about equally large however
 the logits crowd together. Before the shuffle, each task merges its tied rows and packs its part of
-every block into a single row of arrays. After it, NumPy ranks many whole blocks per call. Spark therefore moves and
-sorts a few wide rows instead of one row per logit, and no task sees more than a block of a large group.
+every block into rows of byte strings. After it, NumPy ranks a few whole blocks per call. Spark therefore moves and
+sorts wide rows instead of one row per logit, and what a task holds at a time does not grow with its share of the logits.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from evenkeel.functions.arrow_lists import from_lists, to_lists
+from evenkeel.functions.arrow_lists import from_bytes, from_lists, to_bytes, to_lists
 from evenkeel.functions.numpy_scores import cross_entropy, outcome_indexes
 from evenkeel.functions.scores import OUTCOMES
+from evenkeel.session import arrow_schema
 
 BLOCK_ROWS = 50_000
 
@@ -25,9 +27,15 @@ BLOCK_ROWS = 50_000
 SAMPLED_PER_BLOCK = 8
 MAX_SAMPLED = 4_000_000
 
-# A task packs this much of its input at a time.
+# A task packs at most about this much of its input at a time.
 PACK_BYTES = 16 << 20
 
+# It packs or ranks about this many logits at a time, however many of them a row holds.
+LOGITS_AT_ONCE = 1 << 18
+
+# Spark fills an Arrow batch with thousands of rows, so a packed row holds at most this many entries.
+ENTRIES_PER_ROW = 64
+
 # An entry stands for ``n_rows`` outputs that agree in the other three.
 ENTRY = ["logit", "label", "first_reading", "n_rows"]
 
@@ -42,9 +50,11 @@ def tally_blocks(scored: DataFrame, by: Sequence[str], block_rows: int, n_quanti
     borders = _block_borders(scored.where(F.col("group_size") >= block_rows), block_rows)
     scored = scored.select(*group, "_group", *ENTRY[:3])
     types = {field.name: field.dataType for field in scored.schema}
-    as_array = {name: kind if isinstance(kind, ArrayType) else ArrayType(kind) for name, kind in types.items()}
+    elements = {name: kind.elementType if isinstance(kind, ArrayType) else kind for name, kind in types.items()}
+    entry = arrow_schema(", ".join([*(f"{name} {elements[name].simpleString()}" for name in ENTRY[:3]), "n_rows int"]))
+    dtypes = {field.name: np.dtype(field.type.to_pandas_dtype()) for field in entry}
     block_columns = [*(f"{name} {types[name].simpleString()}" for name in group), "block bigint"]
-    entry_columns = [*(f"{name} {as_array[name].simpleString()}" for name in ENTRY[:3]), "n_rows array<bigint>"]
+    entry_columns = ["n_entries bigint", *(f"{name} binary" for name in ENTRY)]
     tally_columns = [*(f"{name} bigint" for name in ["reading", *OUTCOMES]), "loss_sum double", "wins double"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,8 +62,8 @@ def tally_blocks(scored: DataFrame, by: Sequence[str], block_rows: int, n_quanti
             yield from _pack(rows, group, borders, n_quantiles).to_batches()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packs in _whole_blocks(batches):
-            yield from _tally(packs, [*group, "block"])
+        for packs in _whole_blocks(part for batch in batches for part in _parts(batch, batch["n_entries"].to_numpy())):
+            yield from _tally(packs, [*group, "block"], dtypes)
 
     return (
         scored.mapInArrow(pack, ", ".join(block_columns + entry_columns))
@@ -75,38 +85,84 @@ def _block_borders(scored: DataFrame, block_rows: int) -> dict[int, np.ndarray]:
     return {row["_group"]: np.unique(np.sort(row["logit"])[SAMPLED_PER_BLOCK::SAMPLED_PER_BLOCK]) for row in groups}
 
 
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The positions at which a run of equal rows begins."""
+    is_new = np.ones(len(columns[0]), bool)
+    is_new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(is_new)
+
+
+def _ascending(owners: np.ndarray, logits: np.ndarray) -> np.ndarray:
+    """The order by owner and then logit. Narrow integers are sorted by radix, which makes this faster than lexsort."""
+    by_logit = np.argsort(logits)
+    return by_logit[np.argsort(owners.astype(np.min_scalar_type(owners.max(initial=0)))[by_logit], kind="stable")]
+
+
+def _parts(batch: pa.RecordBatch, n_logits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut a batch whose rows hold ``n_logits`` into parts with about ``LOGITS_AT_ONCE`` at most."""
+    starts = _run_starts((np.cumsum(n_logits) - n_logits) // LOGITS_AT_ONCE)
+    return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
+def _logits_per_row(batch: pa.RecordBatch) -> np.ndarray:
+    if pa.types.is_list(batch["logit"].type):
+        return pc.list_value_length(batch["logit"]).fill_null(0).to_numpy()
+    return np.ones(len(batch), np.int64)
+
+
 def _large_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    waiting, n_bytes = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_bytes += batch.nbytes
-        if n_bytes >= PACK_BYTES:
+    waiting, n_bytes, n_logits = [], 0, 0
+    for part in (part for batch in batches for part in _parts(batch, _logits_per_row(batch))):
+        n_own = _logits_per_row(part).sum()
+        if waiting and (n_bytes >= PACK_BYTES or n_logits + n_own > LOGITS_AT_ONCE):
             yield pa.Table.from_batches(waiting)
-            waiting, n_bytes = [], 0
+            waiting, n_bytes, n_logits = [], 0, 0
+        waiting.append(part)
+        n_bytes, n_logits = n_bytes + part.nbytes, n_logits + n_own
     if waiting:
         yield pa.Table.from_batches(waiting)
 
 
 def _pack(rows: pa.Table, group: list[str], borders: Mapping[int, np.ndarray], n_quantiles: int | None) -> pa.Table:
-    """One row per group and block, with the lists of its entries. A group without ``borders`` is a single block."""
+    """Rows that each hold ``n_entries`` of one group and block. A group without ``borders`` is a single block."""
     groups, outputs = from_lists(rows, [*group, "_group"])
     outputs, hashes = outputs.drop_null(), groups["_group"].to_pylist()
-    logits, blocks = outputs["logit"].to_numpy(), np.zeros(len(outputs), np.int64)
-    starts = np.searchsorted(outputs["owner"].to_numpy(), np.arange(len(hashes) + 1))
-    for group_hash, start, end in zip(hashes, starts, starts[1:]):
-        if group_hash in borders:
-            blocks[start:end] = np.searchsorted(borders[group_hash], logits[start:end], "right")
-    groups, outputs = groups.select(group), outputs.append_column("block", [blocks])
 
-    entries = _quantiles(outputs, n_quantiles) if n_quantiles else _merged_ties(outputs)
-    packs = to_lists(entries, ["owner", "block"])
-    keys, lists = groups.take(packs["owner"]), packs.select(["block", *ENTRY])
-    return pa.table(keys.columns + lists.columns, keys.column_names + lists.column_names)
+    def with_blocks(table: pa.Table) -> pa.Table:
+        logits, blocks = table["logit"].to_numpy(), np.zeros(len(table), np.int64)
+        starts = np.searchsorted(table["owner"].to_numpy(), np.arange(len(hashes) + 1))
+        for group_hash, start, end in zip(hashes, starts, starts[1:]):
+            if group_hash in borders:
+                blocks[start:end] = np.searchsorted(borders[group_hash], logits[start:end], "right")
+        return table.append_column("block", [blocks])
+
+    entries = _quantiles(with_blocks(outputs), n_quantiles) if n_quantiles else with_blocks(_merged_ties(outputs))
+    owners, blocks = entries["owner"].to_numpy(), entries["block"].to_numpy()
+    firsts = _run_starts(owners, blocks)
+    places = np.arange(len(entries)) - np.repeat(firsts, np.diff(firsts, append=len(entries)))
+    starts = np.flatnonzero(places % ENTRIES_PER_ROW == 0)
+    columns = {
+        **{name: groups[name].take(owners[starts]) for name in group},
+        "block": blocks[starts],
+        "n_entries": np.diff(starts, append=len(entries)),
+        **{name: to_bytes(entries[name].to_numpy(), starts) for name in ENTRY},
+    }
+    return pa.table(columns)
 
 
 def _merged_ties(outputs: pa.Table) -> pa.Table:
-    merged = outputs.group_by(outputs.column_names, use_threads=False).aggregate([([], "count_all")])
-    return merged.rename_columns([*outputs.column_names, "n_rows"])
+    """The entries that ``outputs`` make, ordered by owner and logit."""
+    names = ["owner", *ENTRY[:3]]
+    ascending = _ascending(outputs["owner"].to_numpy(), outputs["logit"].to_numpy())
+    columns = [outputs[name].to_numpy()[ascending] for name in names]
+    sizes = np.diff(_run_starts(*columns[:2]), append=len(outputs))
+    tied = np.flatnonzero(np.repeat(sizes > 1, sizes))
+    alike_together = tied[np.lexsort([column[tied] for column in reversed(columns)])]
+    for column in columns:
+        column[tied] = column[alike_together]
+    starts = _run_starts(*columns)
+    n_rows = np.diff(starts, append=len(outputs)).astype(np.int32)
+    return pa.table([*(column[starts] for column in columns), n_rows], [*names, "n_rows"])
 
 
 def _quantiles(outputs: pa.Table, n_quantiles: int) -> pa.Table:
@@ -116,7 +172,7 @@ def _quantiles(outputs: pa.Table, n_quantiles: int) -> pa.Table:
     of_class, logits = pc.list_parent_indices(classes["logit"]).to_numpy(), pc.list_flatten(classes["logit"]).to_numpy()
     place = np.arange(len(logits)) - (np.cumsum(sizes) - sizes)[of_class]
     starts = np.flatnonzero(place % np.maximum(sizes // n_quantiles, 1)[of_class] == 0)
-    n_rows = np.diff(starts, append=len(logits))
+    n_rows = np.diff(starts, append=len(logits)).astype(np.int32)
     medians = logits[np.lexsort((logits, of_class))][starts + n_rows // 2]
     runs = classes.drop_columns("logit").take(of_class[starts])
     return runs.append_column("logit", [medians]).append_column("n_rows", [n_rows])
@@ -137,12 +193,13 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _tally(packs: pa.Table, key: list[str]) -> Iterator[pa.RecordBatch]:
+def _tally(packs: pa.Table, key: list[str], dtypes: Mapping[str, np.dtype]) -> Iterator[pa.RecordBatch]:
     """The tallies of whole blocks. Most arrays here have one value per entry, ordered by block and logit."""
-    blocks, entries = from_lists(packs.select(key + ENTRY), key)
-    block = entries["owner"].to_numpy()
-    ascending = np.lexsort((entries["logit"].to_numpy(), block))
-    logits, labels, first_readings, n_rows = (entries[name].to_numpy()[ascending] for name in ENTRY)
+    blocks, rows = from_lists(packs.select([*key, "n_entries", *ENTRY]), key)
+    block = np.repeat(rows["owner"].to_numpy(), rows["n_entries"].to_numpy())
+    entries = {name: from_bytes(rows[name], dtypes[name]) for name in ENTRY}
+    ascending = _ascending(block, entries["logit"])
+    logits, labels, first_readings, n_rows = (entries[name][ascending] for name in ENTRY)
 
     tie = np.r_[0, np.cumsum((block[1:] != block[:-1]) | (logits[1:] != logits[:-1]))]
     outcome = len(OUTCOMES) * block + outcome_indexes(logits, labels)
