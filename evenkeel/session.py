@@ -1,5 +1,6 @@
 """Session set-up, and small helpers for running work in a session."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -32,16 +33,22 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Change a session setting for a ``with`` block. Of blocks that overlap, the one that made the change undoes it."""
-    before = spark.conf.get(setting)
-    if before == value:
-        yield
-        return
-    spark.conf.set(setting, value)
+    """Change a session setting for a ``with`` block. Of blocks that overlap, the last to end restores it."""
+    # The session keeps, by setting, the values of the open blocks, newest first, and then the original one.
+    lock, overrides = vars(spark).setdefault("_evenkeel_overrides", (threading.Lock(), {}))
+    with lock:
+        values = overrides.get(setting) or [spark.conf.get(setting)]
+        spark.conf.set(setting, value)
+        overrides[setting] = [value, *values]
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        with lock:
+            values = overrides[setting]
+            values.remove(value)
+            if len(values) == 1:
+                del overrides[setting]
+            spark.conf.set(setting, values[0])
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,5 +1,7 @@
 """What a Python task holds at a time stays small, however large its share of the rows is."""
 
+from contextlib import ExitStack
+
 import numpy as np
 import pytest
 
@@ -99,3 +101,15 @@ def test_a_worker_gets_its_shards_in_small_batches_and_takes_the_same_steps(spar
         monkeypatch.setattr(sgd, "MAX_HELD_SHARDS", 1)
         (streamed,) = sgd.fit(sets, trainings, LinearHead())
     np.testing.assert_array_equal(streamed.epoch_weights, held.epoch_weights)
+
+
+def test_batches_stay_small_when_an_overlapping_training_ends_first(spark, monkeypatch):
+    refuse_large_batches(monkeypatch, ranking, "_large_tables")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with ExitStack() as earlier:
+        earlier.enter_context(alternating_sets(spark, 1, train=10))
+        with alternating_sets(spark, 1, train=100_000) as sets:
+            earlier.close()
+            history = validation.all_metrics(sets, "train", {0: np.ones((20, 17))}, LinearHead())[0]
+    assert [metrics["auc"] for metrics in history] == pytest.approx([alternating_auroc(100_000)] * 20, abs=1e-10)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
