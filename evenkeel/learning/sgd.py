@@ -18,9 +18,10 @@ from evenkeel.learning.classifier import Batches, Classifier
 from evenkeel.learning.shards import Shard, Shards
 from evenkeel.study import METRICS
 
-# A worker with at most this many shards holds them in memory for all epochs. Otherwise each epoch is a job of its own,
-# which takes the very same steps.
+# A worker with at most this many shards and bytes holds them in memory for all epochs. Otherwise each epoch is a job of
+# its own, which takes the very same steps.
 MAX_HELD_SHARDS = 64
+MAX_HELD_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,8 @@ def fit(sets: Shards, trainings: Sequence[Training], model: Classifier) -> list[
     if not n_workers:
         raise ValueError("Mini-batch training needs at least one worker.")
     sync_every = model.sync_every or n_epochs
-    stride = sync_every if sets.layout.shards_per_worker(sets.set_sizes["train"]) <= MAX_HELD_SHARDS else 1
+    n_shards, n_bytes = sets.layout.shards_per_worker(sets.set_sizes["train"]), sets.train_bytes / n_workers
+    stride = sync_every if n_shards <= MAX_HELD_SHARDS and n_bytes <= MAX_HELD_BYTES else 1
     starts = model.initial_weights(sets, [training.set_id for training in trainings])
     by_epoch = defaultdict(list)
     for first in range(0, n_epochs, stride):

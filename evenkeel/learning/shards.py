@@ -14,7 +14,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from evenkeel.operators.bootstraps import Draw, draw_size, with_set_ids
@@ -29,6 +29,9 @@ SHARD_KEY = [SPLIT, "shard_num"]
 SHARD_COLUMNS = f"{SPLIT} string, shard_num int, labels binary, features binary, set_ids array<bigint>, members binary"
 SHARD_ROWS = 4096
 
+# The size of a shard inside a task, where a label takes eight bytes and a bit of the matrix takes one.
+UNPACKED_BYTES = "octet_length(features) + 8L * (octet_length(labels) + octet_length(members))"
+
 # The ``set_id`` under which a whole pool is packed.
 WHOLE_POOL = 0
 
@@ -66,7 +69,8 @@ class Shards:
     """Passes over ``examples`` with ``set_ids``, whose sets have up to ``set_sizes`` rows by split.
 
     The shards are stored in the shared folder and cached, until the end of a ``with`` block. Within that block, the
-    session's Arrow batches are kept small. An empty split is an error.
+    session's Arrow batches are kept small. An empty split is an error. ``train_bytes`` is the unpacked size of the
+    train split, which holds the examples of all sets and so can be many times as large as one.
     """
 
     def __init__(self, examples: DataFrame, set_sizes: Mapping[str, int], layout: Layout):
@@ -77,10 +81,12 @@ class Shards:
         self._settings = ExitStack()
         self._scratch = Scratch(spark, "shards")
         stored = StoredTable(spark, self._scratch.path, partition_by=[SPLIT])
-        table = stored.replace(_pack(examples, set_sizes, layout)).read()
+        measured, train_bytes = Observation(), F.expr(f"sum(IF({SPLIT} = 'train', {UNPACKED_BYTES}, 0)) AS n_bytes")
+        table = stored.replace(_pack(examples, set_sizes, layout).observe(measured, train_bytes)).read()
         for split in set_sizes:
             if not Folder(spark, stored.newest_folder()).has(f"{SPLIT}={split}"):
                 raise ValueError(f"The {split} split has no usable examples.")
+        self.train_bytes = measured.get["n_bytes"]
         self._n_tasks = layout.n_workers or table.rdd.getNumPartitions()
         if layout.n_workers:
             table = table.repartitionById(layout.n_workers, "shard_num").sortWithinPartitions("shard_num")

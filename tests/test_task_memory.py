@@ -113,3 +113,29 @@ def test_batches_stay_small_when_an_overlapping_training_ends_first(spark, monke
             history = validation.all_metrics(sets, "train", {0: np.ones((20, 17))}, LinearHead())[0]
     assert [metrics["auc"] for metrics in history] == pytest.approx([alternating_auroc(100_000)] * 20, abs=1e-10)
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_a_worker_does_not_hold_a_few_shards_that_are_large(spark, monkeypatch):
+    run_epochs, held_for = sgd._run_epochs, []
+
+    def recorded(sets, trainings, starts, epochs, *others):
+        held_for.append(len(epochs))
+        return run_epochs(sets, trainings, starts, epochs, *others)
+
+    monkeypatch.setattr(sgd, "_run_epochs", recorded)
+    # The 75 sets share no example, so each shard has 75 times the rows that one set has in it.
+    examples = spark.range(600_000).selectExpr(
+        "IF(id < 1500, 'val', 'train') AS assigned_split",
+        "id AS row_id",
+        "int(id % 2) AS label",
+        "array_repeat(float(id % 2 + sin(id)), 16) AS features",
+        "array(id % 75) AS set_ids",
+    )
+    trainings = [sgd.Training(set_id, {"learning_rate": 0.01}, 2, 24, seed=set_id) for set_id in range(75)]
+    with Shards(examples, {"train": 7980, "val": 20}, Layout(n_workers=1)) as sets:
+        streamed = sgd.fit(sets, trainings, LinearHead())
+        assert held_for == [1, 1]
+        monkeypatch.setattr(sgd, "MAX_HELD_BYTES", sets.train_bytes)
+        held = sgd.fit(sets, trainings, LinearHead())
+        assert held_for == [1, 1, 2]
+    np.testing.assert_array_equal([fit.epoch_weights for fit in streamed], [fit.epoch_weights for fit in held])
