nearest_vectors: search blocks for groups of queries

Symptom: The top-k search spent three quarters of its CPU time in Python, far more than its inner products need.
Evidence: Every query walked the blocks alone, copying them again and multiplying them by one vector at a time. On 51,282 vectors, Python took 502 of 673 CPU seconds per GB.
Fix: Up to 128 queries share one walk in the order of the block bounds, and each stride of at most 256 blocks is scored by one matrix product. Bounds still rule out blocks and end the walk, and the hits are the same.
Effect: at 0.6 GB of input CPU 180 -> 144 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 4017 -> 619 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 257 -> 29 s, peak JVM execution memory of a task 244 -> 244 MB; with hot keys, at 0.6 GB of input CPU 127 -> 166 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -3,6 +3,7 @@
 Candidates are ordered by id and cut into small blocks. Every dimension gives two terms, the component and its negation,
 and a block records the maximum of each. Weighted by a query, those maxima sum to a bound on any score in the block.
 Blocks are scored in the order of their bounds, from a forward index, until a bound falls below the k-th best score.
+Queries take that walk in small groups, so that a block is fetched once per group and scored by a matrix product.
 """
 
 import math
@@ -18,6 +19,10 @@ from evenkeel.session import arrow_schema
 HITS = "query_id long, vec_id long, score long"
 LONG = np.iinfo(np.int64)
 
+# At most so many queries meet so many blocks at a time, which bounds the scores that a task holds.
+QUERIES_AT_ONCE = 128
+BLOCKS_AT_ONCE = 256
+
 
 def top_k(
     queries: DataFrame,
@@ -54,9 +59,11 @@ def top_k(
             return no_hits
         (query_ids, query_vectors), (ids, vectors) = _exact_matrices(batch, shard)
         index = BlockIndex(ids, vectors, block_size)
-        found = [index.search(vector, k, own if skip_own else None) for own, vector in zip(query_ids, query_vectors)]
+        groups = (slice(start, start + QUERIES_AT_ONCE) for start in range(0, len(query_ids), QUERIES_AT_ONCE))
+        found = [index.search(query_vectors[group], k, query_ids[group] if skip_own else None) for group in groups]
         found_ids, scores = map(np.concatenate, zip(*found))
-        return pa.table([np.repeat(query_ids, [len(hits) for hits, _ in found]), found_ids, scores], no_hits.schema)
+        n_eligible = len(ids) - (np.isin(query_ids, ids) if skip_own else 0)
+        return pa.table([np.repeat(query_ids, np.minimum(n_eligible, k)), found_ids, scores], no_hits.schema)
 
     batches = tiled(queries, "batch", n_batches, "shard", n_shards)
     hits = batches.cogroup(tiled(candidates, "shard", n_shards, "batch", n_batches)).applyInArrow(search_tile, HITS)
@@ -74,25 +81,49 @@ class BlockIndex:
         self.maxima = np.hstack([self.forward.max(axis=1), -self.forward.min(axis=1)])
         self.n_scored_blocks = 0
 
-    def search(self, query: np.ndarray, k: int, skipped_id: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` vectors. Blocks are taken in strides that double."""
-        bounds = _as_longs(self.maxima @ np.maximum(np.concatenate([query, -query]), 0))
-        waiting, stride = np.argsort(bounds)[::-1], k
-        best_rows, best_scores, kth_score = np.empty(0, np.int64), np.empty(0, np.int64), LONG.min
-        while len(waiting) and bounds[waiting[0]] >= kth_score:
-            blocks, waiting, stride = waiting[:stride], waiting[stride:], 2 * stride
-            blocks = blocks[bounds[blocks] >= kth_score]
+    def search(self, queries: np.ndarray, k: int, skipped_ids: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best ``k`` vectors of one or several queries, end to end. Each may skip one id.
+
+        Blocks are taken by their highest bound, in strides that double. A stride leaves out the blocks that no query
+        can gain from, and the queries that can gain from none of its blocks.
+        """
+        queries, n_rows = np.atleast_2d(queries), len(self.ids)
+        bounds = _products(np.maximum(np.hstack([queries, -queries]), 0), self.maxima)
+        highest = _as_longs(bounds.max(axis=0))
+        waiting, stride = np.argsort(~highest, kind="stable"), min(k, BLOCKS_AT_ONCE)
+        # An empty place holds the least score and a row beyond the last, so any vector displaces it.
+        best_rows = np.full((len(queries), min(k, n_rows)), n_rows)
+        best_scores = np.full(best_rows.shape, LONG.min)
+        while len(waiting) and highest[waiting[0]] >= best_scores[:, -1].min():
+            blocks, waiting, stride = waiting[:stride], waiting[stride:], min(2 * stride, BLOCKS_AT_ONCE)
+            promising = bounds[:, blocks] >= best_scores[:, -1:]
+            asking, blocks = np.flatnonzero(promising.any(axis=1)), blocks[promising.any(axis=0)]
             self.n_scored_blocks += len(blocks)
             rows = self.rows[blocks].ravel()
-            scores = _as_longs(self.forward[blocks].reshape(len(rows), -1) @ query)
-            entering = np.flatnonzero((scores >= kth_score) & (rows < len(self.ids)))
-            entering = entering[self.ids[rows[entering]] != skipped_id]
-            rows, scores = np.append(best_rows, rows[entering]), np.append(best_scores, scores[entering])
-            best = np.lexsort([rows, ~scores])[:k]
-            best_rows, best_scores = rows[best], scores[best]
-            if len(best) == k:
-                kth_score = best_scores[-1]
-        return self.ids[best_rows], best_scores
+            scores = _products(queries[asking], self.forward[blocks].reshape(len(rows), queries.shape[1]))
+            kth_rows, kth_scores = best_rows[asking, -1:], best_scores[asking, -1:].astype(scores.dtype)
+            better = np.flatnonzero((scores > kth_scores) | (scores == kth_scores) & (rows < kth_rows))
+            at_query, at_row = np.unravel_index(better, scores.shape)
+            owners, rows, scores = asking[at_query], rows[at_row], _as_longs(scores.take(better))
+            entering = rows < n_rows
+            if skipped_ids is not None:
+                entering &= self.ids.take(rows, mode="clip") != skipped_ids[owners]
+            best_rows, best_scores = _merged(best_rows, best_scores, owners[entering], rows[entering], scores[entering])
+        filled = best_rows < n_rows
+        return self.ids[best_rows[filled]], best_scores[filled]
+
+
+def _merged(
+    best_rows: np.ndarray, best_scores: np.ndarray, owners: np.ndarray, rows: np.ndarray, scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best rows and scores, in order, once the queries ``owners`` have found further ``rows``."""
+    n_queries, k = best_rows.shape
+    owners = np.append(np.repeat(np.arange(n_queries), k), owners)
+    rows, scores = np.append(best_rows, rows), np.append(best_scores, scores)
+    order = np.lexsort([rows, ~scores, owners])
+    starts, _ = runs_of(owners[order])
+    best = order[starts[:, None] + np.arange(k)]
+    return rows[best], scores[best]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -100,6 +131,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda component: component.isNotNull()))
 
 
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner products of all pairs of rows, within the range of a long. Floats are exact and stay floats."""
+    products = left @ right.T
+    return _as_longs(products) if products.dtype == object else products
+
+
 def _as_longs(scores: np.ndarray) -> np.ndarray:
     return (scores.clip(LONG.min, LONG.max) if scores.dtype == object else scores).astype(np.int64)
 

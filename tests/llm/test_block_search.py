@@ -40,6 +40,26 @@ def test_blocks_that_cannot_reach_the_kth_score_are_never_scored():
     assert scores.tolist() == (vectors[ids] @ vectors[123]).tolist() and index.n_scored_blocks == 10
 
 
+def test_queries_that_search_together_share_their_blocks_and_still_prune():
+    topics = np.repeat(np.eye(50), 80, axis=0)
+    vectors = (40 * topics + np.random.default_rng(0).integers(-2, 3, topics.shape)).astype(np.float32)
+    index, queries = BlockIndex(np.arange(len(vectors)), vectors, 8), vectors[120:200]
+    ids, scores = index.search(queries, 10, None)
+    best = np.argsort(-queries @ vectors.T, kind="stable")[:, :10]
+    assert ids.tolist() == best.ravel().tolist()
+    assert scores.tolist() == np.take_along_axis(queries @ vectors.T, best, axis=1).ravel().tolist()
+    assert index.n_scored_blocks <= 30
+
+
+@pytest.mark.parametrize("k", [3, 400])
+def test_many_queries_with_copies_empty_vectors_nulls_and_repeated_ids(spark, k):
+    draw = np.random.default_rng(k)
+    vectors = {vec_id: [2, 2] if vec_id % 3 else draw.integers(-3, 3, vec_id % 4).tolist() for vec_id in range(300)}
+    odd = [(None, [9]), (1, None), (2, [-9, None]), (300, [None]), (4, [2, 2]), (4, [2, 3])]
+    table = small_table(spark, [*odd, *vectors.items()], VECTORS)
+    assert sorted(map(tuple, top_k(table, table, k).collect())) == brute_force(vectors, k)
+
+
 def test_few_and_no_candidates(spark):
     one = small_table(spark, [(1, [3])], VECTORS)
     assert top_k(one, one, 3).count() == top_k(one, one.limit(0), 3).count() == top_k(one.limit(0), one, 3).count() == 0
