demographics_log_write: shuffle one row of counts per level

Symptom: Logging the make-up of the trainings shuffled 101 MB for 0.05 GB of input.
Evidence: After the join by listing, every task holds members of every training and sent a count per class, split and level. Those 788,935 rows were the largest shuffle at 32 MB, and regrouping their sums took 6 MB more.
Fix: The counts of both classes and the three splits travel as columns of one row, and become rows again after the last shuffle. Other split names keep rows of their own. Nothing is broadcast and the logged counts are the same.
Effect: at 1 GB of input CPU 440 -> 405 s, shuffle 1.35 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 386 -> 268 MB; at 6 GB of input CPU 1693 -> 1561 s, shuffle 11.52 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 789 -> 487 MB; with hot keys, at 1 GB of input CPU 415 -> 450 s, shuffle 1.28 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 386 -> 260 MB.

@@ -1,14 +1,15 @@
 """Describing who is in a cohort."""
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.levels import feature_values, levels
 from evenkeel.operators.pools import IN_POOL
-from evenkeel.session import small_table
-from evenkeel.study import MATCHING_FEATURES, SPLIT, SPLITS, TRAINING
+from evenkeel.session import shuffle_partitions, small_table
+from evenkeel.study import MATCHING_FEATURES, SPLIT, SPLITS, TRAINING, TUNING_SPLITS
 
 COHORT_LABELS = {"cases": (1,), "controls": (0,), "both": (0, 1)}
 SUBSETS = ("all", *SPLITS)
@@ -72,10 +73,14 @@ def estimated_head_counts(listings: DataFrame, features: Sequence[str]) -> DataF
     )
 
 
-def value_counts(listings: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """``n_images`` per group, ``feature`` and ``level``. Missing values are not counted."""
-    values = listings.select(*by, feature_values(features)).where("level IS NOT NULL")
-    return values.groupBy(*by, "feature", "level").agg(F.count("*").alias("n_images"))
+def value_counts(listings: DataFrame, features: Sequence[str], by: Sequence[str], **subsets: Column) -> DataFrame:
+    """``n_images`` per group, ``feature`` and ``level``. Missing values are not counted.
+
+    ``subsets`` are named conditions. If there are any, each gets a count of its own in place of ``n_images``.
+    """
+    subsets = subsets or {"n_images": F.lit(True)}
+    values = listings.withColumns(subsets).select(*by, *subsets, feature_values(features)).where("level IS NOT NULL")
+    return values.groupBy(*by, "feature", "level").agg(*(F.count_if(name).alias(name) for name in subsets))
 
 
 def ranked_value_counts(listings: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -89,13 +94,34 @@ def ranked_value_counts(listings: DataFrame, features: Sequence[str], by: Sequen
     )
 
 
+def _member_counts(members: DataFrame, features: Sequence[str], by: Sequence[str], split: str) -> DataFrame:
+    """``value_counts`` per group, ``class_name`` and ``split_name``, partitioned by group.
+
+    Any task may hold members of all groups, and sends a row for each level that it meets in each. The counts of the
+    six pools share that row. A split other than train, val and test gets rows of its own, in the columns of test.
+    """
+    class_name, split_name = F.expr("IF(label = 1, 'pos', 'neg')"), F.col(split)
+    members = members.withColumn("last_split", F.when(split_name.isin(*TUNING_SPLITS), "test").otherwise(split_name))
+    classes, splits = [F.lit("pos"), F.lit("neg")], [*map(F.lit, TUNING_SPLITS), F.col("last_split")]
+    subsets, stacked = {}, []
+    for index, (of_class, of_split) in enumerate(product(classes, splits)):
+        subsets[f"pool_{index}"] = (class_name == of_class) & split_name.eqNullSafe(of_split)
+        stacked += [of_class, of_split, f"pool_{index}"]
+    row_per_pool = F.stack(F.lit(len(subsets)), *stacked).alias("class_name", "split_name", "n_images")
+    # The rows multiply after the shuffle, so Spark must not merge partitions by their shuffled size.
+    return (
+        value_counts(members, features, [*by, "last_split"], **subsets)
+        .repartition(shuffle_partitions(members.sparkSession), *by)
+        .select(*by, "feature", "level", row_per_pool)
+        .where("n_images > 0")
+    )
+
+
 def nested_demographics(members: DataFrame, features: Sequence[str], by: Sequence[str], split: str) -> DataFrame:
     """One row per group, whose ``demographics`` nests class, split, feature and level down to a count of members."""
-    named = members.withColumns({"class_name": F.expr("IF(label = 1, 'pos', 'neg')"), "split_name": F.col(split)})
     path = ["class_name", "split_name", "feature", "level"]
-    nested = value_counts(named, features, [*by, *path[:2]]).withColumnRenamed("n_images", "demographics")
     # One shuffle of the counts serves all four levels of nesting.
-    nested = nested.repartition(*by)
+    nested = _member_counts(members, features, by, split).withColumnRenamed("n_images", "demographics")
     while path:
         entries = F.collect_list(F.struct(path.pop(), "demographics"))
         nested = nested.groupBy(*by, *path).agg(F.map_from_entries(entries).alias("demographics"))

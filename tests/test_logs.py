@@ -9,7 +9,7 @@ from evenkeel.plans import evaluation, evaluation_sql, histories, logs, logs_sql
 from evenkeel.sources.json_logs import ExperimentLogs, parse_demographics_lines, parse_tuning_lines
 from evenkeel.study import METRICS
 from tests.odd_study import odd_tables
-from tests.support import ask, assert_same_rows, logged_lines, rows_of, stored_rows, strata, write_tables
+from tests.support import ask, assert_same_rows, listing, logged_lines, rows_of, stored_rows, strata, write_tables
 
 
 @pytest.mark.parametrize(
@@ -38,6 +38,26 @@ def test_a_rerun_keeps_earlier_lines_and_adds_only_new_trainings(
         assert line["is_valid"] == ('"learning_rate":null' not in line["line_text"])
 
 
+def test_demographics_with_stray_phases_missing_values_and_repeated_rows(spark, tmp_path):
+    blank = {"tissueden": None, "view_position": None}
+    cases = [listing(1, **blank), listing(1, **blank), listing(2, **blank, race=""), listing(3, **blank, race=None)]
+    used = [("train", 1, 1), ("train", 1, 1), ("train", 0, 1), ("val", 1, 2), ("test", 0, 1), ("Test", 0, 1)]
+    used += [("", 1, 1), ("test", 1, 3), ("val", 0, None), ("val", 0, 2), ("val", 2, 1)]
+    training = {"model_name": "a", "run_num": 1, "boot_num": 0}
+    predictions = [training | {"phase": phase, "label": label, "row_id": row_id} for phase, label, row_id in used]
+    manifests = {"case_manifest": cases, "control_manifest": [listing(1, **blank)]}
+    counts = logs.demographics_log_write(spark, write_tables(tmp_path / "odd", predictions=predictions, **manifests))
+    assert sorted(map(tuple, counts.select("class_name", "split_name", "level", "n_images").collect())) == [
+        ("neg", "Test", "A", 1),
+        ("neg", "test", "A", 1),
+        ("neg", "train", "A", 1),
+        ("pos", "", "A", 2),
+        ("pos", "train", "A", 2),
+        ("pos", "val", "", 1),
+    ]
+    assert logs.demographics_log_write(spark, write_tables(tmp_path / "empty", predictions=[], **manifests)).isEmpty()
+
+
 def test_written_lines_are_the_json_that_python_reads(spark, odd_dir, tmp_path):
     logs.tuning_log_write(spark, odd_dir, out_dir=str(tmp_path))
     lines = logged_lines(tmp_path / "tuning_log")

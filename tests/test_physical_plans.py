@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 import evenkeel
 from evenkeel.operators import joins, phases
 from evenkeel.operators.balancing import balance
+from evenkeel.operators.cohorts import demographics_lines
 from evenkeel.operators.images import with_listings
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.scoring import with_vectors
@@ -114,6 +115,31 @@ def test_unlisted_files_are_neither_shuffled_nor_decoded(spark, configure, monke
     assert n_shuffled_files(listed._jdf.queryExecution().executedPlan()) == n_shuffled
 
 
+def shuffle_total(node, metric: str) -> int:
+    """The sum of a ``metric`` over the exchanges of an executed plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffle_total(node.executedPlan(), metric)
+    if node.nodeName().endswith("QueryStage"):
+        return shuffle_total(node.plan(), metric)
+    own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffle_total(node.children().apply(index), metric) for index in range(node.children().size()))
+
+
+def test_a_level_is_shuffled_once_for_all_classes_and_splits(spark):
+    n_tasks, n_trainings, n_levels = 4, 5, 3
+    members = spark.range(0, 600, 1, n_tasks).selectExpr(
+        *(f"string(id % {n_trainings}) AS model_name", "bigint(model_name) AS run_num", "run_num + 1 AS boot_num"),
+        *("int(id % 2) AS label", "array('train', 'val', 'test')[id % 3] AS phase"),
+        *("2 AS tissueden", "'CC' AS view_position", "'A' AS race"),
+    )
+    lines = demographics_lines(members, "phase")
+    counts = {"tissueden": {"2": 20}, "view_position": {"CC": 20}, "race": {"A": 20}}
+    expected = dict.fromkeys(["pos", "neg"], dict.fromkeys(["train", "val", "test"], counts))
+    assert [line.demographics for line in lines.collect()] == [expected] * n_trainings
+    n_shuffled = shuffle_total(lines._jdf.queryExecution().executedPlan(), "shuffleRecordsWritten")
+    assert n_shuffled == (n_tasks + 1) * n_trainings * n_levels
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt is lost after it has handed them on."""
 
