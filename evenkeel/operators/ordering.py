minibatch_assignment: draw the tickets after the shuffle

Symptom: Cutting the pools into mini-batches shuffled 158 MB for 0.01 GB of manifests.
Evidence: One exchange wrote 153 MB for 3,461,029 rows. Besides its four columns, each row carried a random ticket, a hash and a copy of its group with its block, and the two random numbers do not compress.
Fix: Rows are dealt to their blocks with their own columns only, and ticket, block and hash are computed again afterwards. The number of partitions follows spark.sql.shuffle.partitions, so the smaller shuffle is not merged into larger tasks. Every row keeps its batch and place.
Effect: at 1 GB of input CPU 368 -> 342 s, shuffle 1.40 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.21 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 304 -> 78 MB; at 6 GB of input CPU 1343 -> 1351 s, shuffle 9.49 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 370 -> 360 s, shuffle 1.40 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.21 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 304 -> 78 MB.

@@ -27,15 +27,26 @@ def counter_block(counter: str) -> Column:
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], block: Column, totals: Mapping[str, str]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str | Column],
+    block: Column,
+    totals: Mapping[str, str],
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Replace each column named in ``totals`` by its ``sum`` or ``max`` over the group's rows up to this one.
 
     ``order`` must have no ties within a group, and ``block`` must never fall along it.
+
+    With ``n_partitions``, the rows are dealt to that many partitions just as they are. Their order and block are
+    computed after that shuffle instead of travelling with them, which pays where the rows are narrow.
     """
     # A struct lets null keys match in the join. Its hash goes first because Spark sorts fastest by a leading number.
-    cell = ["_hash", "_cell"]
-    rows = rows.withColumn("_cell", F.struct(*by, block.alias("_block"))).withColumn("_hash", F.xxhash64("_cell"))
+    cell, cell_key = ["_hash", "_cell"], F.struct(*by, block.alias("_block"))
+    dealt = rows.repartition(n_partitions, F.xxhash64(cell_key), cell_key) if n_partitions else rows
+    rows, dealt = (
+        side.withColumn("_cell", cell_key).withColumn("_hash", F.xxhash64("_cell")) for side in (rows, dealt)
+    )
     group = Window.partitionBy(*(f"_cell.{name}" for name in by)).orderBy("_cell._block")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy(cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -54,7 +65,7 @@ def running_totals(
         .select(*cell, F.struct(*carried).alias("_carried"), F.count("*").over(earlier).alias("_n_earlier"))
         .where("_n_earlier > 0")
     )
-    joined = rows.withColumns(own).join(carries, cell, "left")
+    joined = dealt.withColumns(own).join(carries, cell, "left")
     return joined.withColumns(corrected).drop(*cell, "_carried", "_n_earlier")
 
 

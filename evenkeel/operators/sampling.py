@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.draws import random_order, unit_interval
 from evenkeel.operators.joins import Lookup
 from evenkeel.operators.ordering import running_totals
+from evenkeel.session import shuffle_partitions
 
 # Half-widths of the ranked band, in standard deviations. The first misses about one cut-off in a billion; if it
 # does, the next is tried.
@@ -154,10 +155,12 @@ def shuffle_into_batches(
     """
     if batch_size < 1:
         raise ValueError("The batch size must be at least 1.")
-    ordered = rows.withColumns({"_order": random_order(seed, *by, *key), "_count": F.lit(1)})
-    block = F.floor(unit_interval("_order") * group_size**0.5)
-    return running_totals(ordered, by, ["_order", *key], block, {"_count": "sum"}).selectExpr(
-        "* EXCEPT (_order, _count)",
+    # Tickets do not compress, so they are drawn again after the shuffle rather than kept in a column.
+    ticket = random_order(seed, *by, *key)
+    block = F.floor(unit_interval(ticket) * group_size**0.5)
+    counted, n_partitions = rows.withColumn("_count", F.lit(1)), shuffle_partitions(rows.sparkSession)
+    return running_totals(counted, by, [ticket, *key], block, {"_count": "sum"}, n_partitions).selectExpr(
+        "* EXCEPT (_count)",
         f"(_count - 1) DIV {batch_size} AS batch_num",
         f"(_count - 1) % {batch_size} AS item_num",
     )

@@ -16,6 +16,7 @@ from evenkeel.operators.balancing import balance
 from evenkeel.operators.cohorts import demographics_lines
 from evenkeel.operators.images import with_listings
 from evenkeel.operators.joins import Lookup
+from evenkeel.operators.sampling import shuffle_into_batches
 from evenkeel.operators.scoring import with_vectors
 from evenkeel.plans import cohorts, datasets, evaluation, histories, images, logs, manifests, matching
 from evenkeel.sources.catalog import read_manifests, read_table
@@ -140,6 +141,19 @@ def test_a_level_is_shuffled_once_for_all_classes_and_splits(spark):
     assert n_shuffled == (n_tasks + 1) * n_trainings * n_levels
 
 
+def test_rows_reach_their_batches_in_one_shuffle_without_extra_columns(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(0, 100_000, 1, 2).selectExpr("id", "id % 2 AS epoch")
+
+    def shuffled(table: DataFrame, metric: str) -> int:
+        table.toArrow()
+        return shuffle_total(table._jdf.queryExecution().executedPlan(), metric)
+
+    for metric in ("dataSize", "recordsRead"):
+        batched = shuffle_into_batches(rows, ["epoch"], ["id"], 24, seed=13, group_size=50_000)
+        assert shuffled(batched, metric) < 1.1 * shuffled(rows.repartition("id"), metric)
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt is lost after it has handed them on."""
 
